@@ -1,0 +1,77 @@
+"""Looking inside a boosted model: its nodes as a table, and what each feature contributes."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tabsieve.functions.scores import total
+from tabsieve.models.boosted import GRADIENT_PER_RESIDUAL, MISSING_AS, BoostedTrees
+from tabsieve.sources.scratch import scratch_folder
+
+
+def _saved_nodes(spark: SparkSession, model: BoostedTrees) -> DataFrame:
+    """The nodes as MLlib stores them, which is the only form in which it hands them to Python."""
+    path = scratch_folder(spark, "trees")
+    model.learner.save(path)
+    column = F.col("nodeData.split.featureIndex")
+    is_split = F.col("nodeData.leftChild") >= 0
+    return spark.read.parquet(f"{path}/data").select(
+        (F.col("treeID") + 1).alias("tree"),
+        F.get(F.lit(model.learner.treeWeights), "treeID").alias("weight"),
+        "nodeData.*",
+        is_split.alias("is_split"),
+        F.when(is_split, (column / len(MISSING_AS)).cast("int") + 1).alias("feature"),
+        F.get(F.lit(list(MISSING_AS.values())), column % len(MISSING_AS)).alias("missing_as"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("split_value"),
+    )
+
+
+def tree_nodes(spark: SparkSession, model: BoostedTrees) -> DataFrame:
+    """One row per node, from which the predictions can be recomputed without Spark.
+
+    The root is node 1, and node n has the children 2n (left) and 2n+1. A line goes left if its ``feature``
+    is 0 and ``zero_goes_left``, or if it is not 0 and at most ``split_value``. Its prediction is the sum of
+    the ``leaf_value`` that it reaches in each tree.
+    """
+    nodes = _saved_nodes(spark, model)
+
+    def number_children(numbers, parent):
+        own = numbers[parent.id]
+        return F.map_concat(numbers, F.create_map(parent.leftChild, 2 * own, parent.rightChild, 2 * own + 1))
+
+    # MLlib gives a parent a lower id than its children. The list per tree is bounded by the tree's depth.
+    parents = F.sort_array(F.collect_list(F.when(F.col("is_split"), F.struct("id", "leftChild", "rightChild"))))
+    root = F.create_map(F.lit(0), F.lit(1)).cast("map<int,int>")
+    numbering = nodes.groupBy("tree").agg(F.aggregate(parents, root, number_children).alias("numbers"))
+    return nodes.join(numbering, "tree").select(
+        "tree",
+        F.col("numbers")[F.col("id")].alias("node"),
+        "feature",
+        "split_value",
+        (F.col("missing_as") <= F.col("split_value")).alias("zero_goes_left"),
+        F.when(~F.col("is_split"), F.col("weight") * F.col("prediction")).alias("leaf_value"),
+    )
+
+
+def feature_importance(spark: SparkSession, model: BoostedTrees) -> DataFrame:
+    """The features, ranked by the squared error that their splits remove from the rows each tree was fitted on.
+
+    MLlib's own importances weigh all trees alike, although the late ones mostly fit noise.
+    """
+    # A split's gain is measured on the tree's target, and a step of this rate realises only part of it.
+    scale = F.when(F.col("tree") == 1, 1).otherwise(GRADIENT_PER_RESIDUAL)
+    rate = F.col("weight") * scale
+    removed = F.col("gain") * F.col("rawCount") / (scale * scale) * rate * (2 - rate)
+
+    names = F.lit(model.layout.features)
+    splits = _saved_nodes(spark, model).where("is_split")
+    splits = splits.select(F.get(names, F.col("feature") - 1).alias("feature"), removed.alias("removed"))
+    unused = spark.range(1).select(F.explode(names).alias("feature"))
+    features = (
+        splits.unionByName(unused, allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(F.count("removed").alias("splits"), total("removed").alias("error_reduction"))
+    )
+    # These windows hold one row per feature.
+    place = F.row_number().over(Window.orderBy(F.desc("error_reduction"), "feature"))
+    share = F.try_divide("error_reduction", F.sum("error_reduction").over(Window.partitionBy()))
+    return features.select(place.alias("place"), "*", share.alias("share"))

@@ -15,10 +15,21 @@ def sigmoid(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))
 
 
-def logistic_score(features: Sequence[str], weights: Column, intercept: Column) -> Column:
-    """The probability that a logistic model gives; ``weights`` is an array in the order of ``features``."""
+def softmax(margins: Sequence[Column]) -> list[Column]:
+    """The class probabilities of two or more margins, which may be infinite."""
+    top = F.greatest(*margins)
+    odds = [F.when(margin == top, 1.0).otherwise(F.exp(margin - top)) for margin in margins]
+    return [odd / reduce(operator.add, odds) for odd in odds]
+
+
+def linear_margin(features: Sequence[str], weights: Column, intercept: Column) -> Column:
+    """The intercept plus the weighted features; ``weights`` is an array in the order of ``features``."""
     terms = (weights[position] * F.col(name) for position, name in enumerate(features))
-    return sigmoid(intercept + reduce(operator.add, terms))
+    return intercept + reduce(operator.add, terms)
+
+
+def logistic_score(features: Sequence[str], weights: Column, intercept: Column) -> Column:
+    return sigmoid(linear_margin(features, weights, intercept))
 
 
 def decision(score: Column, threshold: Column) -> Column:

@@ -38,7 +38,8 @@ class Boosting:
     """How the trees are grown.
 
     The first tree is the starting value. Each later one adds ``learning_rate`` times its leaf's mean
-    residual. ``row_share`` is drawn per tree and ``feature_share`` per split.
+    residual. ``row_share`` is drawn per tree and ``feature_share`` per split. MLlib has no penalty on leaf
+    values, so ``min_leaf_rows`` is what keeps a leaf from fitting the noise of a few lines.
     """
 
     trees: int = 50
@@ -49,6 +50,7 @@ class Boosting:
     holdout_share: float = 0.1
     seed: int = 123
     bins: int = 128
+    min_leaf_rows: int = 20
 
     def is_held_out(self) -> Column:
         """Whether a training record is kept away from all trees, to measure the model on."""
@@ -91,6 +93,7 @@ class _Boosted(PipelineBacked):
             subsamplingRate=boosting.row_share,
             featureSubsetStrategy=str(boosting.columns_per_split(layout.feature_count)),
             maxBins=boosting.bins,
+            minInstancesPerNode=boosting.min_leaf_rows,
             seed=boosting.seed,
         )
         fitted_on = or_blank(records.where(~boosting.is_held_out()))

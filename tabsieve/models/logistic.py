@@ -1,4 +1,8 @@
-"""Logistic regression, fitted on the cluster by MLlib's L-BFGS."""
+"""Logistic regression, fitted on the cluster by MLlib's L-BFGS.
+
+The fitted weights are applied as column arithmetic, which stays in generated code where MLlib's own
+``transform`` would build several vectors for each row.
+"""
 
 import math
 import time
@@ -8,11 +12,10 @@ from typing import Self
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsieve.functions.scores import decision, logistic_score, sigmoid
+from tabsieve.functions.scores import decision, linear_margin, logistic_score, softmax
 from tabsieve.models.base import Model, PipelineBacked
 from tabsieve.models.training import or_blank
 from tabsieve.operators.features import FEATURE_COUNT, Layout
@@ -119,7 +122,6 @@ class RidgeLogistic(PipelineBacked):
         return {"intercept": self.learner.intercept, **dict(zip(self.layout.features, weights))}
 
     def predict(self, records: DataFrame) -> DataFrame:
-        # Written out, the formula stays in generated code; the pipeline would build a vector for each row.
         intercept, *weights = self.terms.values()
         probability = logistic_score(self.layout.features, F.lit(weights), F.lit(intercept))
         prediction = decision(probability, F.lit(DECISION_THRESHOLD))
@@ -143,9 +145,15 @@ class ThreeClassLogistic(PipelineBacked):
         return cls(_fit(records, layout, regParam=penalty, family="multinomial"))
 
     def predict(self, records: DataFrame) -> DataFrame:
-        # MLlib knows only the classes up to the greatest training label.
-        known = vector_to_array(F.col("probability"))
-        p0, p1, p2 = (F.coalesce(F.get(known, label), F.lit(0.0)) for label in self.layout.classes)
-        likeliest = F.when((p0 >= p1) & (p0 >= p2), 0.0).when(p1 >= p2, 1.0).otherwise(2.0)
-        outputs = [value.alias(name) for name, value in zip(self.outputs, (p0, p1, p2, likeliest))]
-        return self.pipeline.transform(records).select(*records.columns, *outputs)
+        fitted = zip(self.learner.coefficientMatrix.toArray(), self.learner.interceptVector.toArray())
+        # MLlib knows only the classes up to the greatest training label; any beyond get no probability.
+        margins = {f"margin{label}": F.lit(-math.inf) for label in self.layout.classes}
+        for name, (weights, intercept) in zip(margins, fitted):
+            margins[name] = linear_margin(self.layout.features, F.lit(weights.tolist()), F.lit(intercept))
+        p0, p1, p2 = map(F.col, ("p0", "p1", "p2"))
+        return (
+            records.withColumns(margins)
+            .withColumns(dict(zip(("p0", "p1", "p2"), softmax([F.col(name) for name in margins]))))
+            .withColumn("prediction", F.when((p0 >= p1) & (p0 >= p2), 0.0).when(p1 >= p2, 1.0).otherwise(2.0))
+            .drop(*margins)
+        )

@@ -3,6 +3,8 @@
 Nothing in a line is quoted or escaped, and empty fields count, also at the end.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,9 +12,12 @@ TAB = "\t"
 
 # What counts as a number. Spark's casts alone are too lenient: they accept '1.0d', 'NaN' and hex floats.
 # The quantifiers are possessive so that a long run of digits followed by junk fails in linear time.
-INTEGER_TEXT = r"\A *+[+-]?+[0-9]++ *+\z"
+_INTEGER = r" *+[+-]?+[0-9]++ *+"
+_DECIMAL = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 ZERO_TEXT = r"\A *+[+-]?+0++ *+\z"
-DECIMAL_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+
+_UNREADABLE_FIELD = rf"\t(?!{_DECIMAL}(?:\t|\z))[^\t]*+"
+_ONLY_PLAIN_NUMBERS = r"\A[^\t]*+(?:\t-?+[0-9]++\.?+[0-9]*+)*+\z"
 
 
 def once(value: Column) -> Column:
@@ -29,6 +34,25 @@ def split_fields(line: Column) -> Column:
     return F.split(line, TAB)
 
 
+def split_numbers(line: Column, unreadable: str = "0") -> Column:
+    """As ``split_fields``, with ``unreadable`` in place of each field after the first that is no decimal text.
+
+    Decimal text is an ASCII number with optional sign, point, exponent and outer spaces. Most lines hold
+    nothing but plain numbers, which a single match of the whole line confirms.
+    """
+    repaired = F.regexp_replace(line, _UNREADABLE_FIELD, TAB + unreadable)
+    return split_fields(F.when(line.rlike(_ONLY_PLAIN_NUMBERS), line).otherwise(repaired))
+
+
+def numbers_in(fields: Column, count: Column | int) -> Column:
+    """Up to ``count`` of the numbers in ``split_numbers``, as doubles; infinite where they overflow."""
+    return F.slice(fields, 2, count).cast("array<double>")
+
+
+def has_overflow(numbers: Column) -> Column:
+    return F.array_contains(numbers, math.inf) | F.array_contains(numbers, -math.inf)
+
+
 def field_at(line: Column, position: int) -> Column:
     """One field, counted from 0, of a line known to have it. Cheaper than splitting a wide line."""
     return F.substring_index(F.substring_index(line, TAB, position + 1), TAB, -1)
@@ -39,35 +63,16 @@ def field_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(TAB))) + 1
 
 
-def is_integer_text(text: Column) -> Column:
-    """An optional sign and any number of ASCII digits, with spaces allowed around them."""
-    return text.rlike(INTEGER_TEXT)
+def is_integer_text(*texts: Column) -> Column:
+    """Whether every field is there and is any number of ASCII digits, with optional sign and outer spaces."""
+    return F.concat_ws(TAB, *texts).rlike(r"\A" + r"\t".join([_INTEGER] * len(texts)) + r"\z")
 
 
 def is_zero_text(text: Column) -> Column:
-    """Integer text of value 0, such as '0', '00', ' 0 ' or '-0'."""
-    return text.rlike(ZERO_TEXT)
-
-
-def is_decimal_text(text: Column) -> Column:
-    """An ASCII decimal number with optional sign, point, exponent and outer spaces."""
-    return text.rlike(DECIMAL_TEXT)
+    """Integer text of value 0, such as '0', '00', ' 0 ' or '-0'. The usual spelling needs no pattern."""
+    return (text == "0") | text.rlike(ZERO_TEXT)
 
 
 def integer_value(text: Column) -> Column:
     """The value of integer text; null for other text and beyond the signed 64-bit range."""
     return F.when(is_integer_text(text), text.try_cast("bigint"))
-
-
-def decimal_value(text: Column) -> Column:
-    """The value of decimal text, infinite if it overflows a double; null for other text."""
-    return F.when(is_decimal_text(text), text.try_cast("double"))
-
-
-def decimal_or_zero(text: Column) -> Column:
-    """As ``decimal_value``, but anything unreadable is 0."""
-    return F.coalesce(decimal_value(text), F.lit(0.0))
-
-
-def is_infinite(value: Column) -> Column:
-    return F.abs(value) == float("inf")

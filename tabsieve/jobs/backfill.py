@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabsieve.console import announce
 from tabsieve.functions.times import utc_day, within_utc_days
-from tabsieve.operators.actions import valid_actions
+from tabsieve.operators.actions import kept_actions
 from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
 from tabsieve.operators.postings import valid_postings
 from tabsieve.sources.files import find, leave_marker
@@ -86,7 +86,7 @@ def _stored_days(spark: SparkSession, output: str, marker: str = "") -> set[date
 
 def _replace_days(log: DataFrame, enricher: Enricher, days: Sequence[date], output: str) -> None:
     lines = _arrivals(log, days[0], days[-1]).where(F.col("arrival_day").cast("string").isin(*map(str, days)))
-    enriched = enricher.enrich(valid_actions(lines)).select(*ENRICHED_COLUMNS, "arrival_day")
+    enriched = enricher.enrich(kept_actions(lines)).select(*ENRICHED_COLUMNS, "arrival_day")
     writer = enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("arrival_day").parquet(output)
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabsieve.concurrency import side_by_side
 from tabsieve.console import announce, preview
-from tabsieve.operators.actions import valid_actions
+from tabsieve.operators.actions import kept_actions, valid_actions
 from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
 from tabsieve.operators.postings import valid_postings
 from tabsieve.operators.quarantine import enrichment_rejects
@@ -38,16 +39,31 @@ def enrich(
     for title, rows in {"Actions": actions, "Postings": postings, "Schools": schools}.items():
         preview(rows, 5, title)
 
-    enricher = Enricher.prepare(postings, schools)
-    joined = enricher.enrich_with_sql(actions) if form == "sql" else enricher.enrich(actions)
-    enriched = write_parquet(joined.select(*ENRICHED_COLUMNS), f"{output}/parquet")
-    preview(enriched, 20, "Enriched actions")
+    def store_enriched() -> DataFrame:
+        enricher = Enricher.prepare(postings, schools)
+        if form == "sql":
+            return _store_parquet_only(enricher.enrich_with_sql(actions), output)
+        return _store_parquet_and_csv(enricher.enrich(kept_actions(action_lines)), output)
 
-    if form == "dataframe":
-        write_csv(enriched, f"{output}/csv")
-    elif find(spark, f"{output}/csv"):
-        announce("Emptying the CSV of an earlier run, which no longer matches the Parquet")
-        write_csv(enriched.limit(0), f"{output}/csv")
-    write_parquet(enrichment_rejects(action_lines, posting_lines), f"{output}/rejected")
+    def store_rejected() -> DataFrame:
+        return write_parquet(enrichment_rejects(action_lines, posting_lines), f"{output}/rejected")
+
+    enriched, _ = side_by_side(spark, store_enriched, store_rejected)
+    preview(enriched, 20, "Enriched actions")
     announce(f"Output is in {output}")
     return enriched
+
+
+def _store_parquet_and_csv(rows: DataFrame, output: str) -> DataFrame:
+    """The CSV is a copy of the Parquet, so the joins run only once."""
+    written = write_parquet(rows.select(*ENRICHED_COLUMNS), f"{output}/parquet")
+    write_csv(written, f"{output}/csv")
+    return written
+
+
+def _store_parquet_only(rows: DataFrame, output: str) -> DataFrame:
+    written = write_parquet(rows, f"{output}/parquet")
+    if find(rows.sparkSession, f"{output}/csv"):
+        announce("Emptying the CSV of an earlier run, which no longer matches the Parquet")
+        write_csv(written.limit(0), f"{output}/csv")
+    return written

@@ -11,49 +11,52 @@ ACTION_FIELDS = ("bg", "action", "UserID", "action_time", "s_SchoolId", "s_JobId
 # The columns of the validated table.
 ACTION_COLUMNS = ("line_id", "bg", "UserID", "s_JobId", "s_SchoolId", "action")
 
+# The fields that must be integer text, in the order in which they are checked, and the reason if one is not.
+_ID_REASONS = {"UserID": "bad_user_id", "s_JobId": "bad_job_id", "s_SchoolId": "bad_school_id"}
 
-def parse_actions(lines: DataFrame) -> DataFrame:
-    """Add each line's fields, exactly as written, and the ``reason`` why it is malformed, if it is."""
-    fields = F.col("fields")
-    reason = (
-        F.when(F.size(fields) < len(ACTION_FIELDS), "too_few_fields")
-        .when(~is_integer_text(F.col("UserID")), "bad_user_id")
-        .when(~is_integer_text(F.col("s_JobId")), "bad_job_id")
-        .when(~is_integer_text(F.col("s_SchoolId")), "bad_school_id")
-    )
-    return (
-        lines.withColumn("fields", once(split_fields(F.col("line"))))
-        .withColumns({name: F.get(fields, position) for position, name in enumerate(ACTION_FIELDS)})
-        .withColumn("reason", reason)
-        .drop("fields")
-    )
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's fields, exactly as written; those that a short line lacks are null."""
+    fields = [f"get(fields, {position}) AS {name}" for position, name in enumerate(ACTION_FIELDS)]
+    return lines.withColumn("fields", once(split_fields(F.col("line")))).selectExpr(*lines.columns, *fields)
+
+
+def _is_short() -> Column:
+    return F.isnull(ACTION_FIELDS[-1])
 
-def valid_actions(lines: DataFrame) -> DataFrame:
-    """The well-formed lines of all groups."""
-    return parse_actions(lines).where(F.col("reason").isNull()).drop("line", "reason")
 
+def _is_valid() -> Column:
+    return is_integer_text(*map(F.col, _ID_REASONS))
 
-def in_group_zero() -> Column:
+
+def _in_group_zero() -> Column:
     return is_zero_text(F.col("bg"))
 
 
+def valid_actions(lines: DataFrame) -> DataFrame:
+    """The well-formed lines of all groups."""
+    return _with_fields(lines).where(_is_valid()).drop("line")
+
+
 def kept_actions(lines: DataFrame) -> DataFrame:
     """The well-formed lines of group 0, which are the ones that get enriched."""
-    return valid_actions(lines).where(in_group_zero())
+    return _with_fields(lines).where(_in_group_zero() & _is_valid()).drop("line")
 
 
 def rejected_actions(lines: DataFrame) -> DataFrame:
-    """The malformed lines, unchanged, with the first reason that applies."""
-    return parse_actions(lines).where(F.col("reason").isNotNull()).select("line_id", "reason", "line")
+    """The malformed lines, unchanged, with the first ``reason`` that applies."""
+    reason = F.when(_is_short(), "too_few_fields")
+    for name, bad_id in _ID_REASONS.items():
+        reason = reason.when(~is_integer_text(F.col(name)), bad_id)
+    return _with_fields(lines).where(~_is_valid()).select("line_id", reason.alias("reason"), "line")
 
 
 def action_outcomes(lines: DataFrame) -> DataFrame:
-    """Every parsed line with its ``outcome``: 'too_few_fields', 'bad_id', 'other_bg' or 'kept'."""
+    """Every line with its fields and its ``outcome``: 'too_few_fields', 'bad_id', 'other_bg' or 'kept'."""
     outcome = (
-        F.when(F.col("reason") == "too_few_fields", "too_few_fields")
-        .when(F.col("reason").isNotNull(), "bad_id")
-        .when(~in_group_zero(), "other_bg")
+        F.when(_is_short(), "too_few_fields")
+        .when(~_is_valid(), "bad_id")
+        .when(~_in_group_zero(), "other_bg")
         .otherwise("kept")
     )
-    return parse_actions(lines).withColumn("outcome", outcome)
+    return _with_fields(lines).withColumn("outcome", once(outcome))

@@ -1,116 +1,110 @@
-"""Adding to each action the region of its job and the region and city of its school."""
+"""Adding to each action the region of its job and the region and city of its school.
+
+Ids match as exact text, except that school ids which are stored as numbers match by number. An action without
+a match gets nulls, and a repeated id multiplies its actions.
+"""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tabsieve.concurrency import side_by_side
 from tabsieve.functions.fields import ZERO_TEXT, integer_value, is_integer_text
-from tabsieve.operators.actions import in_group_zero
-from tabsieve.operators.lookup import Lookup, assign_cells, left_join
+from tabsieve.operators.lookup import Lookup, find_cuts, left_join
 
 # The columns of the enriched table, in order.
 ENRICHED_COLUMNS = ("regionId", "region_code", "city_code", "bg", "UserID", "s_JobId", "s_SchoolId", "action")
 
-# Joining on the cell as well as the id spreads hot ids over many tasks; see tabsieve.operators.lookup.
+# Joining on part numbers as well as the id spreads a hot id over many tasks; see tabsieve.operators.lookup.
 ENRICH_STATEMENT = """
 WITH a AS (
-    SELECT * FROM actions
-    LATERAL VIEW explode(s_JobId_cells) AS job_cell
-    LATERAL VIEW explode(school_key_cells) AS school_cell
+    SELECT *, size(job_meets) > 1 AS is_job_copy, size(school_meets) > 1 AS is_school_copy
+    FROM actions
+    LATERAL VIEW OUTER explode(job_meets) AS met_posting_part
+    LATERAL VIEW OUTER explode(school_meets) AS met_school_part
+    WHERE bg RLIKE :zero_text
 ),
-p AS (SELECT JobId, regionId, explode(cells) AS cell FROM postings),
-s AS (SELECT id, region_code, city_code, explode(cells) AS cell FROM schools)
+p AS (SELECT *, explode_outer(meets) AS met_part FROM postings),
+s AS (SELECT *, explode_outer(meets) AS met_part FROM schools)
 SELECT p.regionId, s.region_code, s.city_code, a.bg, a.UserID, a.s_JobId, a.s_SchoolId, a.action
 FROM a
-LEFT JOIN p ON a.s_JobId = p.JobId AND a.job_cell = p.cell
-LEFT JOIN s ON a.school_key = s.id AND a.school_cell = s.cell
-WHERE a.bg RLIKE :zero_text
-  AND (p.JobId IS NOT NULL OR size(a.s_JobId_cells) = 1)
-  AND (s.id IS NOT NULL OR size(a.school_key_cells) = 1)
+LEFT JOIN p ON a.s_JobId = p.JobId AND a.job_part = p.met_part AND a.met_posting_part = p.part
+LEFT JOIN s ON a.school_key = s.id AND a.school_part = s.met_part AND a.met_school_part = s.part
+WHERE (p.JobId IS NOT NULL OR NOT a.is_job_copy) AND (s.id IS NOT NULL OR NOT a.is_school_copy)
 """
 
 
-def _nameable(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose id a valid action can name. Placeholders such as '' never reach a shuffle."""
-    return rows.where(is_integer_text(F.col(key)))
+def with_numeric_ids(schools: DataFrame) -> DataFrame:
+    """Make schools whose ids are stored as text match by number, so that '01' and '+1' both find '1'."""
+    return schools.withColumn("id", integer_value(F.col("id")))
+
+
+def job_lookup(postings: DataFrame) -> Lookup:
+    """The postings, ready to be joined to valid actions. Placeholder ids such as '' never reach a shuffle."""
+    return Lookup.prepare(postings.where(is_integer_text(F.col("JobId"))), "JobId", F.col("s_JobId"))
+
+
+def school_lookup(schools: DataFrame) -> Lookup:
+    """As ``job_lookup``, for schools. A number beyond the signed 64-bit range matches nothing."""
+    stored, named = F.col("id"), F.col("s_SchoolId")
+    if not isinstance(schools.schema["id"].dataType, NumericType):
+        return Lookup.prepare(schools.where(is_integer_text(stored)), "id", named)
+    whole = schools.where(stored % 1 == 0).withColumn("id", stored.try_cast("bigint"))
+    return Lookup.prepare(whole, "id", named.try_cast("bigint"))
+
+
+def both_lookups(postings: DataFrame, schools: DataFrame) -> list[Lookup]:
+    return side_by_side(postings.sparkSession, lambda: job_lookup(postings), lambda: school_lookup(schools))
 
 
 @dataclass(frozen=True)
 class Enricher:
-    """Postings and schools, prepared once so that any number of action batches can be enriched.
-
-    Ids match as exact text. An action without a match gets nulls, and a repeated id multiplies its actions.
-    """
+    """Postings and schools, prepared once so that any number of action batches can be enriched."""
 
     jobs: Lookup
     schools: Lookup
-    schools_by_number: bool
 
     @classmethod
-    def prepare(cls, postings: DataFrame, schools: DataFrame, schools_by_number: bool = False) -> "Enricher":
-        """With ``schools_by_number``, or if the school ids are stored as numbers, '01' matches 1."""
-        school_id = F.col("id")
-        if isinstance(schools.schema["id"].dataType, NumericType):
-            schools_by_number = True
-            school_id = F.when(school_id % 1 == 0, school_id.try_cast("bigint"))
-        elif schools_by_number:
-            school_id = integer_value(school_id)
-        else:
-            schools = _nameable(schools, "id")
-        return cls(
-            Lookup.prepare(_nameable(postings, "JobId").select("JobId", "regionId"), "JobId"),
-            Lookup.prepare(schools.select(school_id.alias("id"), "region_code", "city_code"), "id"),
-            schools_by_number,
-        )
-
-    def enrich(self, actions: DataFrame, **more: Lookup) -> DataFrame:
-        """The valid actions of group 0, with all their columns and the three looked-up ones.
-
-        ``more`` names further lookups by the action column that they are joined on.
-        """
-        kept = self._with_school_key(actions.where(in_group_zero()))
-        return left_join(kept, {"s_JobId": self.jobs, "school_key": self.schools, **more}).drop("school_key")
+    def prepare(cls, postings: DataFrame, schools: DataFrame) -> Self:
+        places = schools.select("id", "region_code", "city_code")
+        return cls(*both_lookups(postings.select("JobId", "regionId"), places))
+
+    def enrich(self, actions: DataFrame, *more: Lookup) -> DataFrame:
+        """The given valid actions with the three looked-up columns, and those of any further lookups."""
+        return left_join(actions, self.jobs, self.schools, *more)
 
     def enrich_with_sql(self, actions: DataFrame) -> DataFrame:
-        """The enriched table from one SQL statement over the views ``actions``, ``postings`` and ``schools``.
+        """Group 0 of the valid actions, enriched by one SQL statement.
 
-        The views stay in the session for further queries.
+        The statement reads the views ``actions``, ``postings`` and ``schools``, which stay in the session.
         """
-        lookups = {"s_JobId": self.jobs, "school_key": self.schools}
-        actions, placed = assign_cells(self._with_school_key(actions), lookups)
-        actions.createOrReplaceTempView("actions")
-        placed["s_JobId"].createOrReplaceTempView("postings")
-        placed["school_key"].createOrReplaceTempView("schools")
+        by_job, by_school = find_cuts(actions, [self.jobs, self.schools])
+        placed = by_school.place_facts(by_job.place_facts(actions, "job"), "school")
+        placed.withColumn("school_key", self.schools.on).createOrReplaceTempView("actions")
+        by_job.place_lookup().createOrReplaceTempView("postings")
+        by_school.place_lookup().createOrReplaceTempView("schools")
         return actions.sparkSession.sql(ENRICH_STATEMENT, args={"zero_text": ZERO_TEXT})
 
-    def _with_school_key(self, actions: DataFrame) -> DataFrame:
-        written = F.col("s_SchoolId")
-        return actions.withColumn("school_key", integer_value(written) if self.schools_by_number else written)
 
-
-def job_copies(postings: DataFrame, *columns: str) -> Lookup:
+def job_copies(postings: DataFrame, *columns: str) -> DataFrame:
     """One row per job id and value of ``columns``, with the number of such postings as ``job_copies``.
 
     A report that only counts enriched rows joins this and weighs by the copies, instead of multiplying rows.
     """
-    return _counted(postings, "JobId", columns, "job_copies")
+    return postings.groupBy("JobId", *columns).agg(F.count("*").alias("job_copies"))
 
 
-def school_copies(schools: DataFrame, *columns: str) -> Lookup:
+def school_copies(schools: DataFrame, *columns: str) -> DataFrame:
     """As ``job_copies``, for schools."""
-    return _counted(schools, "id", columns, "school_copies")
-
-
-def _counted(rows: DataFrame, key: str, columns: tuple[str, ...], name: str) -> Lookup:
-    rows = _nameable(rows.withColumn(key, F.col(key).cast("string")), key)
-    return Lookup.prepare(rows.groupBy(key, *columns).agg(F.count("*").alias(name)), key)
+    return schools.groupBy("id", *columns).agg(F.count("*").alias("school_copies"))
 
 
 def rows_from(copies: str) -> Column:
     """How many rows a left join makes of an action with so many matches: one even without any."""
-    return F.coalesce(F.col(copies), F.lit(1))
+    return F.coalesce(copies, F.lit(1))
 
 
 def enriched_rows() -> Column:

@@ -4,12 +4,14 @@ A label or feature that is not decimal text is read as 0. One that is too large
 malformed, because no learner can use it.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsieve.functions.fields import decimal_or_zero, is_infinite, once, split_fields
+from tabsieve.functions.fields import has_overflow, numbers_in, once, split_numbers
 from tabsieve.operators.frames import as_rows
 
 FEATURE_COUNT = 9
@@ -43,7 +45,7 @@ class Layout:
     def width(self) -> int:
         return self.feature_count + 2
 
-    def for_scoring(self) -> "Layout":
+    def for_scoring(self) -> Self:
         """A line is scored whatever its label."""
         return replace(self, classes=None)
 
@@ -51,61 +53,59 @@ class Layout:
 STANDARD_LAYOUT = Layout()
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", once(split_fields(F.col("line"))))
+def _with_numbers(lines: DataFrame, count: Column | int) -> DataFrame:
+    """Add each line's ``fields``, and as ``numbers`` the values of up to ``count`` fields after the uid."""
+    split = lines.withColumn("fields", once(split_numbers(F.col("line"))))
+    return split.withColumn("numbers", once(numbers_in(F.col("fields"), count)))
 
 
-def _reason(layout: Layout) -> Column:
-    reason = F.when(F.size("fields") < layout.width, "too_few_fields")
+def _reason(layout: Layout, numbers: Column) -> Column:
+    """The first reason to reject a line, given the ``numbers`` that the layout uses; null if there is none."""
+    width = F.size("fields")
+    reason = F.when(width < layout.width, "too_few_fields")
     if not layout.allow_extra_fields:
-        reason = reason.when(F.size("fields") > layout.width, "too_many_fields")
-    reason = reason.when(is_infinite(F.greatest(*map(F.abs, layout.numbers))), "overflow")
+        reason = reason.when(width > layout.width, "too_many_fields")
+    reason = reason.when(has_overflow(numbers), "overflow")
     if layout.classes is not None:
-        reason = reason.when(~F.col("label").isin(*layout.classes), "bad_label")
+        reason = reason.when(~F.get(numbers, 0).isin(*layout.classes), "bad_label")
     return reason
 
 
-def _with_numbers(lines: DataFrame, layout: Layout) -> DataFrame:
-    numbers = {name: decimal_or_zero(F.get("fields", at)) for at, name in enumerate(layout.numbers, start=1)}
-    return _split(lines).withColumns({"uid": F.get("fields", 0), **numbers})
-
-
-def parse_features(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add each line's ``uid``, ``label`` and features, and the ``reason`` why it is rejected, if it is."""
-    return _with_numbers(lines, layout).withColumn("reason", once(_reason(layout))).drop("fields")
+def _judged(lines: DataFrame, layout: Layout) -> DataFrame:
+    return _with_numbers(lines, len(layout.numbers)).withColumn("reason", _reason(layout, F.col("numbers")))
 
 
 def feature_records(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """``line_id``, ``uid`` as written, ``label`` and the named features of every accepted line."""
-    accepted = parse_features(lines, layout).where(F.col("reason").isNull())
-    return accepted.select("line_id", "uid", *layout.numbers)
+    numbers = [f"get(numbers, {position}) AS {name}" for position, name in enumerate(layout.numbers)]
+    return _judged(lines, layout).where(F.isnull("reason")).selectExpr("line_id", "fields[0] AS uid", *numbers)
 
 
 def rejected_features(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
-    """The other lines, unchanged, with the first reason that applies."""
-    rejected = parse_features(lines, layout).where(F.col("reason").isNotNull())
-    return rejected.select("line_id", "reason", "line")
+    """The other lines, unchanged, with the first ``reason`` that applies."""
+    return _judged(lines, layout).where(F.isnotnull("reason")).select("line_id", "reason", "line")
 
 
-def rejected_by_job(lines: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
+def rejected_by_job(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     """``rejected_features`` for the layout of each ``job``, from a single parse of the lines."""
-    widest = max(layouts.values(), key=lambda layout: layout.feature_count)
-    verdicts = as_rows({"job": job, "reason": _reason(layout)} for job, layout in layouts.items())
-    return _with_numbers(lines, widest).select(verdicts, "line_id", "line").where(F.col("reason").isNotNull())
+    verdicts = as_rows(
+        {"job": job, "reason": _reason(layout, F.slice("numbers", 1, len(layout.numbers)))}
+        for job, layout in layouts.items()
+    )
+    parsed = _with_numbers(lines, max(len(layout.numbers) for layout in layouts.values()))
+    return parsed.select(verdicts, "line_id", "line").where(F.isnotnull("reason"))
 
 
 def labeled_vectors(lines: DataFrame) -> DataFrame:
     """Lines of any width, with everything after the label in the array ``features``."""
-    numbers = F.transform(F.slice("fields", 2, F.size("fields")), decimal_or_zero)
+    width, numbers = F.size("fields"), F.col("numbers")
     return (
-        _split(lines)
-        .where(F.size("fields") >= 2)
-        .withColumn("numbers", once(numbers))
-        .where(~F.exists("numbers", is_infinite))
+        _with_numbers(lines, width)
+        .where((width >= 2) & ~has_overflow(numbers))
         .select(
             "line_id",
             F.get("fields", 0).alias("uid"),
-            F.get("numbers", 0).alias("label"),
-            F.slice("numbers", 2, F.size("numbers")).alias("features"),
+            F.get(numbers, 0).alias("label"),
+            F.slice(numbers, 2, width).alias("features"),
         )
     )

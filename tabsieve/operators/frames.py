@@ -19,6 +19,11 @@ def constant_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> Da
     return spark.range(1, numPartitions=1).select(as_rows(rows))
 
 
+def including(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add an otherwise null row for each of the groups, so that an aggregate shows it even if it has no rows."""
+    return rows.unionByName(groups, allowMissingColumns=True)
+
+
 def union_named(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
     """All rows of the tables, with the name of each row's table in a new first column."""
     named = (rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabsieve.functions.scores import total
 from tabsieve.operators.actions import action_outcomes
-from tabsieve.operators.enrichment import enriched_rows, job_copies, school_copies
+from tabsieve.operators.enrichment import both_lookups, enriched_rows, job_copies, school_copies
 from tabsieve.operators.frames import as_rows, union_named
 from tabsieve.operators.lookup import left_join
 
@@ -20,7 +20,7 @@ def named_ids(actions: DataFrame) -> DataFrame:
 
 def _with_copies(actions: DataFrame, postings: DataFrame, schools: DataFrame) -> DataFrame:
     """Still one row per action, with its number of matches on each side, or null for none."""
-    return left_join(actions, {"s_JobId": job_copies(postings), "s_SchoolId": school_copies(schools)})
+    return left_join(actions, *both_lookups(job_copies(postings), school_copies(schools)))
 
 
 def row_accounting(lines: DataFrame, postings: DataFrame, schools: DataFrame) -> DataFrame:

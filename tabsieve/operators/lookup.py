@@ -1,30 +1,31 @@
-"""Left joins from a large table to lookup tables of any size, with any amount of skew.
+"""Left joins from a large table of facts to lookup tables of any size, with any amount of skew.
 
 A lookup table is measured first and broadcast only if it is small. Otherwise both sides are shuffled, and
-each hot key is spread over a grid of cells so that no task receives much more than its share:
+each hot key is cut into parts so that no task receives much more than its share. On either side, a row of a
+hot key is dealt to one ``part`` of its own side and copied for each part of the other side that it ``meets``.
+Joined on the key and both part numbers, a fact row thus finds each lookup row of its key exactly once.
 
-* the key's fact rows are dealt into ``fact_parts`` grid rows, and each is sent to every cell of its row;
-* the key's lookup rows are dealt into ``lookup_parts`` grid columns, and sent to every cell of the column.
-
-Every fact row thus meets every lookup row of its key in exactly one cell. An ordinary key has one cell and
-is not copied at all. Samples only choose the grids; they have no influence on the joined rows.
+An ordinary key has one part on each side and is not copied. Samples only choose how finely to cut; they have
+no influence on the joined rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
+from tabsieve.concurrency import side_by_side
 from tabsieve.functions.chance import stable_random
 from tabsieve.functions.scores import total
 from tabsieve.sources.scratch import cached, checkpointed
 
-BROADCAST_SETTING = "spark.tabsieve.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+HASH_TABLE_SETTING = "spark.tabsieve.hashTableBytes"
+DEFAULT_HASH_TABLE_BYTES = 64 * 2**20
 
-# What a row and each of its values cost in a broadcast hash table, beyond the text itself.
+# What a row and each of its values cost in a hash table, beyond the text itself.
 _ROW_BYTES = 32
 _VALUE_BYTES = 16
 
@@ -35,97 +36,132 @@ _MIN_SAMPLED_ROWS_PER_PART = 20
 
 @dataclass(frozen=True)
 class Lookup:
-    """A lookup table that has been computed and measured once and can be joined any number of times."""
+    """A table that has been computed and measured once and can be joined any number of times.
+
+    Its column ``key`` is matched with ``on``, an expression over the facts.
+    """
 
     rows: DataFrame
     key: str
-    is_small: bool
+    on: Column
+    strategy: str
 
     @classmethod
-    def prepare(cls, rows: DataFrame, key: str) -> "Lookup":
-        rows = checkpointed(rows.where(F.col(key).isNotNull()))
-        size = rows.agg(total(_row_bytes(rows))).first()[0]
-        return cls(rows, key, is_small=size <= broadcast_limit(rows.sparkSession))
+    def prepare(cls, rows: DataFrame, key: str, on: Column) -> Self:
+        rows = checkpointed(rows.where(F.isnotnull(key)))
+        text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+        row_bytes = F.octet_length(text) + (_ROW_BYTES + _VALUE_BYTES * len(rows.columns))
+        (size,) = rows.agg(total(row_bytes)).first()
+        return cls(rows, key, on, _join_strategy(rows.sparkSession, size))
+
+    @property
+    def is_broadcast(self) -> bool:
+        return self.strategy == "broadcast"
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The largest lookup table to broadcast, in bytes; negative if the session forbids broadcasts."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def _join_strategy(spark: SparkSession, size: int) -> str:
+    """Spark's name for the cheapest join whose hash tables, for a lookup of so many bytes, fit the limit."""
+    limit = int(spark.conf.get(HASH_TABLE_SETTING, str(DEFAULT_HASH_TABLE_BYTES)))
+    if size <= limit and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return "broadcast"
+    return "shuffle_hash" if size / _join_tasks(spark) <= limit else "merge"
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    texts = [F.col(f.name).cast("string") for f in rows.schema if not isinstance(f.dataType, NumericType)]
-    return F.octet_length(F.concat_ws("", *texts)) + _ROW_BYTES + _VALUE_BYTES * len(rows.columns)
+def _join_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def left_join(facts: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
-    """Left-join each lookup on the fact column that it is listed under, and add its other columns.
+def left_join(facts: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Add to the facts the columns of each lookup other than its key.
 
     The rows are those of a plain left join: a repeated key multiplies rows, and a null or unknown key gives
     nulls once. ``facts`` needs a ``line_id``, by which even identical rows can be spread.
     """
-    large = {key: lookup for key, lookup in lookups.items() if not lookup.is_small}
-    facts, placed = assign_cells(facts, large)
-    for key, lookup in lookups.items():
-        if lookup.is_small:
-            facts = facts.join(F.broadcast(lookup.rows.withColumnRenamed(lookup.key, key)), key, "left")
-        else:
-            facts = _join_by_cell(facts, placed[key].withColumnRenamed(lookup.key, key), key)
+    for cuts in find_cuts(facts, [lookup for lookup in lookups if not lookup.is_broadcast]):
+        facts = cuts.left_join(facts)
+    # Broadcast joins come last, so that the rows and columns which they add are not shuffled.
+    for lookup in lookups:
+        if lookup.is_broadcast:
+            matches = lookup.on == F.col(lookup.key)
+            facts = facts.join(F.broadcast(lookup.rows), matches, "left").drop(lookup.key)
     return facts
 
 
-def _join_by_cell(facts: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    cells = f"{key}_cells"
-    rows = rows.select("*", F.explode("cells").alias("cell"), F.lit(True).alias("matched")).drop("cells")
-    joined = facts.withColumn("cell", F.explode(cells)).join(rows, [key, "cell"], "left")
-    # A row goes to several cells only if its key is known, so an empty cell is not a missing match.
-    return joined.where(F.col("matched") | (F.size(cells) == 1)).drop(cells, "cell", "matched")
-
-
-def assign_cells(facts: DataFrame, lookups: Mapping[str, Lookup]) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """List for every row the grid cells that it belongs to, without copying any row yet.
+@dataclass(frozen=True)
+class Cuts:
+    """How the keys of a lookup are cut: ``hot_keys`` lists the part numbers of those that have several."""
+
+    lookup: Lookup
+    hot_keys: DataFrame | None = None
+
+    def place_facts(self, facts: DataFrame, name: str = "fact") -> DataFrame:
+        """The facts with ``<name>_part`` and ``<name>_meets``. No row is copied yet."""
+        rows, own, other = self._with_parts(facts, self.lookup.on)
+        # A null key matches nothing, so its rows may go anywhere.
+        part = F.when(self.lookup.on.isNull(), F.hash("line_id")).otherwise(_deal("line_id", own))
+        return rows.select(*facts.columns, part.alias(f"{name}_part"), other.alias(f"{name}_meets"))
+
+    def place_lookup(self) -> DataFrame:
+        """The lookup's rows with ``part`` and ``meets``. No row is copied yet."""
+        rows, other, own = self._with_parts(_numbered(self.lookup), F.col(self.lookup.key))
+        places = (_deal("row_id", own).alias("part"), other.alias("meets"))
+        return rows.select(*self.lookup.rows.columns, *places).hint(self.lookup.strategy)
+
+    def left_join(self, facts: DataFrame) -> DataFrame:
+        key = F.col(self.lookup.key)
+        left = self.place_facts(facts).selectExpr(
+            "*", "size(fact_meets) > 1 AS is_copy", "explode_outer(fact_meets) AS met_part"
+        )
+        right = self.place_lookup().selectExpr("*", "explode_outer(meets) AS met_fact_part")
+        matches = (self.lookup.on == key) & F.expr("fact_part = met_fact_part AND met_part = part")
+        added = [name for name in self.lookup.rows.columns if name != self.lookup.key]
+        # A fact row is copied only if its key is known, so a part that is empty is not a missing match.
+        joined = left.join(right, matches, "left").where(key.isNotNull() | ~F.col("is_copy"))
+        return joined.select(*facts.columns, *added)
+
+    def _with_parts(self, rows: DataFrame, key: Column) -> tuple[DataFrame, Column, Column]:
+        """The rows, and over them the part numbers that their key has among the facts and in the lookup."""
+        only_part = F.lit([0])
+        if self.hot_keys is None:
+            return rows, only_part, only_part
+        # The number of hot keys is bounded by the number of join tasks; see _hot_keys.
+        rows = rows.join(F.broadcast(self.hot_keys), key == F.col("hot_key"), "left")
+        return rows, F.coalesce("fact_parts", only_part), F.coalesce("lookup_parts", only_part)
+
+
+def find_cuts(facts: DataFrame, lookups: Sequence[Lookup]) -> list[Cuts]:
+    """The cuts of each lookup, from one sample of the facts. A lookup that is broadcast is not cut."""
+    if all(lookup.is_broadcast for lookup in lookups):
+        return [Cuts(lookup) for lookup in lookups]
+
+    def cut(lookup: Lookup, fact_keys: DataFrame, fact_count: int) -> Cuts:
+        if lookup.is_broadcast:
+            return Cuts(lookup)
+        lookup_keys = _sample(_numbered(lookup), "row_id").select(lookup.key)
+        hot_in_facts = _hot_keys(fact_keys, fact_count, "fact_parts")
+        hot_in_lookup = _hot_keys(lookup_keys, lookup_keys.count(), "lookup_parts")
+        return Cuts(lookup, checkpointed(hot_in_facts.join(hot_in_lookup, "hot_key", "full")))
+
+    keys = [lookup.on.alias(f"key{number}") for number, lookup in enumerate(lookups)]
+    with cached(_sample(facts, "line_id").select(keys)) as sample:
+        count = sample.count()
+        steps = [partial(cut, lookup, sample.select(key), count) for lookup, key in zip(lookups, sample.columns)]
+        return side_by_side(facts.sparkSession, *steps)
+
+
+def _hot_keys(keys: DataFrame, count: int, name: str) -> DataFrame:
+    """Cut ``count`` sampled keys into equal parts, a few per task, and list those that fill more than one.
 
-    The facts get one array ``<key>_cells`` per lookup, and each lookup's rows get an array ``cells``.
+    There cannot be more such keys than parts, however large the table.
     """
-    grids = _hot_key_grids(facts, {key: lookup for key, lookup in lookups.items() if not lookup.is_small})
-    placed = {}
-    for key, lookup in lookups.items():
-        if lookup.is_small:
-            facts = facts.withColumn(f"{key}_cells", F.lit([0]))
-            placed[key] = F.broadcast(lookup.rows.withColumn("cells", F.lit([0])))
-        else:
-            facts = _place(facts, key, grids[key], _fact_cells(key).alias(f"{key}_cells"))
-            rows = _place(_numbered(lookup), lookup.key, grids[key], _lookup_cells().alias("cells"))
-            placed[key] = rows.drop("row_id").hint("merge")
-    return facts, placed
-
-
-def _place(rows: DataFrame, key: str, grid: DataFrame, cells: Column) -> DataFrame:
-    # The size of a grid table is bounded by the number of shuffle partitions; see _parts_per_hot_key.
-    sized = rows.join(F.broadcast(grid.withColumnRenamed("key", key)), key, "left")
-    return sized.fillna(1, ["fact_parts", "lookup_parts"]).select(*rows.columns, cells)
+    parts = _PARTS_PER_TASK * _join_tasks(keys.sparkSession)
+    needed = F.ceil(F.count("*") / max(count / parts, _MIN_SAMPLED_ROWS_PER_PART)).cast("int")
+    counted = keys.toDF("hot_key").groupBy("hot_key").agg(needed.alias("needed"))
+    return counted.where("needed > 1").selectExpr("hot_key", f"sequence(0, needed - 1) AS {name}")
 
 
-def _fact_cells(key: str) -> Column:
-    width = F.col("lookup_parts")
-    first = (stable_random(F.col("line_id"), key) * F.col("fact_parts")).cast("int") * width
-    # A null key matches nothing, so its rows may go anywhere.
-    return F.when(F.col(key).isNull(), F.array(F.hash("line_id"))).otherwise(
-        F.sequence(first, first + width - 1)
-    )
-
-
-def _lookup_cells() -> Column:
-    width = F.col("lookup_parts")
-    first = (stable_random(F.col("row_id"), "column") * width).cast("int")
-    return F.sequence(first, first + (F.col("fact_parts") - 1) * width, width)
-
-
-def _numbered(lookup: Lookup) -> DataFrame:
-    """The rows come from a checkpoint in a fixed order, so a retried task numbers them alike."""
-    return lookup.rows.withColumn("row_id", F.monotonically_increasing_id())
+def _deal(row_id: str, parts: Column) -> Column:
+    return F.pmod(F.hash(row_id), F.size(parts))
 
 
 def _sample(rows: DataFrame, row_id: str) -> DataFrame:
@@ -133,25 +169,6 @@ def _sample(rows: DataFrame, row_id: str) -> DataFrame:
     return rows.where(stable_random(F.col(row_id), "sample") < _SAMPLE_SHARE)
 
 
-def _hot_key_grids(facts: DataFrame, lookups: Mapping[str, Lookup]) -> dict[str, DataFrame]:
-    """For each lookup, the ``fact_parts`` and ``lookup_parts`` of every key that is hot on either side."""
-    if not lookups:
-        return {}
-    grids = {}
-    with cached(_sample(facts, "line_id").select(*lookups)) as sample:
-        for key, lookup in lookups.items():
-            hot_facts = _parts_per_hot_key(sample, key, "fact_parts")
-            hot_copies = _parts_per_hot_key(_sample(_numbered(lookup), "row_id"), lookup.key, "lookup_parts")
-            grids[key] = checkpointed(hot_facts.join(hot_copies, "key", "full"))
-    return grids
-
-
-def _parts_per_hot_key(sample: DataFrame, key: str, name: str) -> DataFrame:
-    """Cut the sample into equal parts, a few per task, and list the keys that fill more than one.
-
-    There cannot be more such keys than parts, however large the table.
-    """
-    parts = _PARTS_PER_TASK * int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_part = max(sample.count() / parts, _MIN_SAMPLED_ROWS_PER_PART)
-    needed = F.ceil(F.count("*") / rows_per_part).cast("int").alias(name)
-    return sample.groupBy(F.col(key).alias("key")).agg(needed).where(F.col(name) > 1)
+def _numbered(lookup: Lookup) -> DataFrame:
+    """The rows come from a checkpoint in a fixed order, so a retried task numbers them alike."""
+    return lookup.rows.withColumn("row_id", F.monotonically_increasing_id())

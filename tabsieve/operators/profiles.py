@@ -1,14 +1,15 @@
 """Checks to run on raw lines before a job: their shapes, their unreadable values and their labels."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsieve.functions.fields import decimal_value, field_count, is_infinite, once, split_fields
+from tabsieve.functions.fields import field_count, numbers_in, once, split_numbers
 from tabsieve.functions.scores import LABEL_RULES
 from tabsieve.operators.features import STANDARD_LAYOUT, Layout
-from tabsieve.operators.frames import as_rows, union_named
+from tabsieve.operators.frames import as_rows, including, union_named
 
 
 def field_counts(inputs: Mapping[str, DataFrame]) -> DataFrame:
@@ -25,22 +26,24 @@ def field_counts(inputs: Mapping[str, DataFrame]) -> DataFrame:
 
 def value_kinds(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """For the label and each feature, how many values are unreadable, too large, truly zero or other."""
-    values = (
-        lines.select(once(split_fields(F.col("line"))).alias("fields"))
-        .where(F.size("fields") >= layout.width)
-        .select([decimal_value(F.get("fields", at)).alias(name) for at, name in enumerate(layout.numbers, 1)])
+    split = lines.select(once(split_numbers(F.col("line"), unreadable="NaN")).alias("fields"))
+    values = split.where(F.size("fields") >= layout.width).select(
+        F.posexplode_outer(numbers_in(F.col("fields"), len(layout.numbers))).alias("position", "value")
     )
-    counts = as_rows(
-        {
-            "field_name": name,
-            "zero_filled": F.count_if(F.col(name).isNull()),
-            "overflowing": F.count_if(is_infinite(F.col(name))),
-            "true_zeros": F.count_if(F.col(name) == 0),
-            "nonzeros": F.count_if((F.col(name) != 0) & ~is_infinite(F.col(name))),
-        }
-        for name in layout.numbers
+    positions = lines.sparkSession.range(len(layout.numbers), numPartitions=1).toDF("position")
+    size = F.abs("value")
+    return (
+        including(values, positions)
+        .groupBy("position")
+        .agg(
+            F.get(F.lit(layout.numbers), F.col("position").cast("int")).alias("field_name"),
+            F.count_if(F.isnan(size)).alias("zero_filled"),
+            F.count_if(size == math.inf).alias("overflowing"),
+            F.count_if(size == 0).alias("true_zeros"),
+            F.count_if((size > 0) & (size < math.inf)).alias("nonzeros"),
+        )
+        .drop("position")
     )
-    return values.agg(counts)
 
 
 def class_counts(records: DataFrame) -> DataFrame:

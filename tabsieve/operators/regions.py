@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsieve.functions.times import written_day
-from tabsieve.operators.enrichment import enriched_rows, job_copies, rows_from, school_copies
+from tabsieve.operators.enrichment import (
+    both_lookups,
+    enriched_rows,
+    job_copies,
+    job_lookup,
+    rows_from,
+    school_copies,
+)
 from tabsieve.operators.lookup import Lookup, left_join
 from tabsieve.operators.sketches import distinct_counts
 from tabsieve.operators.thresholds import tally, threshold_report
@@ -15,9 +22,9 @@ def flows(actions: DataFrame, postings: DataFrame, schools: DataFrame) -> DataFr
 
     ``share`` is the part that a job region draws of all rows with the same school region and action.
     """
-    jobs = job_copies(postings, "regionId")
+    lookups = both_lookups(job_copies(postings, "regionId"), school_copies(schools, "region_code"))
     counts = (
-        left_join(actions, {"s_JobId": jobs, "s_SchoolId": school_copies(schools, "region_code")})
+        left_join(actions, *lookups)
         .groupBy("region_code", "regionId", "action")
         .agg(F.sum(enriched_rows()).alias("row_count"), F.count_distinct("UserID").alias("user_count"))
     )
@@ -28,14 +35,19 @@ def flows(actions: DataFrame, postings: DataFrame, schools: DataFrame) -> DataFr
 
 def reach(actions: DataFrame, postings: DataFrame, schools: DataFrame) -> DataFrame:
     """The exact number of enriched rows per job region, and HyperLogLog estimates of its users and jobs."""
-    lookups = {"s_JobId": job_copies(postings, "regionId"), "s_SchoolId": school_copies(schools)}
+    lookups = both_lookups(job_copies(postings, "regionId"), school_copies(schools))
     estimates = {"approx_users": "UserID", "approx_jobs": "s_JobId"}
-    return distinct_counts(left_join(actions, lookups), "regionId", estimates, weight=enriched_rows())
+    return distinct_counts(left_join(actions, *lookups), "regionId", estimates, weight=enriched_rows())
 
 
-def dated_actions(actions: DataFrame, job_regions: Lookup) -> DataFrame:
+def job_regions(postings: DataFrame) -> Lookup:
+    """Each job's distinct regions, with their ``job_copies``."""
+    return job_lookup(job_copies(postings, "regionId"))
+
+
+def dated_actions(actions: DataFrame, regions: Lookup) -> DataFrame:
     """What each action adds to the count of the day written in it and the region of its job."""
-    return left_join(actions, {"s_JobId": job_regions}).select(
+    return left_join(actions, regions).select(
         written_day(F.col("action_time")).alias("action_day"),
         "regionId",
         rows_from("job_copies").alias("action_count"),
@@ -54,7 +66,7 @@ def report_by_region(scored: DataFrame, actions: DataFrame, postings: DataFrame)
     eleven tallies, however many lines it has.
     """
     user_regions = (
-        left_join(actions, {"s_JobId": job_copies(postings, "regionId")})
+        left_join(actions, job_regions(postings))
         .where(F.col("regionId").isNotNull())
         .select(F.col("UserID").alias("uid"), "regionId")
         .distinct()

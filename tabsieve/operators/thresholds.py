@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsieve.functions.scores import LABEL_RULES, thresholds_passed, total
-from tabsieve.operators.frames import as_rows
+from tabsieve.operators.frames import as_rows, including
 
 REPORT_STEPS = 10
 SEARCH_STEPS = 1000
@@ -35,11 +35,6 @@ def tally(scored: DataFrame, by: Sequence[str] = (), steps: int = REPORT_STEPS)
     return flagged.groupBy(*by, "passed").agg(*class_totals(), F.count("*").alias("lines"))
 
 
-def including(tallies: DataFrame, groups: DataFrame) -> DataFrame:
-    """Make the groups show up in a report even if they have no lines."""
-    return tallies.unionByName(groups, allowMissingColumns=True)
-
-
 def under_each_label_rule(scored: DataFrame) -> DataFrame:
     """Each row once per ``label_rule``, with its label read by that rule."""
     written = F.col("written_label")
@@ -51,31 +46,25 @@ def threshold_report(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Ten rows per group, for the thresholds 0.0 to 0.9, with the group's totals. A ratio over 0 is null."""
 
     def above_each(count: str) -> Column:
-        return F.array([total(F.when(F.col("passed") > k, F.col(count))) for k in range(REPORT_STEPS)])
+        sums = (f"coalesce(sum({count}) FILTER (WHERE passed > {k}), 0)" for k in range(REPORT_STEPS))
+        return F.expr(f"array({', '.join(sums)})")
 
-    tp, fp, positives, negatives = map(F.col, ("tp", "fp", "positives", "negatives"))
+    hits = (above_each("positives").alias("tp"), above_each("negatives").alias("fp"))
+    totals = ("positives", "negatives", "lines")
     return (
         tallies.groupBy(*by)
-        .agg(
-            above_each("positives").alias("tps"),
-            above_each("negatives").alias("fps"),
-            *class_totals(),
-            total("lines").alias("lines"),
-        )
-        .select("*", F.posexplode("tps").alias("k", "tp"))
-        .withColumn("fp", F.get("fps", "k"))
-        .select(
+        .agg(*hits, *class_totals(), total("lines").alias("lines"))
+        .select(*by, *totals, F.posexplode(F.arrays_zip("tp", "fp")).alias("k", "above"))
+        .selectExpr(
             *by,
-            (F.col("k") / REPORT_STEPS).alias("threshold"),
-            tp,
-            (positives - tp).alias("fn"),
-            fp,
-            (negatives - fp).alias("tn"),
-            F.try_divide(tp, tp + fp).alias("precision"),
-            F.try_divide(tp, positives).alias("recall"),
-            positives,
-            negatives,
-            "lines",
+            f"k / {REPORT_STEPS} AS threshold",
+            "above.tp",
+            "positives - above.tp AS fn",
+            "above.fp",
+            "negatives - above.fp AS tn",
+            "try_divide(above.tp, above.tp + above.fp) AS precision",
+            "try_divide(above.tp, positives) AS recall",
+            *totals,
         )
     )
 

@@ -1,13 +1,14 @@
 """The enriched actions, and the reports that explain and summarise them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabsieve.jobs.backfill import load_days, read_days
 from tabsieve.jobs.enrich import enrich
 from tabsieve.models.stored import StoredModels
 from tabsieve.operators import join_audit, regions
-from tabsieve.operators.actions import kept_actions, valid_actions
-from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
+from tabsieve.operators.actions import kept_actions
+from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher, with_numeric_ids
 from tabsieve.operators.lookup import Lookup
 from tabsieve.operators.postings import valid_postings
 from tabsieve.operators.sketches import frequent_values
@@ -47,8 +48,8 @@ ENRICHED_ACTIONS_SQL = f"{WITH_PARSED_INPUTS} SELECT * EXCLUDE (line_id, arrived
 def enrich_actions_numeric_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich with school ids matched by number, as happens when the school file stores them as integers."""
     data = DataFolder(spark, data_dir)
-    enricher = Enricher.prepare(_postings(data), data.schools(), schools_by_number=True)
-    return enricher.enrich(valid_actions(data.lines("action_log"))).select(*ENRICHED_COLUMNS)
+    enricher = Enricher.prepare(_postings(data), with_numeric_ids(data.schools()))
+    return enricher.enrich(_kept_actions(data)).select(*ENRICHED_COLUMNS)
 
 
 ENRICHED_BY_SCHOOL_NUMBER_SQL = f"""{WITH_PARSED_INPUTS}
@@ -78,9 +79,9 @@ def enriched_actions_with_scores(spark: SparkSession, data_dir: str) -> DataFram
     """Add to each enriched action its user's latest score under the newest usable model."""
     data = DataFolder(spark, data_dir)
     scored = StoredModels.newest(data.saved_models()).score(data.lines("test_lines"))
-    users = Lookup.prepare(latest_scores(scored), "uid")
+    users = Lookup.prepare(latest_scores(scored), "uid", on=F.col("UserID"))
     enricher = Enricher.prepare(_postings(data), data.schools())
-    enriched = enricher.enrich(valid_actions(data.lines("action_log")), UserID=users)
+    enriched = enricher.enrich(_kept_actions(data), users)
     return enriched.select(*ENRICHED_COLUMNS, "score")
 
 

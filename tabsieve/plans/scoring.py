@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabsieve.functions.scores import LABEL_RULES
 from tabsieve.models.stored import StoredModels
 from tabsieve.operators import quality, thresholds
+from tabsieve.operators.frames import including
 from tabsieve.operators.running import top_share
 from tabsieve.operators.sketches import percentiles
 from tabsieve.operators.users import latest_scores
@@ -41,7 +42,7 @@ def saved_model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     scored, models = _scores_and_models(spark, data_dir)
     groups = models.withColumn("label_rule", F.explode(F.lit(list(LABEL_RULES))))
     tallies = thresholds.tally(thresholds.under_each_label_rule(scored), groups.columns)
-    report = thresholds.threshold_report(thresholds.including(tallies, groups), groups.columns)
+    report = thresholds.threshold_report(including(tallies, groups), groups.columns)
     return report.select(*groups.columns, *thresholds.REPORT_COLUMNS)
 
 

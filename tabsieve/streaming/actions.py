@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabsieve.functions.times import utc_day, utc_hour
-from tabsieve.operators.actions import action_outcomes, kept_actions, rejected_actions, valid_actions
-from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher, job_copies
+from tabsieve.operators.actions import action_outcomes, kept_actions, rejected_actions
+from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
 from tabsieve.operators.postings import valid_postings
-from tabsieve.operators.regions import daily_counts, dated_actions
+from tabsieve.operators.regions import daily_counts, dated_actions, job_regions
 from tabsieve.sources.lines import LOG_SCHEMA, read_lines, stream_lines
 from tabsieve.sources.results import write_parquet
 from tabsieve.sources.tables import read_schools
@@ -36,7 +36,7 @@ def start_enrichment(
     enricher = Enricher.prepare(postings, read_schools(spark, schools_path))
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        enriched = enricher.enrich(valid_actions(lines)).select("line_id", *ENRICHED_COLUMNS)
+        enriched = enricher.enrich(kept_actions(lines)).select("line_id", *ENRICHED_COLUMNS)
         enriched_table(output).append(enriched, batch_id)
         AppendTable(f"{output}/rejected").append(rejected_actions(lines), batch_id)
 
@@ -67,9 +67,9 @@ def start_daily_counts(
     spark: SparkSession, actions_path: str, postings_path: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Count enriched actions per day of action and job region; late lines correct the day they belong to."""
-    job_regions = job_copies(valid_postings(read_lines(spark, postings_path)), "regionId")
+    regions = job_regions(valid_postings(read_lines(spark, postings_path)))
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        daily_counts_table(output).upsert(dated_actions(kept_actions(lines), job_regions), batch_id)
+        daily_counts_table(output).upsert(dated_actions(kept_actions(lines), regions), batch_id)
 
     return start(stream_lines(spark, actions_path, LOG_SCHEMA, pace.files_per_batch), store, output, pace)

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabsieve.models.stored import StoredModels
 from tabsieve.operators.features import rejected_features
-from tabsieve.operators.thresholds import including, tally, threshold_report
+from tabsieve.operators.frames import including
+from tabsieve.operators.thresholds import tally, threshold_report
 from tabsieve.operators.users import merge_users, user_lines
 from tabsieve.sources.lines import LINE_SCHEMA, stream_lines
 from tabsieve.sources.results import write_parquet

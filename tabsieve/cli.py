@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabsieve.console import print_report
 from tabsieve.functions.scores import LABEL_RULES
 from tabsieve.jobs import backfill, enrich, ingest, score, train
-from tabsieve.models.boosted import Boosting
+from tabsieve.models.boosting import Boosting
 from tabsieve.plans.catalog import PLANS, run_plan
 from tabsieve.session import session_builder
 from tabsieve.streaming import actions, scores

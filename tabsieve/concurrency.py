@@ -1,7 +1,8 @@
-"""Submitting independent Spark jobs at the same time."""
+"""Submitting independent Spark jobs at the same time, so that each can use the cores the others leave idle."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -9,11 +10,20 @@ from pyspark.sql import SparkSession
 _MAX_STEPS_AT_ONCE = 5
 
 
-def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Run the steps together, so that each can use the cores that the others leave idle.
+@contextmanager
+def meanwhile[Result](spark: SparkSession, *steps: Callable[[], Result]) -> Iterator[list[Future[Result]]]:
+    """Run the steps during the block, and wait for them at its end.
 
-    Returns their results in order. A failure is raised only once no step is writing any more.
+    A failure, of a step or of the block, is raised only once no step is writing any more.
     """
     with ThreadPoolExecutor(_MAX_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        yield running
+    for step in running:
+        step.result()
+
+
+def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run the steps together and return their results in order."""
+    with meanwhile(spark, *steps) as running:
+        return [step.result() for step in running]

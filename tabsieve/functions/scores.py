@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Probabilities are kept this far from 0 and 1 so that one confident miss cannot make a loss infinite.
 PROBABILITY_CLIP = 1e-15
 
+# A fitted classifier predicts class 1 above this probability.
+DECISION_THRESHOLD = 0.5
+
 
 def sigmoid(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))

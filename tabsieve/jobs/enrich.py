@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsieve.concurrency import side_by_side
+from tabsieve.concurrency import meanwhile
 from tabsieve.console import announce, preview
 from tabsieve.operators.actions import kept_actions, valid_actions
 from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
@@ -36,19 +36,20 @@ def enrich(
     actions = valid_actions(action_lines)
     postings = valid_postings(posting_lines)
     schools = read_schools(spark, schools_path)
-    for title, rows in {"Actions": actions, "Postings": postings, "Schools": schools}.items():
-        preview(rows, 5, title)
 
-    def store_enriched() -> DataFrame:
-        enricher = Enricher.prepare(postings, schools)
-        if form == "sql":
-            return _store_parquet_only(enricher.enrich_with_sql(actions), output)
-        return _store_parquet_and_csv(enricher.enrich(kept_actions(action_lines)), output)
+    def preview_inputs() -> None:
+        for title, rows in {"Actions": actions, "Postings": postings, "Schools": schools}.items():
+            preview(rows, 5, title)
 
-    def store_rejected() -> DataFrame:
-        return write_parquet(enrichment_rejects(action_lines, posting_lines), f"{output}/rejected")
+    def store_rejected() -> None:
+        write_parquet(enrichment_rejects(action_lines, posting_lines), f"{output}/rejected")
 
-    enriched, _ = side_by_side(spark, store_enriched, store_rejected)
+    with meanwhile(spark, preview_inputs, store_rejected):
+        enricher = Enricher.prepare(postings, schools)
+        if form == "sql":
+            enriched = _store_parquet_only(enricher.enrich_with_sql(actions), output)
+        else:
+            enriched = _store_parquet_and_csv(enricher.enrich(kept_actions(action_lines)), output)
     preview(enriched, 20, "Enriched actions")
     announce(f"Output is in {output}")
     return enriched

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tabsieve.concurrency import meanwhile
 from tabsieve.console import announce
 from tabsieve.models.kinds import load_model
 from tabsieve.operators.features import rejected_features
@@ -24,8 +25,9 @@ def score(spark: SparkSession, model_path: str, test_path: str, output: str) ->
     model = load_model(spark, model_path)
     lines = read_lines(spark, test_path)
     scored = model.score(lines)
-    write_csv(scored.select("uid", "label", *model.outputs), f"{output}/scores")
-    write_parquet(rejected_features(lines, model.layout.for_scoring()), f"{output}/rejected")
+    rejected = rejected_features(lines, model.layout.for_scoring())
+    with meanwhile(spark, lambda: write_parquet(rejected, f"{output}/rejected")):
+        write_csv(scored.select("uid", "label", *model.outputs), f"{output}/scores")
     announce(f"Output is in {output}")
     return scored
 

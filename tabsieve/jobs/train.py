@@ -4,14 +4,16 @@ Each job replaces four subfolders of its output: ``model``, ``scores``, ``report
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsieve.concurrency import meanwhile
 from tabsieve.console import announce, number, preview, print_report
 from tabsieve.models.base import Model
-from tabsieve.models.boosted import STANDARD_BOOSTING, BoostedTrees, Boosting
-from tabsieve.models.kinds import load_model
+from tabsieve.models.boosted import STANDARD_BOOSTING, BoostedTrees
+from tabsieve.models.boosting import Boosting
 from tabsieve.models.logistic import PENALTY, PlainLogistic, RidgeLogistic
 from tabsieve.models.training import training_set
 from tabsieve.operators.features import FEATURE_COUNT
@@ -22,6 +24,8 @@ from tabsieve.sources.results import read_csv, read_tsv, write_csv, write_parque
 
 @dataclass(frozen=True)
 class ModelRun:
+    """What a job has made: the fitted model, the rows of its score files and its threshold report."""
+
     model: Model
     scores: DataFrame
     report: DataFrame
@@ -32,14 +36,16 @@ def logistic_plain(
 ) -> ModelRun:
     """Fit logistic regression without intercept or penalty, and write its scores as tab-separated text."""
     train, test = read_lines(spark, train_path), read_lines(spark, test_path)
-    PlainLogistic.fit(train, feature_count).save(spark, f"{output}/model")
-    # Scoring with the loaded copy proves that the saved files are enough.
-    model = load_model(spark, f"{output}/model")
-
-    scores = score_table(model, test)
-    write_tsv(scores, f"{output}/scores")
-    written = read_tsv(spark, f"{output}/scores", scores.schema)
-    return ModelRun(model, scores, _conclude(model, train, test, written, output))
+    fitted = PlainLogistic.fit(train, feature_count)
+    with meanwhile(spark, partial(_store_rejected, fitted, train, test, output)):
+        fitted.save(spark, f"{output}/model")
+        # Scoring with the loaded copy proves that the saved files are enough.
+        model = PlainLogistic.load(spark, f"{output}/model")
+        scores = _score_table(model, test)
+        write_tsv(scores, f"{output}/scores")
+        report = _store_report(model, read_tsv(spark, f"{output}/scores", scores.schema), output)
+    announce(f"Output is in {output}")
+    return ModelRun(model, scores, report)
 
 
 def logistic_ridge(
@@ -54,13 +60,7 @@ def logistic_ridge(
     train, test = read_lines(spark, train_path), read_lines(spark, test_path)
     model = RidgeLogistic.fit(train, feature_count, penalty=penalty)
     print_settings(model)
-    model.save(spark, f"{output}/model")
-
-    scores = score_table(model, test)
-    written = _store_as_csv(scores, output)
-    preview(written, 20, "Scored lines")
-    _preview_classes(written)
-    return ModelRun(model, scores, _conclude(model, train, test, written, output))
+    return _store_with_csv_scores(model, train, test, output, preview_rows=20)
 
 
 def boosted_trees(
@@ -79,37 +79,41 @@ def boosted_trees(
         last = model.learning_curve(records, boosting).where(F.col("trees") == boosting.trees).first()
     announce(f"RMSE on the fitted training lines: {number(last.fit_rmse, '.6f')}")
     announce(f"RMSE on the held-out training lines: {number(last.holdout_rmse, '.6f')}")
-    model.save(spark, f"{output}/model")
-
-    scores = score_table(model, test)
-    written = _store_as_csv(scores, output)
-    _preview_classes(written)
-    return ModelRun(model, scores, _conclude(model, train, test, written, output))
+    return _store_with_csv_scores(model, train, test, output)
 
 
 def print_settings(model: RidgeLogistic) -> None:
     announce(f"Settings of the learner:\n{model.learner.explainParams()}")
 
 
-def score_table(model: Model, lines: DataFrame) -> DataFrame:
-    """The rows of a score file."""
+def _score_table(model: Model, lines: DataFrame) -> DataFrame:
     return model.score(lines).select("uid", "label", *model.outputs)
 
 
-def _store_as_csv(scores: DataFrame, output: str) -> DataFrame:
-    write_csv(scores, f"{output}/scores")
-    return read_csv(scores.sparkSession, f"{output}/scores", scores.schema)
+def _store_with_csv_scores(
+    model: Model, train: DataFrame, test: DataFrame, output: str, preview_rows: int = 0
+) -> ModelRun:
+    spark = test.sparkSession
+    save = partial(model.save, spark, f"{output}/model")
+    with meanwhile(spark, save, partial(_store_rejected, model, train, test, output)):
+        scores = _score_table(model, test)
+        write_csv(scores, f"{output}/scores")
+        written = read_csv(spark, f"{output}/scores", scores.schema)
+        if preview_rows:
+            preview(written, preview_rows, "Scored lines")
+        for label in (1, 0):
+            preview(written.where(F.col("label") == label), 3, f"Scored lines labelled {label}")
+        report = _store_report(model, written, output)
+    announce(f"Output is in {output}")
+    return ModelRun(model, scores, report)
 
 
-def _preview_classes(scores: DataFrame) -> None:
-    for label in (1, 0):
-        preview(scores.where(F.col("label") == label), 3, f"Scored lines labelled {label}")
+def _store_report(model: Model, written_scores: DataFrame, output: str) -> DataFrame:
+    """Reporting from the written scores spares parsing and scoring the lines again."""
+    report = write_parquet(model.report(written_scores), f"{output}/report")
+    print_report(report)
+    return report
 
 
-def _conclude(model: Model, train: DataFrame, test: DataFrame, written: DataFrame, output: str) -> DataFrame:
-    """Report from the written scores, which spares scoring again, and set the rejected lines aside."""
-    report = write_parquet(model.report(written), f"{output}/report")
-    print_report(report)
+def _store_rejected(model: Model, train: DataFrame, test: DataFrame, output: str) -> None:
     write_parquet(model_rejects(train, test, {model.name: model.layout}), f"{output}/rejected")
-    announce(f"Output is in {output}")
-    return report

@@ -1,10 +1,8 @@
 """What the jobs can expect of every kind of model."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
 from typing import ClassVar, Self
 
-from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from tabsieve.models.training import training_set
@@ -61,21 +59,3 @@ class Model(ABC):
     def report(self, scored: DataFrame) -> DataFrame:
         """The ten-threshold report of lines that this model has scored."""
         return sweep(scored, self.score_column, self.label_rule).drop("lines")
-
-
-@dataclass(frozen=True)
-class PipelineBacked(Model):
-    """A model that is an MLlib pipeline from the named features on, so any Spark program can load it."""
-
-    pipeline: PipelineModel
-
-    @property
-    def learner(self) -> Transformer:
-        return self.pipeline.stages[-1]
-
-    @property
-    def feature_count(self) -> int:
-        return self.learner.numFeatures
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.pipeline.write().overwrite().save(path)

@@ -1,107 +1,60 @@
-"""Gradient-boosted trees, fitted on the cluster by MLlib, with a feature value of 0 meaning missing.
-
-MLlib's trees know no missing values. Each feature is therefore offered twice: once with 0 moved below all
-other values and once with 0 moved above them. By choosing between the two, a split learns on which side the
-missing values belong.
-"""
+"""The boosted models: regression on any labels, and classification of labels 0 and 1."""
 
 import math
-import sys
 from dataclasses import dataclass
-from typing import ClassVar, Self
-
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabsieve.functions.chance import stable_random
-from tabsieve.functions.scores import decision
-from tabsieve.models.base import PipelineBacked
-from tabsieve.models.logistic import DECISION_THRESHOLD
-from tabsieve.models.training import or_blank
+from tabsieve.functions.scores import DECISION_THRESHOLD, decision, sigmoid, total
+from tabsieve.models.base import Model
+from tabsieve.models.boosting import Boosting, grow_forest
+from tabsieve.models.forest import Forest
+from tabsieve.models.trees import log_loss_derivatives, squared_error_derivatives
 from tabsieve.operators.features import FEATURE_COUNT, Layout
-from tabsieve.sources.scratch import shared_folder
+from tabsieve.operators.frames import including
+from tabsieve.sources.results import write_parquet
+from tabsieve.sources.scratch import checkpointed
 
-# What stands for a missing value in each of a feature's two columns.
-MISSING_AS = {"low": -sys.float_info.max, "high": sys.float_info.max}
+STANDARD_BOOSTING = Boosting()
 
-# MLlib fits each tree after the first to the gradient of the squared error, which is twice the residual.
-GRADIENT_PER_RESIDUAL = 2
+# A label beyond this is fitted as if it were this, so that no sum of squares can overflow.
+_LABEL_LIMIT = 1e100
 
 
 @dataclass(frozen=True)
-class Boosting:
-    """How the trees are grown.
-
-    The first tree is the starting value. Each later one adds ``learning_rate`` times its leaf's mean
-    residual. ``row_share`` is drawn per tree and ``feature_share`` per split. MLlib has no penalty on leaf
-    values, so ``min_leaf_rows`` is what keeps a leaf from fitting the noise of a few lines.
-    """
-
-    trees: int = 50
-    max_depth: int = 6
-    learning_rate: float = 0.3
-    row_share: float = 0.7
-    feature_share: float = 0.7
-    holdout_share: float = 0.1
-    seed: int = 123
-    bins: int = 128
-    min_leaf_rows: int = 20
-
-    def is_held_out(self) -> Column:
-        """Whether a training record is kept away from all trees, to measure the model on."""
-        return stable_random(F.col("line_id"), self.seed) < self.holdout_share
-
-    def columns_per_split(self, feature_count: int) -> int:
-        """How many columns to draw so that ``feature_share`` of the features have one of their two drawn."""
-        column_share = 1 - math.sqrt(1 - self.feature_share)
-        return max(1, round(column_share * feature_count * len(MISSING_AS)))
-
-
-STANDARD_BOOSTING = Boosting()
+class _Boosted(Model):
+    """Saved as the table of its nodes, each with the model's ``kind`` and ``feature_count``."""
 
+    forest: Forest
 
-def _encoding_stages(layout: Layout) -> list:
-    columns = {
-        f"{name}_missing_{side}": f"if({name} = 0, {stand_in!r}D, {name})"
-        for name in layout.features
-        for side, stand_in in MISSING_AS.items()
-    }
-    selected = ", ".join(f"{value} AS {name}" for name, value in columns.items())
-    return [
-        SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
-        VectorAssembler(inputCols=list(columns), outputCol="features"),
-    ]
+    @property
+    def feature_count(self) -> int:
+        return len(self.forest.features)
 
-
-@dataclass(frozen=True)
-class _Boosted(PipelineBacked):
-    estimator: ClassVar[type[Estimator]]
+    def save(self, spark: SparkSession, path: str) -> None:
+        about = {"kind": F.lit(self.name), "feature_count": F.lit(self.feature_count)}
+        write_parquet(self.forest.nodes(spark).withColumns(about).coalesce(1), path)
 
     @classmethod
-    def fit_records(cls, records: DataFrame, layout: Layout, boosting: Boosting = STANDARD_BOOSTING) -> Self:
-        # With a checkpoint folder in place, MLlib cuts the lineage of its running predictions every ten trees.
-        shared_folder(records.sparkSession)
-        learner = cls.estimator(
-            maxIter=boosting.trees,
-            maxDepth=boosting.max_depth,
-            stepSize=boosting.learning_rate / GRADIENT_PER_RESIDUAL,
-            subsamplingRate=boosting.row_share,
-            featureSubsetStrategy=str(boosting.columns_per_split(layout.feature_count)),
-            maxBins=boosting.bins,
-            minInstancesPerNode=boosting.min_leaf_rows,
-            seed=boosting.seed,
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        nodes = spark.read.parquet(path).collect()
+        return cls(Forest.from_nodes(cls.layout_for(nodes[0].feature_count).features, nodes))
+
+    def feature_importance(self, spark: SparkSession) -> DataFrame:
+        """The features, ranked by the error that their splits remove from the lines each tree was fitted on."""
+        splits = self.forest.nodes(spark).where(F.isnotnull("feature"))
+        all_features = spark.range(1, self.feature_count + 1).select(F.col("id").cast("int").alias("feature"))
+        ranked = (
+            including(splits, all_features)
+            .groupBy(F.element_at(F.lit(self.layout.features), F.col("feature")).alias("feature"))
+            .agg(F.count("gain").alias("splits"), total("gain").alias("error_reduction"))
         )
-        fitted_on = or_blank(records.where(~boosting.is_held_out()))
-        return cls(Pipeline(stages=[*_encoding_stages(layout), learner]).fit(fitted_on))
-
-    @property
-    def feature_count(self) -> int:
-        return self.learner.numFeatures // len(MISSING_AS)
+        # These windows hold one row per feature.
+        place = F.row_number().over(Window.orderBy(F.desc("error_reduction"), "feature"))
+        share = F.try_divide("error_reduction", F.sum("error_reduction").over(Window.partitionBy()))
+        return ranked.select(place.alias("place"), "*", share.alias("share"))
 
 
 @dataclass(frozen=True)
@@ -111,32 +64,39 @@ class BoostedTrees(_Boosted):
     name = "boosted_trees"
     outputs = ("prediction",)
     score_column = "prediction"
-    estimator = GBTRegressor
 
     @classmethod
     def layout_for(cls, feature_count: int = FEATURE_COUNT) -> Layout:
         return Layout(feature_count)
 
+    @classmethod
+    def fit_records(cls, records: DataFrame, layout: Layout, boosting: Boosting = STANDARD_BOOSTING) -> Self:
+        label = F.least(F.greatest("label", F.lit(-_LABEL_LIMIT)), F.lit(_LABEL_LIMIT))
+        fitted_on = records.where(~boosting.is_held_out()).withColumn("label", label)
+        (mean,) = fitted_on.agg(F.avg("label")).first()
+        return cls(grow_forest(fitted_on, layout.features, mean or 0.0, squared_error_derivatives, boosting))
+
     def predict(self, records: DataFrame) -> DataFrame:
-        return self.pipeline.transform(records).select(*records.columns, "prediction")
+        return records.withColumn("prediction", self.forest.margin())
 
     def learning_curve(self, records: DataFrame, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
-        """RMSE after each number of ``trees``, on the fitted and on the held-out training records."""
-        held_out = boosting.is_held_out()
-        line_count, holdout_count = records.agg(F.count("*"), F.count_if(held_out)).first()
-        encoded = PipelineModel(self.pipeline.stages[:-1]).transform(records)
-        trees = F.col("id").cast("int")
-
-        def rmse(part: Column, size: int) -> Column:
-            errors = self.learner.evaluateEachIteration(encoded.where(part), "squared") if size else []
-            return F.sqrt(F.get(F.lit(list(errors)).cast("array<double>"), trees - 1))
-
-        return records.sparkSession.range(1, self.learner.getNumTrees + 1, numPartitions=1).select(
-            trees.alias("trees"),
-            F.lit(line_count).cast("bigint").alias("line_count"),
-            F.lit(holdout_count).cast("bigint").alias("holdout_count"),
-            rmse(~held_out, line_count - holdout_count).alias("fit_rmse"),
-            rmse(held_out, holdout_count).alias("holdout_rmse"),
+        """RMSE after each number of ``trees``, on the fitted and on the held-out training records.
+
+        It is computed now, in one pass, so that it can outlive the cache of a ``training_set``.
+        """
+
+        def rmse(part: str) -> str:
+            return f"sqrt(try_divide(sum(squared_error) FILTER (WHERE {part}), sum(lines) FILTER (WHERE {part})))"
+
+        return checkpointed(
+            self.forest.squared_errors(records, boosting.is_held_out())
+            .groupBy("trees")
+            .agg(
+                F.sum("lines").alias("line_count"),
+                F.expr("sum(lines) FILTER (WHERE held_out)").alias("holdout_count"),
+                F.expr(rmse("NOT held_out")).alias("fit_rmse"),
+                F.expr(rmse("held_out")).alias("holdout_rmse"),
+            )
         )
 
 
@@ -147,16 +107,19 @@ class BoostedClassifier(_Boosted):
     name = "boosted_classifier"
     outputs = ("probability", "prediction")
     score_column = "probability"
-    estimator = GBTClassifier
 
     @classmethod
     def layout_for(cls, feature_count: int = FEATURE_COUNT) -> Layout:
         return Layout(feature_count, classes=(0, 1))
 
+    @classmethod
+    def fit_records(cls, records: DataFrame, layout: Layout, boosting: Boosting = STANDARD_BOOSTING) -> Self:
+        fitted_on = records.where(~boosting.is_held_out())
+        negatives, positives = fitted_on.agg(*(F.count_if(F.col("label") == c) for c in layout.classes)).first()
+        # One more line in each class keeps the odds finite when a class is empty.
+        log_odds = math.log((positives + 1) / (negatives + 1))
+        return cls(grow_forest(fitted_on, layout.features, log_odds, log_loss_derivatives, boosting))
+
     def predict(self, records: DataFrame) -> DataFrame:
-        probability = vector_to_array(F.col("probability"))[1]
-        return self.pipeline.transform(records).select(
-            *records.columns,
-            probability.alias("probability"),
-            decision(probability, F.lit(DECISION_THRESHOLD)).alias("prediction"),
-        )
+        scored = records.withColumn("probability", sigmoid(self.forest.margin()))
+        return scored.withColumn("prediction", decision(F.col("probability"), F.lit(DECISION_THRESHOLD)))

@@ -1,8 +1,7 @@
 """The kinds of model by name, and telling from saved files which kind they hold."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import SparkSession
 
 from tabsieve.models.base import Model
@@ -13,19 +12,17 @@ from tabsieve.sources.files import find
 # The models of the three training jobs.
 JOB_MODELS: tuple[type[Model], ...] = (PlainLogistic, RidgeLogistic, BoostedTrees)
 
+# The models that are saved as a Parquet table with a ``kind`` column. The others are MLlib pipelines.
+_SAVED_AS_TABLE = {kind.name: kind for kind in (PlainLogistic, BoostedTrees, BoostedClassifier)}
+
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """Load whatever ``Model.save`` wrote to the path, feature layout included."""
     if not find(spark, f"{path}/stages"):
-        return PlainLogistic.load(spark, path)
+        (kind,) = spark.read.parquet(path).select("kind").first()
+        return _SAVED_AS_TABLE[kind].load(spark, path)
     pipeline = PipelineModel.load(path)
-    match learner := pipeline.stages[-1]:
-        case GBTRegressionModel():
-            return BoostedTrees(pipeline)
-        case GBTClassificationModel():
-            return BoostedClassifier(pipeline)
-        case LogisticRegressionModel() if learner.getFamily() == "multinomial":
-            return ThreeClassLogistic(pipeline)
-        case LogisticRegressionModel():
-            return RidgeLogistic(pipeline)
-    raise ValueError(f"{path} holds a {type(learner).__name__}, which none of the jobs fits.")
+    learner = pipeline.stages[-1]
+    if not isinstance(learner, LogisticRegressionModel):
+        raise ValueError(f"{path} holds a {type(learner).__name__}, which none of the jobs fits.")
+    return ThreeClassLogistic(pipeline) if learner.getFamily() == "multinomial" else RidgeLogistic(pipeline)

@@ -4,35 +4,47 @@ The fitted weights are applied as column arithmetic, which stays in generated co
 ``transform`` would build several vectors for each row.
 """
 
+import logging
 import math
 import time
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsieve.functions.scores import decision, linear_margin, logistic_score, softmax
-from tabsieve.models.base import Model, PipelineBacked
-from tabsieve.models.training import or_blank
+from tabsieve.functions.scores import DECISION_THRESHOLD, decision, linear_margin, logistic_score, softmax
+from tabsieve.models.base import Model
 from tabsieve.operators.features import FEATURE_COUNT, Layout
 from tabsieve.operators.frames import constant_table
 from tabsieve.sources.results import write_parquet
 from tabsieve.sources.tables import read_saved_models
 
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 PENALTY = 0.01
-DECISION_THRESHOLD = 0.5
 
 
 def _fit(records: DataFrame, layout: Layout, **settings: object) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=layout.features, outputCol="features")
-    learner = LogisticRegression(maxIter=MAX_ITERATIONS, tol=TOLERANCE, **settings)
-    return Pipeline(stages=[assembler, learner]).fit(or_blank(records))
+    # The learner reads its input twice, and dense vectors are much cheaper to build than the assembler's.
+    vectors = _or_blank(records).select("label", array_to_vector(F.array(layout.features)).alias("features"))
+    fitted = LogisticRegression(maxIter=MAX_ITERATIONS, tol=TOLERANCE, **settings).fit(vectors)
+    return PipelineModel([VectorAssembler(inputCols=layout.features, outputCol="features"), fitted])
+
+
+def _or_blank(records: DataFrame) -> DataFrame:
+    """MLlib cannot fit on nothing. Without any record, one of all zeros stands in to give a constant model."""
+    if not records.isEmpty():
+        return records
+    log.warning("There is no usable training line; the model will score all lines alike.")
+    zeros = [F.lit(0).cast(field.dataType).alias(field.name) for field in records.schema]
+    return records.sparkSession.range(1).select(zeros)
 
 
 def weight_table(spark: SparkSession, terms: dict[str, float]) -> DataFrame:
@@ -88,6 +100,7 @@ class PlainLogistic(Model):
             "weights": list(self.weights),
             "intercept": 0.0,
             "threshold": F.lit(None).cast("double"),
+            "kind": self.name,
         }
         write_parquet(constant_table(spark, [row]), path)
 
@@ -100,7 +113,25 @@ class PlainLogistic(Model):
 
 
 @dataclass(frozen=True)
-class RidgeLogistic(PipelineBacked):
+class _PipelineBacked(Model):
+    """A model that is an MLlib pipeline from the named features on, so any Spark program can load it."""
+
+    pipeline: PipelineModel
+
+    @property
+    def learner(self) -> LogisticRegressionModel:
+        return self.pipeline.stages[-1]
+
+    @property
+    def feature_count(self) -> int:
+        return self.learner.numFeatures
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.pipeline.write().overwrite().save(path)
+
+
+@dataclass(frozen=True)
+class RidgeLogistic(_PipelineBacked):
     """With an intercept and an L2 penalty on the weights of the standardised features."""
 
     name = "logistic_ridge"
@@ -129,7 +160,7 @@ class RidgeLogistic(PipelineBacked):
 
 
 @dataclass(frozen=True)
-class ThreeClassLogistic(PipelineBacked):
+class ThreeClassLogistic(_PipelineBacked):
     """The penalised model as a softmax over no response (0), response (1) and hired (2)."""
 
     name = "logistic_three_class"

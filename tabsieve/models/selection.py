@@ -1,14 +1,16 @@
 """Choosing between models and settings by how they do on the same test lines."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabsieve.concurrency import side_by_side
 from tabsieve.models.base import Model
 from tabsieve.models.kinds import JOB_MODELS
 from tabsieve.models.logistic import PlainLogistic, RidgeLogistic
-from tabsieve.models.training import fit_each, training_set
+from tabsieve.models.training import training_set
 from tabsieve.operators.features import feature_records
 from tabsieve.operators.frames import as_rows, constant_table
 from tabsieve.operators.quality import mean_log_loss, model_quality
@@ -33,8 +35,8 @@ def penalty_search(
     spark = train_lines.sparkSession
     layout = RidgeLogistic.layout_for()
     with training_set(train_lines, layout) as train:
-        fitted = fit_each(spark, lambda penalty: RidgeLogistic.fit_records(train, layout, penalty), penalties)
-        models = dict(zip(penalties, fitted))
+        fits = [partial(RidgeLogistic.fit_records, train, layout, penalty) for penalty in penalties]
+        models = dict(zip(penalties, side_by_side(spark, *fits)))
 
         def losses(records: DataFrame, name: str) -> DataFrame:
             scored = _score_with_all(records, models, "penalty")
@@ -50,7 +52,8 @@ def penalty_search(
 def compare_models(train_lines: DataFrame, test_lines: DataFrame) -> DataFrame:
     """Fit the three jobs' models, each by its own rules, and measure them on the lines that all accept."""
     spark = train_lines.sparkSession
-    models = {model.name: model for model in fit_each(spark, lambda kind: kind.fit(train_lines), JOB_MODELS)}
+    fits = [partial(kind.fit, train_lines) for kind in JOB_MODELS]
+    models = {model.name: model for model in side_by_side(spark, *fits)}
     scored = _score_with_all(feature_records(test_lines, PlainLogistic.layout_for()), models, "model")
     quality = model_quality(scored, constant_table(spark, ({"model": name} for name in models)))
     line_count = (F.col("positives") + F.col("negatives")).alias("line_count")

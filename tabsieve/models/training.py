@@ -1,61 +1,27 @@
 """Preparing the training lines for learners that pass over them many times."""
 
-import logging
 import math
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tabsieve.operators.features import Layout, feature_records
 from tabsieve.sources.scratch import cached
 
-log = logging.getLogger(__name__)
-
 # With fewer lines than this, starting a task costs more than its share of a pass.
-_MIN_LINES_PER_TASK = 15_000
-
-_CONCURRENT_FITS = 5
-
+_MIN_LINES_PER_TASK = 25_000
 
-@contextmanager
-def training_set(lines: DataFrame, layout: Layout) -> Iterator[DataFrame]:
-    """The records that the layout accepts, parsed now and cached for the block."""
-    with cached(feature_records(_spread(lines), layout).drop("uid")) as records:
-        log.info("Training on %d lines", records.count())
-        yield records
 
-
-def or_blank(records: DataFrame) -> DataFrame:
-    """MLlib cannot fit on nothing. Without any record, one of all zeros stands in to give a constant model."""
-    if not records.isEmpty():
-        return records
-    log.warning("There is no usable training line; the model will score all lines alike.")
-    zeros = [F.lit(0).cast(field.dataType).alias(field.name) for field in records.schema]
-    return records.sparkSession.range(1).select(zeros)
+def training_set(lines: DataFrame, layout: Layout) -> AbstractContextManager[DataFrame]:
+    """The records that the layout accepts, parsed once and cached for the block."""
+    return cached(feature_records(_spread(lines), layout).drop("uid"))
 
 
 def _spread(lines: DataFrame) -> DataFrame:
     """Give idle cores a share of an input that has too few splits. A large input is not shuffled."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
     splits = lines.rdd.getNumPartitions()
-    if splits >= cores:
+    if 2 * splits > cores:
         return lines
     tasks = min(cores, math.ceil(lines.count() / _MIN_LINES_PER_TASK))
-    if splits >= tasks:
-        return lines
-    # MLlib pairs rows with their running predictions by position, so a partition that is computed again
-    # after a loss must come back in the same order.
-    return lines.repartition(tasks, "line_id").sortWithinPartitions("line_id")
-
-
-def fit_each[Choice, Model](
-    spark: SparkSession, fit: Callable[[Choice], Model], choices: Iterable[Choice]
-) -> list[Model]:
-    """Run independent fits side by side; a single one leaves the cluster idle between its passes."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(fit), choice) for choice in choices]
-        return [future.result() for future in running]
+    return lines.repartition(tasks, "line_id") if tasks > splits else lines

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabsieve.console import print_report
 from tabsieve.jobs import train
 from tabsieve.jobs.score import score
-from tabsieve.models import selection, tree_export
+from tabsieve.models import selection
 from tabsieve.models.base import Model
 from tabsieve.models.boosted import BoostedClassifier, BoostedTrees
 from tabsieve.models.logistic import PlainLogistic, RidgeLogistic, ThreeClassLogistic, weight_table
@@ -124,13 +124,13 @@ def boosted_rmse_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the fitted boosted model as a table of nodes from which its predictions can be recomputed."""
-    return tree_export.tree_nodes(spark, BoostedTrees.fit(DataFolder(spark, data_dir).lines("train_lines")))
+    model = BoostedTrees.fit(DataFolder(spark, data_dir).lines("train_lines"))
+    return model.forest.nodes(spark).drop("gain")
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how much they reduce the boosted model's training error."""
-    model = BoostedTrees.fit(DataFolder(spark, data_dir).lines("train_lines"))
-    return tree_export.feature_importance(spark, model)
+    return BoostedTrees.fit(DataFolder(spark, data_dir).lines("train_lines")).feature_importance(spark)
 
 
 def compare_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabsieve.concurrency import meanwhile
 from tabsieve.functions.times import utc_day, utc_hour
 from tabsieve.operators.actions import action_outcomes, kept_actions, rejected_actions
 from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
@@ -13,7 +14,7 @@ from tabsieve.sources.lines import LOG_SCHEMA, read_lines, stream_lines
 from tabsieve.sources.results import write_parquet
 from tabsieve.sources.tables import read_schools
 from tabsieve.streaming.runner import CATCH_UP, Pace, start
-from tabsieve.streaming.tables import AppendTable, UpsertTable
+from tabsieve.streaming.tables import AppendTable, UpsertTable, rejected_table
 
 
 def enriched_table(output: str) -> AppendTable:
@@ -36,9 +37,9 @@ def start_enrichment(
     enricher = Enricher.prepare(postings, read_schools(spark, schools_path))
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        enriched = enricher.enrich(kept_actions(lines)).select("line_id", *ENRICHED_COLUMNS)
-        enriched_table(output).append(enriched, batch_id)
-        AppendTable(f"{output}/rejected").append(rejected_actions(lines), batch_id)
+        with meanwhile(spark, lambda: rejected_table(output).append(rejected_actions(lines), batch_id)):
+            enriched = enricher.enrich(kept_actions(lines)).select("line_id", *ENRICHED_COLUMNS)
+            enriched_table(output).append(enriched, batch_id)
 
     return start(stream_lines(spark, actions_path, LOG_SCHEMA, pace.files_per_batch), store, output, pace)
 

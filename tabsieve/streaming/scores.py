@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tabsieve.concurrency import meanwhile
 from tabsieve.models.stored import StoredModels
 from tabsieve.operators.features import rejected_features
 from tabsieve.operators.frames import including
@@ -12,7 +13,7 @@ from tabsieve.sources.lines import LINE_SCHEMA, stream_lines
 from tabsieve.sources.results import write_parquet
 from tabsieve.sources.tables import read_saved_models
 from tabsieve.streaming.runner import CATCH_UP, Pace, start
-from tabsieve.streaming.tables import AppendTable, UpsertTable
+from tabsieve.streaming.tables import AppendTable, UpsertTable, rejected_table
 
 
 def scores_table(output: str) -> AppendTable:
@@ -26,8 +27,8 @@ def start_scoring(
     model = StoredModels.newest(read_saved_models(spark, models_path))
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        scores_table(output).append(model.score(lines), batch_id)
-        AppendTable(f"{output}/rejected").append(rejected_features(lines), batch_id)
+        with meanwhile(spark, lambda: rejected_table(output).append(rejected_features(lines), batch_id)):
+            scores_table(output).append(model.score(lines), batch_id)
 
     return start(stream_lines(spark, lines_path, LINE_SCHEMA, pace.files_per_batch), store, output, pace)
 

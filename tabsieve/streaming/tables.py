@@ -28,6 +28,11 @@ class AppendTable:
         return spark.read.parquet(self.path).drop("batch_id")
 
 
+def rejected_table(output: str) -> AppendTable:
+    """Where a stream sets its malformed lines aside."""
+    return AppendTable(f"{output}/rejected")
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, which may be far too large to rewrite for every batch.

@@ -116,3 +116,20 @@ def leaves_reached(nodes, features):
 def predictions_by_tree(nodes, features):
     """Each line's prediction after 1, 2, ... trees."""
     return np.cumsum([[leaf.leaf_value for leaf in line] for line in leaves_reached(nodes, features)], axis=1)
+
+
+def greedy_tree(features, targets, depth):
+    """Each line's leaf mean in the regression tree that tries every value and both sides for 0 at each node."""
+    sides = [
+        np.where(column == 0, zero_goes_left, column <= value)
+        for column in features.T
+        for value in np.unique(column)
+        for zero_goes_left in (True, False)
+    ]
+    sides = [left for left in sides if 0 < left.sum() < len(left)]
+    means = np.full(len(targets), targets.mean())
+    if depth and sides:
+        best = min(sides, key=lambda left: sum(targets[part].var() * part.sum() for part in (left, ~left)))
+        for part in (best, ~best):
+            means[part] = greedy_tree(features[part], targets[part], depth - 1)
+    return means

@@ -6,9 +6,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tabsieve.models.boosted import BoostedClassifier, BoostedTrees, Boosting
+from tabsieve.models import boosting
+from tabsieve.models.boosted import BoostedClassifier, BoostedTrees
+from tabsieve.models.boosting import Boosting
 from tabsieve.models.kinds import load_model
-from tabsieve.models.tree_export import feature_importance, tree_nodes
 from tabsieve.operators.features import feature_records
 from tabsieve.plans import training
 from tabsieve.sources.tables import DataFolder
@@ -16,8 +17,8 @@ from tests import by_hand
 from tests.helpers import lines_frame, tabbed
 from tests.test_logistic import exact_plain, exact_ridge
 
-FEW_TREES = Boosting(trees=4, max_depth=4, min_leaf_rows=1)
-NO_CHANCE = replace(FEW_TREES, row_share=1.0, feature_share=1.0, holdout_share=0.0)
+FEW_TREES = Boosting(trees=4, max_depth=4)
+NO_CHANCE = replace(FEW_TREES, row_share=1.0, feature_share=1.0, holdout_share=0.0, leaf_penalty=0.0)
 
 
 def predictions(model, lines):
@@ -43,36 +44,90 @@ def full_sample_model(odd):
 def test_a_single_split_learns_where_missing_values_belong(spark, label_if_missing):
     labels = {-2: 0, -1: 0, 0: label_if_missing, 1: 0, 2: 1, 3: 1}
     lines = lines_frame(spark, [tabbed("u", label, value) for value, label in labels.items()])
-    model = BoostedTrees.fit(lines, feature_count=1, boosting=replace(NO_CHANCE, trees=1, max_depth=1))
-    assert predictions(model, lines) == list(labels.values())
-    root = min(tree_nodes(spark, model).collect())
-    assert root == (1, 1, 1, 1.5, label_if_missing == 0, None)
+    stump = replace(NO_CHANCE, trees=1, max_depth=1, learning_rate=1.0)
+    model = BoostedTrees.fit(lines, feature_count=1, boosting=stump)
+    assert predictions(model, lines) == pytest.approx(list(labels.values()), abs=1e-15)
+    root = min(model.forest.nodes(spark).collect())
+    assert root[:-1] == (1, 1, 1, 1.0, label_if_missing == 0, None)
 
 
 def test_exported_nodes_give_the_models_predictions(spark, odd, odd_dir, small_model):
     test = by_hand.records(odd_dir, "test_lines")
-    recomputed = by_hand.predictions_by_tree(tree_nodes(spark, small_model).collect(), test.features)
+    recomputed = by_hand.predictions_by_tree(small_model.forest.nodes(spark).collect(), test.features)
     assert recomputed[:, -1] == pytest.approx(predictions(small_model, odd.lines("test_lines")), abs=1e-12)
 
 
-def test_each_later_leaf_is_the_learning_rate_times_its_mean_residual(spark, odd_dir, full_sample_model):
-    train = by_hand.records(odd_dir, "train_lines")
-    nodes = tree_nodes(spark, full_sample_model).collect()
-    residuals = defaultdict(list)
-    for label, (first, *later) in zip(train.labels, by_hand.leaves_reached(nodes, train.features)):
-        residual = label - first.leaf_value
-        for leaf in later:
-            residuals[leaf].append(residual)
-            residual -= leaf.leaf_value
-    assert len(residuals) > 10
-    for leaf, values in residuals.items():
-        assert leaf.leaf_value == pytest.approx(0.3 * np.mean(values))
+@pytest.mark.parametrize("kind", [BoostedTrees, BoostedClassifier])
+@pytest.mark.parametrize("head_start", [1, 4])
+def test_each_leaf_is_the_learning_rate_times_its_newton_step(spark, odd, odd_dir, kind, head_start):
+    settings = replace(NO_CHANCE, trees=7, leaf_penalty=2.0, head_start=head_start)
+    nodes = kind.fit(odd.lines("train_lines"), boosting=settings).forest.nodes(spark).collect()
+    train = by_hand.records(odd_dir, "train_lines", classes=kind.layout_for().classes)
+    if kind is BoostedTrees:
+        start = train.labels.mean()
+    else:
+        start = np.log((np.sum(train.labels == 1) + 1) / (np.sum(train.labels == 0) + 1))
+
+    def step(leaf):
+        return leaf.leaf_value - start * (leaf.tree == 1)
+
+    sums = defaultdict(lambda: np.zeros(2))
+    for label, leaves in zip(train.labels, by_hand.leaves_reached(nodes, train.features)):
+        margin = start
+        for leaf in leaves:
+            chance = by_hand.sigmoid(margin)
+            sums[leaf] += (label - margin, 1) if kind is BoostedTrees else (label - chance, chance * (1 - chance))
+            margin += step(leaf)
+    assert len(sums) == sum(node.leaf_value is not None for node in nodes) > 30
+    for leaf, (residual, weight) in sums.items():
+        assert step(leaf) == pytest.approx(0.3 * residual / (max(weight, 1) + 2))
+
+
+def test_each_split_is_the_best_that_trying_all_can_find(spark):
+    chance = np.random.default_rng(5)
+    features = chance.integers(-4, 9, (300, 3)).astype(float)
+    labels = (features[:, 0] > 3) * features[:, 1] + 4 * (features[:, 2] == 0) + chance.normal(size=300)
+    lines = lines_frame(spark, [tabbed("u", label, *line) for label, line in zip(labels, features)])
+    one_by_one = replace(NO_CHANCE, trees=3, max_depth=3, head_start=3)
+    model = BoostedTrees.fit(lines, feature_count=3, boosting=one_by_one)
+    expected = np.full(len(labels), labels.mean())
+    for _ in range(3):
+        expected += 0.3 * by_hand.greedy_tree(features, labels - expected, depth=3)
+    assert predictions(model, lines) == pytest.approx(expected)
+
+
+def test_partitioning_and_checkpoints_do_not_change_the_model(odd, small_model, monkeypatch):
+    monkeypatch.setattr(boosting, "_HISTOGRAMS_PER_MERGE", 2)
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 2)
+    scattered = BoostedTrees.fit(odd.lines("train_lines").repartition(7), boosting=FEW_TREES)
+    lines = odd.lines("test_lines")
+    assert predictions(scattered, lines) == pytest.approx(predictions(small_model, lines), abs=1e-12)
+
+
+def test_losing_everything_cached_midway_does_not_change_the_model(spark, odd, small_model, monkeypatch):
+    one_pass = boosting._one_pass
+
+    def after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(boosting, "_one_pass", after_a_loss)
+    lines = odd.lines("train_lines")
+    assert predictions(BoostedTrees.fit(lines, boosting=FEW_TREES), lines) == predictions(small_model, lines)
+
+
+def test_a_tree_may_have_more_leaves_than_a_machine_word_has_bits(spark, odd, odd_dir):
+    model = BoostedTrees.fit(odd.lines("train_lines"), boosting=replace(NO_CHANCE, trees=1, max_depth=12))
+    assert len(model.forest.trees[0].leaves) > 64
+    test = by_hand.records(odd_dir, "test_lines")
+    recomputed = by_hand.predictions_by_tree(model.forest.nodes(spark).collect(), test.features)
+    assert recomputed[:, -1].tolist() == predictions(model, odd.lines("test_lines"))
 
 
 def test_importances_add_up_to_the_error_that_the_trees_remove(spark, odd, odd_dir, full_sample_model):
     labels = by_hand.records(odd_dir, "train_lines").labels
     left = np.sum((labels - predictions(full_sample_model, odd.lines("train_lines"))) ** 2)
-    rows = sorted(feature_importance(spark, full_sample_model).collect())
+    rows = sorted(full_sample_model.feature_importance(spark).collect())
     assert [row.place for row in rows] == list(range(1, 10))
     assert {row.feature for row in rows[:2]} == {"feature1", "feature2"}
     assert sum(row.error_reduction for row in rows) == pytest.approx(labels.var() * len(labels) - left)
@@ -86,7 +141,7 @@ def held_out_ids(lines):
 def test_the_learning_curve_is_the_error_after_each_tree(spark, odd, odd_dir, small_model):
     train = by_hand.records(odd_dir, "train_lines")
     held_out = np.isin(train.line_ids, list(held_out_ids(odd.lines("train_lines"))))
-    by_tree = by_hand.predictions_by_tree(tree_nodes(spark, small_model).collect(), train.features)
+    by_tree = by_hand.predictions_by_tree(small_model.forest.nodes(spark).collect(), train.features)
     curve = sorted(small_model.learning_curve(feature_records(odd.lines("train_lines")), FEW_TREES).collect())
     assert [row[:3] for row in curve] == [(trees, len(held_out), held_out.sum()) for trees in (1, 2, 3, 4)]
     for row, predicted in zip(curve, by_tree.T):
@@ -100,9 +155,35 @@ def test_held_out_lines_shape_no_tree(odd, small_model):
     assert predictions(without, lines) == predictions(small_model, lines)
 
 
-def test_about_seven_tenths_of_the_features_are_on_offer_at_a_split():
-    left_out = 18 - Boosting().columns_per_split(9)
-    assert 1 - left_out * (left_out - 1) / (18 * 17) == pytest.approx(0.7, abs=0.01)
+def test_each_tree_draws_its_own_lines_and_each_level_its_own_features(spark, medium_dir, monkeypatch):
+    one_pass, lines_drawn, offers = boosting._one_pass, defaultdict(set), []
+
+    def watched(blocks, tasks, complete, levels, derivatives):
+        histograms = one_pass(blocks, tasks, complete, levels, derivatives)
+        for level, histogram in zip(levels, histograms):
+            lines_drawn[level.multiplier].add(histogram[1, 0].sum())
+            offers.append(frozenset(level.features))
+        return histograms
+
+    monkeypatch.setattr(boosting, "_one_pass", watched)
+    BoostedTrees.fit(DataFolder(spark, medium_dir).lines("train_lines"), boosting=FEW_TREES)
+    sizes = [size for (size,) in lines_drawn.values()]
+    fitted_lines = 0.9 * len(by_hand.records(medium_dir, "train_lines").labels)
+    assert sizes == pytest.approx([0.7 * fitted_lines] * 4, rel=0.03) and len(set(sizes)) > 1
+    assert list(map(len, offers)) == [6] * 16 and len(set(offers)) > 8
+
+
+@pytest.mark.parametrize(
+    "setting", [{"trees": 0}, {"row_share": 1.5}, {"holdout_share": 1}, {"head_start": 7}, {"bins": 257}], ids=str
+)
+def test_impossible_settings_are_refused(setting):
+    with pytest.raises(ValueError):
+        Boosting(**setting)
+
+
+def test_huge_labels_still_give_finite_predictions(spark):
+    lines = lines_frame(spark, [tabbed("u", label, n) for n, label in enumerate(["1e308", "1.5e308", 0, -1e300])])
+    assert np.isfinite(predictions(BoostedTrees.fit(lines, feature_count=1, boosting=NO_CHANCE), lines)).all()
 
 
 @pytest.mark.parametrize("kind", [BoostedTrees, BoostedClassifier])

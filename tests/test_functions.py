@@ -24,6 +24,12 @@ def apply(spark, function, values, kind="string"):
     return [row[0] for row in rows.select(function(F.col("value"))).collect()]
 
 
+def number_in(text, **options):
+    """The value of a text as the second field of a line."""
+    line = F.concat_ws("\t", F.lit("uid"), F.coalesce(text, F.lit("")))
+    return fields.numbers_in(fields.split_numbers(line, **options), 1)[0]
+
+
 def attempt(convert, text):
     try:
         return convert(text)
@@ -42,7 +48,8 @@ def test_integer_text_is_what_python_reads_as_an_integer(spark, texts):
 @examples
 @given(texts=many("019+-.eE dfx"))
 def test_decimal_text_is_what_python_reads_as_a_float(spark, texts):
-    assert apply(spark, fields.decimal_value, texts) == [attempt(float, text) for text in texts]
+    values = apply(spark, lambda text: number_in(text, unreadable="NaN"), texts)
+    assert [None if math.isnan(value) else value for value in values] == [attempt(float, text) for text in texts]
 
 
 @examples
@@ -63,12 +70,13 @@ def test_integer_text_has_any_length_but_its_value_has_64_bits(spark):
 
 def test_unreadable_numbers_are_zero_and_overflows_are_infinite(spark):
     texts = ["nan", "inf", "Infinity", "1_0", "0x1p3", "１", "1\u2028", None, "1e999", "-1e99999999999"]
-    assert apply(spark, fields.decimal_or_zero, texts) == [0.0] * 8 + [math.inf, -math.inf]
+    assert apply(spark, number_in, texts) == [0.0] * 8 + [math.inf, -math.inf]
 
 
 def test_a_huge_field_that_is_nearly_a_number_does_not_stall_a_task(spark):
     started = time.monotonic()
-    assert apply(spark, fields.is_decimal_text, ["1" * 1_000_000 + "x"]) == [False]
+    assert apply(spark, number_in, ["1" * 1_000_000 + "x"]) == [0]
+    assert apply(spark, fields.is_integer_text, ["1" * 1_000_000 + "x"]) == [False]
     assert time.monotonic() - started < 30
 
 

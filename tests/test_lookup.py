@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabsieve.operators import lookup
 from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
-from tabsieve.operators.lookup import BROADCAST_SETTING, Lookup, assign_cells, left_join
+from tabsieve.operators.lookup import HASH_TABLE_SETTING, Lookup, find_cuts, left_join
 from tests.helpers import assert_same_rows, physical_plan, settings
 
 HOT = "7"
@@ -23,6 +23,10 @@ def values(rows):
     return rows.toDF("value", "id")
 
 
+def by_key(rows):
+    return Lookup.prepare(rows, "id", on=F.col("key"))
+
+
 def plain_join(facts, rows):
     return facts.join(rows, facts.key == rows.id, "left").select("line_id", "key", "value")
 
@@ -42,18 +46,19 @@ def many_tasks(spark, no_broadcasts):
 def test_only_a_table_measured_to_be_small_is_broadcast(spark):
     facts = table(spark, 100, HOT, 50)
     short = spark.range(10).select(F.col("id").cast("string"), F.lit("x").alias("value"))
-    long = short.withColumn("value", F.repeat("value", 1000))
-    with settings(spark, {BROADCAST_SETTING: "5000"}):
-        small, large = (left_join(facts, {"key": Lookup.prepare(rows, "id")}) for rows in (short, long))
-    assert "SortMergeJoin" not in physical_plan(small) and "hashpartitioning" not in physical_plan(small)
-    assert "SortMergeJoin" in physical_plan(large)
+    tables = [short.withColumn("value", F.repeat("value", length)) for length in (1, 1000, 10_000)]
+    with settings(spark, {HASH_TABLE_SETTING: "5000"}):
+        small, medium, large = (physical_plan(left_join(facts, by_key(rows))) for rows in tables)
+    assert "SortMergeJoin" not in small and "hashpartitioning" not in small
+    assert "ShuffledHashJoin" in medium
+    assert "SortMergeJoin" in large
 
 
 @pytest.mark.parametrize("hot_key", ["7", "unknown", None])
 def test_a_third_of_the_facts_on_one_key_is_spread(spark, many_tasks, hot_key):
     facts = table(spark, 150_000, hot_key, 5000)
     rows = spark.range(4000).select(F.col("id").alias("value"), F.col("id").cast("string"))
-    joined = left_join(facts, {"key": Lookup.prepare(rows, "id")}).select("line_id", "key", "value")
+    joined = left_join(facts, by_key(rows)).select("line_id", "key", "value")
     assert Counter(joined.collect()) == Counter(plain_join(facts, rows).collect())
     assert largest_share(plain_join(facts, rows)) > 0.33
     assert largest_share(joined) < 0.1
@@ -62,15 +67,15 @@ def test_a_third_of_the_facts_on_one_key_is_spread(spark, many_tasks, hot_key):
 def test_a_third_of_the_lookup_rows_on_one_key_is_spread(spark, many_tasks):
     facts = spark.range(1000).select(F.col("id").alias("line_id"), F.col("id").cast("string").alias("key"))
     rows = values(table(spark, 150_000, HOT, 900))
-    joined = left_join(facts, {"key": Lookup.prepare(rows, "id")}).select("line_id", "key", "value")
+    joined = left_join(facts, by_key(rows)).select("line_id", "key", "value")
     assert Counter(joined.collect()) == Counter(plain_join(facts, rows).collect())
     assert largest_share(joined) < 0.1
 
 
 def test_ordinary_keys_are_not_copied(spark, many_tasks):
     rows = spark.range(4000).select(F.col("id").cast("string"))
-    _, placed = assign_cells(table(spark, 150_000, HOT, 5000), {"key": Lookup.prepare(rows, "id")})
-    assert [row.id for row in placed["key"].where(F.size("cells") > 1).collect()] == ["7"]
+    (cuts,) = find_cuts(table(spark, 150_000, HOT, 5000), [by_key(rows)])
+    assert [row.id for row in cuts.place_lookup().where(F.size("meets") > 1).collect()] == ["7"]
 
 
 @pytest.fixture
@@ -82,7 +87,7 @@ def finest_grids(monkeypatch, many_tasks):
 
 def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, finest_grids):
     facts, rows = table(spark, 300, HOT, 40), values(table(spark, 60, HOT, 20))
-    joined = left_join(facts, {"key": Lookup.prepare(rows, "id")}).select("line_id", "key", "value")
+    joined = left_join(facts, by_key(rows)).select("line_id", "key", "value")
     assert_same_rows(joined.collect(), plain_join(facts, rows).collect())
 
 
@@ -105,6 +110,6 @@ def test_both_forms_of_the_enrichment_are_exact_on_grids(spark, finest_grids):
         .collect()
     )
     enricher = Enricher.prepare(postings, schools)
-    assert_same_rows(enricher.enrich(actions).select(*ENRICHED_COLUMNS).collect(), expected)
+    assert_same_rows(enricher.enrich(actions.where("bg = '0'")).select(*ENRICHED_COLUMNS).collect(), expected)
     assert_same_rows(enricher.enrich_with_sql(actions).collect(), expected)
     assert [spark.table(view).count() for view in ("actions", "postings", "schools")] == [120, 30, 20]

@@ -4,6 +4,7 @@ Nothing in a line is quoted or escaped, and empty fields count, also at the end.
 """
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 TAB = "\t"
 
 # What counts as a number. Spark's casts alone are too lenient: they accept '1.0d', 'NaN' and hex floats.
-# The quantifiers are possessive so that a long run of digits followed by junk fails in linear time.
-_INTEGER = r" *+[+-]?+[0-9]++ *+"
-_DECIMAL = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
-ZERO_TEXT = r"\A *+[+-]?+0++ *+\z"
+# No text can be matched in two ways, so a long run of digits followed by junk fails in linear time.
+_INTEGER = r" *[+-]?\d+ *"
+_DECIMAL = r" *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *"
+ZERO_TEXT = r"\A *[+-]?0+ *\z"
 
-_UNREADABLE_FIELD = rf"\t(?!{_DECIMAL}(?:\t|\z))[^\t]*+"
-_ONLY_PLAIN_NUMBERS = r"\A[^\t]*+(?:\t-?+[0-9]++\.?+[0-9]*+)*+\z"
+_UNREADABLE_FIELD = rf"\t(?!{_DECIMAL}(?:\t|\z))[^\t]*"
+_ONLY_PLAIN_NUMBERS = r"\A[^\t]*+(?:\t-?+\d++\.?+\d*+)*+\z"
+
+# Without an exponent, it takes more digits than this to overflow a double.
+_SAFE_DIGITS = sys.float_info.max_10_exp
 
 
 def once(value: Column) -> Column:
@@ -53,6 +57,11 @@ def has_overflow(numbers: Column) -> Column:
     return F.array_contains(numbers, math.inf) | F.array_contains(numbers, -math.inf)
 
 
+def may_overflow(line: Column) -> Column:
+    """False only if no number in the line can be too large for a double. This needs no parsing."""
+    return line.contains("e") | line.contains("E") | (F.octet_length(line) > _SAFE_DIGITS)
+
+
 def field_at(line: Column, position: int) -> Column:
     """One field, counted from 0, of a line known to have it. Cheaper than splitting a wide line."""
     return F.substring_index(F.substring_index(line, TAB, position + 1), TAB, -1)

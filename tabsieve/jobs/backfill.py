@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsieve.concurrency import side_by_side
 from tabsieve.console import announce
 from tabsieve.functions.times import utc_day, within_utc_days
 from tabsieve.operators.actions import kept_actions
@@ -54,9 +56,8 @@ def load_days(
 
     postings = valid_postings(read_lines(spark, postings_path))
     enricher = Enricher.prepare(postings, read_schools(spark, schools_path))
-    for step in batched(sorted(due), days_per_step):
-        _replace_days(log, enricher, step, output)
-        announce(f"Loaded {step[0]} to {step[-1]}")
+    steps = [partial(_replace_days, log, enricher, days, output) for days in batched(sorted(due), days_per_step)]
+    side_by_side(spark, *steps)
     return sorted(due)
 
 
@@ -91,8 +92,10 @@ def _replace_days(log: DataFrame, enricher: Enricher, days: Sequence[date], outp
     writer.partitionBy("arrival_day").parquet(output)
 
     spark = log.sparkSession
-    # A dynamic overwrite does not touch a day for which it has no rows.
-    for day in _stored_days(spark, output, _TO_REPLACE).intersection(days):
-        write_parquet(enriched.drop("arrival_day").limit(0), _folder(output, day))
-    for day in _stored_days(spark, output).intersection(days):
-        leave_marker(spark, f"{_folder(output, day)}/{_LOADED}")
+    for folder in (_folder(output, day) for day in days):
+        # A dynamic overwrite does not touch a day for which it has no rows.
+        if find(spark, f"{folder}/{_TO_REPLACE}"):
+            write_parquet(enriched.drop("arrival_day").limit(0), folder)
+        if find(spark, folder):
+            leave_marker(spark, f"{folder}/{_LOADED}")
+    announce(f"Loaded {days[0]} to {days[-1]}")

@@ -13,26 +13,26 @@ from pyspark.sql.types import NumericType
 
 from tabsieve.concurrency import side_by_side
 from tabsieve.functions.fields import ZERO_TEXT, integer_value, is_integer_text
-from tabsieve.operators.lookup import Lookup, find_cuts, left_join
+from tabsieve.operators.lookup import Lookup, left_join, plan_salting
 
 # The columns of the enriched table, in order.
 ENRICHED_COLUMNS = ("regionId", "region_code", "city_code", "bg", "UserID", "s_JobId", "s_SchoolId", "action")
 
-# Joining on part numbers as well as the id spreads a hot id over many tasks; see tabsieve.operators.lookup.
+# The salts spread a hot id over many tasks; see tabsieve.operators.lookup.
 ENRICH_STATEMENT = """
 WITH a AS (
-    SELECT *, size(job_meets) > 1 AS is_job_copy, size(school_meets) > 1 AS is_school_copy
+    SELECT *, size(job_salts) > 1 AS is_job_copy, size(school_salts) > 1 AS is_school_copy
     FROM actions
-    LATERAL VIEW OUTER explode(job_meets) AS met_posting_part
-    LATERAL VIEW OUTER explode(school_meets) AS met_school_part
-    WHERE bg RLIKE :zero_text
+    LATERAL VIEW OUTER explode(job_salts) AS job_salt
+    LATERAL VIEW OUTER explode(school_salts) AS school_salt
+    WHERE bg = '0' OR bg RLIKE :zero_text
 ),
-p AS (SELECT *, explode_outer(meets) AS met_part FROM postings),
-s AS (SELECT *, explode_outer(meets) AS met_part FROM schools)
+p AS (SELECT *, explode_outer(salts) AS salt FROM postings),
+s AS (SELECT *, explode_outer(salts) AS salt FROM schools)
 SELECT p.regionId, s.region_code, s.city_code, a.bg, a.UserID, a.s_JobId, a.s_SchoolId, a.action
 FROM a
-LEFT JOIN p ON a.s_JobId = p.JobId AND a.job_part = p.met_part AND a.met_posting_part = p.part
-LEFT JOIN s ON a.school_key = s.id AND a.school_part = s.met_part AND a.met_school_part = s.part
+LEFT JOIN p ON a.s_JobId = p.JobId AND a.job_salt = p.salt
+LEFT JOIN s ON a.school_key = s.id AND a.school_salt = s.salt
 WHERE (p.JobId IS NOT NULL OR NOT a.is_job_copy) AND (s.id IS NOT NULL OR NOT a.is_school_copy)
 """
 
@@ -81,11 +81,11 @@ class Enricher:
 
         The statement reads the views ``actions``, ``postings`` and ``schools``, which stay in the session.
         """
-        by_job, by_school = find_cuts(actions, [self.jobs, self.schools])
-        placed = by_school.place_facts(by_job.place_facts(actions, "job"), "school")
-        placed.withColumn("school_key", self.schools.on).createOrReplaceTempView("actions")
-        by_job.place_lookup().createOrReplaceTempView("postings")
-        by_school.place_lookup().createOrReplaceTempView("schools")
+        by_job, by_school = plan_salting(actions, [self.jobs, self.schools])
+        salted = by_school.salt_facts(by_job.salt_facts(actions, "job_salts"), "school_salts")
+        salted.withColumn("school_key", self.schools.on).createOrReplaceTempView("actions")
+        by_job.salt_lookup().createOrReplaceTempView("postings")
+        by_school.salt_lookup().createOrReplaceTempView("schools")
         return actions.sparkSession.sql(ENRICH_STATEMENT, args={"zero_text": ZERO_TEXT})
 
 

@@ -4,14 +4,14 @@ A label or feature that is not decimal text is read as 0. One that is too large
 malformed, because no learner can use it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsieve.functions.fields import has_overflow, numbers_in, once, split_numbers
+from tabsieve.functions.fields import field_at, field_count, has_overflow, may_overflow, numbers_in, once, split_numbers
 from tabsieve.operators.frames import as_rows
 
 FEATURE_COUNT = 9
@@ -75,6 +75,17 @@ def _judged(lines: DataFrame, layout: Layout) -> DataFrame:
     return _with_numbers(lines, len(layout.numbers)).withColumn("reason", _reason(layout, F.col("numbers")))
 
 
+def _suspects(lines: DataFrame, layouts: Iterable[Layout]) -> DataFrame:
+    """The few lines that one of the layouts might reject, found at a fraction of the cost of parsing all."""
+    line = F.col("line")
+    suspect = may_overflow(line)
+    for layout in layouts:
+        suspect |= field_count(line) != layout.width
+        if layout.classes is not None:
+            suspect |= ~field_at(line, 1).isin(*map(str, layout.classes))
+    return lines.where(suspect)
+
+
 def feature_records(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """``line_id``, ``uid`` as written, ``label`` and the named features of every accepted line."""
     numbers = [f"get(numbers, {position}) AS {name}" for position, name in enumerate(layout.numbers)]
@@ -83,7 +94,8 @@ def feature_records(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataF
 
 def rejected_features(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """The other lines, unchanged, with the first ``reason`` that applies."""
-    return _judged(lines, layout).where(F.isnotnull("reason")).select("line_id", "reason", "line")
+    judged = _judged(_suspects(lines, [layout]), layout)
+    return judged.where(F.isnotnull("reason")).select("line_id", "reason", "line")
 
 
 def rejected_by_job(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
@@ -92,7 +104,8 @@ def rejected_by_job(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFram
         {"job": job, "reason": _reason(layout, F.slice("numbers", 1, len(layout.numbers)))}
         for job, layout in layouts.items()
     )
-    parsed = _with_numbers(lines, max(len(layout.numbers) for layout in layouts.values()))
+    count = max(len(layout.numbers) for layout in layouts.values())
+    parsed = _with_numbers(_suspects(lines, layouts.values()), count)
     return parsed.select(verdicts, "line_id", "line").where(F.isnotnull("reason"))
 
 

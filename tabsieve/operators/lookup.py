@@ -1,12 +1,12 @@
 """Left joins from a large table of facts to lookup tables of any size, with any amount of skew.
 
-A lookup table is measured first and broadcast only if it is small. Otherwise both sides are shuffled, and
-each hot key is cut into parts so that no task receives much more than its share. On either side, a row of a
-hot key is dealt to one ``part`` of its own side and copied for each part of the other side that it ``meets``.
-Joined on the key and both part numbers, a fact row thus finds each lookup row of its key exactly once.
+A lookup table is measured first and broadcast only if it is small. Otherwise both sides are shuffled on the
+key and a salt. The salts of a hot key form a grid: its facts are dealt to the rows and its lookup rows to the
+columns. A fact is copied to every salt in its row, a lookup row to every salt in its column, so each fact
+meets each lookup row exactly once and no task receives much more than its share, whichever side is hot.
 
-An ordinary key has one part on each side and is not copied. Samples only choose how finely to cut; they have
-no influence on the joined rows.
+An ordinary key has a single salt and is not copied. Samples only choose the size of the grids; they have no
+influence on the joined rows.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,7 @@ from tabsieve.functions.chance import stable_random
 from tabsieve.functions.scores import total
 from tabsieve.sources.scratch import cached, checkpointed
 
+# The session setting that limits the hash table of a join, be it broadcast or built by one task.
 HASH_TABLE_SETTING = "spark.tabsieve.hashTableBytes"
 DEFAULT_HASH_TABLE_BYTES = 64 * 2**20
 
@@ -29,6 +30,7 @@ DEFAULT_HASH_TABLE_BYTES = 64 * 2**20
 _ROW_BYTES = 32
 _VALUE_BYTES = 16
 
+# Hot keys are found in a sample. Parts are smaller than tasks so that a few of them may hash to the same one.
 _SAMPLE_SHARE = 0.01
 _PARTS_PER_TASK = 4
 _MIN_SAMPLED_ROWS_PER_PART = 20
@@ -44,6 +46,7 @@ class Lookup:
     rows: DataFrame
     key: str
     on: Column
+    row_count: int
     strategy: str
 
     @classmethod
@@ -51,8 +54,8 @@ class Lookup:
         rows = checkpointed(rows.where(F.isnotnull(key)))
         text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
         row_bytes = F.octet_length(text) + (_ROW_BYTES + _VALUE_BYTES * len(rows.columns))
-        (size,) = rows.agg(total(row_bytes)).first()
-        return cls(rows, key, on, _join_strategy(rows.sparkSession, size))
+        row_count, size = rows.agg(F.count("*"), total(row_bytes)).first()
+        return cls(rows, key, on, row_count, _join_strategy(rows.sparkSession, size))
 
     @property
     def is_broadcast(self) -> bool:
@@ -77,8 +80,8 @@ def left_join(facts: DataFrame, *lookups: Lookup) -> DataFrame:
     The rows are those of a plain left join: a repeated key multiplies rows, and a null or unknown key gives
     nulls once. ``facts`` needs a ``line_id``, by which even identical rows can be spread.
     """
-    for cuts in find_cuts(facts, [lookup for lookup in lookups if not lookup.is_broadcast]):
-        facts = cuts.left_join(facts)
+    for salting in plan_salting(facts, [lookup for lookup in lookups if not lookup.is_broadcast]):
+        facts = salting.left_join(facts)
     # Broadcast joins come last, so that the rows and columns which they add are not shuffled.
     for lookup in lookups:
         if lookup.is_broadcast:
@@ -88,80 +91,76 @@ def left_join(facts: DataFrame, *lookups: Lookup) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Cuts:
-    """How the keys of a lookup are cut: ``hot_keys`` lists the part numbers of those that have several."""
+class Salting:
+    """The salts for joining one lookup. ``hot_keys`` has the ``fact_parts`` and ``lookup_parts`` of each grid."""
 
     lookup: Lookup
     hot_keys: DataFrame | None = None
 
-    def place_facts(self, facts: DataFrame, name: str = "fact") -> DataFrame:
-        """The facts with ``<name>_part`` and ``<name>_meets``. No row is copied yet."""
-        rows, own, other = self._with_parts(facts, self.lookup.on)
+    def salt_facts(self, facts: DataFrame, name: str) -> DataFrame:
+        """The facts with their salts in the array ``name``. No row is copied yet."""
         # A null key matches nothing, so its rows may go anywhere.
-        part = F.when(self.lookup.on.isNull(), F.hash("line_id")).otherwise(_deal("line_id", own))
-        return rows.select(*facts.columns, part.alias(f"{name}_part"), other.alias(f"{name}_meets"))
-
-    def place_lookup(self) -> DataFrame:
-        """The lookup's rows with ``part`` and ``meets``. No row is copied yet."""
-        rows, other, own = self._with_parts(_numbered(self.lookup), F.col(self.lookup.key))
-        places = (_deal("row_id", own).alias("part"), other.alias("meets"))
-        return rows.select(*self.lookup.rows.columns, *places).hint(self.lookup.strategy)
+        single = F.when(self.lookup.on.isNull(), F.hash("line_id")).otherwise(0)
+        first = F.pmod(F.hash("line_id"), "fact_parts") * F.col("lookup_parts")
+        grid_row = F.sequence(first, first + F.col("lookup_parts") - 1)
+        return self._with_salts(facts, self.lookup.on, name, single, grid_row)
+
+    def salt_lookup(self) -> DataFrame:
+        """The lookup's rows with their ``salts``. No row is copied yet."""
+        first = F.pmod(F.hash("row_id"), "lookup_parts")
+        grid_column = F.sequence(first, F.col("fact_parts") * F.col("lookup_parts") - 1, "lookup_parts")
+        salted = self._with_salts(_numbered(self.lookup), F.col(self.lookup.key), "salts", F.lit(0), grid_column)
+        return salted.drop("row_id").hint(self.lookup.strategy)
 
     def left_join(self, facts: DataFrame) -> DataFrame:
         key = F.col(self.lookup.key)
-        left = self.place_facts(facts).selectExpr(
-            "*", "size(fact_meets) > 1 AS is_copy", "explode_outer(fact_meets) AS met_part"
+        left = self.salt_facts(facts, "fact_salts").selectExpr(
+            "*", "size(fact_salts) > 1 AS is_copy", "explode_outer(fact_salts) AS fact_salt"
         )
-        right = self.place_lookup().selectExpr("*", "explode_outer(meets) AS met_fact_part")
-        matches = (self.lookup.on == key) & F.expr("fact_part = met_fact_part AND met_part = part")
+        right = self.salt_lookup().selectExpr("*", "explode_outer(salts) AS salt")
+        joined = left.join(right, (self.lookup.on == key) & (F.col("fact_salt") == F.col("salt")), "left")
         added = [name for name in self.lookup.rows.columns if name != self.lookup.key]
-        # A fact row is copied only if its key is known, so a part that is empty is not a missing match.
-        joined = left.join(right, matches, "left").where(key.isNotNull() | ~F.col("is_copy"))
-        return joined.select(*facts.columns, *added)
+        # A fact is copied only if its key is known, so a salt without lookup rows is not a missing match.
+        return joined.where(key.isNotNull() | ~F.col("is_copy")).select(*facts.columns, *added)
 
-    def _with_parts(self, rows: DataFrame, key: Column) -> tuple[DataFrame, Column, Column]:
-        """The rows, and over them the part numbers that their key has among the facts and in the lookup."""
-        only_part = F.lit([0])
+    def _with_salts(self, rows: DataFrame, key: Column, name: str, single: Column, if_hot: Column) -> DataFrame:
         if self.hot_keys is None:
-            return rows, only_part, only_part
+            return rows.withColumn(name, F.array(single))
         # The number of hot keys is bounded by the number of join tasks; see _hot_keys.
-        rows = rows.join(F.broadcast(self.hot_keys), key == F.col("hot_key"), "left")
-        return rows, F.coalesce("fact_parts", only_part), F.coalesce("lookup_parts", only_part)
+        marked = rows.join(F.broadcast(self.hot_keys), key == F.col("hot_key"), "left")
+        salts = F.when(F.isnull("hot_key"), F.array(single)).otherwise(if_hot)
+        return marked.select(*rows.columns, salts.alias(name))
 
 
-def find_cuts(facts: DataFrame, lookups: Sequence[Lookup]) -> list[Cuts]:
-    """The cuts of each lookup, from one sample of the facts. A lookup that is broadcast is not cut."""
+def plan_salting(facts: DataFrame, lookups: Sequence[Lookup]) -> list[Salting]:
+    """The salting of each lookup, from one sample of the facts. A broadcast join has no use for grids."""
     if all(lookup.is_broadcast for lookup in lookups):
-        return [Cuts(lookup) for lookup in lookups]
+        return [Salting(lookup) for lookup in lookups]
 
-    def cut(lookup: Lookup, fact_keys: DataFrame, fact_count: int) -> Cuts:
+    def plan(lookup: Lookup, fact_keys: DataFrame, fact_count: int) -> Salting:
         if lookup.is_broadcast:
-            return Cuts(lookup)
+            return Salting(lookup)
         lookup_keys = _sample(_numbered(lookup), "row_id").select(lookup.key)
         hot_in_facts = _hot_keys(fact_keys, fact_count, "fact_parts")
-        hot_in_lookup = _hot_keys(lookup_keys, lookup_keys.count(), "lookup_parts")
-        return Cuts(lookup, checkpointed(hot_in_facts.join(hot_in_lookup, "hot_key", "full")))
+        hot_in_lookup = _hot_keys(lookup_keys, lookup.row_count * _SAMPLE_SHARE, "lookup_parts")
+        grids = hot_in_facts.join(hot_in_lookup, "hot_key", "full").fillna(1, ["fact_parts", "lookup_parts"])
+        return Salting(lookup, checkpointed(grids))
 
-    keys = [lookup.on.alias(f"key{number}") for number, lookup in enumerate(lookups)]
-    with cached(_sample(facts, "line_id").select(keys)) as sample:
+    keys = {f"key{number}": lookup for number, lookup in enumerate(lookups)}
+    with cached(_sample(facts, "line_id").select([keys[name].on.alias(name) for name in keys])) as sample:
         count = sample.count()
-        steps = [partial(cut, lookup, sample.select(key), count) for lookup, key in zip(lookups, sample.columns)]
+        steps = [partial(plan, lookup, sample.select(name), count) for name, lookup in keys.items()]
         return side_by_side(facts.sparkSession, *steps)
 
 
-def _hot_keys(keys: DataFrame, count: int, name: str) -> DataFrame:
-    """Cut ``count`` sampled keys into equal parts, a few per task, and list those that fill more than one.
+def _hot_keys(keys: DataFrame, count: float, name: str) -> DataFrame:
+    """Cut about ``count`` sampled keys into equal parts, a few per task, and list those that fill several.
 
     There cannot be more such keys than parts, however large the table.
     """
     parts = _PARTS_PER_TASK * _join_tasks(keys.sparkSession)
-    needed = F.ceil(F.count("*") / max(count / parts, _MIN_SAMPLED_ROWS_PER_PART)).cast("int")
-    counted = keys.toDF("hot_key").groupBy("hot_key").agg(needed.alias("needed"))
-    return counted.where("needed > 1").selectExpr("hot_key", f"sequence(0, needed - 1) AS {name}")
-
-
-def _deal(row_id: str, parts: Column) -> Column:
-    return F.pmod(F.hash(row_id), F.size(parts))
+    filled = F.ceil(F.count("*") / max(count / parts, _MIN_SAMPLED_ROWS_PER_PART)).cast("int")
+    return keys.toDF("hot_key").groupBy("hot_key").agg(filled.alias(name)).where(F.col(name) > 1)
 
 
 def _sample(rows: DataFrame, row_id: str) -> DataFrame:

@@ -7,6 +7,10 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Splits a join partition that turns out too large although no single key in it is hot.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Also the least size of a split. Parsing costs far more than reading, so even a small file is worth sharing.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

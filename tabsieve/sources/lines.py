@@ -3,7 +3,7 @@
 Either way a reader gives ``line_id`` and ``line``, plus ``arrived_at`` for the action log.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
@@ -11,29 +11,30 @@ LINE_SCHEMA = StructType().add("line_id", LongType()).add("line", StringType())
 LOG_SCHEMA = StructType(list(LINE_SCHEMA)).add("arrived_at", TimestampType())
 
 
-def read_lines(spark: SparkSession, path: str, schema: StructType = LINE_SCHEMA) -> DataFrame:
-    """Read a Parquet table of lines if the path ends in ``.parquet``, and text files otherwise."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(schema).parquet(path)
-    return read_text_lines(spark, path).select(*schema.names)
-
+def is_table(path: str) -> bool:
+    """A path that ends in ``.parquet`` is a table of lines; any other is a text file, folder or glob."""
+    return path.rstrip("/").endswith(".parquet")
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file, folder or glob, plain or compressed. Blank lines stay and quotes mean nothing.
 
-    ``line_id`` is unique within this reading but does not order the files. ``arrived_at`` is the time at
-    which the line's file was last written.
-    """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-    )
+def read_lines(spark: SparkSession, path: str, schema: StructType = LINE_SCHEMA) -> DataFrame:
+    """Read a table of lines, or plain or compressed text. Blank lines stay and quotes mean nothing."""
+    if is_table(path):
+        return spark.read.schema(schema).parquet(path)
+    return _text_lines(spark.read.text(path), F.monotonically_increasing_id(), schema)
 
 
 def stream_lines(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """Follow a Parquet table of lines as files are added to it."""
-    # The file source insists on a folder unless it is given a glob, and a table may be a single file.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    """As ``read_lines``, following the path as files are added to it."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if is_table(path):
+        # The file source insists on a folder unless it is given a glob, and a table may be a single file.
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        return reader.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+    # A stream cannot number its rows, so the ids are drawn at random.
+    return _text_lines(reader.text(path), F.xxhash64(F.rand()), schema)
+
+
+def _text_lines(text: DataFrame, line_id: Column, schema: StructType) -> DataFrame:
+    """In text, ``line_id`` only tells lines apart, and ``arrived_at`` is when the file was last written."""
+    columns = {"line_id": line_id, "line": F.col("value"), "arrived_at": F.col("_metadata.file_modification_time")}
+    return text.select([columns[name].alias(name) for name in schema.names])

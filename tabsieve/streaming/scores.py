@@ -9,7 +9,7 @@ from tabsieve.operators.features import rejected_features
 from tabsieve.operators.frames import including
 from tabsieve.operators.thresholds import tally, threshold_report
 from tabsieve.operators.users import merge_users, user_lines
-from tabsieve.sources.lines import LINE_SCHEMA, stream_lines
+from tabsieve.sources.lines import LINE_SCHEMA, is_table, stream_lines
 from tabsieve.sources.results import write_parquet
 from tabsieve.sources.tables import read_saved_models
 from tabsieve.streaming.runner import CATCH_UP, Pace, start
@@ -57,6 +57,8 @@ def start_user_scores(
     spark: SparkSession, lines_path: str, models_path: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep each user's latest score and number of lines. An older line never replaces a newer one's score."""
+    if not is_table(lines_path):
+        raise ValueError("Text files do not say which line is the later one; give a Parquet table of lines.")
     model = StoredModels.newest(read_saved_models(spark, models_path))
 
     def store(lines: DataFrame, batch_id: int) -> None:

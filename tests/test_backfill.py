@@ -68,13 +68,13 @@ def test_a_stopped_load_resumes_where_it_was(table, monkeypatch, loaded_before):
         table.change_inputs(job_postings=numbered([posting("100", "236")]))
     leave_marker = backfill.leave_marker
 
-    def stop_before_marking_the_third_day(spark, path):
-        if path.endswith(f"{DAYS[2]}/_LOADED"):
+    def mark_only_the_first_two_days(spark, path):
+        if path.endswith(tuple(f"{day}/_LOADED" for day in DAYS[2:])):
             raise InterruptedError
         leave_marker(spark, path)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(backfill, "leave_marker", stop_before_marking_the_third_day)
+        patch.setattr(backfill, "leave_marker", mark_only_the_first_two_days)
         table.load(days_per_step=1)
     assert table.load(resume=True) == DAYS[2:]
     assert table.load(resume=True) == []

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabsieve.operators import lookup
 from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
-from tabsieve.operators.lookup import HASH_TABLE_SETTING, Lookup, find_cuts, left_join
+from tabsieve.operators.lookup import HASH_TABLE_SETTING, Lookup, left_join, plan_salting
 from tests.helpers import assert_same_rows, physical_plan, settings
 
 HOT = "7"
@@ -74,8 +74,8 @@ def test_a_third_of_the_lookup_rows_on_one_key_is_spread(spark, many_tasks):
 
 def test_ordinary_keys_are_not_copied(spark, many_tasks):
     rows = spark.range(4000).select(F.col("id").cast("string"))
-    (cuts,) = find_cuts(table(spark, 150_000, HOT, 5000), [by_key(rows)])
-    assert [row.id for row in cuts.place_lookup().where(F.size("meets") > 1).collect()] == ["7"]
+    (salting,) = plan_salting(table(spark, 150_000, HOT, 5000), [by_key(rows)])
+    assert [row.id for row in salting.salt_lookup().where(F.size("salts") > 1).collect()] == ["7"]
 
 
 @pytest.fixture

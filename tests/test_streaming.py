@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the batch boundaries, the order of the files and the restarts."""
 
+import os
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +15,7 @@ from tabsieve.streaming import actions, runner, scores, tables
 from tabsieve.streaming.runner import Pace
 from tabsieve.streaming.tables import UpsertTable
 from tests import odd_rows
-from tests.helpers import as_arrow, assert_matches_sql, assert_same_rows, run_sql
+from tests.helpers import action, as_arrow, assert_matches_sql, assert_same_rows, run_sql, write_text
 
 FILES = 4
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -82,7 +84,7 @@ def start_and_die_in_second_batch(rows, store, *arguments):
 @pytest.mark.parametrize("start", STREAMS, ids=lambda start: start.__name__)
 def test_a_stream_resumes_without_losing_or_doubling_lines(spark, odd_dir, tmp_path, monkeypatch, start):
     table, fixed, read, statement = STREAMS[start]
-    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing, output = tmp_path / "landing.parquet", str(tmp_path / "output")
     arguments = (spark, str(landing), *(f"{odd_dir}/{name}.parquet" for name in fixed), output, FILE_BY_FILE)
 
     deliver(table, landing, 3, 1)
@@ -99,7 +101,7 @@ def test_a_stream_resumes_without_losing_or_doubling_lines(spark, odd_dir, tmp_p
 
 
 def test_a_running_stream_picks_up_new_files_and_sets_malformed_lines_aside(spark, odd_dir, tmp_path):
-    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing, output = tmp_path / "landing.parquet", str(tmp_path / "output")
     deliver("action_log", landing)
     fixed = (f"{odd_dir}/schools.parquet", f"{odd_dir}/job_postings.parquet")
     query = actions.start_enrichment(spark, str(landing), *fixed, output, Pace(every_seconds=1))
@@ -112,7 +114,38 @@ def test_a_running_stream_picks_up_new_files_and_sets_malformed_lines_aside(spar
     assert_matches_sql(actions.enriched_table(output).read(spark), streams.ENRICHED_LINES_SQL, odd_dir)
     _, rejects = run_sql(inputs.ENRICHMENT_REJECTS_SQL, odd_dir)
     expected = [(line_id, reason, line) for source, line_id, reason, _, line in rejects if source == "action_log"]
-    assert_same_rows(tables.AppendTable(f"{output}/rejected").read(spark).collect(), expected)
+    assert_same_rows(tables.rejected_table(output).read(spark).collect(), expected)
+
+
+@pytest.mark.parametrize(
+    "start",
+    [actions.start_enrichment, actions.start_daily_counts, scores.start_scoring, scores.start_threshold_report],
+    ids=lambda start: start.__name__,
+)
+def test_a_stream_can_follow_text_files(spark, odd_dir, tmp_path, no_broadcasts, start):
+    table, fixed, read, statement = STREAMS[start]
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
+    write_text(odd_dir, table, landing)
+    start(spark, str(landing), *(f"{odd_dir}/{name}.parquet" for name in fixed), output).awaitTermination()
+    without_ids = f"SELECT COLUMNS(lambda name: name <> 'line_id') FROM ({statement})"
+    assert_matches_sql(read(spark, output).drop("line_id"), without_ids, odd_dir)
+
+
+def test_a_text_line_arrives_when_its_file_was_written(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
+    (landing / "log").write_text(f"{action()}\n{action()}\n\n")
+    written = datetime(2024, 3, 1, 23, 59, tzinfo=UTC)
+    os.utime(landing / "log", (written.timestamp(), written.timestamp()))
+    actions.start_log_health(spark, str(landing), output).awaitTermination()
+    expected = [(written.date(), 23, "kept", 2), (written.date(), 23, "too_few_fields", 1)]
+    assert_same_rows(spark.read.parquet(f"{output}/health").collect(), expected)
+
+
+def test_user_scores_need_lines_in_a_known_order(spark, odd_dir, tmp_path):
+    with pytest.raises(ValueError, match="Parquet table"):
+        scores.start_user_scores(spark, str(tmp_path), f"{odd_dir}/saved_models.parquet", str(tmp_path / "out"))
 
 
 @pytest.fixture

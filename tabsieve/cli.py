@@ -95,6 +95,7 @@ def _add_streams(commands: _Commands) -> None:
         commands.add("stream-health", actions.start_log_health, "actions_path", "output"),
         commands.add("stream-daily", actions.start_daily_counts, "actions_path", "postings_path", "output"),
         commands.add("stream-score", scores.start_scoring, *_STREAM_SCORE_PATHS),
+        commands.add("stream-model", scores.start_model_scoring, "lines_path", "model_path", "output"),
         commands.add("stream-sweep", scores.start_threshold_report, *_STREAM_SCORE_PATHS),
         commands.add("stream-users", scores.start_user_scores, *_STREAM_SCORE_PATHS),
     ):

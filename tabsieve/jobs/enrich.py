@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabsieve.concurrency import meanwhile
 from tabsieve.console import announce, preview
+from tabsieve.jobs.rejects import setting_aside
 from tabsieve.operators.actions import kept_actions, valid_actions
 from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
 from tabsieve.operators.postings import valid_postings
@@ -41,10 +42,7 @@ def enrich(
         for title, rows in {"Actions": actions, "Postings": postings, "Schools": schools}.items():
             preview(rows, 5, title)
 
-    def store_rejected() -> None:
-        write_parquet(enrichment_rejects(action_lines, posting_lines), f"{output}/rejected")
-
-    with meanwhile(spark, preview_inputs, store_rejected):
+    with setting_aside(enrichment_rejects(action_lines, posting_lines), output), meanwhile(spark, preview_inputs):
         enricher = Enricher.prepare(postings, schools)
         if form == "sql":
             enriched = _store_parquet_only(enricher.enrich_with_sql(actions), output)

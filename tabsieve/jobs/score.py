@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tabsieve.concurrency import meanwhile
 from tabsieve.console import announce
+from tabsieve.jobs.rejects import setting_aside
 from tabsieve.models.kinds import load_model
 from tabsieve.operators.features import rejected_features
 from tabsieve.operators.thresholds import REPORT_COLUMNS, sweep
 from tabsieve.sources.lines import read_lines
-from tabsieve.sources.results import read_csv, read_tsv, write_csv, write_parquet
+from tabsieve.sources.results import read_csv, read_tsv, write_csv
 
 SCORE_READERS = {"tsv": read_tsv, "csv": read_csv}
 
@@ -25,8 +25,7 @@ def score(spark: SparkSession, model_path: str, test_path: str, output: str) ->
     model = load_model(spark, model_path)
     lines = read_lines(spark, test_path)
     scored = model.score(lines)
-    rejected = rejected_features(lines, model.layout.for_scoring())
-    with meanwhile(spark, lambda: write_parquet(rejected, f"{output}/rejected")):
+    with setting_aside(rejected_features(lines, model.layout.for_scoring()), output):
         write_csv(scored.select("uid", "label", *model.outputs), f"{output}/scores")
     announce(f"Output is in {output}")
     return scored

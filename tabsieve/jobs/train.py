@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabsieve.concurrency import meanwhile
 from tabsieve.console import announce, number, preview, print_report
+from tabsieve.jobs.rejects import setting_aside
 from tabsieve.models.base import Model
 from tabsieve.models.boosted import STANDARD_BOOSTING, BoostedTrees
 from tabsieve.models.boosting import Boosting
@@ -37,7 +38,7 @@ def logistic_plain(
     """Fit logistic regression without intercept or penalty, and write its scores as tab-separated text."""
     train, test = read_lines(spark, train_path), read_lines(spark, test_path)
     fitted = PlainLogistic.fit(train, feature_count)
-    with meanwhile(spark, partial(_store_rejected, fitted, train, test, output)):
+    with setting_aside(_rejected_by(fitted, train, test), output):
         fitted.save(spark, f"{output}/model")
         # Scoring with the loaded copy proves that the saved files are enough.
         model = PlainLogistic.load(spark, f"{output}/model")
@@ -95,7 +96,7 @@ def _store_with_csv_scores(
 ) -> ModelRun:
     spark = test.sparkSession
     save = partial(model.save, spark, f"{output}/model")
-    with meanwhile(spark, save, partial(_store_rejected, model, train, test, output)):
+    with setting_aside(_rejected_by(model, train, test), output), meanwhile(spark, save):
         scores = _score_table(model, test)
         write_csv(scores, f"{output}/scores")
         written = read_csv(spark, f"{output}/scores", scores.schema)
@@ -115,5 +116,5 @@ def _store_report(model: Model, written_scores: DataFrame, output: str) -> DataF
     return report
 
 
-def _store_rejected(model: Model, train: DataFrame, test: DataFrame, output: str) -> None:
-    write_parquet(model_rejects(train, test, {model.name: model.layout}), f"{output}/rejected")
+def _rejected_by(model: Model, train: DataFrame, test: DataFrame) -> DataFrame:
+    return model_rejects(train, test, {model.name: model.layout})

@@ -10,10 +10,10 @@ import time
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import PipelineModel
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,21 +30,42 @@ MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 PENALTY = 0.01
 
+# One wild value would overflow a feature's variance and spoil the whole fit, so such a feature is scaled down to
+# this size. No model here depends on the units of its features.
+_FEATURE_LIMIT = 1e100
 
-def _fit(records: DataFrame, layout: Layout, **settings: object) -> PipelineModel:
-    # The learner reads its input twice, and dense vectors are much cheaper to build than the assembler's.
-    vectors = _or_blank(records).select("label", array_to_vector(F.array(layout.features)).alias("features"))
-    fitted = LogisticRegression(maxIter=MAX_ITERATIONS, tol=TOLERANCE, **settings).fit(vectors)
-    return PipelineModel([VectorAssembler(inputCols=layout.features, outputCol="features"), fitted])
 
+def _ranges(records: DataFrame, layout: Layout) -> np.ndarray:
+    """A row per feature with its least and greatest value, or NaN if there are no records."""
+    ends = [f"array(min({name}), max({name}))" for name in layout.features]
+    return np.array(records.selectExpr(*ends).first(), float)
 
-def _or_blank(records: DataFrame) -> DataFrame:
-    """MLlib cannot fit on nothing. Without any record, one of all zeros stands in to give a constant model."""
-    if not records.isEmpty():
-        return records
-    log.warning("There is no usable training line; the model will score all lines alike.")
-    zeros = [F.lit(0).cast(field.dataType).alias(field.name) for field in records.schema]
-    return records.sparkSession.range(1).select(zeros)
+
+def _fit(records: DataFrame, layout: Layout, ranges: np.ndarray, **settings: object) -> PipelineModel:
+    sizes = np.abs(ranges).max(axis=1)
+    if np.isnan(sizes).all():
+        # MLlib cannot fit on nothing, so a record of zeros stands in.
+        log.warning("There is no usable training line; the model will score all lines alike.")
+        records = constant_table(records.sparkSession, [dict.fromkeys(layout.numbers, 0.0)])
+
+    stages = [VectorAssembler(inputCols=layout.features, outputCol="features")]
+    if (sizes > _FEATURE_LIMIT).any():
+        scales = _FEATURE_LIMIT / np.maximum(sizes, _FEATURE_LIMIT)
+        stages.append(ElementwiseProduct(scalingVec=scales, inputCol="features", outputCol="scaled_features"))
+    vectors = stages[-1].getOutputCol()
+    learner = LogisticRegression(featuresCol=vectors, maxIter=MAX_ITERATIONS, tol=TOLERANCE, **settings)
+
+    pipeline = Pipeline(stages=[*stages, learner]).fit(records)
+    if pipeline.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("The fit has not converged within %d iterations.", MAX_ITERATIONS)
+    return pipeline
+
+
+def _weights(pipeline: PipelineModel) -> list[list[float]]:
+    """The weights in the features' own units: one list for two classes, otherwise one per class."""
+    _, *scalers, learner = pipeline.stages
+    scales = math.prod(scaler.getScalingVec().toArray() for scaler in scalers)
+    return (learner.coefficientMatrix.toArray() * scales).tolist()
 
 
 def weight_table(spark: SparkSession, terms: dict[str, float]) -> DataFrame:
@@ -74,12 +95,12 @@ class PlainLogistic(Model):
     def fit_records(cls, records: DataFrame, layout: Layout) -> Self:
         # MLlib ignores a constant feature, but without an intercept such a feature takes over that role.
         # So an intercept is fitted in its place and then expressed as the feature's weight.
-        levels = records.agg(*[F.when(F.min(f) == F.max(f), F.min(f)) for f in layout.features]).first()
-        bias = next((position for position, level in enumerate(levels) if level), None)
-        fitted = _fit(records, layout, regParam=0.0, fitIntercept=bias is not None).stages[-1]
-        weights = fitted.coefficients.toArray().tolist()
-        if bias is not None and math.isfinite(fitted.intercept):
-            weights[bias] = fitted.intercept / levels[bias]
+        ranges = _ranges(records, layout)
+        bias = next((position for position, (low, high) in enumerate(ranges) if low == high != 0), None)
+        pipeline = _fit(records, layout, ranges, regParam=0.0, fitIntercept=bias is not None)
+        (weights,), intercept = _weights(pipeline), pipeline.stages[-1].intercept
+        if bias is not None and math.isfinite(intercept):
+            weights[bias] = intercept / float(ranges[bias, 0])
         return cls(tuple(weights))
 
     @property
@@ -144,12 +165,12 @@ class RidgeLogistic(_PipelineBacked):
 
     @classmethod
     def fit_records(cls, records: DataFrame, layout: Layout, penalty: float = PENALTY) -> Self:
-        return cls(_fit(records, layout, regParam=penalty, family="binomial"))
+        return cls(_fit(records, layout, _ranges(records, layout), regParam=penalty, family="binomial"))
 
     @property
     def terms(self) -> dict[str, float]:
         """The intercept and the weights, in the features' own units."""
-        weights = self.learner.coefficients.toArray().tolist()
+        (weights,) = _weights(self.pipeline)
         return {"intercept": self.learner.intercept, **dict(zip(self.layout.features, weights))}
 
     def predict(self, records: DataFrame) -> DataFrame:
@@ -173,14 +194,14 @@ class ThreeClassLogistic(_PipelineBacked):
 
     @classmethod
     def fit_records(cls, records: DataFrame, layout: Layout, penalty: float = PENALTY) -> Self:
-        return cls(_fit(records, layout, regParam=penalty, family="multinomial"))
+        return cls(_fit(records, layout, _ranges(records, layout), regParam=penalty, family="multinomial"))
 
     def predict(self, records: DataFrame) -> DataFrame:
-        fitted = zip(self.learner.coefficientMatrix.toArray(), self.learner.interceptVector.toArray())
+        fitted = zip(_weights(self.pipeline), self.learner.interceptVector.toArray())
         # MLlib knows only the classes up to the greatest training label; any beyond get no probability.
         margins = {f"margin{label}": F.lit(-math.inf) for label in self.layout.classes}
         for name, (weights, intercept) in zip(margins, fitted):
-            margins[name] = linear_margin(self.layout.features, F.lit(weights.tolist()), F.lit(intercept))
+            margins[name] = linear_margin(self.layout.features, F.lit(weights), F.lit(intercept))
         p0, p1, p2 = map(F.col, ("p0", "p1", "p2"))
         return (
             records.withColumns(margins)

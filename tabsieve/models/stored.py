@@ -22,7 +22,7 @@ class StoredModels:
     """The usable rows of a ``saved_models`` table: those with one weight per feature of the layout."""
 
     def __init__(self, saved_models: DataFrame, layout: Layout = STANDARD_LAYOUT) -> None:
-        self._layout = layout
+        self.layout = layout
         self._rows = saved_models.where(_fits(layout))
         self._inlined = None
         few = self._rows.take(MAX_INLINE_MODELS + 1)
@@ -42,9 +42,9 @@ class StoredModels:
 
     def score(self, lines: DataFrame) -> DataFrame:
         """One row per model and well-formed line. Each line is parsed once, however many models there are."""
-        score = logistic_score(self._layout.features, F.col("weights"), F.col("intercept"))
+        score = logistic_score(self.layout.features, F.col("weights"), F.col("intercept"))
         return (
-            self._with_each_model(feature_records(lines, self._layout))
+            self._with_each_model(feature_records(lines, self.layout))
             .withColumn("score", score)
             .withColumn("prediction", decision(F.col("score"), F.col("threshold")))
             .select("model_id", "line_id", "uid", "label", "score", "prediction")

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabsieve.functions.fields import field_at, integer_value
 from tabsieve.functions.scores import total
 from tabsieve.operators.actions import action_outcomes
 from tabsieve.operators.enrichment import both_lookups, enriched_rows, job_copies, school_copies
 from tabsieve.operators.frames import as_rows, union_named
 from tabsieve.operators.lookup import left_join
+from tabsieve.operators.postings import POSTING_FIELDS, rejected_postings, valid_postings
 
 # The two sides of the enrichment, and the action column that names an id on each.
 SIDES = {"job": "s_JobId", "school": "s_SchoolId"}
@@ -54,25 +56,57 @@ def unmatched_keys(actions: DataFrame, postings: DataFrame, schools: DataFrame)
     )
 
 
+def repairable_keys(actions: DataFrame, posting_lines: DataFrame, schools: DataFrame) -> DataFrame:
+    """The unmatched ids that a repair of the inputs would match, with the ``cause`` and the ``known_id``.
+
+    The cause is 'broken_posting' if the id starts a posting line that was rejected, and otherwise
+    'other_spelling' if the same 64-bit number is known as other text. Both sides are reduced to one row per id
+    before they meet.
+    """
+    known_ids = {"job": _ids(valid_postings(posting_lines), "JobId"), "school": _ids(schools, "id")}
+    known = union_named(known_ids, "side").distinct()
+    fragments = rejected_postings(posting_lines).select(field_at(F.col("line"), POSTING_FIELDS["JobId"]).alias("id"))
+    broken = fragments.distinct().withColumns({"side": F.lit("job"), "broken_id": F.col("id")})
+
+    number = F.coalesce(integer_value(F.col("id")).cast("string"), "id")
+    spellings = known.groupBy("side", number.alias("number")).agg(F.min("id").alias("other_id"))
+    unmatched = _uses(actions).join(known, ["side", "id"], "anti").withColumn("number", number)
+    cause = F.when(F.isnotnull("broken_id"), "broken_posting").otherwise("other_spelling")
+    return (
+        unmatched.join(broken, ["side", "id"], "left")
+        .join(spellings, ["side", "number"], "left")
+        .withColumns({"cause": cause, "known_id": F.coalesce("broken_id", "other_id")})
+        .where(F.isnotnull("known_id"))
+        .select("side", "id", "line_count", "cause", "known_id")
+    )
+
+
 def fanout_keys(actions: DataFrame, postings: DataFrame, schools: DataFrame) -> DataFrame:
     """The ids that occur more than once on their side, and how many extra rows each of them causes."""
     repeated = {
         "job": _repeated_ids(postings, "JobId", "regionId"),
         "school": _repeated_ids(schools, "id", "region_code", "city_code"),
     }
-    uses = named_ids(actions).groupBy("side", "id").agg(F.count("*").alias("line_count"))
     return (
         union_named(repeated, "side")
-        .join(uses, ["side", "id"], "left")
+        .join(_uses(actions), ["side", "id"], "left")
         .fillna(0, ["line_count"])
         .withColumn("extra_rows", F.col("line_count") * (F.col("copies") - 1))
     )
 
 
+def _uses(actions: DataFrame) -> DataFrame:
+    return named_ids(actions).groupBy("side", "id").agg(F.count("*").alias("line_count"))
+
+
+def _ids(rows: DataFrame, key: str, *values: str) -> DataFrame:
+    return rows.select(F.col(key).cast("string").alias("id"), *values).where(F.col("id").isNotNull())
+
+
 def _repeated_ids(rows: DataFrame, key: str, *values: str) -> DataFrame:
-    identified = rows.select(F.col(key).cast("string").alias("id"), *values).where(F.col("id").isNotNull())
     return (
-        identified.groupBy("id")
+        _ids(rows, key, *values)
+        .groupBy("id")
         .agg(F.count("*").alias("copies"), F.count_distinct(F.struct(*values)).alias("variants"))
         .where(F.col("copies") > 1)
     )

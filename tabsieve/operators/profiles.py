@@ -6,11 +6,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsieve.functions.fields import field_count, numbers_in, once, split_numbers
+from tabsieve.functions.fields import field_count, is_zero_text, numbers_in, once, split_numbers
 from tabsieve.functions.scores import LABEL_RULES
 from tabsieve.operators.features import STANDARD_LAYOUT, Layout
 from tabsieve.operators.frames import as_rows, including, union_named
 
+# A number with a decimal point and nothing but zeros before it.
+_FRACTION_TEXT = r"\A *[+-]?(?:0+\.\d*|\.\d+) *\z"
+
 
 def field_counts(inputs: Mapping[str, DataFrame]) -> DataFrame:
     """How many lines of each input have each number of fields, and where the first of them stands."""
@@ -24,6 +27,17 @@ def field_counts(inputs: Mapping[str, DataFrame]) -> DataFrame:
     return shapes.select("source", "field_count", "line_count", share.alias("share"), "first_line_id")
 
 
+def group_codes(actions: DataFrame) -> DataFrame:
+    """The valid actions per spelling of ``bg``, whether the enrichment keeps them, and the first such line.
+
+    ``near_zero`` marks a code such as '0.0' or '0.7', which is dropped although cutting it to a whole number
+    would give 0.
+    """
+    counts = actions.groupBy("bg").agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
+    code = F.col("bg")
+    return counts.withColumns({"kept": is_zero_text(code), "near_zero": code.rlike(_FRACTION_TEXT)})
+
+
 def value_kinds(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """For the label and each feature, how many values are unreadable, too large, truly zero or other."""
     split = lines.select(once(split_numbers(F.col("line"), unreadable="NaN")).alias("fields"))

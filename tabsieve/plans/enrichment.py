@@ -122,6 +122,26 @@ GROUP BY side, id
 """
 
 
+def repairable_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the unmatched ids that repairing a broken posting or the spelling of a number would match."""
+    data = DataFolder(spark, data_dir)
+    return join_audit.repairable_keys(_kept_actions(data), data.lines("job_postings"), data.schools())
+
+
+REPAIRABLE_KEYS_SQL = f"""{WITH_PARSED_INPUTS}
+SELECT side, id, line_count, if(is_broken, 'broken_posting', 'other_spelling') AS cause,
+       if(is_broken, id, other_id) AS known_id
+FROM (
+    SELECT *, side = 'job' AND id IN (SELECT JobId FROM posting_lines WHERE field_count <= 50) AS is_broken,
+           (SELECT min(k.id) FROM known_ids k
+            WHERE k.side = u.side AND regexp_full_match(k.id, ' *[+-]?[0-9]+ *')
+              AND try_cast(k.id AS BIGINT) = try_cast(u.id AS BIGINT)) AS other_id
+    FROM (SELECT side, id, count(*) AS line_count FROM named_ids ANTI JOIN known_ids USING (side, id) GROUP BY ALL) u
+)
+WHERE known_id IS NOT NULL
+"""
+
+
 def join_fanout_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated job and school ids that multiply enriched rows, and whether their copies disagree."""
     data = DataFolder(spark, data_dir)

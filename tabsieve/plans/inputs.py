@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabsieve.jobs import ingest
+from tabsieve.operators.actions import valid_actions
 from tabsieve.operators.features import feature_records, labeled_vectors
 from tabsieve.operators.frames import per_source
-from tabsieve.operators.profiles import class_counts, field_counts, value_kinds
+from tabsieve.operators.profiles import class_counts, field_counts, group_codes, value_kinds
 from tabsieve.plans.sql_parts import WITH_PARSED_INPUTS
 from tabsieve.sources.scratch import scratch_folder
 from tabsieve.sources.tables import DataFolder
@@ -106,6 +107,20 @@ GROUP BY source, field_count
 """
 
 
+def group_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each spelling of the group code and whether the enrichment keeps it."""
+    return group_codes(valid_actions(DataFolder(spark, data_dir).lines("action_log")))
+
+
+GROUP_CODES_SQL = f"""{WITH_PARSED_INPUTS}
+SELECT bg, count(*) AS line_count, min(line_id) AS first_line_id, outcome = 'kept' AS kept,
+       regexp_full_match(bg, ' *[+-]?[0-9]*[.][0-9]* *') AND coalesce(abs(try_cast(bg AS DOUBLE)) < 1, false)
+           AS near_zero
+FROM action_lines WHERE reason IS NULL
+GROUP BY bg, outcome
+"""
+
+
 def zero_filled_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per field the values that silently become zero, which the boosted model reads as missing."""
     return per_source(DataFolder(spark, data_dir).named_lines("train_lines", "test_lines"), value_kinds)

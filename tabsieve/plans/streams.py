@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabsieve.models.boosted import BoostedTrees
 from tabsieve.operators.thresholds import REPORT_COLUMNS
 from tabsieve.plans.sql_parts import EACH_THRESHOLD, REPORT_COUNTS, WITH_PARSED_INPUTS
 from tabsieve.sources.scratch import scratch_folder
@@ -62,6 +63,14 @@ def stream_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 NEWEST_SCORES_SQL = f"{WITH_PARSED_INPUTS} SELECT * EXCLUDE (model_id) FROM newest_scores"
 
 
+def stream_boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the boosted model, then predict feature lines from its files as they arrive."""
+    data, output = DataFolder(spark, data_dir), scratch_folder(spark, "stream")
+    BoostedTrees.fit(data.lines("train_lines")).save(spark, f"{output}/model")
+    scores.start_model_scoring(spark, data.path("test_lines"), f"{output}/model", output).awaitTermination()
+    return scores.scores_table(output).read(spark)
+
+
 def stream_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest usable model's ten-threshold report up to date as labelled lines arrive."""
     paths = DataFolder(spark, data_dir).paths("test_lines", "saved_models")

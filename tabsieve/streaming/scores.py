@@ -1,9 +1,11 @@
-"""Streams over feature lines, scored by the stored model that is the newest usable one at the start."""
+"""Streams over feature lines. Of a table of stored models, they use the newest that is usable at the start."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tabsieve.concurrency import meanwhile
+from tabsieve.models.base import Model
+from tabsieve.models.kinds import load_model
 from tabsieve.models.stored import StoredModels
 from tabsieve.operators.features import rejected_features
 from tabsieve.operators.frames import including
@@ -24,11 +26,24 @@ def start_scoring(
     spark: SparkSession, lines_path: str, models_path: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Append each line's score to ``<output>/scores`` and malformed lines to ``<output>/rejected``."""
-    model = StoredModels.newest(read_saved_models(spark, models_path))
+    return _append_scores(spark, StoredModels.newest(read_saved_models(spark, models_path)), lines_path, output, pace)
+
+
+def start_model_scoring(
+    spark: SparkSession, lines_path: str, model_path: str, output: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Append to ``<output>/scores`` the scores of the model that a training job saved, whatever its kind."""
+    return _append_scores(spark, load_model(spark, model_path), lines_path, output, pace)
+
+
+def _append_scores(
+    spark: SparkSession, model: Model | StoredModels, lines_path: str, output: str, pace: Pace
+) -> StreamingQuery:
+    layout = model.layout.for_scoring()
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        with meanwhile(spark, lambda: rejected_table(output).append(rejected_features(lines), batch_id)):
-            scores_table(output).append(model.score(lines), batch_id)
+        with meanwhile(spark, lambda: rejected_table(output).append(rejected_features(lines, layout), batch_id)):
+            scores_table(output).append(model.score(lines).drop(*layout.features), batch_id)
 
     return start(stream_lines(spark, lines_path, LINE_SCHEMA, pace.files_per_batch), store, output, pace)
 

@@ -11,7 +11,7 @@ from tabsieve.models.boosted import BoostedClassifier, BoostedTrees
 from tabsieve.models.boosting import Boosting
 from tabsieve.models.kinds import load_model
 from tabsieve.operators.features import feature_records
-from tabsieve.plans import training
+from tabsieve.plans import streams, training
 from tabsieve.sources.tables import DataFolder
 from tests import by_hand
 from tests.helpers import lines_frame, tabbed
@@ -219,6 +219,7 @@ def test_the_plans_describe_one_and_the_same_model(spark, medium_dir):
     reloaded = sorted(training.boosted_trees_reload(spark, medium_dir).collect())
     assert all(row.prediction == row.reloaded_prediction for row in reloaded)
     assert [row.prediction for row in reloaded] == pytest.approx(predicted, abs=1e-9)
+    assert sorted(streams.stream_boosted_scores(spark, medium_dir).collect()) == [row[:4] for row in reloaded]
 
     report = sorted(training.boosted_trees_sweep(spark, medium_dir).collect())
     assert report == by_hand.report(test.labels, predicted)

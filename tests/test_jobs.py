@@ -68,6 +68,7 @@ def test_enrich(spark, run, text, odd_dir, output):
     _, rejects = run_sql(inputs.ENRICHMENT_REJECTS_SQL, odd_dir)
     set_aside = spark.read.parquet(f"{output}/rejected").drop("line_id").collect()
     assert_same_rows(set_aside, [(source, *rest) for source, _, *rest in rejects])
+    assert f" {len(rejects)} lines were set aside" in printed
     assert re.findall(rf"^{CLOCK} (.+):$", printed, re.M) == ["Actions", "Postings", "Schools", "Enriched actions"]
     assert re.findall(r"showing top (\d+)", printed) == ["5", "5", "5", "20"]
 

@@ -133,6 +133,20 @@ def test_every_line_is_scored_even_if_a_class_is_missing(spark, tmp_path, kind,
     assert [0 <= row[model.score_column] <= 1 for row in rows] == [True, True]
 
 
+@pytest.mark.parametrize("kind", [PlainLogistic, RidgeLogistic, ThreeClassLogistic])
+def test_features_near_the_largest_double_are_fitted_like_any_others(spark, tmp_path, kind):
+    def scores(exponent):
+        rows = [(int(n % 7 > 3) + (n % 11 == 0), n % 3, f"{n % 7 - n % 4}e{exponent}") for n in range(60)]
+        lines = lines_frame(spark, [tabbed("u", *row) for row in rows])
+        kind.fit(lines, feature_count=2).save(spark, str(tmp_path / "model"))
+        model = load_model(spark, str(tmp_path / "model"))
+        return [row[model.score_column] for row in sorted(model.score(lines).collect())]
+
+    ordinary = scores(0)
+    assert max(ordinary) - min(ordinary) > 0.5
+    assert scores(307) == pytest.approx(ordinary, abs=1e-9)
+
+
 def test_losses_are_null_without_lines(spark, tmp_path):
     data_dir = write_tables(tmp_path, train_lines=numbered(feature_lines(50, seed=3)))
     rows = training.logistic_penalty_search(spark, data_dir).collect()

@@ -13,6 +13,7 @@ INPUT_PLANS = {
     inputs.quarantine_enrich_lines: inputs.ENRICHMENT_REJECTS_SQL,
     inputs.quarantine_feature_lines: inputs.MODEL_REJECTS_SQL,
     inputs.field_count_profile: inputs.FIELD_COUNTS_SQL,
+    inputs.group_code_profile: inputs.GROUP_CODES_SQL,
     inputs.zero_filled_values: inputs.VALUE_KINDS_SQL,
     inputs.label_counts: inputs.CLASS_COUNTS_SQL,
     streams.stream_log_health: streams.LOG_HEALTH_SQL,
@@ -24,6 +25,7 @@ JOIN_PLANS = {
     enrichment.enrich_actions_by_day: enrichment.ENRICHED_BY_DAY_SQL,
     enrichment.enrich_row_accounting: enrichment.ROW_ACCOUNTING_SQL,
     enrichment.unmatched_join_keys: enrichment.UNMATCHED_KEYS_SQL,
+    enrichment.repairable_join_keys: enrichment.REPAIRABLE_KEYS_SQL,
     enrichment.join_fanout_keys: enrichment.FANOUT_KEYS_SQL,
     enrichment.region_flows: enrichment.REGION_FLOWS_SQL,
     streams.stream_enrich_actions: streams.ENRICHED_LINES_SQL,

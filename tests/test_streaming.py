@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tabsieve.cli import main
+from tabsieve.models.logistic import PlainLogistic
 from tabsieve.operators.thresholds import REPORT_COLUMNS
 from tabsieve.plans import inputs, streams
 from tabsieve.streaming import actions, runner, scores, tables
@@ -143,6 +145,18 @@ def test_a_text_line_arrives_when_its_file_was_written(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{output}/health").collect(), expected)
 
 
+def test_a_stream_scores_with_a_saved_model_and_its_own_layout(spark, tmp_path):
+    landing, model, output = tmp_path / "landing", str(tmp_path / "model"), str(tmp_path / "output")
+    landing.mkdir()
+    PlainLogistic((1.0, -1.0)).save(spark, model)
+    for name, text in {"first": "a\t1\t2\t2\nshort\t1\t2\n", "second": "b\t7\t900\t0\nlong\t1\t2\t3\t4\n"}.items():
+        (landing / name).write_text(text)
+        main(["stream-model", str(landing), model, output])
+    assert sorted(scores.scores_table(output).read(spark).drop("line_id").collect()) == [("a", 1, 0.5), ("b", 7, 1)]
+    reasons = sorted(row.reason for row in tables.rejected_table(output).read(spark).collect())
+    assert reasons == ["too_few_fields", "too_many_fields"]
+
+
 def test_user_scores_need_lines_in_a_known_order(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="Parquet table"):
         scores.start_user_scores(spark, str(tmp_path), f"{odd_dir}/saved_models.parquet", str(tmp_path / "out"))

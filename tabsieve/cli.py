@@ -125,6 +125,7 @@ def _parse(argv: Sequence[str] | None) -> dict:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command; for a stream, wait until it stops."""
     arguments = _parse(argv)
     spark = session_builder(arguments.pop("command")).getOrCreate()
     result = arguments.pop("job")(spark, **arguments)

@@ -28,4 +28,5 @@ def print_report(report: DataFrame) -> None:
 
 
 def number(value: float | None, style: str) -> str:
+    """A number in the given format, or 'null'."""
     return "null" if value is None else format(value, style)

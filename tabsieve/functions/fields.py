@@ -54,6 +54,7 @@ def numbers_in(fields: Column, count: Column | int) -> Column:
 
 
 def has_overflow(numbers: Column) -> Column:
+    """Whether one of the parsed numbers was too large for a double."""
     return F.array_contains(numbers, math.inf) | F.array_contains(numbers, -math.inf)
 
 

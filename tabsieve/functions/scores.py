@@ -15,6 +15,7 @@ DECISION_THRESHOLD = 0.5
 
 
 def sigmoid(margin: Column) -> Column:
+    """The probability that has the given log-odds."""
     return 1.0 / (1.0 + F.exp(-margin))
 
 
@@ -32,6 +33,7 @@ def linear_margin(features: Sequence[str], weights: Column, intercept: Column) -
 
 
 def logistic_score(features: Sequence[str], weights: Column, intercept: Column) -> Column:
+    """The probability that a logistic model gives to a row with the named features."""
     return sigmoid(linear_margin(features, weights, intercept))
 
 

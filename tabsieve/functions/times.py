@@ -19,10 +19,12 @@ def _utc_clock(instant: Column) -> Column:
 
 
 def utc_day(instant: Column) -> Column:
+    """The date of an instant in UTC."""
     return _utc_clock(instant).cast("date")
 
 
 def utc_hour(instant: Column) -> Column:
+    """The hour of an instant in UTC, from 0 to 23."""
     return F.hour(_utc_clock(instant))
 
 

@@ -84,6 +84,7 @@ def boosted_trees(
 
 
 def print_settings(model: RidgeLogistic) -> None:
+    """Print every setting of the learner with its meaning, default and current value."""
     announce(f"Settings of the learner:\n{model.learner.explainParams()}")
 
 

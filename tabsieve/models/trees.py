@@ -26,10 +26,12 @@ Derivatives = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray |
 
 
 def squared_error_derivatives(labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, float]:
+    """Of half the squared difference between margin and label."""
     return margins - labels, 1.0
 
 
 def log_loss_derivatives(labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the log loss, the margin being the log-odds of label 1."""
     probabilities = 0.5 + 0.5 * np.tanh(0.5 * margins)
     return probabilities - labels, probabilities * (1 - probabilities)
 
@@ -82,6 +84,7 @@ def pack(arrays: Sequence[np.ndarray]) -> pa.RecordBatch:
 
 
 def unpack(batches: Batches) -> Iterator[list[np.ndarray]]:
+    """The arrays of each row that ``pack`` made."""
     return (pickle.loads(row.as_buffer()) for batch in batches for row in batch.column("arrays"))
 
 

@@ -57,6 +57,7 @@ def school_lookup(schools: DataFrame) -> Lookup:
 
 
 def both_lookups(postings: DataFrame, schools: DataFrame) -> list[Lookup]:
+    """The job and the school lookup, prepared at the same time."""
     return side_by_side(postings.sparkSession, lambda: job_lookup(postings), lambda: school_lookup(schools))
 
 

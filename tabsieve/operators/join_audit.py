@@ -1,6 +1,6 @@
 """Where the enrichment loses, fails to match and multiplies action lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsieve.functions.fields import field_at, integer_value
@@ -8,7 +8,7 @@ from tabsieve.functions.scores import total
 from tabsieve.operators.actions import action_outcomes
 from tabsieve.operators.enrichment import both_lookups, enriched_rows, job_copies, school_copies
 from tabsieve.operators.frames import as_rows, union_named
-from tabsieve.operators.lookup import left_join
+from tabsieve.operators.lookup import Lookup, counted_left_join, left_join
 from tabsieve.operators.postings import POSTING_FIELDS, rejected_postings, valid_postings
 
 # The two sides of the enrichment, and the action column that names an id on each.
@@ -20,25 +20,30 @@ def named_ids(actions: DataFrame) -> DataFrame:
     return actions.select(as_rows({"side": side, "id": F.col(key)} for side, key in SIDES.items()))
 
 
-def _with_copies(actions: DataFrame, postings: DataFrame, schools: DataFrame) -> DataFrame:
-    """Still one row per action, with its number of matches on each side, or null for none."""
-    return left_join(actions, *both_lookups(job_copies(postings), school_copies(schools)))
+def _copies(postings: DataFrame, schools: DataFrame) -> list[Lookup]:
+    """Joining these leaves one row per action, with its number of matches on each side, or null for none."""
+    return both_lookups(job_copies(postings), school_copies(schools))
 
 
 def row_accounting(lines: DataFrame, postings: DataFrame, schools: DataFrame) -> DataFrame:
     """One row that follows all raw action lines through to the size of the enriched table."""
-    outcome = F.col("outcome")
+    outcome, line_count = F.col("outcome"), F.col("line_count")
     kept = outcome == "kept"
+
+    def lines_where(condition: Column) -> Column:
+        return total(F.when(condition, line_count))
+
     keys = [F.when(kept, F.col(key)).alias(key) for key in SIDES.values()]
-    return _with_copies(action_outcomes(lines).select("line_id", "outcome", *keys), postings, schools).agg(
-        F.count("*").alias("lines_read"),
-        F.count_if(outcome == "too_few_fields").alias("short_lines"),
-        F.count_if(outcome == "bad_id").alias("bad_id_lines"),
-        F.count_if(outcome == "other_bg").alias("other_bg_lines"),
-        F.count_if(kept).alias("kept_lines"),
-        F.count_if(kept & F.col("job_copies").isNull()).alias("lines_without_job"),
-        F.count_if(kept & F.col("school_copies").isNull()).alias("lines_without_school"),
-        total(F.when(kept, enriched_rows())).alias("output_rows"),
+    outcomes = action_outcomes(lines).select("line_id", "outcome", *keys)
+    return counted_left_join(outcomes, *_copies(postings, schools)).agg(
+        total(line_count).alias("lines_read"),
+        lines_where(outcome == "too_few_fields").alias("short_lines"),
+        lines_where(outcome == "bad_id").alias("bad_id_lines"),
+        lines_where(outcome == "other_bg").alias("other_bg_lines"),
+        lines_where(kept).alias("kept_lines"),
+        lines_where(kept & F.isnull("job_copies")).alias("lines_without_job"),
+        lines_where(kept & F.isnull("school_copies")).alias("lines_without_school"),
+        total(F.when(kept, line_count * enriched_rows())).alias("output_rows"),
     )
 
 
@@ -48,7 +53,7 @@ def unmatched_keys(actions: DataFrame, postings: DataFrame, schools: DataFrame)
         {"side": side, "id": F.col(key), "copies": F.col(f"{side}_copies")} for side, key in SIDES.items()
     )
     return (
-        _with_copies(actions, postings, schools)
+        left_join(actions, *_copies(postings, schools))
         .select("UserID", sides)
         .where(F.col("copies").isNull())
         .groupBy("side", "id")

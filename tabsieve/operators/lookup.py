@@ -51,6 +51,7 @@ class Lookup:
 
     @classmethod
     def prepare(cls, rows: DataFrame, key: str, on: Column) -> Self:
+        """Store the rows that have a key in the shared folder, and choose the join by their measured size."""
         rows = checkpointed(rows.where(F.isnotnull(key)))
         text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
         row_bytes = F.octet_length(text) + (_ROW_BYTES + _VALUE_BYTES * len(rows.columns))
@@ -90,6 +91,17 @@ def left_join(facts: DataFrame, *lookups: Lookup) -> DataFrame:
     return facts
 
 
+def counted_left_join(facts: DataFrame, *lookups: Lookup) -> DataFrame:
+    """As ``left_join``, for a caller that only counts facts: each row stands for ``line_count`` of them.
+
+    If the facts have to be shuffled, those that differ only in ``line_id`` are first counted together.
+    """
+    if all(lookup.is_broadcast for lookup in lookups):
+        return left_join(facts.withColumn("line_count", F.lit(1).cast("bigint")), *lookups)
+    alike = facts.groupBy([name for name in facts.columns if name != "line_id"])
+    return left_join(alike.agg(F.min("line_id").alias("line_id"), F.count("*").alias("line_count")), *lookups)
+
+
 @dataclass(frozen=True)
 class Salting:
     """The salts for joining one lookup. ``hot_keys`` has the ``fact_parts`` and ``lookup_parts`` of each grid."""

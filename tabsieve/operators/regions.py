@@ -12,7 +12,7 @@ from tabsieve.operators.enrichment import (
     rows_from,
     school_copies,
 )
-from tabsieve.operators.lookup import Lookup, left_join
+from tabsieve.operators.lookup import Lookup, counted_left_join, left_join
 from tabsieve.operators.sketches import distinct_counts
 from tabsieve.operators.thresholds import tally, threshold_report
 
@@ -35,7 +35,8 @@ def flows(actions: DataFrame, postings: DataFrame, schools: DataFrame) -> DataFr
 
 def reach(actions: DataFrame, postings: DataFrame, schools: DataFrame) -> DataFrame:
     """The exact number of enriched rows per job region, and HyperLogLog estimates of its users and jobs."""
-    lookups = both_lookups(job_copies(postings, "regionId"), school_copies(schools))
+    # Of the schools, only the few that multiply rows make a difference here.
+    lookups = both_lookups(job_copies(postings, "regionId"), school_copies(schools).where("school_copies > 1"))
     estimates = {"approx_users": "UserID", "approx_jobs": "s_JobId"}
     return distinct_counts(left_join(actions, *lookups), "regionId", estimates, weight=enriched_rows())
 
@@ -46,12 +47,10 @@ def job_regions(postings: DataFrame) -> Lookup:
 
 
 def dated_actions(actions: DataFrame, regions: Lookup) -> DataFrame:
-    """What each action adds to the count of the day written in it and the region of its job."""
-    return left_join(actions, regions).select(
-        written_day(F.col("action_time")).alias("action_day"),
-        "regionId",
-        rows_from("job_copies").alias("action_count"),
-    )
+    """What the actions add to the counts of the day written in them and the region of their job."""
+    dated = actions.select("line_id", "s_JobId", written_day(F.col("action_time")).alias("action_day"))
+    action_count = F.col("line_count") * rows_from("job_copies")
+    return counted_left_join(dated, regions).select("action_day", "regionId", action_count.alias("action_count"))
 
 
 def daily_counts(dated: DataFrame) -> DataFrame:

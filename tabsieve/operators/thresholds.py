@@ -25,6 +25,7 @@ def class_flags(label: Column) -> list[Column]:
 
 
 def class_totals() -> list[Column]:
+    """The aggregates that add up ``positives`` and ``negatives``."""
     return [total("positives").alias("positives"), total("negatives").alias("negatives")]
 
 

@@ -31,13 +31,21 @@ def _kept_actions(data: DataFolder) -> DataFrame:
 
 
 def enrich_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the enrichment job: the valid actions of group 0, with their job's and school's regions."""
+    """Run the enrichment job: the valid actions of group 0, with their job's and school's regions.
+
+    The rows are those that the job wrote as Parquet, beside its CSV and its rejected lines: one per action,
+    matching posting and matching school, with nulls for a side without a match.
+    """
     paths = DataFolder(spark, data_dir).paths("action_log", "schools", "job_postings")
     return enrich(spark, *paths, scratch_folder(spark, "enrich"))
 
 
 def enrich_actions_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the enrichment job as one SQL statement over named views."""
+    """Run the enrichment job as one SQL statement over named views.
+
+    The rows are those of ``enrich_actions``, written as Parquet only. The views ``actions``, ``postings`` and
+    ``schools`` stay in the session for further SQL.
+    """
     paths = DataFolder(spark, data_dir).paths("action_log", "schools", "job_postings")
     return enrich(spark, *paths, scratch_folder(spark, "enrich"), form="sql")
 
@@ -46,7 +54,11 @@ ENRICHED_ACTIONS_SQL = f"{WITH_PARSED_INPUTS} SELECT * EXCLUDE (line_id, arrived
 
 
 def enrich_actions_numeric_school(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich with school ids matched by number, as happens when the school file stores them as integers."""
+    """Enrich with school ids matched by number, as happens when the school file stores them as integers.
+
+    So '01', '+1' and ' 1 ' all find school 1, while an id beyond 64 bits finds none. Job ids still match as text,
+    and all values stay as written.
+    """
     data = DataFolder(spark, data_dir)
     enricher = Enricher.prepare(_postings(data), with_numeric_ids(data.schools()))
     return enricher.enrich(_kept_actions(data)).select(*ENRICHED_COLUMNS)
@@ -62,7 +74,11 @@ LEFT JOIN (SELECT * FROM schools WHERE regexp_full_match(id, ' *[+-]?[0-9]+ *'))
 
 
 def enrich_actions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the enriched table by arrival day, then refresh the latest day, which may still be growing."""
+    """Backfill the enriched table by arrival day, then refresh the latest day, which may still be growing.
+
+    The rows are those of the stored table: the rows of ``enrich_actions``, each with the UTC ``arrival_day`` of its
+    line.
+    """
     paths = DataFolder(spark, data_dir).paths("action_log", "schools", "job_postings")
     output = scratch_folder(spark, "backfill")
     if days := load_days(spark, *paths, output):
@@ -76,7 +92,11 @@ SELECT * EXCLUDE (line_id, arrived_utc), arrived_utc::DATE AS arrival_day FROM e
 
 
 def enriched_actions_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add to each enriched action its user's latest score under the newest usable model."""
+    """Add to each enriched action its user's latest score under the newest usable model.
+
+    The latest is that of the user's test line with the greatest ``line_id``. ``score`` is null for a user without
+    one, and no row is added or lost.
+    """
     data = DataFolder(spark, data_dir)
     scored = StoredModels.newest(data.saved_models()).score(data.lines("test_lines"))
     users = Lookup.prepare(latest_scores(scored), "uid", on=F.col("UserID"))
@@ -91,7 +111,11 @@ SELECT enriched.* EXCLUDE (line_id, arrived_utc), score FROM enriched LEFT JOIN
 
 
 def enrich_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every action line: rejected, filtered, unmatched, and how many rows come out."""
+    """Account for every action line: rejected, filtered, unmatched, and how many rows come out.
+
+    This single row explains why the enriched table is not as long as the log. Short, bad-id, other-group and kept
+    lines add up to ``lines_read``, and ``output_rows`` is the size of ``enrich_actions``.
+    """
     data = DataFolder(spark, data_dir)
     return join_audit.row_accounting(data.lines("action_log"), _postings(data), data.schools())
 
@@ -110,7 +134,11 @@ FROM action_lines
 
 
 def unmatched_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the job and school ids that actions name but that cannot be found."""
+    """List the job and school ids that actions name but that cannot be found.
+
+    Their actions are enriched with nulls. One row per ``side`` and ``id``, with the kept lines and the distinct
+    users affected.
+    """
     data = DataFolder(spark, data_dir)
     return join_audit.unmatched_keys(_kept_actions(data), _postings(data), data.schools())
 
@@ -123,7 +151,11 @@ GROUP BY side, id
 
 
 def repairable_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the unmatched ids that repairing a broken posting or the spelling of a number would match."""
+    """List the unmatched ids that repairing a broken posting or the spelling of a number would match.
+
+    One row per ``side`` and ``id``, with the kept lines that would gain a match, the ``cause``, and the
+    ``known_id`` that they would match.
+    """
     data = DataFolder(spark, data_dir)
     return join_audit.repairable_keys(_kept_actions(data), data.lines("job_postings"), data.schools())
 
@@ -143,7 +175,11 @@ WHERE known_id IS NOT NULL
 
 
 def join_fanout_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the repeated job and school ids that multiply enriched rows, and whether their copies disagree."""
+    """List the repeated job and school ids that multiply enriched rows, and whether their copies disagree.
+
+    One row per ``side`` and repeated ``id``: its ``copies``, their distinct values as ``variants``, the kept lines
+    that name it, and the ``extra_rows`` that result.
+    """
     data = DataFolder(spark, data_dir)
     return join_audit.fanout_keys(_kept_actions(data), _postings(data), data.schools())
 
@@ -158,14 +194,22 @@ GROUP BY side, id, copies, variants
 
 
 def approx_hot_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the few jobs and schools that draw a large share of the actions and so skew the enrichment."""
+    """Find the few jobs and schools that draw a large share of the actions and so skew the enrichment.
+
+    Every id that 1% of the ``kept_lines`` name on a ``side`` is listed, and none below 0.9%. ``approx_lines`` comes
+    from a sketch, so the ids are never shuffled.
+    """
     ids = join_audit.named_ids(_kept_actions(DataFolder(spark, data_dir)))
     hot = frequent_values(ids, "side", "id", HOT_KEY_SHARE)
     return hot.withColumnsRenamed({"approx_count": "approx_lines", "row_count": "kept_lines"})
 
 
 def region_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the enriched actions as flows from the school's region to the job's region, per action."""
+    """Summarise the enriched actions as flows from the school's region to the job's region, per action.
+
+    This shows where each region's students look for work. One row per ``region_code``, ``regionId`` and ``action``,
+    with its rows, its distinct users and its ``share`` of that school region's rows for the action.
+    """
     data = DataFolder(spark, data_dir)
     return regions.flows(_kept_actions(data), _postings(data), data.schools())
 
@@ -179,13 +223,21 @@ GROUP BY region_code, regionId, action
 
 
 def approx_region_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct users and jobs the enriched actions of each job region have."""
+    """Estimate how many distinct users and jobs the enriched actions of each job region have.
+
+    One row per ``regionId``, null included. ``row_count`` is exact; the two estimates are typically within 1%, and
+    spare a shuffle of all user ids.
+    """
     data = DataFolder(spark, data_dir)
     return regions.reach(_kept_actions(data), _postings(data), data.schools())
 
 
 def sweep_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the newest usable model's threshold report per job region, to show where it works."""
+    """Give the newest usable model's threshold report per job region, to show where it works.
+
+    A test line labelled 0 or 1 counts once in each region where its user has a kept action, however many actions
+    there are. Ten rows per region in which a line counts.
+    """
     data = DataFolder(spark, data_dir)
     scored = StoredModels.newest(data.saved_models()).score(data.lines("test_lines"))
     report = regions.report_by_region(scored, _kept_actions(data), _postings(data))

@@ -13,7 +13,11 @@ from tabsieve.sources.tables import DataFolder
 
 
 def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the validated actions of all groups, so that later jobs need not parse the log again."""
+    """Store the validated actions of all groups, so that later jobs need not parse the log again.
+
+    One row per line that has six fields and integers as its user, job and school id: ``line_id`` and the fields
+    exactly as written.
+    """
     data = DataFolder(spark, data_dir)
     return ingest.store_actions(spark, data.path("action_log"), scratch_folder(spark, "ingest"))
 
@@ -24,7 +28,11 @@ SELECT line_id, bg, UserID, s_JobId, s_SchoolId, action FROM action_lines WHERE
 
 
 def ingest_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the wide posting export to a stored table of job ids and regions."""
+    """Reduce the wide posting export to a stored table of job ids and regions.
+
+    One row per line of more than 50 fields: ``line_id``, ``JobId`` and ``regionId``. Repeated ids stay, because the
+    enrichment counts each of them.
+    """
     data = DataFolder(spark, data_dir)
     return ingest.store_postings(spark, data.path("job_postings"), scratch_folder(spark, "ingest"))
 
@@ -33,7 +41,11 @@ VALID_POSTINGS_SQL = f"{WITH_PARSED_INPUTS} SELECT line_id, JobId, regionId FROM
 
 
 def ingest_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the training and test lines as typed records; unreadable numbers become zero."""
+    """Store the training and test lines as typed records; unreadable numbers become zero.
+
+    One row per line of at least 11 fields in which no number overflows: its table as ``source``, ``line_id``,
+    ``uid``, ``label`` and ``feature1`` to ``feature9``.
+    """
     paths = DataFolder(spark, data_dir).paths("train_lines", "test_lines")
     return ingest.store_features(spark, *paths, scratch_folder(spark, "ingest"))
 
@@ -45,7 +57,11 @@ FROM records
 
 
 def ingest_labeled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the training and test lines into labelled feature vectors of whatever length they have."""
+    """Turn the training and test lines into labelled feature vectors of whatever length they have.
+
+    This is the form to explore before the number of features is settled. One row per line that has a label and no
+    overflow, with every further field in the array ``features``.
+    """
     return per_source(DataFolder(spark, data_dir).named_lines("train_lines", "test_lines"), labeled_vectors)
 
 
@@ -56,7 +72,11 @@ FROM feature_lines WHERE field_count >= 2 AND len([x FOR x IN numbers IF isinf(x
 
 
 def quarantine_enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every action and posting line that the enrichment rejects, with the reason, for repair."""
+    """Store every action and posting line that the enrichment rejects, with the reason, for repair.
+
+    These are exactly the lines that ``ingest_action_log`` and ``ingest_job_postings`` leave out, unchanged, with
+    their ``source``, ``reason`` and ``field_count``.
+    """
     paths = DataFolder(spark, data_dir).paths("action_log", "job_postings")
     return ingest.quarantine_enrichment(spark, *paths, scratch_folder(spark, "quarantine"))
 
@@ -71,7 +91,11 @@ FROM posting_lines WHERE field_count <= 50
 
 
 def quarantine_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every training and test line that each model job rejects, with the reason, for repair."""
+    """Store every training and test line that each model job rejects, with the reason, for repair.
+
+    One row per ``job`` and rejected line. All jobs reject short and overflowing lines, the plain logistic job also
+    long ones, and both logistic jobs training labels other than 0 and 1.
+    """
     paths = DataFolder(spark, data_dir).paths("train_lines", "test_lines")
     return ingest.quarantine_features(spark, *paths, scratch_folder(spark, "quarantine"))
 
@@ -90,7 +114,11 @@ WHERE reason IS NOT NULL
 
 
 def field_count_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many fields the lines of each text input have, to spot a changed layout before a run."""
+    """Show how many fields the lines of each text input have, to spot a changed layout before a run.
+
+    One row per ``source`` and ``field_count``, with the lines, their ``share`` of the input, and the first of them
+    to look at.
+    """
     data = DataFolder(spark, data_dir)
     return field_counts(data.named_lines("action_log", "job_postings", "train_lines", "test_lines"))
 
@@ -108,7 +136,11 @@ GROUP BY source, field_count
 
 
 def group_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each spelling of the group code and whether the enrichment keeps it."""
+    """Show each spelling of the group code and whether the enrichment keeps it.
+
+    A producer that starts writing group 0 as '0.0' would lose its lines without any being rejected. One row per
+    ``bg`` of the valid lines; ``near_zero`` marks such codes.
+    """
     return group_codes(valid_actions(DataFolder(spark, data_dir).lines("action_log")))
 
 
@@ -122,7 +154,11 @@ GROUP BY bg, outcome
 
 
 def zero_filled_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per field the values that silently become zero, which the boosted model reads as missing."""
+    """Count per field the values that silently become zero, which the boosted model reads as missing.
+
+    One row per ``source`` and ``field_name``. Every value of a line with at least 11 fields is counted as
+    ``zero_filled``, ``overflowing``, one of the ``true_zeros`` or one of the ``nonzeros``.
+    """
     return per_source(DataFolder(spark, data_dir).named_lines("train_lines", "test_lines"), value_kinds)
 
 
@@ -139,7 +175,11 @@ GROUP BY source, i
 
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count positive, negative and other labels under both of the reports' label rules."""
+    """Count positive, negative and other labels under both of the reports' label rules.
+
+    The rule 'exact' takes a label as it is and 'truncated' cuts it toward zero, so the rows show how far reports
+    under the two rules can be compared. One row per ``source`` and ``label_rule``.
+    """
     inputs = DataFolder(spark, data_dir).named_lines("train_lines", "test_lines")
     return per_source(inputs, lambda lines: class_counts(feature_records(lines)))
 

@@ -30,7 +30,11 @@ def _newest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every test line with each stored model that fits the feature layout."""
+    """Score every test line with each stored model that fits the feature layout.
+
+    One row per model and well-formed line, whatever its label. ``prediction`` is 1 above the model's threshold and
+    0 otherwise, or the ``score`` itself if the model has no threshold.
+    """
     return _scores_and_models(spark, data_dir)[0]
 
 
@@ -38,7 +42,11 @@ SCORES_SQL = f"{WITH_PARSED_INPUTS} SELECT * FROM scores"
 
 
 def saved_model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the ten-threshold report for every usable stored model, under both label rules."""
+    """Give the ten-threshold report for every usable stored model, under both label rules.
+
+    Models of earlier runs can thus be compared on today's lines, in one pass. One row per ``model_id``,
+    ``label_rule`` and ``threshold``.
+    """
     scored, models = _scores_and_models(spark, data_dir)
     groups = models.withColumn("label_rule", F.explode(F.lit(list(LABEL_RULES))))
     tallies = thresholds.tally(thresholds.under_each_label_rule(scored), groups.columns)
@@ -59,7 +67,11 @@ GROUP BY model_id, label_rule, threshold
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose for each usable stored model the threshold, in thousandths, with the greatest F1."""
+    """Choose for each usable stored model the threshold, in thousandths, with the greatest F1.
+
+    One row per model, with the ``tp``, ``fp``, ``fn`` and ``f1`` at that threshold. Of equally good thresholds, the
+    lowest is taken.
+    """
     return thresholds.best_f1_threshold(*_scores_and_models(spark, data_dir))
 
 
@@ -76,7 +88,11 @@ QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY f1 DESC, threshold) =
 
 
 def saved_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each usable stored model without a threshold: exact area under the ROC curve, RMSE, log loss."""
+    """Measure each usable stored model without a threshold: exact area under the ROC curve, RMSE, log loss.
+
+    One row per model, over the lines labelled 0 or 1. ``auc`` judges the order of the scores alone, while ``rmse``
+    and ``log_loss`` also judge their size.
+    """
     return quality.model_quality(*_scores_and_models(spark, data_dir))
 
 
@@ -98,7 +114,11 @@ GROUP BY model_id
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each usable stored model's scores with the observed positive rate in ten score bands."""
+    """Compare each usable stored model's scores with the observed positive rate in ten score bands.
+
+    Scores can be read as probabilities only where ``mean_score`` is close to ``positive_rate``. One row per model
+    and ``band`` that has lines labelled 0 or 1.
+    """
     return quality.calibration(score_saved_models(spark, data_dir), ["model_id"])
 
 
@@ -112,7 +132,11 @@ GROUP BY model_id, band
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the ten-threshold report to the newest usable model's full precision-recall curve."""
+    """Extend the ten-threshold report to the newest usable model's full precision-recall curve.
+
+    One row per ``score_level``, the score in whole millionths, with the hits and ratios of accepting all lines at
+    that level or higher.
+    """
     return quality.precision_recall_levels(_newest_scores(spark, data_dir))
 
 
@@ -128,7 +152,11 @@ FROM (
 
 
 def top_scored_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select and rank the one percent of users whose latest line the newest usable model scores highest."""
+    """Select and rank the one percent of users whose latest line the newest usable model scores highest.
+
+    These are the users to approach first. ``place`` counts from 1 without gaps, and equal scores are ordered by
+    ``uid``.
+    """
     users = latest_scores(_newest_scores(spark, data_dir))
     return top_share(users, "score", "uid", TOP_USER_SHARE).select("place", "uid", "score")
 
@@ -141,5 +169,9 @@ QUALIFY place <= (count(*) OVER () + 99) // 100
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the newest usable model's score percentiles, to set a threshold by the share it lets through."""
+    """Estimate the newest usable model's score percentiles, to set a threshold by the share it lets through.
+
+    One row per ``percentile`` from 1 to 99, over all well-formed lines. Each ``cutoff`` is a real score whose rank
+    is typically off by less than 0.02% of ``line_count``.
+    """
     return percentiles(_newest_scores(spark, data_dir), "score").withColumnRenamed("row_count", "line_count")

@@ -11,7 +11,11 @@ from tabsieve.streaming import actions, scores
 
 
 def stream_enrich_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich action lines as their files arrive, appending to a stored table."""
+    """Enrich action lines as their files arrive, appending to a stored table.
+
+    Once caught up, the table holds the rows of ``enrich_actions``, each with its ``line_id``. No line is dropped
+    for being late.
+    """
     paths = DataFolder(spark, data_dir).paths("action_log", "schools", "job_postings")
     output = scratch_folder(spark, "stream")
     actions.start_enrichment(spark, *paths, output).awaitTermination()
@@ -22,7 +26,11 @@ ENRICHED_LINES_SQL = f"{WITH_PARSED_INPUTS} SELECT * EXCLUDE (arrived_utc) FROM
 
 
 def stream_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per arrival hour how many action lines the enrichment keeps, filters out or rejects."""
+    """Count per arrival hour how many action lines the enrichment keeps, filters out or rejects.
+
+    A jump in the rejected lines shows a broken producer within the hour. One row per UTC ``arrival_day``,
+    ``arrival_hour`` and ``outcome``.
+    """
     output = scratch_folder(spark, "stream")
     actions.start_log_health(spark, DataFolder(spark, data_dir).path("action_log"), output).awaitTermination()
     return spark.read.parquet(f"{output}/health")
@@ -36,7 +44,11 @@ GROUP BY ALL
 
 
 def stream_region_daily_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily counts of actions per job region up to date, correcting earlier days for late lines."""
+    """Keep daily counts of actions per job region up to date, correcting earlier days for late lines.
+
+    One row per ``action_day`` and ``regionId``. The day is the one written in the line; it is null if that is no
+    real time, as is the region of an unknown job.
+    """
     paths = DataFolder(spark, data_dir).paths("action_log", "job_postings")
     output = scratch_folder(spark, "stream")
     actions.start_daily_counts(spark, *paths, output).awaitTermination()
@@ -53,7 +65,10 @@ GROUP BY ALL
 
 
 def stream_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score feature lines with the newest usable model as they arrive, appending to a stored table."""
+    """Score feature lines with the newest usable model as they arrive, appending to a stored table.
+
+    One row per well-formed line, as in ``score_saved_models``; none if no stored model fits the feature layout.
+    """
     paths = DataFolder(spark, data_dir).paths("test_lines", "saved_models")
     output = scratch_folder(spark, "stream")
     scores.start_scoring(spark, *paths, output).awaitTermination()
@@ -64,7 +79,11 @@ NEWEST_SCORES_SQL = f"{WITH_PARSED_INPUTS} SELECT * EXCLUDE (model_id) FROM newe
 
 
 def stream_boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the boosted model, then predict feature lines from its files as they arrive."""
+    """Fit and save the boosted model, then predict feature lines from its files as they arrive.
+
+    This takes a trained model into continuous use. One row per well-formed line: ``line_id``, ``uid``, ``label``
+    and ``prediction``.
+    """
     data, output = DataFolder(spark, data_dir), scratch_folder(spark, "stream")
     BoostedTrees.fit(data.lines("train_lines")).save(spark, f"{output}/model")
     scores.start_model_scoring(spark, data.path("test_lines"), f"{output}/model", output).awaitTermination()
@@ -72,7 +91,11 @@ def stream_boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the newest usable model's ten-threshold report up to date as labelled lines arrive."""
+    """Keep the newest usable model's ten-threshold report up to date as labelled lines arrive.
+
+    Only running totals are kept, so refreshing the report never reads earlier lines again. There are no rows if no
+    stored model fits the feature layout.
+    """
     paths = DataFolder(spark, data_dir).paths("test_lines", "saved_models")
     output = scratch_folder(spark, "stream")
     scores.start_threshold_report(spark, *paths, output).awaitTermination()
@@ -88,7 +111,11 @@ GROUP BY threshold
 
 
 def stream_upsert_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain a table with each user's latest score as new feature lines arrive."""
+    """Maintain a table with each user's latest score as new feature lines arrive.
+
+    One row per ``uid``, with the greatest ``line_id`` so far, that line's ``score`` and the user's ``line_count``,
+    in whatever order the lines came.
+    """
     paths = DataFolder(spark, data_dir).paths("test_lines", "saved_models")
     output = scratch_folder(spark, "stream")
     scores.start_user_scores(spark, *paths, output).awaitTermination()

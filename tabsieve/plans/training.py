@@ -40,37 +40,63 @@ def _before_and_after_saving(kind: type[Model], data: DataFolder) -> DataFrame:
 
 
 def logistic_plain_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the logistic job without intercept or penalty, and return each test line's score."""
+    """Run the logistic job without intercept or penalty, and return each test line's score.
+
+    The job also stores its model, scores, threshold report and rejected lines. One row per test line of exactly 11
+    fields: ``uid``, ``label`` and ``score``, which is never cut to a class.
+    """
     return train.logistic_plain(spark, *_job_paths(spark, data_dir)).scores
 
 
 def logistic_ridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the penalised logistic job, and return each test line's class and probability."""
+    """Run the penalised logistic job, and return each test line's class and probability.
+
+    The job also stores its model, scores, threshold report and rejected lines. ``prediction`` is 1 where
+    ``probability`` exceeds 0.5.
+    """
     return train.logistic_ridge(spark, *_job_paths(spark, data_dir)).scores
 
 
 def boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the boosted regression job, and return each test line's raw prediction."""
+    """Run the boosted regression job, and return each test line's raw prediction.
+
+    The job also prints the RMSE on fitted and held-out lines, and stores its model, predictions, threshold report
+    and rejected lines. Predictions are not clipped.
+    """
     return train.boosted_trees(spark, *_job_paths(spark, data_dir)).scores
 
 
 def logistic_plain_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print and return the plain logistic model's threshold report, with labels cut toward zero."""
+    """Print and return the plain logistic model's threshold report, with labels cut toward zero.
+
+    Like the other two sweeps, it shows what each of ten thresholds would cost in precision and recall, and has the
+    class totals in every row.
+    """
     return _printed_report(PlainLogistic, DataFolder(spark, data_dir))
 
 
 def logistic_ridge_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print and return the penalised logistic model's threshold report."""
+    """Print and return the penalised logistic model's threshold report.
+
+    The score is the probability. Only labels of exactly 1 or 0 count.
+    """
     return _printed_report(RidgeLogistic, DataFolder(spark, data_dir))
 
 
 def boosted_trees_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print and return the threshold report of the boosted model's raw predictions."""
+    """Print and return the threshold report of the boosted model's raw predictions.
+
+    A prediction may lie below 0 or above 1. Only labels of exactly 1 or 0 count.
+    """
     return _printed_report(BoostedTrees, DataFolder(spark, data_dir))
 
 
 def logistic_plain_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the test lines from the saved plain logistic model, beside the scores from before saving."""
+    """Score the test lines from the saved plain logistic model, beside the scores from before saving.
+
+    Like the other two reloads, it shows that a later run needs only the model's folder: the two columns are equal
+    in every row.
+    """
     both = _before_and_after_saving(PlainLogistic, DataFolder(spark, data_dir))
     return both.select("line_id", "uid", "score", "reloaded_score")
 
@@ -88,52 +114,86 @@ def boosted_trees_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_plain_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the plain logistic model and return its weights, in the features' own units."""
+    """Fit the plain logistic model and return its weights, in the features' own units.
+
+    One row per feature, as ``term`` and ``weight``, so that another system can compute the same scores.
+    """
     return weight_table(spark, PlainLogistic.fit(DataFolder(spark, data_dir).lines("train_lines")).terms)
 
 
 def logistic_ridge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the penalised logistic model, print its settings, and return its intercept and weights."""
+    """Fit the penalised logistic model, print its settings, and return its intercept and weights.
+
+    One row per ``term``. The penalty acts on standardised features, but each ``weight`` is in the feature's own
+    units.
+    """
     model = RidgeLogistic.fit(DataFolder(spark, data_dir).lines("train_lines"))
     train.print_settings(model)
     return weight_table(spark, model.terms)
 
 
 def logistic_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the training and test loss of the penalised model at five strengths around the usual one."""
+    """Compare the training and test loss of the penalised model at five strengths around the usual one.
+
+    One row per ``penalty``, with the mean log loss on the lines labelled 0 or 1. The lowest ``test_loss`` marks the
+    strength to use.
+    """
     data = DataFolder(spark, data_dir)
     return selection.penalty_search(data.lines("train_lines"), data.lines("test_lines"))
 
 
 def logistic_three_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Treat label 2, hired, as a third class and give each test line three probabilities."""
+    """Treat label 2, hired, as a third class and give each test line three probabilities.
+
+    ``p0``, ``p1`` and ``p2`` add up to 1, and ``prediction`` is the most probable class, the lowest on ties.
+    """
     return _scored(ThreeClassLogistic, DataFolder(spark, data_dir))
 
 
 def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the boosted trees as a two-class model and give each test line a probability."""
+    """Fit the boosted trees as a two-class model and give each test line a probability.
+
+    Unlike the regression output, ``probability`` always lies between 0 and 1. ``prediction`` is 1 where it exceeds
+    0.5.
+    """
     return _scored(BoostedClassifier, DataFolder(spark, data_dir))
 
 
 def boosted_rmse_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track RMSE on the fitted and the held-out lines after each tree, to show when more stop helping."""
+    """Track RMSE on the fitted and the held-out lines after each tree, to show when more stop helping.
+
+    One row per number of ``trees``, with ``fit_rmse`` and ``holdout_rmse``, and the numbers of all and of held-out
+    lines.
+    """
     layout = BoostedTrees.layout_for()
     with training_set(DataFolder(spark, data_dir).lines("train_lines"), layout) as records:
         return BoostedTrees.fit_records(records, layout).learning_curve(records)
 
 
 def boosted_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the fitted boosted model as a table of nodes from which its predictions can be recomputed."""
+    """Export the fitted boosted model as a table of nodes from which its predictions can be recomputed.
+
+    Node 1 is a tree's root, and node n has the children 2n and 2n+1. A line goes to 2n if its ``feature`` is 0 and
+    ``zero_goes_left``, or is not 0 and at most ``split_value``. Its prediction is the sum of the ``leaf_value``
+    that it reaches in each tree.
+    """
     model = BoostedTrees.fit(DataFolder(spark, data_dir).lines("train_lines"))
     return model.forest.nodes(spark).drop("gain")
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the features by how much they reduce the boosted model's training error."""
+    """Rank the features by how much they reduce the boosted model's training error.
+
+    One row per feature, with its ``place``, its number of ``splits``, their ``error_reduction`` and its ``share``
+    of all that is removed.
+    """
     return BoostedTrees.fit(DataFolder(spark, data_dir).lines("train_lines")).feature_importance(spark)
 
 
 def compare_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit all three jobs' models and compare their RMSE and area under the ROC curve on the same lines."""
+    """Fit all three jobs' models and compare their RMSE and area under the ROC curve on the same lines.
+
+    One row per ``model``. The lines are the test lines of exactly 11 fields that are labelled 0 or 1.
+    """
     data = DataFolder(spark, data_dir)
     return selection.compare_models(data.lines("train_lines"), data.lines("test_lines"))

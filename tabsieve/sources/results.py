@@ -25,6 +25,7 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
+    """Write CSV with a header, keeping outer spaces and telling null from empty."""
     rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
 
 

@@ -18,6 +18,7 @@ from tabsieve.streaming.tables import AppendTable, UpsertTable, rejected_table
 
 
 def enriched_table(output: str) -> AppendTable:
+    """The table that ``start_enrichment`` writes."""
     return AppendTable(f"{output}/enriched")
 
 
@@ -61,6 +62,7 @@ def start_log_health(
 
 
 def daily_counts_table(output: str) -> UpsertTable:
+    """The table that ``start_daily_counts`` writes."""
     return UpsertTable(f"{output}/daily_counts", daily_counts)
 
 

@@ -19,6 +19,7 @@ from tabsieve.streaming.tables import AppendTable, UpsertTable, rejected_table
 
 
 def scores_table(output: str) -> AppendTable:
+    """The table that ``start_scoring`` or ``start_model_scoring`` writes."""
     return AppendTable(f"{output}/scores")
 
 
@@ -65,6 +66,7 @@ def start_threshold_report(
 
 
 def user_scores_table(output: str) -> UpsertTable:
+    """The table that ``start_user_scores`` writes."""
     return UpsertTable(f"{output}/user_scores", merge_users)
 
 

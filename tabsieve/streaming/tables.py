@@ -48,6 +48,7 @@ class UpsertTable:
     compact_every: int = 16
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge a batch into the table. Batches come in order, and the latest may come again."""
         spark = rows.sparkSession
         latest = self._latest_batch(spark)
         if batch_id == latest:

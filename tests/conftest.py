@@ -29,11 +29,6 @@ def no_broadcasts(spark):
         yield
 
 
-@pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -1,15 +1,20 @@
 """The boosted trees: their mechanics on small made-up lines, and their held-out accuracy on the tables."""
 
+import subprocess
+import sys
 from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from tabsieve.models import boosting
 from tabsieve.models.boosted import BoostedClassifier, BoostedTrees
 from tabsieve.models.boosting import Boosting
 from tabsieve.models.kinds import load_model
+from tabsieve.models.trees import binned
 from tabsieve.operators.features import feature_records
 from tabsieve.plans import streams, training
 from tabsieve.sources.tables import DataFolder
@@ -181,6 +186,13 @@ def test_impossible_settings_are_refused(setting):
         Boosting(**setting)
 
 
+def test_tasks_do_not_need_the_package_to_be_installed(small_model, tmp_path):
+    edges, trees = small_model.forest._for_tasks()
+    task = cloudpickle.dumps(lambda: trees[0].values(binned([pa.array([1.0])] * 9, edges)))
+    script = "import pickle, sys; sys.modules['tabsieve'] = None; pickle.load(sys.stdin.buffer)()"
+    subprocess.run([sys.executable, "-c", script], input=task, cwd=tmp_path, check=True)
+
+
 def test_huge_labels_still_give_finite_predictions(spark):
     lines = lines_frame(spark, [tabbed("u", label, n) for n, label in enumerate(["1e308", "1.5e308", 0, -1e300])])
     assert np.isfinite(predictions(BoostedTrees.fit(lines, feature_count=1, boosting=NO_CHANCE), lines)).all()

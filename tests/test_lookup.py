@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabsieve.operators import lookup
 from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
-from tabsieve.operators.lookup import HASH_TABLE_SETTING, Lookup, left_join, plan_salting
+from tabsieve.operators.lookup import HASH_TABLE_SETTING, Lookup, counted_left_join, left_join, plan_salting
 from tests.helpers import assert_same_rows, physical_plan, settings
 
 HOT = "7"
@@ -72,6 +72,12 @@ def test_a_third_of_the_lookup_rows_on_one_key_is_spread(spark, many_tasks):
     assert largest_share(joined) < 0.1
 
 
+def test_facts_that_are_only_counted_are_added_up_before_they_are_shuffled(spark, many_tasks):
+    facts, rows = table(spark, 3000, None, 50), values(table(spark, 60, HOT, 40))
+    joined = counted_left_join(facts, by_key(rows)).select("key", "value", "line_count")
+    assert_same_rows(joined.collect(), plain_join(facts, rows).groupBy("key", "value").count().collect())
+
+
 def test_ordinary_keys_are_not_copied(spark, many_tasks):
     rows = spark.range(4000).select(F.col("id").cast("string"))
     (salting,) = plan_salting(table(spark, 150_000, HOT, 5000), [by_key(rows)])

@@ -10,7 +10,7 @@ from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
 from tabsieve.operators.postings import valid_postings
 from tabsieve.operators.quarantine import enrichment_rejects
 from tabsieve.sources.files import find
-from tabsieve.sources.lines import read_lines
+from tabsieve.sources.lines import read_lines, spread
 from tabsieve.sources.results import write_csv, write_parquet
 from tabsieve.sources.tables import read_schools
 
@@ -34,20 +34,19 @@ def enrich(
         raise ValueError(f"The form must be one of {FORMS}, not {form!r}.")
     action_lines = read_lines(spark, actions_path)
     posting_lines = read_lines(spark, postings_path)
-    actions = valid_actions(action_lines)
     postings = valid_postings(posting_lines)
     schools = read_schools(spark, schools_path)
 
     def preview_inputs() -> None:
-        for title, rows in {"Actions": actions, "Postings": postings, "Schools": schools}.items():
+        for title, rows in {"Actions": valid_actions(action_lines), "Postings": postings, "Schools": schools}.items():
             preview(rows, 5, title)
 
     with setting_aside(enrichment_rejects(action_lines, posting_lines), output), meanwhile(spark, preview_inputs):
         enricher = Enricher.prepare(postings, schools)
         if form == "sql":
-            enriched = _store_parquet_only(enricher.enrich_with_sql(actions), output)
+            enriched = _store_parquet_only(enricher.enrich_with_sql(valid_actions(spread(action_lines))), output)
         else:
-            enriched = _store_parquet_and_csv(enricher.enrich(kept_actions(action_lines)), output)
+            enriched = _store_parquet_and_csv(enricher.enrich(kept_actions(spread(action_lines))), output)
     preview(enriched, 20, "Enriched actions")
     announce(f"Output is in {output}")
     return enriched

@@ -2,6 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.mllib import classification as rdd_classification
 from pyspark.sql import SparkSession
 
 from tabsieve.models.base import Model
@@ -17,12 +18,32 @@ _SAVED_AS_TABLE = {kind.name: kind for kind in (PlainLogistic, BoostedTrees, Boo
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    """Load whatever ``Model.save`` wrote to the path, feature layout included."""
-    if not find(spark, f"{path}/stages"):
-        (kind,) = spark.read.parquet(path).select("kind").first()
-        return _SAVED_AS_TABLE[kind].load(spark, path)
+    """Load whatever ``Model.save`` wrote to the path, feature layout included.
+
+    A two-class logistic model without intercept that another program saved with ``pyspark.mllib`` loads too.
+    """
+    if find(spark, f"{path}/stages"):
+        return _from_pipeline(path)
+    if find(spark, f"{path}/metadata"):
+        return _from_rdd_model(spark, path)
+    (kind,) = spark.read.parquet(path).select("kind").first()
+    return _SAVED_AS_TABLE[kind].load(spark, path)
+
+
+def _from_rdd_model(spark: SparkSession, path: str) -> Model:
+    model = rdd_classification.LogisticRegressionModel.load(spark.sparkContext, path)
+    if model.intercept != 0 or model.numClasses != 2:
+        raise ValueError(f"{path} holds a model with an intercept or more than two classes.")
+    return PlainLogistic(tuple(model.weights.toArray().tolist()))
+
+
+def _from_pipeline(path: str) -> Model:
     pipeline = PipelineModel.load(path)
     learner = pipeline.stages[-1]
     if not isinstance(learner, LogisticRegressionModel):
         raise ValueError(f"{path} holds a {type(learner).__name__}, which none of the jobs fits.")
-    return ThreeClassLogistic(pipeline) if learner.getFamily() == "multinomial" else RidgeLogistic(pipeline)
+    is_softmax = learner.getFamily() == "multinomial" or learner.numClasses > 2
+    model = ThreeClassLogistic(pipeline) if is_softmax else RidgeLogistic(pipeline)
+    if pipeline.stages[0].getInputCols() != model.layout.features or learner.numClasses > len(model.layout.classes):
+        raise ValueError(f"{path} was fitted on other features or classes than those of the feature lines.")
+    return model

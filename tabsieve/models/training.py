@@ -1,27 +1,26 @@
 """Preparing the training lines for learners that pass over them many times."""
 
 import math
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from tabsieve.operators.features import Layout, feature_records
+from tabsieve.sources.lines import spread
 from tabsieve.sources.scratch import cached
 
-# With fewer lines than this, starting a task costs more than its share of a pass.
-_MIN_LINES_PER_TASK = 25_000
+# A pass does little per line, so with a task for every input split it would mostly wait for the scheduler.
+_TASKS_PER_CORE = 2
+_MAX_LINES_PER_TASK = 10_000_000
 
 
-def training_set(lines: DataFrame, layout: Layout) -> AbstractContextManager[DataFrame]:
+@contextmanager
+def training_set(lines: DataFrame, layout: Layout) -> Iterator[DataFrame]:
     """The records that the layout accepts, parsed once and cached for the block."""
-    return cached(feature_records(_spread(lines), layout).drop("uid"))
-
-
-def _spread(lines: DataFrame) -> DataFrame:
-    """Give idle cores a share of an input that has too few splits. A large input is not shuffled."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    splits = lines.rdd.getNumPartitions()
-    if 2 * splits > cores:
-        return lines
-    tasks = min(cores, math.ceil(lines.count() / _MIN_LINES_PER_TASK))
-    return lines.repartition(tasks, "line_id") if tasks > splits else lines
+    enough_tasks = _TASKS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+    with cached(feature_records(spread(lines), layout).drop("uid")) as records:
+        if lines.rdd.getNumPartitions() <= enough_tasks:
+            yield records
+        else:
+            yield records.coalesce(max(enough_tasks, math.ceil(records.count() / _MAX_LINES_PER_TASK)))

@@ -1,4 +1,4 @@
-"""Finding files and leaving markers on whatever file system Spark is set up to reach."""
+"""Finding and measuring files and leaving markers on whatever file system Spark is set up to reach."""
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +15,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of one file."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def leave_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Spark's readers skip it if its name starts with an underscore."""
     file_system, location = _locate(spark, path)

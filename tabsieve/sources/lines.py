@@ -3,13 +3,22 @@
 Either way a reader gives ``line_id`` and ``line``, plus ``arrived_at`` for the action log.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
+from tabsieve.sources.files import file_bytes
+
 LINE_SCHEMA = StructType().add("line_id", LongType()).add("line", StringType())
 LOG_SCHEMA = StructType(list(LINE_SCHEMA)).add("arrived_at", TimestampType())
 
+_MIN_BYTES_PER_TASK = 400_000
+
+# By default a stream silently skips a file that is a week older than the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
+
 
 def is_table(path: str) -> bool:
     """A path that ends in ``.parquet`` is a table of lines; any other is a text file, folder or glob."""
@@ -23,9 +32,23 @@ def read_lines(spark: SparkSession, path: str, schema: StructType = LINE_SCHEMA)
     return _text_lines(spark.read.text(path), F.monotonically_increasing_id(), schema)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Ahead of costly work, give idle cores a share of files that have too few splits, such as one big gzip file.
+
+    An input that already keeps most cores busy, or is too small to be worth it, is not shuffled.
+    """
+    spark, splits = lines.sparkSession, max(1, lines.rdd.getNumPartitions())
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * splits > cores:
+        return lines
+    size = sum(file_bytes(spark, unquote(uri)) for uri in lines.inputFiles())
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return lines.repartition(tasks, "line_id") if tasks >= 2 * splits else lines
+
+
 def stream_lines(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """As ``read_lines``, following the path as files are added to it."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
     if is_table(path):
         # The file source insists on a folder unless it is given a glob, and a table may be a single file.
         parent, slash, name = path.rstrip("/").rpartition("/")

@@ -51,6 +51,7 @@ SCHOOLS = [
 
 NUMBERS = [".5", "1.", "+3", "-0", " 2 ", "1.2E+01", "1e-999", "1e999", "-1e999", "", "\\N", "x", "nan", "inf"]
 NUMBERS += ["Infinity", "1.0d", "1f", "1_0", "0x10", "0x1p3", "1,5", "１", ".", "1e", "- 1", "1\u0085"]
+NUMBERS += ["1E999", "9" * 309]
 LABELS = ["1.0", " 1", "-0", "2", "-1", "0.5", "1.7", "-0.5", "NaN", "1e999", ""]
 UIDS = ["", "\\N", "uid", "\ufeffuid", " 1", "01", "A", "a", '"1",web', '"', "a\\", "#1", "访客", "😀", "\uffff"]
 

@@ -208,6 +208,16 @@ def test_hardly_any_lines_still_give_a_model_that_can_be_saved(spark, tmp_path,
     assert np.isfinite(predictions(model, lines_frame(spark, ["a\t0\t0\t0", "b\t7\t-3\t1e308"]))).sum() == 2
 
 
+def test_without_lines_every_tree_is_still_reported(spark, no_lines_dir):
+    lines = DataFolder(spark, no_lines_dir).lines("train_lines")
+    model = BoostedTrees.fit(lines, boosting=FEW_TREES)
+    curve = sorted(model.learning_curve(feature_records(lines), FEW_TREES).collect())
+    assert curve == [(trees, 0, 0, None, None) for trees in (1, 2, 3, 4)]
+    leaves = model.forest.nodes(spark).select("tree", "node", "leaf_value")
+    assert sorted(leaves.collect()) == [(tree, 1, 0) for tree in (1, 2, 3, 4)]
+    assert model.feature_importance(spark).select("splits", "share").collect() == [(0, None)] * 9
+
+
 def error_ratio(data_dir, labels, predicted):
     mean_label = by_hand.records(data_dir, "train_lines").labels.mean()
     return by_hand.rmse(np.array(labels), np.array(predicted)) / by_hand.rmse(np.array(labels), mean_label)

@@ -2,7 +2,11 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.mllib.classification import LogisticRegressionWithLBFGS
+from pyspark.mllib.regression import LabeledPoint
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -166,6 +170,22 @@ def test_saved_models_work_outside_the_jobs(spark, tmp_path):
     assert {row.line_id: row.probability[1] for row in by_mllib} == pytest.approx(expected, abs=1e-14)
 
 
+def test_the_plain_model_is_that_of_the_rdd_trainer_and_can_be_loaded_from_its_files(spark, odd_dir, tmp_path):
+    train = by_hand.records(odd_dir, "train_lines", True, (0, 1))
+    points = spark.sparkContext.parallelize(list(map(LabeledPoint, train.labels, train.features)), 1)
+    LogisticRegressionWithLBFGS.train(points).save(spark.sparkContext, str(tmp_path / "model"))
+    loaded = load_model(spark, str(tmp_path / "model"))
+    assert loaded.terms == pytest.approx(dict(training.logistic_plain_weights(spark, odd_dir).collect()))
+
+
+def test_a_pipeline_over_other_columns_is_refused(spark, tmp_path):
+    records = spark.createDataFrame([(0.0, 1.0), (1.0, 2.0)], "label double, age double")
+    stages = [VectorAssembler(inputCols=["age"], outputCol="features"), LogisticRegression(maxIter=1)]
+    Pipeline(stages=stages).fit(records).save(str(tmp_path / "model"))
+    with pytest.raises(ValueError, match="other features"):
+        load_model(spark, str(tmp_path / "model"))
+
+
 @pytest.mark.parametrize("kind", [PlainLogistic, RidgeLogistic, ThreeClassLogistic])
 def test_scoring_works_in_a_session_that_has_observed_metrics(spark, kind):
     """Such a session cannot be serialised, and MLlib's training summary may refer to it."""

@@ -5,8 +5,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from tabsieve.sources import results
-from tabsieve.sources.lines import LOG_SCHEMA, read_lines
+from tabsieve.models import training
+from tabsieve.operators.features import Layout
+from tabsieve.sources import lines, results
+from tabsieve.sources.lines import LOG_SCHEMA, read_lines, spread
 from tabsieve.sources.scratch import cached, checkpointed, scratch_folder, shared_folder
 from tests.helpers import assert_same_rows
 
@@ -24,6 +26,26 @@ def test_text_is_read_line_by_line_without_interpreting_anything(spark, tmp_path
     assert all(row.arrived_at for row in rows)
 
 
+def test_a_file_that_cannot_be_split_is_spread_if_it_is_large_enough(spark, tmp_path, monkeypatch):
+    (tmp_path / "100% a log.gz").write_bytes(gzip.compress(b"same\n" * 5000))
+    packed = read_lines(spark, str(tmp_path))
+    assert spread(packed) is packed
+    monkeypatch.setattr(lines, "_MIN_BYTES_PER_TASK", 1)
+    shared = spread(packed)
+    assert shared.rdd.getNumPartitions() >= min(2, spark.sparkContext.defaultParallelism)
+    assert_same_rows(shared.collect(), packed.collect())
+    assert spread(shared) is shared
+
+
+def test_a_training_set_has_few_tasks_but_none_too_large(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    scattered = spark.range(60 * cores, numPartitions=6 * cores).selectExpr("id AS line_id", "'u\t1\t2' AS line")
+    for most_lines, tasks in {10_000: 2 * cores, 20: 3 * cores}.items():
+        monkeypatch.setattr(training, "_MAX_LINES_PER_TASK", most_lines)
+        with training.training_set(scattered, Layout(feature_count=1)) as records:
+            assert (records.rdd.getNumPartitions(), records.count()) == (tasks, 60 * cores)
+
+
 @pytest.mark.parametrize(
     ("write", "read", "more"),
     [

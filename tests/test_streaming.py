@@ -145,6 +145,16 @@ def test_a_text_line_arrives_when_its_file_was_written(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{output}/health").collect(), expected)
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
+    for year in (2024, 2004):
+        (landing / str(year)).write_text(action())
+        os.utime(landing / str(year), (0, datetime(year, 3, 1, tzinfo=UTC).timestamp()))
+        actions.start_log_health(spark, str(landing), output).awaitTermination()
+    assert sorted(row.arrival_day.year for row in spark.read.parquet(f"{output}/health").collect()) == [2004, 2024]
+
+
 def test_a_stream_scores_with_a_saved_model_and_its_own_layout(spark, tmp_path):
     landing, model, output = tmp_path / "landing", str(tmp_path / "model"), str(tmp_path / "output")
     landing.mkdir()

@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 from tabsieve.concurrency import side_by_side
 from tabsieve.functions.chance import stable_random
 from tabsieve.functions.scores import total
+from tabsieve.operators.frames import union_named
+from tabsieve.session import smallest_heap
 from tabsieve.sources.scratch import cached, checkpointed
 
-# The session setting that limits the hash table of a join, be it broadcast or built by one task.
+# The session setting that limits the hash table of a join. Without it, the limit follows from the heap.
 HASH_TABLE_SETTING = "spark.tabsieve.hashTableBytes"
-DEFAULT_HASH_TABLE_BYTES = 64 * 2**20
+_HEAP_SHARE = 1 / 16
+_MAX_BROADCAST_BYTES = 512 * 2**20
+_MAX_BYTES_PER_TASK = 64 * 2**20
 
 # What a row and each of its values cost in a hash table, beyond the text itself.
-_ROW_BYTES = 32
+_ROW_BYTES = 96
 _VALUE_BYTES = 16
 
 # Hot keys are found in a sample. Parts are smaller than tasks so that a few of them may hash to the same one.
@@ -65,43 +69,17 @@ class Lookup:
 
 def _join_strategy(spark: SparkSession, size: int) -> str:
     """Spark's name for the cheapest join whose hash tables, for a lookup of so many bytes, fit the limit."""
-    limit = int(spark.conf.get(HASH_TABLE_SETTING, str(DEFAULT_HASH_TABLE_BYTES)))
+    affordable = min(_MAX_BROADCAST_BYTES, _HEAP_SHARE * smallest_heap(spark))
+    limit = int(spark.conf.get(HASH_TABLE_SETTING, None) or affordable)
     if size <= limit and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return "broadcast"
-    return "shuffle_hash" if size / _join_tasks(spark) <= limit else "merge"
+    return "shuffle_hash" if size / _join_tasks(spark) <= min(limit, _MAX_BYTES_PER_TASK) else "merge"
 
 
 def _join_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def left_join(facts: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Add to the facts the columns of each lookup other than its key.
-
-    The rows are those of a plain left join: a repeated key multiplies rows, and a null or unknown key gives
-    nulls once. ``facts`` needs a ``line_id``, by which even identical rows can be spread.
-    """
-    for salting in plan_salting(facts, [lookup for lookup in lookups if not lookup.is_broadcast]):
-        facts = salting.left_join(facts)
-    # Broadcast joins come last, so that the rows and columns which they add are not shuffled.
-    for lookup in lookups:
-        if lookup.is_broadcast:
-            matches = lookup.on == F.col(lookup.key)
-            facts = facts.join(F.broadcast(lookup.rows), matches, "left").drop(lookup.key)
-    return facts
-
-
-def counted_left_join(facts: DataFrame, *lookups: Lookup) -> DataFrame:
-    """As ``left_join``, for a caller that only counts facts: each row stands for ``line_count`` of them.
-
-    If the facts have to be shuffled, those that differ only in ``line_id`` are first counted together.
-    """
-    if all(lookup.is_broadcast for lookup in lookups):
-        return left_join(facts.withColumn("line_count", F.lit(1).cast("bigint")), *lookups)
-    alike = facts.groupBy([name for name in facts.columns if name != "line_id"])
-    return left_join(alike.agg(F.min("line_id").alias("line_id"), F.count("*").alias("line_count")), *lookups)
-
-
 @dataclass(frozen=True)
 class Salting:
     """The salts for joining one lookup. ``hot_keys`` has the ``fact_parts`` and ``lookup_parts`` of each grid."""
@@ -138,41 +116,78 @@ class Salting:
     def _with_salts(self, rows: DataFrame, key: Column, name: str, single: Column, if_hot: Column) -> DataFrame:
         if self.hot_keys is None:
             return rows.withColumn(name, F.array(single))
-        # The number of hot keys is bounded by the number of join tasks; see _hot_keys.
+        # The number of hot keys is bounded by the number of join tasks; see _salting.
         marked = rows.join(F.broadcast(self.hot_keys), key == F.col("hot_key"), "left")
         salts = F.when(F.isnull("hot_key"), F.array(single)).otherwise(if_hot)
         return marked.select(*rows.columns, salts.alias(name))
 
 
+def left_join(facts: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Add to the facts the columns of each lookup other than its key.
+
+    The rows are those of a plain left join: a repeated key multiplies rows, and a null or unknown key gives
+    nulls once. ``facts`` needs a ``line_id``, by which even identical rows can be spread.
+    """
+    return _join_all(facts, plan_salting(facts, lookups))
+
+
+def counted_left_join(facts: DataFrame, *lookups: Lookup) -> DataFrame:
+    """As ``left_join``, for a caller that only counts facts: each row stands for ``line_count`` of them.
+
+    If the facts have to be shuffled, those that differ only in ``line_id`` are first counted together.
+    """
+    if all(lookup.is_broadcast for lookup in lookups):
+        counted = facts.withColumn("line_count", F.lit(1).cast("bigint"))
+    else:
+        alike = facts.groupBy([name for name in facts.columns if name != "line_id"])
+        counted = alike.agg(F.min("line_id").alias("line_id"), F.count("*").alias("line_count"))
+    # Sampling the counted rows would mean computing all of them twice.
+    return _join_all(counted, plan_salting(facts, lookups))
+
+
+def _join_all(facts: DataFrame, saltings: Sequence[Salting]) -> DataFrame:
+    # Broadcast joins come last, so that the rows and columns which they add are not shuffled.
+    for salting in sorted(saltings, key=lambda salting: salting.lookup.is_broadcast):
+        lookup = salting.lookup
+        if lookup.is_broadcast:
+            facts = facts.join(F.broadcast(lookup.rows), lookup.on == F.col(lookup.key), "left").drop(lookup.key)
+        else:
+            facts = salting.left_join(facts)
+    return facts
+
+
 def plan_salting(facts: DataFrame, lookups: Sequence[Lookup]) -> list[Salting]:
     """The salting of each lookup, from one sample of the facts. A broadcast join has no use for grids."""
     if all(lookup.is_broadcast for lookup in lookups):
         return [Salting(lookup) for lookup in lookups]
 
-    def plan(lookup: Lookup, fact_keys: DataFrame, fact_count: int) -> Salting:
-        if lookup.is_broadcast:
-            return Salting(lookup)
-        lookup_keys = _sample(_numbered(lookup), "row_id").select(lookup.key)
-        hot_in_facts = _hot_keys(fact_keys, fact_count, "fact_parts")
-        hot_in_lookup = _hot_keys(lookup_keys, lookup.row_count * _SAMPLE_SHARE, "lookup_parts")
-        grids = hot_in_facts.join(hot_in_lookup, "hot_key", "full").fillna(1, ["fact_parts", "lookup_parts"])
-        return Salting(lookup, checkpointed(grids))
-
     keys = {f"key{number}": lookup for number, lookup in enumerate(lookups)}
     with cached(_sample(facts, "line_id").select([keys[name].on.alias(name) for name in keys])) as sample:
         count = sample.count()
-        steps = [partial(plan, lookup, sample.select(name), count) for name, lookup in keys.items()]
+        steps = [partial(_salting, lookup, sample.select(name), count) for name, lookup in keys.items()]
         return side_by_side(facts.sparkSession, *steps)
 
 
-def _hot_keys(keys: DataFrame, count: float, name: str) -> DataFrame:
-    """Cut about ``count`` sampled keys into equal parts, a few per task, and list those that fill several.
+def _salting(lookup: Lookup, fact_keys: DataFrame, fact_count: int) -> Salting:
+    """Cut each side's sample into equal parts, a few per task. A key is hot if it fills more than one.
 
-    There cannot be more such keys than parts, however large the table.
+    There cannot be more such keys than parts, however large the tables.
     """
-    parts = _PARTS_PER_TASK * _join_tasks(keys.sparkSession)
-    filled = F.ceil(F.count("*") / max(count / parts, _MIN_SAMPLED_ROWS_PER_PART)).cast("int")
-    return keys.toDF("hot_key").groupBy("hot_key").agg(filled.alias(name)).where(F.col(name) > 1)
+    if lookup.is_broadcast:
+        return Salting(lookup)
+    parts = _PARTS_PER_TASK * _join_tasks(fact_keys.sparkSession)
+
+    def parts_filled(side: str, count: float) -> Column:
+        filled = F.ceil(F.count_if(F.col("side") == side) / max(count / parts, _MIN_SAMPLED_ROWS_PER_PART))
+        return F.greatest(filled, F.lit(1)).alias(f"{side}_parts")
+
+    lookup_keys = _sample(_numbered(lookup), "row_id").select(lookup.key)
+    grids = (
+        union_named({"fact": fact_keys.toDF("hot_key"), "lookup": lookup_keys.toDF("hot_key")}, "side")
+        .groupBy("hot_key")
+        .agg(parts_filled("fact", fact_count), parts_filled("lookup", lookup.row_count * _SAMPLE_SHARE))
+    )
+    return Salting(lookup, checkpointed(grids.where("fact_parts * lookup_parts > 1")))
 
 
 def _sample(rows: DataFrame, row_id: str) -> DataFrame:

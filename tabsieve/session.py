@@ -1,4 +1,4 @@
-"""The Spark session of a command-line run. Library callers bring their own."""
+"""The Spark session of a command-line run, and what the library needs to know about any session."""
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +17,15 @@ SESSION_SETTINGS = {
 def session_builder(name: str) -> SparkSession.Builder:
     """Master, memory and the checkpoint folder are left to ``spark-submit`` and the cluster's defaults."""
     return SparkSession.builder.appName(f"tabsieve {name}").config(map=SESSION_SETTINGS)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def smallest_heap(spark: SparkSession) -> int:
+    """The bytes of the smallest JVM that would have to hold a broadcast."""
+    context = spark.sparkContext
+    own_heap = context._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return own_heap if is_local(spark) else min(own_heap, context._jsc.sc().executorMemory() * 2**20)

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabsieve.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tabsieve-"))
     return context.getCheckpointDir()

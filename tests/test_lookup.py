@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tabsieve import session
 from tabsieve.operators import lookup
 from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
 from tabsieve.operators.lookup import HASH_TABLE_SETTING, Lookup, counted_left_join, left_join, plan_salting
@@ -54,6 +55,14 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark):
     assert "SortMergeJoin" in large
 
 
+def test_on_a_cluster_the_executors_heap_limits_a_broadcast(spark, monkeypatch):
+    rows = spark.range(100).select(F.col("id").cast("string"), F.repeat(F.lit("x"), 2**20).alias("value"))
+    assert by_key(rows).is_broadcast
+    # Executors have 1 GiB unless they are given more.
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    assert not by_key(rows).is_broadcast
+
+
 @pytest.mark.parametrize("hot_key", ["7", "unknown", None])
 def test_a_third_of_the_facts_on_one_key_is_spread(spark, many_tasks, hot_key):
     facts = table(spark, 150_000, hot_key, 5000)

@@ -73,6 +73,10 @@ class Enricher:
         places = schools.select("id", "region_code", "city_code")
         return cls(*both_lookups(postings.select("JobId", "regionId"), places))
 
+    def narrowed_to(self, actions: DataFrame) -> Self:
+        """For one batch of a stream; see ``Lookup.narrowed_to``."""
+        return type(self)(self.jobs.narrowed_to(actions), self.schools.narrowed_to(actions))
+
     def enrich(self, actions: DataFrame, *more: Lookup) -> DataFrame:
         """The given valid actions with the three looked-up columns, and those of any further lookups."""
         return left_join(actions, self.jobs, self.schools, *more)

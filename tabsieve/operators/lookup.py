@@ -39,6 +39,9 @@ _SAMPLE_SHARE = 0.01
 _PARTS_PER_TASK = 4
 _MIN_SAMPLED_ROWS_PER_PART = 20
 
+# A batch is small if it has at most so many facts per lookup row.
+_SMALL_BATCH = 0.2
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -66,6 +69,18 @@ class Lookup:
     def is_broadcast(self) -> bool:
         return self.strategy == "broadcast"
 
+    def narrowed_to(self, facts: DataFrame) -> Self:
+        """For a batch of far fewer facts than the table has rows, only the rows that it names.
+
+        Such a batch then costs a scan of a large table instead of a shuffle. The joined rows are the same.
+        """
+        if self.is_broadcast or _sample(facts, "line_id").count() > _SMALL_BATCH * _SAMPLE_SHARE * self.row_count:
+            return self
+        named = self.prepare(facts.select(self.on.alias(self.key)).distinct(), self.key, self.on)
+        if not named.is_broadcast:
+            return self
+        return self.prepare(self.rows.join(F.broadcast(named.rows), self.key, "semi"), self.key, self.on)
+
 
 def _join_strategy(spark: SparkSession, size: int) -> str:
     """Spark's name for the cheapest join whose hash tables, for a lookup of so many bytes, fit the limit."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsieve.concurrency import side_by_side
 from tabsieve.jobs.backfill import load_days, read_days
 from tabsieve.jobs.enrich import enrich
 from tabsieve.models.stored import StoredModels
@@ -30,6 +31,10 @@ def _kept_actions(data: DataFolder) -> DataFrame:
     return kept_actions(data.lines("action_log"))
 
 
+def _newest_scores(data: DataFolder) -> DataFrame:
+    return StoredModels.newest(data.saved_models()).score(data.lines("test_lines"))
+
+
 def enrich_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the enrichment job: the valid actions of group 0, with their job's and school's regions.
 
@@ -98,11 +103,12 @@ def enriched_actions_with_scores(spark: SparkSession, data_dir: str) -> DataFram
     one, and no row is added or lost.
     """
     data = DataFolder(spark, data_dir)
-    scored = StoredModels.newest(data.saved_models()).score(data.lines("test_lines"))
-    users = Lookup.prepare(latest_scores(scored), "uid", on=F.col("UserID"))
-    enricher = Enricher.prepare(_postings(data), data.schools())
-    enriched = enricher.enrich(_kept_actions(data), users)
-    return enriched.select(*ENRICHED_COLUMNS, "score")
+    users, enricher = side_by_side(
+        spark,
+        lambda: Lookup.prepare(latest_scores(_newest_scores(data)), "uid", on=F.col("UserID")),
+        lambda: Enricher.prepare(_postings(data), data.schools()),
+    )
+    return enricher.enrich(_kept_actions(data), users).select(*ENRICHED_COLUMNS, "score")
 
 
 ENRICHED_WITH_SCORES_SQL = f"""{WITH_PARSED_INPUTS}
@@ -239,8 +245,7 @@ def sweep_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     there are. Ten rows per region in which a line counts.
     """
     data = DataFolder(spark, data_dir)
-    scored = StoredModels.newest(data.saved_models()).score(data.lines("test_lines"))
-    report = regions.report_by_region(scored, _kept_actions(data), _postings(data))
+    report = regions.report_by_region(_newest_scores(data), _kept_actions(data), _postings(data))
     return report.select("regionId", *REPORT_COLUMNS)
 
 

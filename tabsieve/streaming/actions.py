@@ -39,7 +39,8 @@ def start_enrichment(
 
     def store(lines: DataFrame, batch_id: int) -> None:
         with meanwhile(spark, lambda: rejected_table(output).append(rejected_actions(lines), batch_id)):
-            enriched = enricher.enrich(kept_actions(lines)).select("line_id", *ENRICHED_COLUMNS)
+            actions = kept_actions(lines)
+            enriched = enricher.narrowed_to(actions).enrich(actions).select("line_id", *ENRICHED_COLUMNS)
             enriched_table(output).append(enriched, batch_id)
 
     return start(stream_lines(spark, actions_path, LOG_SCHEMA, pace.files_per_batch), store, output, pace)
@@ -73,6 +74,7 @@ def start_daily_counts(
     regions = job_regions(valid_postings(read_lines(spark, postings_path)))
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        daily_counts_table(output).upsert(dated_actions(kept_actions(lines), regions), batch_id)
+        actions = kept_actions(lines)
+        daily_counts_table(output).upsert(dated_actions(actions, regions.narrowed_to(actions)), batch_id)
 
     return start(stream_lines(spark, actions_path, LOG_SCHEMA, pace.files_per_batch), store, output, pace)

@@ -81,6 +81,18 @@ def test_a_third_of_the_lookup_rows_on_one_key_is_spread(spark, many_tasks):
     assert largest_share(joined) < 0.1
 
 
+def test_a_small_batch_does_not_shuffle_a_large_lookup(spark):
+    batch, rows = table(spark, 20, "unknown", 12), values(table(spark, 3000, None, 1000))
+    with settings(spark, {HASH_TABLE_SETTING: "5000"}):
+        whole = by_key(rows)
+        narrowed = whole.narrowed_to(batch)
+        assert not whole.is_broadcast and narrowed.is_broadcast
+        joined = left_join(batch, narrowed).select("line_id", "key", "value")
+        assert_same_rows(joined.collect(), plain_join(batch, rows).collect())
+        many_lines, many_keys = table(spark, 30_000, HOT, 12), table(spark, 100, HOT, 100)
+        assert whole.narrowed_to(many_lines) is whole and whole.narrowed_to(many_keys) is whole
+
+
 def test_facts_that_are_only_counted_are_added_up_before_they_are_shuffled(spark, many_tasks):
     facts, rows = table(spark, 3000, None, 50), values(table(spark, 60, HOT, 40))
     joined = counted_left_join(facts, by_key(rows)).select("key", "value", "line_count")

@@ -11,13 +11,25 @@ from pyspark.sql import functions as F
 
 from tabsieve.cli import main
 from tabsieve.models.logistic import PlainLogistic
+from tabsieve.operators.lookup import HASH_TABLE_SETTING
 from tabsieve.operators.thresholds import REPORT_COLUMNS
 from tabsieve.plans import inputs, streams
 from tabsieve.streaming import actions, runner, scores, tables
 from tabsieve.streaming.runner import Pace
 from tabsieve.streaming.tables import UpsertTable
 from tests import odd_rows
-from tests.helpers import action, as_arrow, assert_matches_sql, assert_same_rows, run_sql, write_text
+from tests.helpers import (
+    action,
+    as_arrow,
+    assert_matches_sql,
+    assert_same_rows,
+    numbered,
+    posting,
+    run_sql,
+    settings,
+    write_tables,
+    write_text,
+)
 
 FILES = 4
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -102,6 +114,20 @@ def test_a_stream_resumes_without_losing_or_doubling_lines(spark, odd_dir, tmp_p
     assert_matches_sql(read(spark, output), statement, odd_dir)
 
 
+@pytest.mark.parametrize("start", [actions.start_enrichment, actions.start_daily_counts], ids=["enrich", "daily"])
+def test_small_batches_against_tables_too_large_to_broadcast(spark, tmp_path, start):
+    unused = list(map(str, range(5000, 10_000)))
+    larger = {
+        "job_postings": numbered([*odd_rows.POSTING_LINES, *(posting(job, "236") for job in unused)]),
+        "schools": [*odd_rows.SCHOOLS, *((school, None, None, "236") for school in unused)],
+    }
+    data_dir, output = write_tables(tmp_path, **odd_rows.TABLES | larger), str(tmp_path / "output")
+    table, fixed, read, statement = STREAMS[start]
+    with settings(spark, {HASH_TABLE_SETTING: "20000"}):
+        start(spark, *(f"{data_dir}/{name}.parquet" for name in (table, *fixed)), output).awaitTermination()
+    assert_matches_sql(read(spark, output), statement, data_dir)
+
+
 def test_a_running_stream_picks_up_new_files_and_sets_malformed_lines_aside(spark, odd_dir, tmp_path):
     landing, output = tmp_path / "landing.parquet", str(tmp_path / "output")
     deliver("action_log", landing)

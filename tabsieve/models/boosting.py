@@ -47,8 +47,8 @@ _PACKED_SCHEMA = StructType().add("arrays", BinaryType())
 # About so many lines place the bin edges. All lines count in the histograms.
 _LINES_FOR_EDGES = 20_000
 
-# Between checkpoints, each pass applies the trees that were completed since the last one again.
-_PASSES_PER_CHECKPOINT = 20
+# The lines' margins are cached anew after so many passes. In between, each pass adds the newer trees itself.
+_PASSES_PER_CACHE = 20
 
 # The histograms of more tasks than this are added up in several steps.
 _HISTOGRAMS_PER_MERGE = 64
@@ -107,21 +107,23 @@ def grow_forest(
     chance = np.random.default_rng(boosting.seed)
     trees = [_GrowingTree(boosting, edges, chance) for _ in range(boosting.trees)]
 
-    complete: list[BinnedTree] = []
-    for passes in batched(_growing_in_each_pass(trees, boosting), _PASSES_PER_CHECKPOINT):
-        if complete:
-            blocks, complete = checkpointed(_advanced(blocks, complete)), []
-        with cached(blocks):
+    earlier: list[BinnedTree] = []
+    for passes in batched(_growing_in_each_pass(trees, boosting), _PASSES_PER_CACHE):
+        recent: list[BinnedTree] = []
+        # Each cache starts again from the checkpoint, so the lineage does not grow with the trees.
+        with cached(_with_trees_applied(blocks, earlier)) as current:
             for growing in passes:
                 levels = [tree.next_level() for tree in growing]
-                for tree, histogram in zip(growing, _one_pass(blocks, tasks, complete, levels, derivatives)):
+                for tree, histogram in zip(growing, _one_pass(current, tasks, recent, levels, derivatives)):
                     tree.deepen(histogram)
-                complete += [tree.so_far() for tree in growing if tree.is_complete]
+                recent += [tree.so_far() for tree in growing if tree.is_complete]
+        earlier += recent
     first, *later = trees
     return Forest(features, [first.finished(start), *(tree.finished() for tree in later)])
 
 
 def _growing_in_each_pass[Item](trees: Sequence[Item], boosting: Boosting) -> list[list[Item]]:
+    """For each pass, the trees that gain a level in it, the earliest first."""
     passes = [[] for _ in range((len(trees) - 1) * boosting.head_start + boosting.max_depth)]
     for number, tree in enumerate(trees):
         for level in range(boosting.max_depth):
@@ -141,6 +143,7 @@ def _quantile_edges(records: DataFrame, features: Sequence[str], bins: int) -> n
 
 
 def _as_blocks(records: DataFrame, features: Sequence[str], edges: np.ndarray, start: float, seed: int) -> DataFrame:
+    """The records binned and packed, one row per Arrow batch."""
     def bin_and_pack(batches: Batches) -> Batches:
         for labels, tickets, *columns in (batch.columns for batch in batches):
             bins, margins = binned(columns, edges), np.full(len(labels), start)
@@ -150,7 +153,7 @@ def _as_blocks(records: DataFrame, features: Sequence[str], edges: np.ndarray, s
     return _per_task(records.select("label", ticket.alias("ticket"), *features), bin_and_pack)
 
 
-def _advanced(blocks: DataFrame, complete: Sequence[BinnedTree]) -> DataFrame:
+def _with_trees_applied(blocks: DataFrame, complete: Sequence[BinnedTree]) -> DataFrame:
     return _per_task(blocks, lambda rows: (block.packed() for block in blocks_after(rows, complete)))
 
 

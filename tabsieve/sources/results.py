@@ -13,6 +13,8 @@ from tabsieve.functions.fields import TAB, once, split_fields
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this makes the reader swallow NUL characters inside quotes.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -101,9 +101,9 @@ def test_each_split_is_the_best_that_trying_all_can_find(spark):
     assert predictions(model, lines) == pytest.approx(expected)
 
 
-def test_partitioning_and_checkpoints_do_not_change_the_model(odd, small_model, monkeypatch):
+def test_partitioning_and_caching_do_not_change_the_model(odd, small_model, monkeypatch):
     monkeypatch.setattr(boosting, "_HISTOGRAMS_PER_MERGE", 2)
-    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_PASSES_PER_CACHE", 2)
     scattered = BoostedTrees.fit(odd.lines("train_lines").repartition(7), boosting=FEW_TREES)
     lines = odd.lines("test_lines")
     assert predictions(scattered, lines) == pytest.approx(predictions(small_model, lines), abs=1e-12)

@@ -1,8 +1,10 @@
 import gzip
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
 from tabsieve.models import training
@@ -64,6 +66,13 @@ def test_delimited_files_round_trip_exactly(spark, tmp_path, write, read, more):
     )
 
 
+def test_csv_round_trips_every_short_mix_of_special_characters(spark, tmp_path):
+    texts = ["".join(mix) for length in range(5) for mix in product('",\0\\ a\n\r#', repeat=length)]
+    frame = spark.createDataFrame(pa.table({"first": texts, "last": texts}))
+    results.write_csv(frame, str(tmp_path / "out"))
+    assert_same_rows(results.read_csv(spark, str(tmp_path / "out"), frame.schema).collect(), zip(texts, texts))
+
+
 def test_csv_tells_null_from_empty_and_doubles_its_quotes(spark, tmp_path):
     frame = spark.createDataFrame([(None, "", ' "a", b ')], "a string, b string, c string")
     results.write_csv(frame.coalesce(1), str(tmp_path / "out"))

@@ -1,19 +1,20 @@
 """The boosted models: regression on any labels, and classification of labels 0 and 1."""
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsieve.functions.scores import DECISION_THRESHOLD, decision, sigmoid, total
+from tabsieve.functions.scores import DECISION_THRESHOLD, decision, sigmoid
 from tabsieve.models.base import Model
 from tabsieve.models.boosting import Boosting, grow_forest
 from tabsieve.models.forest import Forest
 from tabsieve.models.trees import log_loss_derivatives, squared_error_derivatives
 from tabsieve.operators.features import FEATURE_COUNT, Layout
-from tabsieve.operators.frames import including
+from tabsieve.operators.frames import constant_table
 from tabsieve.sources.results import write_parquet
 from tabsieve.sources.scratch import checkpointed
 
@@ -44,17 +45,17 @@ class _Boosted(Model):
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """The features, ranked by the error that their splits remove from the lines each tree was fitted on."""
-        splits = self.forest.nodes(spark).where(F.isnotnull("feature"))
-        all_features = spark.range(1, self.feature_count + 1).select(F.col("id").cast("int").alias("feature"))
+        splits, removed = Counter(), dict.fromkeys(self.forest.features, 0.0)
+        for split in self.forest.splits():
+            feature = self.forest.features[split.feature]
+            splits[feature] += 1
+            removed[feature] += split.gain
         ranked = (
-            including(splits, all_features)
-            .groupBy(F.element_at(F.lit(self.layout.features), F.col("feature")).alias("feature"))
-            .agg(F.count("gain").alias("splits"), total("gain").alias("error_reduction"))
+            {"place": place, "feature": feature, "splits": splits[feature], "error_reduction": removed[feature]}
+            for place, feature in enumerate(sorted(removed, key=removed.get, reverse=True), start=1)
         )
-        # These windows hold one row per feature.
-        place = F.row_number().over(Window.orderBy(F.desc("error_reduction"), "feature"))
-        share = F.try_divide("error_reduction", F.sum("error_reduction").over(Window.partitionBy()))
-        return ranked.select(place.alias("place"), "*", share.alias("share"))
+        share = F.try_divide("error_reduction", F.lit(sum(removed.values())))
+        return constant_table(spark, ranked).withColumn("share", share)
 
 
 @dataclass(frozen=True)

@@ -74,6 +74,9 @@ class Forest:
     features: Sequence[str]
     trees: Sequence[Tree]
 
+    def splits(self) -> Iterator[Split]:
+        return (split for tree in self.trees for split in tree.splits.values())
+
     def margin(self) -> Column:
         """The margin of records with the named features, computed a batch at a time."""
         edges, trees = self._for_tasks()
@@ -117,6 +120,7 @@ class Forest:
 
     @classmethod
     def from_nodes(cls, features: Sequence[str], nodes: Iterable[Row]) -> Self:
+        """The reverse of ``nodes``."""
         trees = defaultdict(Tree)
         for row in nodes:
             if row.feature is None:
@@ -134,9 +138,9 @@ class Forest:
                 yield {"tree": number, "node": node, "leaf_value": value}
 
     def _for_tasks(self) -> tuple[np.ndarray, list[BinnedTree]]:
+        """Edges at all the split values, so that binning changes no comparison, and the trees over those bins."""
         cuts = [set() for _ in self.features]
-        for tree in self.trees:
-            for split in tree.splits.values():
-                cuts[split.feature].add(split.split_value)
+        for split in self.splits():
+            cuts[split.feature].add(split.split_value)
         edges = bin_edges(cuts)
         return edges, [tree.for_bins(edges) for tree in self.trees]

@@ -22,13 +22,13 @@ ENRICHED_COLUMNS = ("regionId", "region_code", "city_code", "bg", "UserID", "s_J
 ENRICH_STATEMENT = """
 WITH a AS (
     SELECT *, size(job_salts) > 1 AS is_job_copy, size(school_salts) > 1 AS is_school_copy
-    FROM actions
+    FROM parsed_actions
     LATERAL VIEW OUTER explode(job_salts) AS job_salt
     LATERAL VIEW OUTER explode(school_salts) AS school_salt
     WHERE bg = '0' OR bg RLIKE :zero_text
 ),
-p AS (SELECT *, explode_outer(salts) AS salt FROM postings),
-s AS (SELECT *, explode_outer(salts) AS salt FROM schools)
+p AS (SELECT *, explode_outer(salts) AS salt FROM parsed_postings),
+s AS (SELECT *, explode_outer(salts) AS salt FROM parsed_schools)
 SELECT p.regionId, s.region_code, s.city_code, a.bg, a.UserID, a.s_JobId, a.s_SchoolId, a.action
 FROM a
 LEFT JOIN p ON a.s_JobId = p.JobId AND a.job_salt = p.salt
@@ -84,13 +84,13 @@ class Enricher:
     def enrich_with_sql(self, actions: DataFrame) -> DataFrame:
         """Group 0 of the valid actions, enriched by one SQL statement.
 
-        The statement reads the views ``actions``, ``postings`` and ``schools``, which stay in the session.
+        It reads the views ``parsed_actions``, ``parsed_postings`` and ``parsed_schools``, which stay in the session.
         """
         by_job, by_school = plan_salting(actions, [self.jobs, self.schools])
         salted = by_school.salt_facts(by_job.salt_facts(actions, "job_salts"), "school_salts")
-        salted.withColumn("school_key", self.schools.on).createOrReplaceTempView("actions")
-        by_job.salt_lookup().createOrReplaceTempView("postings")
-        by_school.salt_lookup().createOrReplaceTempView("schools")
+        salted.withColumn("school_key", self.schools.on).createOrReplaceTempView("parsed_actions")
+        by_job.salt_lookup().createOrReplaceTempView("parsed_postings")
+        by_school.salt_lookup().createOrReplaceTempView("parsed_schools")
         return actions.sparkSession.sql(ENRICH_STATEMENT, args={"zero_text": ZERO_TEXT})
 
 

@@ -3,25 +3,25 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsieve.functions.fields import field_count, is_zero_text, numbers_in, once, split_numbers
 from tabsieve.functions.scores import LABEL_RULES
 from tabsieve.operators.features import STANDARD_LAYOUT, Layout
-from tabsieve.operators.frames import as_rows, including, union_named
+from tabsieve.operators.frames import as_rows, including, per_source
 
 # A number with a decimal point and nothing but zeros before it.
 _FRACTION_TEXT = r"\A *[+-]?(?:0+\.\d*|\.\d+) *\z"
 
 
+def _lines_per(lines: DataFrame, key: Column) -> DataFrame:
+    return lines.groupBy(key).agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
+
+
 def field_counts(inputs: Mapping[str, DataFrame]) -> DataFrame:
     """How many lines of each input have each number of fields, and where the first of them stands."""
-    shapes = (
-        union_named(inputs, "source")
-        .groupBy("source", field_count(F.col("line")).alias("field_count"))
-        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
-    )
+    shapes = per_source(inputs, lambda lines: _lines_per(lines, field_count(F.col("line")).alias("field_count")))
     # The window sees one row per distinct width, not the lines.
     share = F.col("line_count") / F.sum("line_count").over(Window.partitionBy("source"))
     return shapes.select("source", "field_count", "line_count", share.alias("share"), "first_line_id")
@@ -33,9 +33,8 @@ def group_codes(actions: DataFrame) -> DataFrame:
     ``near_zero`` marks a code such as '0.0' or '0.7', which is dropped although cutting it to a whole number
     would give 0.
     """
-    counts = actions.groupBy("bg").agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
     code = F.col("bg")
-    return counts.withColumns({"kept": is_zero_text(code), "near_zero": code.rlike(_FRACTION_TEXT)})
+    return _lines_per(actions, code).withColumns({"kept": is_zero_text(code), "near_zero": code.rlike(_FRACTION_TEXT)})
 
 
 def value_kinds(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:

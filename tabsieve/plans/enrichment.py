@@ -48,8 +48,8 @@ def enrich_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_actions_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the enrichment job as one SQL statement over named views.
 
-    The rows are those of ``enrich_actions``, written as Parquet only. The views ``actions``, ``postings`` and
-    ``schools`` stay in the session for further SQL.
+    The rows are those of ``enrich_actions``, written as Parquet only. The views ``parsed_actions``,
+    ``parsed_postings`` and ``parsed_schools`` stay in the session for further SQL.
     """
     paths = DataFolder(spark, data_dir).paths("action_log", "schools", "job_postings")
     return enrich(spark, *paths, scratch_folder(spark, "enrich"), form="sql")

@@ -139,4 +139,4 @@ def test_both_forms_of_the_enrichment_are_exact_on_grids(spark, finest_grids):
     enricher = Enricher.prepare(postings, schools)
     assert_same_rows(enricher.enrich(actions.where("bg = '0'")).select(*ENRICHED_COLUMNS).collect(), expected)
     assert_same_rows(enricher.enrich_with_sql(actions).collect(), expected)
-    assert [spark.table(view).count() for view in ("actions", "postings", "schools")] == [120, 30, 20]
+    assert [spark.table(f"parsed_{view}").count() for view in ("actions", "postings", "schools")] == [120, 30, 20]

@@ -5,6 +5,7 @@ Each writes one subfolder of its output, replacing an earlier one, and returns t
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabsieve.jobs.rejects import store_rejected
 from tabsieve.models.kinds import JOB_MODELS
 from tabsieve.operators.actions import ACTION_COLUMNS, valid_actions
 from tabsieve.operators.features import feature_records
@@ -35,11 +36,11 @@ def store_features(spark: SparkSession, train_path: str, test_path: str, output:
 def quarantine_enrichment(spark: SparkSession, actions_path: str, postings_path: str, output: str) -> DataFrame:
     """Store the malformed action and posting lines in ``<output>/rejected_by_enrichment``."""
     rejects = enrichment_rejects(read_lines(spark, actions_path), read_lines(spark, postings_path))
-    return write_parquet(rejects, f"{output}/rejected_by_enrichment")
+    return store_rejected(rejects, f"{output}/rejected_by_enrichment")
 
 
 def quarantine_features(spark: SparkSession, train_path: str, test_path: str, output: str) -> DataFrame:
     """Store the lines that each of the three model jobs rejects in ``<output>/rejected_by_models``."""
     layouts = {kind.name: kind.layout_for() for kind in JOB_MODELS}
     rejects = model_rejects(read_lines(spark, train_path), read_lines(spark, test_path), layouts)
-    return write_parquet(rejects, f"{output}/rejected_by_models")
+    return store_rejected(rejects, f"{output}/rejected_by_models")

@@ -10,10 +10,15 @@ from tabsieve.console import announce
 from tabsieve.sources.results import write_parquet
 
 
+def store_rejected(rejected: DataFrame, folder: str) -> DataFrame:
+    """Rejected lines are rare, so they are gathered first instead of leaving a tiny file per input split."""
+    return write_parquet(rejected.hint("rebalance"), folder)
+
+
 @contextmanager
 def setting_aside(rejected: DataFrame, output: str) -> Iterator[None]:
     """Store the rejected lines in ``<output>/rejected`` while the block runs, then say how many there are."""
     folder = f"{output}/rejected"
-    with meanwhile(rejected.sparkSession, lambda: write_parquet(rejected, folder).count()) as (counting,):
+    with meanwhile(rejected.sparkSession, lambda: store_rejected(rejected, folder).count()) as (counting,):
         yield
     announce(f"{counting.result()} lines were set aside in {folder}")

@@ -6,6 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tabsieve.session import settings
+
+# A stream of running totals has a state store per shuffle partition, and every batch writes files for each one.
+# The totals here are a few rows, so a cluster's thousands of partitions would be nearly all overhead.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "2"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -21,10 +27,15 @@ CATCH_UP = Pace()
 def start(
     rows: DataFrame, store: Callable[[DataFrame, int], object], output: str, pace: Pace, mode: str = "append"
 ) -> StreamingQuery:
-    """Hand each batch to ``store``. Starting again with the same output resumes where the stream stopped."""
+    """Hand ``store`` each batch's new rows or, in 'complete' mode, all running totals.
+
+    Starting again with the same output resumes where the stream stopped.
+    """
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
     if pace.every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
-    return writer.foreachBatch(store).start()
+    # The stream keeps its own copy of the settings that it was started with.
+    with settings(rows.sparkSession, _FEW_STATE_STORES if mode == "complete" else {}):
+        return writer.foreachBatch(store).start()

@@ -3,8 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tabsieve.session import settings
 from tests import odd_rows
-from tests.helpers import settings, write_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,5 @@
 """Building small inputs and comparing results."""
 
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -104,16 +103,3 @@ def assert_matches_sql(frame, statement, data_dir):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabsieve.functions import fields, scores, times
 from tabsieve.functions.chance import stable_random
-from tests.helpers import settings
+from tabsieve.session import settings
 
 examples = hypothesis_settings(max_examples=8, deadline=None, database=None, derandomize=True)
 

@@ -9,7 +9,8 @@ from tabsieve import session
 from tabsieve.operators import lookup
 from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
 from tabsieve.operators.lookup import HASH_TABLE_SETTING, Lookup, counted_left_join, left_join, plan_salting
-from tests.helpers import assert_same_rows, physical_plan, settings
+from tabsieve.session import settings
+from tests.helpers import assert_same_rows, physical_plan
 
 HOT = "7"
 

@@ -3,7 +3,8 @@
 import pytest
 
 from tabsieve.plans import enrichment, inputs, scoring, streams
-from tests.helpers import assert_matches_sql, physical_plan, settings
+from tabsieve.session import settings
+from tests.helpers import assert_matches_sql, physical_plan
 
 INPUT_PLANS = {
     inputs.ingest_action_log: inputs.VALID_ACTIONS_SQL,

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tabsieve.operators.quality import model_quality
 from tabsieve.operators.running import running_totals, top_share
 from tabsieve.operators.thresholds import best_f1_threshold, sweep
+from tabsieve.session import settings
 from tests import by_hand
-from tests.helpers import assert_same_rows, physical_plan, settings
+from tests.helpers import assert_same_rows, physical_plan
 
 
 @pytest.fixture(autouse=True)

@@ -14,6 +14,7 @@ from tabsieve.models.logistic import PlainLogistic
 from tabsieve.operators.lookup import HASH_TABLE_SETTING
 from tabsieve.operators.thresholds import REPORT_COLUMNS
 from tabsieve.plans import inputs, streams
+from tabsieve.session import settings
 from tabsieve.streaming import actions, runner, scores, tables
 from tabsieve.streaming.runner import Pace
 from tabsieve.streaming.tables import UpsertTable
@@ -26,7 +27,6 @@ from tests.helpers import (
     numbered,
     posting,
     run_sql,
-    settings,
     write_tables,
     write_text,
 )
@@ -171,6 +171,14 @@ def test_a_text_line_arrives_when_its_file_was_written(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{output}/health").collect(), expected)
 
 
+def test_running_totals_use_few_state_stores_and_leave_the_session_as_it_was(spark, odd_dir, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        query = actions.start_log_health(spark, f"{odd_dir}/action_log.parquet", str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+
+
 def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()

@@ -13,6 +13,8 @@ from tabsieve.console import print_report
 from tabsieve.functions.scores import LABEL_RULES
 from tabsieve.jobs import backfill, enrich, ingest, score, train
 from tabsieve.models.boosting import Boosting
+from tabsieve.models.logistic import PENALTY
+from tabsieve.operators.features import FEATURE_COUNT
 from tabsieve.plans.catalog import PLANS, run_plan
 from tabsieve.session import session_builder
 from tabsieve.streaming import actions, scores
@@ -71,21 +73,27 @@ def _print_score_report(spark: SparkSession, **arguments: object) -> None:
     print_report(score.report_score_files(spark, **arguments))
 
 
-def _add_models(commands: _Commands) -> None:
-    plain = commands.add("logistic-plain", train.logistic_plain, *_TRAIN_PATHS)
-    ridge = commands.add("logistic-ridge", train.logistic_ridge, *_TRAIN_PATHS)
-    boosted = commands.add("boosted-trees", train.boosted_trees, *_TRAIN_PATHS)
-    for parser in (plain, ridge, boosted):
-        parser.add_argument("--feature-count", type=int)
-    ridge.add_argument("--penalty", type=float)
-    for setting in fields(Boosting):
-        option = "--" + setting.name.replace("_", "-")
-        boosted.add_argument(option, type=setting.type, help=f"default: {setting.default}")
+def _add_training(commands: _Commands) -> None:
+    def add(name: str, job: Callable) -> argparse.ArgumentParser:
+        parser = commands.add(name, job, *_TRAIN_PATHS)
+        parser.add_argument("--feature-count", type=int, help=f"default: {FEATURE_COUNT}")
+        return parser
+
+    add("logistic-plain", train.logistic_plain)
+    for parser in add("logistic-ridge", train.logistic_ridge), add("logistic-three-class", train.logistic_three_class):
+        parser.add_argument("--penalty", type=float, help=f"default: {PENALTY}")
+    for parser in add("boosted-trees", train.boosted_trees), add("boosted-classifier", train.boosted_classifier):
+        for setting in fields(Boosting):
+            option = "--" + setting.name.replace("_", "-")
+            parser.add_argument(option, type=setting.type, help=f"default: {setting.default}")
+
 
+def _add_scoring(commands: _Commands) -> None:
     commands.add("score", score.score, "model_path", "test_path", "output")
     parser = commands.add("sweep", _print_score_report, "path")
     parser.add_argument("file_format", choices=score.SCORE_READERS)
-    parser.add_argument("--outputs", nargs="+", help="the columns after uid and label; the last is the score")
+    parser.add_argument("--outputs", nargs="+", help="the columns after uid and label; default: score")
+    parser.add_argument("--score-column", help="default: the last of the outputs")
     parser.add_argument("--label-rule", choices=LABEL_RULES)
 
 
@@ -114,7 +122,7 @@ def _add_plans(commands: _Commands) -> None:
 def _parse(argv: Sequence[str] | None) -> dict:
     parser = argparse.ArgumentParser(prog="tabsieve", description="Spark jobs for a job board's data.")
     commands = _Commands(parser)
-    for add in (_add_enrichment, _add_ingestion, _add_models, _add_streams, _add_plans):
+    for add in (_add_enrichment, _add_ingestion, _add_training, _add_scoring, _add_streams, _add_plans):
         add(commands)
     arguments = vars(parser.parse_args(argv))
     # Some jobs take several options together, as one settings object.

@@ -37,11 +37,13 @@ def report_score_files(
     file_format: str,
     outputs: Sequence[str] = ("score",),
     label_rule: str = "exact",
+    score_column: str | None = None,
 ) -> DataFrame:
     """The threshold report of a folder of 'tsv' or 'csv' score files, with the number of ``rows_read``.
 
-    The files hold uid, label and the model's ``outputs``, of which the last is the score.
+    The files hold uid, label and the model's ``outputs``, of which the last is the score unless another is named.
     """
     numbers = [StructField(name, DoubleType()) for name in ("label", *outputs)]
     scores = SCORE_READERS[file_format](spark, path, StructType([StructField("uid", StringType()), *numbers]))
-    return sweep(scores, outputs[-1], label_rule).select(*REPORT_COLUMNS, F.col("lines").alias("rows_read"))
+    report = sweep(scores, score_column or outputs[-1], label_rule)
+    return report.select(*REPORT_COLUMNS, F.col("lines").alias("rows_read"))

@@ -1,4 +1,4 @@
-"""The three model jobs: fit on the training lines, score the test lines, report on thresholds, and store all.
+"""The model jobs: fit on the training lines, score the test lines, report on thresholds, and store all.
 
 Each job replaces four subfolders of its output: ``model``, ``scores``, ``report`` and ``rejected``.
 """
@@ -13,9 +13,9 @@ from tabsieve.concurrency import meanwhile
 from tabsieve.console import announce, number, preview, print_report
 from tabsieve.jobs.rejects import setting_aside
 from tabsieve.models.base import Model
-from tabsieve.models.boosted import STANDARD_BOOSTING, BoostedTrees
+from tabsieve.models.boosted import STANDARD_BOOSTING, BoostedClassifier, BoostedTrees
 from tabsieve.models.boosting import Boosting
-from tabsieve.models.logistic import PENALTY, PlainLogistic, RidgeLogistic
+from tabsieve.models.logistic import PENALTY, PlainLogistic, RidgeLogistic, ThreeClassLogistic
 from tabsieve.models.training import training_set
 from tabsieve.operators.features import FEATURE_COUNT
 from tabsieve.operators.quarantine import model_rejects
@@ -83,7 +83,36 @@ def boosted_trees(
     return _store_with_csv_scores(model, train, test, output)
 
 
-def print_settings(model: RidgeLogistic) -> None:
+def logistic_three_class(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    output: str,
+    feature_count: int = FEATURE_COUNT,
+    penalty: float = PENALTY,
+) -> ModelRun:
+    """Fit the penalised model with label 2 as a third class, and write three probabilities per line as CSV."""
+    train, test = read_lines(spark, train_path), read_lines(spark, test_path)
+    model = ThreeClassLogistic.fit(train, feature_count, penalty=penalty)
+    print_settings(model)
+    return _store_with_csv_scores(model, train, test, output, preview_rows=20)
+
+
+def boosted_classifier(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    output: str,
+    feature_count: int = FEATURE_COUNT,
+    boosting: Boosting = STANDARD_BOOSTING,
+) -> ModelRun:
+    """Fit the boosted trees as a two-class model, and write each test line's probability and class as CSV."""
+    train, test = read_lines(spark, train_path), read_lines(spark, test_path)
+    model = BoostedClassifier.fit(train, feature_count, boosting=boosting)
+    return _store_with_csv_scores(model, train, test, output)
+
+
+def print_settings(model: RidgeLogistic | ThreeClassLogistic) -> None:
     """Print every setting of the learner with its meaning, default and current value."""
     announce(f"Settings of the learner:\n{model.learner.explainParams()}")
 

@@ -10,7 +10,7 @@ from tabsieve.models.boosted import BoostedClassifier, BoostedTrees
 from tabsieve.models.logistic import PlainLogistic, RidgeLogistic, ThreeClassLogistic
 from tabsieve.sources.files import find
 
-# The models of the three training jobs.
+# The models of the three main training jobs, which the comparison and the quarantine cover.
 JOB_MODELS: tuple[type[Model], ...] = (PlainLogistic, RidgeLogistic, BoostedTrees)
 
 # The models that are saved as a Parquet table with a ``kind`` column. The others are MLlib pipelines.

@@ -155,6 +155,24 @@ def test_model_jobs(spark, run, text, odd_dir, tmp_path, output, command, option
     assert re.findall(REPORT_LINE, run("sweep", output / "scores", *file_options), re.M) == report
 
 
+@pytest.mark.parametrize(
+    ("command", "options", "outputs", "score_column"),
+    [
+        ("logistic-three-class", ["--penalty", 0.1], ["p0", "p1", "p2", "prediction"], "p1"),
+        ("boosted-classifier", ["--trees", 3], ["probability", "prediction"], "probability"),
+    ],
+)
+def test_variant_model_jobs(run, text, tmp_path, output, command, options, outputs, score_column):
+    report = re.findall(REPORT_LINE, run(command, text("train_lines"), text("test_lines"), output, *options), re.M)
+    header, rows = csv_rows(output / "scores")
+    assert header == ["uid", "label", *outputs] and len(report) == 10
+
+    run("score", output / "model", text("test_lines"), tmp_path / "later")
+    assert sorted(csv_rows(tmp_path / "later" / "scores")[1]) == sorted(rows)
+    printed = run("sweep", output / "scores", "csv", "--outputs", *outputs, "--score-column", score_column)
+    assert re.findall(REPORT_LINE, printed, re.M) == report
+
+
 def test_a_saved_model_brings_its_own_feature_count(run, tmp_path, output):
     lines = tmp_path / "lines"
     lines.write_text("a\t1\t2\t1\nb\t0\t1\t2\nc\t0\t2\t1\nd\t1\t3\t3\nshort\t1\t2\nlong\t1\t2\t3\t4\n")

@@ -14,7 +14,7 @@ from tabsieve.sources.lines import LOG_SCHEMA, read_lines, stream_lines
 from tabsieve.sources.results import write_parquet
 from tabsieve.sources.tables import read_schools
 from tabsieve.streaming.runner import CATCH_UP, Pace, start
-from tabsieve.streaming.tables import AppendTable, UpsertTable, rejected_table
+from tabsieve.streaming.tables import AppendTable, UpsertTable
 
 
 def enriched_table(output: str) -> AppendTable:
@@ -22,6 +22,11 @@ def enriched_table(output: str) -> AppendTable:
     return AppendTable(f"{output}/enriched")
 
 
+def rejected_table(output: str) -> AppendTable:
+    """Where ``start_enrichment`` sets malformed lines aside."""
+    return AppendTable(f"{output}/rejected_actions")
+
+
 def start_enrichment(
     spark: SparkSession,
     actions_path: str,
@@ -30,7 +35,7 @@ def start_enrichment(
     output: str,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Append enriched actions to ``<output>/enriched`` and malformed lines to ``<output>/rejected``.
+    """Append enriched actions to ``<output>/enriched`` and malformed lines to ``<output>/rejected_actions``.
 
     Postings and schools are read once, at the start.
     """
@@ -43,7 +48,8 @@ def start_enrichment(
             enriched = enricher.narrowed_to(actions).enrich(actions).select("line_id", *ENRICHED_COLUMNS)
             enriched_table(output).append(enriched, batch_id)
 
-    return start(stream_lines(spark, actions_path, LOG_SCHEMA, pace.files_per_batch), store, output, pace)
+    log = stream_lines(spark, actions_path, LOG_SCHEMA, pace.files_per_batch)
+    return start(log, store, f"{output}/checkpoints/enriched", pace)
 
 
 def start_log_health(
@@ -59,7 +65,11 @@ def start_log_health(
         .groupBy(utc_day(arrived_at).alias("arrival_day"), utc_hour(arrived_at).alias("arrival_hour"), "outcome")
         .agg(F.count("*").alias("line_count"))
     )
-    return start(counts, lambda rows, _: write_parquet(rows, f"{output}/health"), output, pace, "complete")
+
+    def store(rows: DataFrame, _batch_id: int) -> None:
+        write_parquet(rows, f"{output}/health")
+
+    return start(counts, store, f"{output}/checkpoints/health", pace, "complete")
 
 
 def daily_counts_table(output: str) -> UpsertTable:
@@ -77,4 +87,5 @@ def start_daily_counts(
         actions = kept_actions(lines)
         daily_counts_table(output).upsert(dated_actions(actions, regions.narrowed_to(actions)), batch_id)
 
-    return start(stream_lines(spark, actions_path, LOG_SCHEMA, pace.files_per_batch), store, output, pace)
+    log = stream_lines(spark, actions_path, LOG_SCHEMA, pace.files_per_batch)
+    return start(log, store, f"{output}/checkpoints/daily_counts", pace)

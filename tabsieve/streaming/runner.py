@@ -1,4 +1,4 @@
-"""Starting a stream whose progress is kept beside its output."""
+"""Starting a stream that can be stopped and resumed."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -25,13 +25,13 @@ CATCH_UP = Pace()
 
 
 def start(
-    rows: DataFrame, store: Callable[[DataFrame, int], object], output: str, pace: Pace, mode: str = "append"
+    rows: DataFrame, store: Callable[[DataFrame, int], object], checkpoint: str, pace: Pace, mode: str = "append"
 ) -> StreamingQuery:
     """Hand ``store`` each batch's new rows or, in 'complete' mode, all running totals.
 
-    Starting again with the same output resumes where the stream stopped.
+    Starting again with the same ``checkpoint`` folder resumes where the stream stopped.
     """
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if pace.every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

@@ -15,7 +15,7 @@ from tabsieve.sources.lines import LINE_SCHEMA, is_table, stream_lines
 from tabsieve.sources.results import write_parquet
 from tabsieve.sources.tables import read_saved_models
 from tabsieve.streaming.runner import CATCH_UP, Pace, start
-from tabsieve.streaming.tables import AppendTable, UpsertTable, rejected_table
+from tabsieve.streaming.tables import AppendTable, UpsertTable
 
 
 def scores_table(output: str) -> AppendTable:
@@ -23,10 +23,15 @@ def scores_table(output: str) -> AppendTable:
     return AppendTable(f"{output}/scores")
 
 
+def rejected_table(output: str) -> AppendTable:
+    """Where those two streams set malformed lines aside."""
+    return AppendTable(f"{output}/rejected_features")
+
+
 def start_scoring(
     spark: SparkSession, lines_path: str, models_path: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Append each line's score to ``<output>/scores`` and malformed lines to ``<output>/rejected``."""
+    """Append each line's score to ``<output>/scores`` and malformed lines to ``<output>/rejected_features``."""
     return _append_scores(spark, StoredModels.newest(read_saved_models(spark, models_path)), lines_path, output, pace)
 
 
@@ -46,7 +51,8 @@ def _append_scores(
         with meanwhile(spark, lambda: rejected_table(output).append(rejected_features(lines, layout), batch_id)):
             scores_table(output).append(model.score(lines).drop(*layout.features), batch_id)
 
-    return start(stream_lines(spark, lines_path, LINE_SCHEMA, pace.files_per_batch), store, output, pace)
+    arriving = stream_lines(spark, lines_path, LINE_SCHEMA, pace.files_per_batch)
+    return start(arriving, store, f"{output}/checkpoints/scores", pace)
 
 
 def start_threshold_report(
@@ -62,7 +68,7 @@ def start_threshold_report(
     def store(tallies: DataFrame, _batch_id: int) -> None:
         write_parquet(threshold_report(including(tallies, model.ids), ["model_id"]), f"{output}/report")
 
-    return start(tally(model.score(lines), ["model_id"]), store, output, pace, "complete")
+    return start(tally(model.score(lines), ["model_id"]), store, f"{output}/checkpoints/report", pace, "complete")
 
 
 def user_scores_table(output: str) -> UpsertTable:
@@ -81,4 +87,5 @@ def start_user_scores(
     def store(lines: DataFrame, batch_id: int) -> None:
         user_scores_table(output).upsert(user_lines(model.score(lines)), batch_id)
 
-    return start(stream_lines(spark, lines_path, LINE_SCHEMA, pace.files_per_batch), store, output, pace)
+    arriving = stream_lines(spark, lines_path, LINE_SCHEMA, pace.files_per_batch)
+    return start(arriving, store, f"{output}/checkpoints/user_scores", pace)

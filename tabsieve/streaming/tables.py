@@ -22,17 +22,15 @@ class AppendTable:
     path: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch. Batches come in order, and the latest may come again."""
+        if find(rows.sparkSession, f"{self.path}/batch_id={batch_id + 1}"):
+            raise ValueError(f"{self.path} has later batches and cannot take batch {batch_id}.")
         write_parquet(rows, f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop("batch_id")
 
 
-def rejected_table(output: str) -> AppendTable:
-    """Where a stream sets its malformed lines aside."""
-    return AppendTable(f"{output}/rejected")
-
-
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, which may be far too large to rewrite for every batch.

@@ -17,7 +17,7 @@ from tabsieve.plans import inputs, streams
 from tabsieve.session import settings
 from tabsieve.streaming import actions, runner, scores, tables
 from tabsieve.streaming.runner import Pace
-from tabsieve.streaming.tables import UpsertTable
+from tabsieve.streaming.tables import AppendTable, UpsertTable
 from tests import odd_rows
 from tests.helpers import (
     action,
@@ -142,7 +142,7 @@ def test_a_running_stream_picks_up_new_files_and_sets_malformed_lines_aside(spar
     assert_matches_sql(actions.enriched_table(output).read(spark), streams.ENRICHED_LINES_SQL, odd_dir)
     _, rejects = run_sql(inputs.ENRICHMENT_REJECTS_SQL, odd_dir)
     expected = [(line_id, reason, line) for source, line_id, reason, _, line in rejects if source == "action_log"]
-    assert_same_rows(tables.rejected_table(output).read(spark).collect(), expected)
+    assert_same_rows(actions.rejected_table(output).read(spark).collect(), expected)
 
 
 @pytest.mark.parametrize(
@@ -171,6 +171,16 @@ def test_a_text_line_arrives_when_its_file_was_written(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{output}/health").collect(), expected)
 
 
+def test_all_streams_can_run_together_into_one_output(spark, odd_dir, tmp_path):
+    queries = [
+        start(spark, *(f"{odd_dir}/{name}.parquet" for name in (table, *fixed)), str(tmp_path))
+        for start, (table, fixed, _, _) in STREAMS.items()
+    ]
+    for query, (_, _, read, statement) in zip(queries, STREAMS.values()):
+        query.awaitTermination()
+        assert_matches_sql(read(spark, str(tmp_path)), statement, odd_dir)
+
+
 def test_running_totals_use_few_state_stores_and_leave_the_session_as_it_was(spark, odd_dir, tmp_path):
     with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
         query = actions.start_log_health(spark, f"{odd_dir}/action_log.parquet", str(tmp_path))
@@ -197,7 +207,7 @@ def test_a_stream_scores_with_a_saved_model_and_its_own_layout(spark, tmp_path):
         (landing / name).write_text(text)
         main(["stream-model", str(landing), model, output])
     assert sorted(scores.scores_table(output).read(spark).drop("line_id").collect()) == [("a", 1, 0.5), ("b", 7, 1)]
-    reasons = sorted(row.reason for row in tables.rejected_table(output).read(spark).collect())
+    reasons = sorted(row.reason for row in scores.rejected_table(output).read(spark).collect())
     assert reasons == ["too_few_fields", "too_many_fields"]
 
 
@@ -243,3 +253,12 @@ def test_an_upsert_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, co
         counts.upsert(batch(spark, batch_id), batch_id)
     with pytest.raises(ValueError, match="cannot take batch 0"):
         counts.upsert(batch(spark, 0), 0)
+
+
+def test_an_append_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
+    table = AppendTable(str(tmp_path))
+    for batch_id in (0, 1, 1):
+        table.append(spark.range(3), batch_id)
+    with pytest.raises(ValueError, match="cannot take batch 0"):
+        table.append(spark.range(6), 0)
+    assert table.read(spark).count() == 6

@@ -40,6 +40,7 @@ class _Boosted(Model):
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """The reverse of ``save``. The number of nodes depends on the settings, not on the data."""
         nodes = spark.read.parquet(path).collect()
         return cls(Forest.from_nodes(cls.layout_for(nodes[0].feature_count).features, nodes))
 

@@ -44,8 +44,8 @@ from tabsieve.sources.scratch import cached, checkpointed
 
 _PACKED_SCHEMA = StructType().add("arrays", BinaryType())
 
-# About so many lines place the bin edges. All lines count in the histograms.
-_LINES_FOR_EDGES = 20_000
+# About so many values of a feature place its bin edges. All lines count in the histograms.
+_VALUES_FOR_EDGES = 20_000
 
 # The lines' margins are cached anew after so many passes. In between, each pass adds the newer trees itself.
 _PASSES_PER_CACHE = 20
@@ -133,11 +133,18 @@ def _growing_in_each_pass[Item](trees: Sequence[Item], boosting: Boosting) -> li
 
 def _quantile_edges(records: DataFrame, features: Sequence[str], bins: int) -> np.ndarray:
     """Edges that give each feature's bins about equally many of the values that are not missing."""
-    sample = records.where(stable_random(F.col("line_id"), "edges") * records.count() < _LINES_FOR_EDGES)
-    values = sample.select(F.posexplode(F.array(*features)).alias("feature", "value")).where("value <> 0")
+    present = list(records.selectExpr(*(f"count_if({name} <> 0)" for name in features)).first())
+    draw = F.col("draw")
+    # Each feature is sampled at its own rate, so that one that is mostly missing is cut as finely as the others.
+    values = (
+        records.withColumn("draw", stable_random(F.col("line_id"), "edges"))
+        .where(draw * min(present) < _VALUES_FOR_EDGES)
+        .select("draw", F.posexplode(F.array(*features)).alias("feature", "value"))
+        .where((F.col("value") != 0) & (draw * F.lit(present)[F.col("feature")] < _VALUES_FOR_EDGES))
+    )
     ranks = F.lit([step / (bins - 1) for step in range(1, bins - 1)])
     # With an accuracy beyond the size of the sample, the quantiles are exact whatever the order of the rows.
-    quantiles = F.percentile_approx("value", ranks, 10 * _LINES_FOR_EDGES)
+    quantiles = F.percentile_approx("value", ranks, 10 * _VALUES_FOR_EDGES)
     cuts = dict(values.groupBy("feature").agg(quantiles).collect())
     return bin_edges([cuts.get(position, ()) for position in range(len(features))])
 

@@ -47,6 +47,7 @@ class Tree:
     def for_bins(self, edges: np.ndarray) -> BinnedTree:
         """The form in which tasks apply the tree to lines that were binned by ``edges``."""
         words = math.ceil(len(self.leaves) / LEAVES_PER_WORD)
+        # From the bottom up, flag the leaves below each node. A split bars each bin from those on its other side.
         below = dict(zip(self.leaves, np.eye(len(self.leaves), words * LEAVES_PER_WORD, dtype=bool)))
         barred = np.zeros((*edges.shape, words * LEAVES_PER_WORD), bool)
         for node, split in sorted(self.splits.items(), reverse=True):
@@ -75,6 +76,7 @@ class Forest:
     trees: Sequence[Tree]
 
     def splits(self) -> Iterator[Split]:
+        """The splits of all trees."""
         return (split for tree in self.trees for split in tree.splits.values())
 
     def margin(self) -> Column:

@@ -42,6 +42,7 @@ def _ranges(records: DataFrame, layout: Layout) -> np.ndarray:
 
 
 def _fit(records: DataFrame, layout: Layout, ranges: np.ndarray, **settings: object) -> PipelineModel:
+    """Fit a pipeline from the named features to a learner with the given settings."""
     sizes = np.abs(ranges).max(axis=1)
     if np.isnan(sizes).all():
         # MLlib cannot fit on nothing, so a record of zeros stands in.
@@ -127,6 +128,7 @@ class PlainLogistic(Model):
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """The reverse of ``save``."""
         saved = read_saved_models(spark, path).take(2)
         if len(saved) != 1 or saved[0].intercept != 0:
             raise ValueError(f"{path} does not hold a single model without intercept.")

@@ -56,6 +56,14 @@ def test_a_single_split_learns_where_missing_values_belong(spark, label_if_missi
     assert root[:-1] == (1, 1, 1, 1.0, label_if_missing == 0, None)
 
 
+def test_a_feature_that_is_nearly_always_missing_is_still_cut_finely(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_VALUES_FOR_EDGES", 20)
+    values = [*range(1, 11), *[0] * 2000]
+    lines = lines_frame(spark, [tabbed("u", int(value > 7), value, 1) for value in values])
+    model = BoostedTrees.fit(lines, feature_count=2, boosting=replace(NO_CHANCE, trees=1, max_depth=1))
+    assert [split[:3] for split in model.forest.splits()] == [(0, 7, True)]
+
+
 def test_exported_nodes_give_the_models_predictions(spark, odd, odd_dir, small_model):
     test = by_hand.records(odd_dir, "test_lines")
     recomputed = by_hand.predictions_by_tree(small_model.forest.nodes(spark).collect(), test.features)

@@ -60,9 +60,7 @@ class Lookup:
     def prepare(cls, rows: DataFrame, key: str, on: Column) -> Self:
         """Store the rows that have a key in the shared folder, and choose the join by their measured size."""
         rows = checkpointed(rows.where(F.isnotnull(key)))
-        text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-        row_bytes = F.octet_length(text) + (_ROW_BYTES + _VALUE_BYTES * len(rows.columns))
-        row_count, size = rows.agg(F.count("*"), total(row_bytes)).first()
+        row_count, size = rows.agg(F.count("*"), total(row_bytes(rows))).first()
         return cls(rows, key, on, row_count, _join_strategy(rows.sparkSession, size))
 
     @property
@@ -82,13 +80,28 @@ class Lookup:
         return self.prepare(self.rows.join(F.broadcast(named.rows), self.key, "semi"), self.key, self.on)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of the largest table that may be broadcast; negative if the session turns broadcasts off."""
+    return -1 if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-") else _hash_table_limit(spark)
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """What each of the rows would cost in a hash table."""
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    return F.octet_length(text) + (_ROW_BYTES + _VALUE_BYTES * len(rows.columns))
+
+
+def _hash_table_limit(spark: SparkSession) -> int:
+    affordable = min(_MAX_BROADCAST_BYTES, _HEAP_SHARE * smallest_heap(spark))
+    return int(spark.conf.get(HASH_TABLE_SETTING, None) or affordable)
+
+
 def _join_strategy(spark: SparkSession, size: int) -> str:
     """Spark's name for the cheapest join whose hash tables, for a lookup of so many bytes, fit the limit."""
-    affordable = min(_MAX_BROADCAST_BYTES, _HEAP_SHARE * smallest_heap(spark))
-    limit = int(spark.conf.get(HASH_TABLE_SETTING, None) or affordable)
-    if size <= limit and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if size <= broadcast_limit(spark):
         return "broadcast"
-    return "shuffle_hash" if size / _join_tasks(spark) <= min(limit, _MAX_BYTES_PER_TASK) else "merge"
+    fits_a_task = size / _join_tasks(spark) <= min(_hash_table_limit(spark), _MAX_BYTES_PER_TASK)
+    return "shuffle_hash" if fits_a_task else "merge"
 
 
 def _join_tasks(spark: SparkSession) -> int:

@@ -1,4 +1,6 @@
-"""Finding and measuring files and leaving markers on whatever file system Spark is set up to reach."""
+"""Finding, measuring and writing single files on whatever file system Spark is set up to reach."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +23,13 @@ def file_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace one small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
+
+
 def leave_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Spark's readers skip it if its name starts with an underscore."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, True).close()
+    write_file(spark, path, b"")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsieve.functions.fields import is_integer_text, is_zero_text, once, split_fields
+from tabsieve.sources.lines import origin
 
 # The fields of an action line, in order. Further fields are ignored.
 ACTION_FIELDS = ("bg", "action", "UserID", "action_time", "s_SchoolId", "s_JobId")
@@ -35,12 +36,12 @@ def _in_group_zero() -> Column:
 
 def valid_actions(lines: DataFrame) -> DataFrame:
     """The well-formed lines of all groups."""
-    return _with_fields(lines).where(_is_valid()).drop("line")
+    return _with_fields(lines).where(_is_valid()).drop("line", *origin(lines))
 
 
 def kept_actions(lines: DataFrame) -> DataFrame:
     """The well-formed lines of group 0, which are the ones that get enriched."""
-    return _with_fields(lines).where(_in_group_zero() & _is_valid()).drop("line")
+    return _with_fields(lines).where(_in_group_zero() & _is_valid()).drop("line", *origin(lines))
 
 
 def rejected_actions(lines: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def rejected_actions(lines: DataFrame) -> DataFrame:
     reason = F.when(_is_short(), "too_few_fields")
     for name, bad_id in _ID_REASONS.items():
         reason = reason.when(~is_integer_text(F.col(name)), bad_id)
-    return _with_fields(lines).where(~_is_valid()).select("line_id", reason.alias("reason"), "line")
+    return _with_fields(lines).where(~_is_valid()).select("line_id", reason.alias("reason"), "line", *origin(lines))
 
 
 def action_outcomes(lines: DataFrame) -> DataFrame:

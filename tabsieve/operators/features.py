@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabsieve.functions.fields import field_at, field_count, has_overflow, may_overflow, numbers_in, once, split_numbers
 from tabsieve.operators.frames import as_rows
+from tabsieve.sources.lines import origin
 
 FEATURE_COUNT = 9
 
@@ -95,7 +96,7 @@ def feature_records(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataF
 def rejected_features(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """The other lines, unchanged, with the first ``reason`` that applies."""
     judged = _judged(_suspects(lines, [layout]), layout)
-    return judged.where(F.isnotnull("reason")).select("line_id", "reason", "line")
+    return judged.where(F.isnotnull("reason")).select("line_id", "reason", "line", *origin(lines))
 
 
 def rejected_by_job(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
@@ -106,7 +107,7 @@ def rejected_by_job(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFram
     )
     count = max(len(layout.numbers) for layout in layouts.values())
     parsed = _with_numbers(_suspects(lines, layouts.values()), count)
-    return parsed.select(verdicts, "line_id", "line").where(F.isnotnull("reason"))
+    return parsed.select(verdicts, "line_id", "line", *origin(lines)).where(F.isnotnull("reason"))
 
 
 def labeled_vectors(lines: DataFrame) -> DataFrame:

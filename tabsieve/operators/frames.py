@@ -1,11 +1,14 @@
 """Small reshaping helpers that the other operators share."""
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from tabsieve.functions.chance import stable_random
 
 
 def as_rows(rows: Iterable[Mapping[str, Any]]) -> Column:
@@ -19,15 +22,32 @@ def constant_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> Da
     return spark.range(1, numPartitions=1).select(as_rows(rows))
 
 
+def typed_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+    """As ``constant_table``, with exactly the stated columns; there may be no rows, and a missing value is null."""
+    columns = StructType.fromDDL(schema)
+    structs = F.array([F.struct([F.lit(row.get(name)) for name in columns.names]) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(structs.cast(ArrayType(columns))))
+
+
+def bounded_sample(rows: DataFrame, identity: Column, limit: int, row_count: int) -> DataFrame:
+    """At most ``limit`` of the ``row_count`` rows, chosen and ordered by a hash of their identity."""
+    draw = stable_random(identity, "bounded sample")
+    # Without the filter every task would send its own best ``limit`` rows to the one that picks.
+    return rows.where(draw * row_count < 2 * limit).orderBy(draw).limit(limit)
+
+
 def including(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Add an otherwise null row for each of the groups, so that an aggregate shows it even if it has no rows."""
     return rows.unionByName(groups, allowMissingColumns=True)
 
 
 def union_named(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
-    """All rows of the tables, with the name of each row's table in a new first column."""
+    """All rows of the tables, with the name of each row's table in a new first column.
+
+    A column that a table lacks is null in its rows.
+    """
     named = (rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, named)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
 def per_source(inputs: Mapping[str, DataFrame], step: Callable[[DataFrame], DataFrame]) -> DataFrame:

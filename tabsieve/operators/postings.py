@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsieve.functions.fields import field_at, field_count
+from tabsieve.sources.lines import origin
 
 # Where the needed fields stand, counted from 0.
 POSTING_FIELDS = {"JobId": 0, "regionId": 2}
@@ -24,4 +25,4 @@ def valid_postings(lines: DataFrame) -> DataFrame:
 
 def rejected_postings(lines: DataFrame) -> DataFrame:
     """The fragments, unchanged."""
-    return lines.where(~_is_whole()).select("line_id", F.lit("too_few_fields").alias("reason"), "line")
+    return lines.where(~_is_whole()).select("line_id", F.lit("too_few_fields").alias("reason"), "line", *origin(lines))

@@ -1,4 +1,4 @@
-"""The lines that the jobs reject, kept with the reason so that they can be repaired."""
+"""The lines that the jobs reject, kept with their reason and origin so that they can be repaired."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +8,14 @@ from tabsieve.operators.actions import rejected_actions
 from tabsieve.operators.features import Layout, rejected_by_job
 from tabsieve.operators.frames import union_named
 from tabsieve.operators.postings import rejected_postings
+from tabsieve.sources.lines import origin
 
 
 def enrichment_rejects(action_lines: DataFrame, posting_lines: DataFrame) -> DataFrame:
     """Every malformed action and posting line."""
     rejected = {"action_log": rejected_actions(action_lines), "job_postings": rejected_postings(posting_lines)}
-    return union_named(rejected, "source").select(
-        "source", "line_id", "reason", field_count(F.col("line")).alias("field_count"), "line"
-    )
+    lines, width = union_named(rejected, "source"), field_count(F.col("line")).alias("field_count")
+    return lines.select("source", "line_id", "reason", width, "line", *origin(lines))
 
 
 def model_rejects(train_lines: DataFrame, test_lines: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
@@ -25,4 +25,5 @@ def model_rejects(train_lines: DataFrame, test_lines: DataFrame, layouts: dict[s
         "train_lines": rejected_by_job(train_lines, layouts),
         "test_lines": rejected_by_job(test_lines, for_scoring),
     }
-    return union_named(rejected, "source").select("job", "source", "line_id", "reason", "line")
+    lines = union_named(rejected, "source")
+    return lines.select("job", "source", "line_id", "reason", "line", *origin(lines))

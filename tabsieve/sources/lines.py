@@ -1,20 +1,25 @@
 """Raw lines, from text files or from a Parquet table that holds one line per row.
 
-Either way a reader gives ``line_id`` and ``line``, plus ``arrived_at`` for the action log.
+Either way a reader gives ``line_id`` and ``line``, plus ``arrived_at`` for the action log. Lines of text also
+say in which ``file`` they stand and at which ``line_number``, and they arrived when that file was last written.
 """
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from tabsieve.sources.files import file_bytes
+from tabsieve.sources.scratch import checkpointed
 
 LINE_SCHEMA = StructType().add("line_id", LongType()).add("line", StringType())
 LOG_SCHEMA = StructType(list(LINE_SCHEMA)).add("arrived_at", TimestampType())
 
+TEXT_ORIGIN = ("file", "line_number")
+
 _MIN_BYTES_PER_TASK = 400_000
+_LINES_MEASURED_PER_CORE = 10_000
 
 # By default a stream silently skips a file that is a week older than the newest one it has seen.
 _MAX_FILE_AGE = "36500d"
@@ -29,7 +34,32 @@ def read_lines(spark: SparkSession, path: str, schema: StructType = LINE_SCHEMA)
     """Read a table of lines, or plain or compressed text. Blank lines stay and quotes mean nothing."""
     if is_table(path):
         return spark.read.schema(schema).parquet(path)
-    return _text_lines(spark.read.text(path), F.monotonically_increasing_id(), schema)
+    return numbered(_with_fixed_splits(_text_lines(spark.read.text(path), schema)))
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Number lines of text from 1: ``line_number`` within the file, ``line_id`` through all files by their paths.
+
+    That takes one pass to count the lines of each split, and gives the same numbers however the files are split.
+    The lines must come in the same order whenever they are read. Those of a table are returned as they are.
+    """
+    if "split" not in lines.columns:
+        return lines
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    splits = placed.groupBy("file", "split").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    scopes = {"line_id": Window.orderBy("file", "split"), "line_number": Window.partitionBy("file").orderBy("split")}
+    last_place = F.col("first") + F.col("lines") - 1
+    shifts = [(F.sum("lines").over(scope) - last_place).alias(name) for name, scope in scopes.items()]
+    # One row per split, so this is no larger than the list of splits from which the scan is planned.
+    table = F.broadcast(checkpointed(splits.select("file", "split", F.struct(shifts).alias("shift"))))
+    numbers = {name: F.col("place") + F.col("shift")[name] for name in scopes}
+    kept = [name for name in lines.columns if name != "split"]
+    return placed.join(table, ["file", "split"], "left").withColumns(numbers).select(*kept, "line_number")
+
+
+def origin(lines: DataFrame) -> list[str]:
+    """The columns that lead back to the place of a line in its text file; none for the lines of a table."""
+    return [name for name in TEXT_ORIGIN if name in lines.columns]
 
 
 def spread(lines: DataFrame) -> DataFrame:
@@ -41,23 +71,33 @@ def spread(lines: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if 2 * splits > cores:
         return lines
-    size = sum(file_bytes(spark, unquote(uri)) for uri in lines.inputFiles())
+    if files := lines.inputFiles():
+        size = sum(file_bytes(spark, unquote(uri)) for uri in files)
+    else:
+        size = lines.limit(cores * _LINES_MEASURED_PER_CORE).agg(F.sum(F.octet_length("line"))).first()[0] or 0
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     return lines.repartition(tasks, "line_id") if tasks >= 2 * splits else lines
 
 
 def stream_lines(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """As ``read_lines``, following the path as files are added to it."""
+    """As ``read_lines``, following the path as files are added to it. Text is ``numbered`` batch by batch."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
     if is_table(path):
         # The file source insists on a folder unless it is given a glob, and a table may be a single file.
         parent, slash, name = path.rstrip("/").rpartition("/")
         return reader.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
-    # A stream cannot number its rows, so the ids are drawn at random.
-    return _text_lines(reader.text(path), F.xxhash64(F.rand()), schema)
+    return _text_lines(reader.text(path), schema)
+
+
+def _text_lines(text: DataFrame, schema: StructType) -> DataFrame:
+    """The lines with their ``file`` and the byte at which their ``split`` of it starts, but no id yet."""
+    values = {"line_id": "bigint(NULL)", "line": "value", "arrived_at": "_metadata.file_modification_time"}
+    wanted = (f"{values[name]} AS {name}" for name in schema.names)
+    return text.selectExpr(*wanted, "_metadata.file_path AS file", "_metadata.file_block_start AS split")
 
 
-def _text_lines(text: DataFrame, line_id: Column, schema: StructType) -> DataFrame:
-    """In text, ``line_id`` only tells lines apart, and ``arrived_at`` is when the file was last written."""
-    columns = {"line_id": line_id, "line": F.col("value"), "arrived_at": F.col("_metadata.file_modification_time")}
-    return text.select([columns[name].alias(name) for name in schema.names])
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows, with no copy. Left alone, each query would split the files anew for the cores of the moment."""
+    spark, plan = scan.sparkSession, scan._jdf
+    rows = spark._jsparkSession.internalCreateDataFrame(plan.queryExecution().toRdd(), plan.schema(), False)
+    return DataFrame(rows, spark)

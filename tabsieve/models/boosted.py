@@ -5,7 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsieve.functions.scores import DECISION_THRESHOLD, decision, sigmoid
@@ -20,8 +20,14 @@ from tabsieve.sources.scratch import checkpointed
 
 STANDARD_BOOSTING = Boosting()
 
-# A label beyond this is fitted as if it were this, so that no sum of squares can overflow.
-_LABEL_LIMIT = 1e100
+# Sums of squares of labels below this power of two cannot overflow.
+_SAFE_EXPONENT = 400
+
+
+def _unit_for(largest_label: float | None) -> float:
+    """A power of two in which labels up to this size are neither tiny nor huge. Dividing by it is exact."""
+    exponent = math.frexp(largest_label or 1.0)[1]
+    return math.ldexp(1.0, exponent - min(max(exponent, 1), _SAFE_EXPONENT))
 
 
 @dataclass(frozen=True)
@@ -41,8 +47,8 @@ class _Boosted(Model):
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The reverse of ``save``. The number of nodes depends on the settings, not on the data."""
-        nodes = spark.read.parquet(path).collect()
-        return cls(Forest.from_nodes(cls.layout_for(nodes[0].feature_count).features, nodes))
+        nodes = spark.read.parquet(path).toArrow().to_pylist()
+        return cls(Forest.from_nodes(cls.layout_for(nodes[0]["feature_count"]).features, nodes))
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """The features, ranked by the error that their splits remove from the lines each tree was fitted on."""
@@ -56,7 +62,8 @@ class _Boosted(Model):
             for place, feature in enumerate(sorted(removed, key=removed.get, reverse=True), start=1)
         )
         share = F.try_divide("error_reduction", F.lit(sum(removed.values())))
-        return constant_table(spark, ranked).withColumn("share", share)
+        in_full = F.col("error_reduction") * self.forest.unit * self.forest.unit
+        return constant_table(spark, ranked).withColumn("share", share).withColumn("error_reduction", in_full)
 
 
 @dataclass(frozen=True)
@@ -73,10 +80,11 @@ class BoostedTrees(_Boosted):
 
     @classmethod
     def fit_records(cls, records: DataFrame, layout: Layout, boosting: Boosting = STANDARD_BOOSTING) -> Self:
-        label = F.least(F.greatest("label", F.lit(-_LABEL_LIMIT)), F.lit(_LABEL_LIMIT))
-        fitted_on = records.where(~boosting.is_held_out()).withColumn("label", label)
-        (mean,) = fitted_on.agg(F.avg("label")).first()
-        return cls(grow_forest(fitted_on, layout.features, mean or 0.0, squared_error_derivatives, boosting))
+        fitted_on = records.where(~boosting.is_held_out())
+        unit = _unit_for(*fitted_on.agg(F.max(F.abs("label"))).first())
+        in_units = fitted_on.withColumn("label", F.col("label") / unit)
+        mean = in_units.agg(F.avg("label")).first()[0] or 0.0
+        return cls(grow_forest(in_units, layout.features, mean, squared_error_derivatives, boosting).scaled(unit))
 
     def predict(self, records: DataFrame) -> DataFrame:
         return records.withColumn("prediction", self.forest.margin())
@@ -86,18 +94,21 @@ class BoostedTrees(_Boosted):
 
         It is computed now, in one pass, so that it can outlive the cache of a ``training_set``.
         """
+        held_out, size = boosting.is_held_out(), F.abs("label")
+        units = [_unit_for(largest) for largest in records.agg(F.max(F.when(~held_out, size)), F.max(size)).first()]
 
-        def rmse(part: str) -> str:
-            return f"sqrt(try_divide(sum(squared_error) FILTER (WHERE {part}), sum(lines) FILTER (WHERE {part})))"
+        def rmse(part: str, unit: float) -> Column:
+            mean = f"try_divide(sum(squared_error) FILTER (WHERE {part}), sum(lines) FILTER (WHERE {part}))"
+            return F.sqrt(F.expr(mean)) * unit
 
         return checkpointed(
-            self.forest.squared_errors(records, boosting.is_held_out())
+            self.forest.squared_errors(records, held_out, units)
             .groupBy("trees")
             .agg(
                 F.sum("lines").alias("line_count"),
                 F.expr("sum(lines) FILTER (WHERE held_out)").alias("holdout_count"),
-                F.expr(rmse("NOT held_out")).alias("fit_rmse"),
-                F.expr(rmse("held_out")).alias("holdout_rmse"),
+                rmse("NOT held_out", units[0]).alias("fit_rmse"),
+                rmse("held_out", units[1]).alias("holdout_rmse"),
             )
         )
 

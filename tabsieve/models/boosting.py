@@ -1,17 +1,12 @@
-"""Fitting gradient-boosted trees with one Spark aggregation per tree.
+"""Fitting gradient-boosted trees, one after another, with one Spark aggregation per level.
 
 The features are binned once. In a pass, each task sums the loss derivatives of its lines per leaf, feature and
 bin, and Spark adds those histograms up. Their size depends on the settings and never on the number of lines;
 they are all that is needed to split every leaf in its best place (Friedman 2001; Friedman, Hastie and
 Tibshirani 2000).
 
-A pass deepens a tree by one level, so growing the trees one after another would take trees times depth
-passes. Instead each tree starts while those before it are still growing, and one pass serves them all. Its
-upper splits are chosen on what its forerunners predict so far. Its leaf values are not approximate: they come
-from its last pass, by which time all earlier trees are complete.
-
 MLlib's ``GBTRegressor`` is not used because it knows no missing values, no penalty on leaf values and no
-learning rate for its first tree, and because it makes a pass for every level of every tree.
+learning rate for its first tree.
 """
 
 import math
@@ -25,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from tabsieve.functions.chance import stable_random
-from tabsieve.models.forest import ROOT, Forest, Split, Tree, bin_edges
+from tabsieve.models.binning import quantile_edges
+from tabsieve.models.forest import ROOT, Forest, Split, Tree
 from tabsieve.models.trees import (
     MAX_BINS,
     MISSING_BIN,
@@ -37,18 +33,15 @@ from tabsieve.models.trees import (
     added_up,
     binned,
     blocks_after,
-    histograms,
+    histogram_of,
     pack,
 )
 from tabsieve.sources.scratch import cached, checkpointed
 
 _PACKED_SCHEMA = StructType().add("arrays", BinaryType())
 
-# About so many values of a feature place its bin edges. All lines count in the histograms.
-_VALUES_FOR_EDGES = 20_000
-
-# The lines' margins are cached anew after so many passes. In between, each pass adds the newer trees itself.
-_PASSES_PER_CACHE = 20
+# The lines' margins are checkpointed after so many trees. In between, each pass adds the newer trees itself.
+_TREES_PER_CHECKPOINT = 5
 
 # The histograms of more tasks than this are added up in several steps.
 _HISTOGRAMS_PER_MERGE = 64
@@ -63,8 +56,7 @@ class Boosting:
 
     ``row_share`` is drawn per tree and ``feature_share`` per level. A leaf's weight is the sum of its lines'
     second derivatives, which for squared error is their number. ``leaf_penalty`` is added to that weight and
-    so shrinks the values of small leaves. ``head_start`` is how many levels a tree is ahead of the next one;
-    at ``max_depth`` the trees are grown strictly one after another.
+    so shrinks the values of small leaves.
     """
 
     trees: int = 50
@@ -77,15 +69,12 @@ class Boosting:
     bins: int = 64
     leaf_penalty: float = 1.0
     min_leaf_weight: float = 1.0
-    head_start: int = 1
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.learning_rate, self.min_leaf_weight) <= 0 or self.leaf_penalty < 0:
-            raise ValueError("Trees, learning rate and leaf weight must be positive, the penalty at least 0.")
+        if min(self.trees, self.max_depth, self.learning_rate, self.min_leaf_weight) <= 0 or self.leaf_penalty < 0:
+            raise ValueError("Trees, depth, learning rate and leaf weight must be positive, the penalty at least 0.")
         if not all(0 < share <= 1 for share in (self.row_share, self.feature_share, 1 - self.holdout_share)):
             raise ValueError("Shares lie between 0 and 1, and must leave something to fit on.")
-        if not 1 <= self.head_start <= self.max_depth:
-            raise ValueError("The head start must be between 1 and the depth.")
         if not 3 <= self.bins <= MAX_BINS:
             raise ValueError(f"There must be between 3 and {MAX_BINS} bins.")
 
@@ -101,54 +90,24 @@ def grow_forest(
 
     What is drawn depends on the seed and each ``line_id`` alone, so partitioning and retries change nothing.
     """
-    edges = _quantile_edges(records, features, boosting.bins)
-    blocks = checkpointed(_as_blocks(records, features, edges, start, boosting.seed))
-    tasks = blocks.rdd.getNumPartitions()
+    edges = quantile_edges(records, features, boosting.bins)
     chance = np.random.default_rng(boosting.seed)
     trees = [_GrowingTree(boosting, edges, chance) for _ in range(boosting.trees)]
 
-    earlier: list[BinnedTree] = []
-    for passes in batched(_growing_in_each_pass(trees, boosting), _PASSES_PER_CACHE):
-        recent: list[BinnedTree] = []
-        # Each cache starts again from the checkpoint, so the lineage does not grow with the trees.
-        with cached(_with_trees_applied(blocks, earlier)) as current:
-            for growing in passes:
-                levels = [tree.next_level() for tree in growing]
-                for tree, histogram in zip(growing, _one_pass(current, tasks, recent, levels, derivatives)):
-                    tree.deepen(histogram)
-                recent += [tree.so_far() for tree in growing if tree.is_complete]
-        earlier += recent
+    blocks = _as_blocks(records, features, edges, start, boosting.seed)
+    for some_trees in batched(trees, _TREES_PER_CHECKPOINT):
+        blocks, recent = checkpointed(blocks), []
+        tasks = blocks.rdd.getNumPartitions()
+        with cached(blocks):
+            for tree in some_trees:
+                for _ in range(boosting.max_depth):
+                    tree.deepen(_one_pass(blocks, tasks, recent, tree.next_level(), derivatives))
+                recent.append(tree.so_far())
+        blocks = _with_trees_applied(blocks, recent)
     first, *later = trees
     return Forest(features, [first.finished(start), *(tree.finished() for tree in later)])
 
 
-def _growing_in_each_pass[Item](trees: Sequence[Item], boosting: Boosting) -> list[list[Item]]:
-    """For each pass, the trees that gain a level in it, the earliest first."""
-    passes = [[] for _ in range((len(trees) - 1) * boosting.head_start + boosting.max_depth)]
-    for number, tree in enumerate(trees):
-        for level in range(boosting.max_depth):
-            passes[number * boosting.head_start + level].append(tree)
-    return passes
-
-
-def _quantile_edges(records: DataFrame, features: Sequence[str], bins: int) -> np.ndarray:
-    """Edges that give each feature's bins about equally many of the values that are not missing."""
-    present = list(records.selectExpr(*(f"count_if({name} <> 0)" for name in features)).first())
-    draw = F.col("draw")
-    # Each feature is sampled at its own rate, so that one that is mostly missing is cut as finely as the others.
-    values = (
-        records.withColumn("draw", stable_random(F.col("line_id"), "edges"))
-        .where(draw * min(present) < _VALUES_FOR_EDGES)
-        .select("draw", F.posexplode(F.array(*features)).alias("feature", "value"))
-        .where((F.col("value") != 0) & (draw * F.lit(present)[F.col("feature")] < _VALUES_FOR_EDGES))
-    )
-    ranks = F.lit([step / (bins - 1) for step in range(1, bins - 1)])
-    # With an accuracy beyond the size of the sample, the quantiles are exact whatever the order of the rows.
-    quantiles = F.percentile_approx("value", ranks, 10 * _VALUES_FOR_EDGES)
-    cuts = dict(values.groupBy("feature").agg(quantiles).collect())
-    return bin_edges([cuts.get(position, ()) for position in range(len(features))])
-
-
 def _as_blocks(records: DataFrame, features: Sequence[str], edges: np.ndarray, start: float, seed: int) -> DataFrame:
     """The records binned and packed, one row per Arrow batch."""
     def bin_and_pack(batches: Batches) -> Batches:
@@ -165,15 +124,15 @@ def _with_trees_applied(blocks: DataFrame, complete: Sequence[BinnedTree]) -> Da
 
 
 def _one_pass(
-    blocks: DataFrame, tasks: int, complete: list[BinnedTree], levels: list[Level], derivatives: Derivatives
-) -> list[np.ndarray]:
-    """Each level's histogram over all blocks."""
-    sums = _per_task(blocks, lambda rows: [pack(histograms(blocks_after(rows, complete), levels, derivatives))])
+    blocks: DataFrame, tasks: int, complete: list[BinnedTree], level: Level, derivatives: Derivatives
+) -> np.ndarray:
+    """The level's histogram over all blocks."""
+    sums = _per_task(blocks, lambda rows: [pack([histogram_of(blocks_after(rows, complete), level, derivatives)])])
     while tasks > _HISTOGRAMS_PER_MERGE:
         tasks = math.ceil(tasks / _HISTOGRAMS_PER_MERGE)
         sums = sums.repartitionById(tasks, F.spark_partition_id())
-        sums = _per_task(sums, lambda rows: [pack(added_up(rows, levels))])
-    return added_up(sums.toArrow().to_batches(), levels)
+        sums = _per_task(sums, lambda rows: [pack([added_up(rows, level)])])
+    return added_up(sums.toArrow().to_batches(), level)
 
 
 def _per_task(rows: DataFrame, step: Callable[[Batches], Batches]) -> DataFrame:
@@ -181,7 +140,7 @@ def _per_task(rows: DataFrame, step: Callable[[Batches], Batches]) -> DataFrame:
 
 
 class _GrowingTree:
-    """The splits chosen so far, and each leaf's sums of first and second derivatives as of the latest pass."""
+    """The splits chosen so far, and each leaf's sums of first and second derivatives."""
 
     def __init__(self, boosting: Boosting, edges: np.ndarray, chance: np.random.Generator) -> None:
         self._boosting = boosting
@@ -192,10 +151,6 @@ class _GrowingTree:
         offered = max(1, round(boosting.feature_share * len(edges)))
         self._offers = [chance.permutation(len(edges))[:offered].tolist() for _ in range(boosting.max_depth)]
 
-    @property
-    def is_complete(self) -> bool:
-        return not self._offers
-
     def so_far(self) -> BinnedTree:
         return Tree(self._splits, self._leaves()).for_bins(self._edges)
 
@@ -211,7 +166,7 @@ class _GrowingTree:
             self._split_at_best_bin(node, offered, by_bin)
 
     def finished(self, start: float = 0.0) -> Tree:
-        """The tree with ``start`` added to its leaves, and with each split's gain as of the last pass."""
+        """The tree with ``start`` added to its leaves, and with each split's gain."""
         sums, splits = dict(self._leaf_sums), {}
         for node, split in sorted(self._splits.items(), reverse=True):
             left, right = sums[2 * node], sums[2 * node + 1]

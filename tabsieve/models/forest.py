@@ -2,13 +2,13 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsieve.models.trees import LEAVES_PER_WORD, MISSING_BIN, Batches, BinnedTree, binned
@@ -24,6 +24,7 @@ NODE_SCHEMA = pa.schema(
         "zero_goes_left": pa.bool_(),
         "leaf_value": pa.float64(),
         "gain": pa.float64(),
+        "unit": pa.float64(),
     }
 )
 
@@ -70,17 +71,26 @@ def bin_edges(cuts: Sequence[Iterable[float]]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Forest:
-    """A line's margin is the sum of the leaf values that it reaches, one in each tree."""
+    """A line's margin is the sum of the leaf values that it reaches, one in each tree.
+
+    Gains count in squares of ``unit``, so that they stay finite however large the labels were.
+    """
 
     features: Sequence[str]
     trees: Sequence[Tree]
+    unit: float = 1.0
+
+    def scaled(self, unit: float) -> Self:
+        """The forest for labels that are ``unit`` times as large."""
+        trees = [Tree(tree.splits, {node: unit * value for node, value in tree.leaves.items()}) for tree in self.trees]
+        return type(self)(self.features, trees, unit * self.unit)
 
     def splits(self) -> Iterator[Split]:
         """The splits of all trees."""
         return (split for tree in self.trees for split in tree.splits.values())
 
-    def margin(self) -> Column:
-        """The margin of records with the named features, computed a batch at a time."""
+    def margin(self, values: Sequence[Column] = ()) -> Column:
+        """The margin of the given values, by default the columns named like the features, a batch at a time."""
         edges, trees = self._for_tasks()
 
         @F.arrow_udf("double")
@@ -88,20 +98,24 @@ class Forest:
             bins = binned(columns, edges)
             return pa.array(sum(tree.values(bins) for tree in trees))
 
-        return forest_margin(*self.features)
+        return forest_margin(*(values or self.features))
 
-    def squared_errors(self, records: DataFrame, held_out: Column) -> DataFrame:
-        """Each task's ``lines`` and ``squared_error`` after every number of ``trees``, by ``held_out``."""
+    def squared_errors(self, records: DataFrame, held_out: Column, units: Sequence[float]) -> DataFrame:
+        """Each task's ``lines`` and ``squared_error`` after every number of ``trees``, by ``held_out``.
+
+        The errors of the fitted lines are measured in the first of the units, those held out in the second.
+        """
         edges, trees = self._for_tasks()
 
         def errors_by_tree(batches: Batches) -> Batches:
             lines, errors = np.zeros(2, np.int64), np.zeros((len(trees), 2))
             for batch in batches:
-                parts, residuals = (column.to_numpy() for column in batch.columns[:2])
-                bins = binned(batch.columns[2:], edges)
+                parts, labels = (column.to_numpy() for column in batch.columns[:2])
+                bins, unit = binned(batch.columns[2:], edges), np.take(units, parts)
+                residuals = labels / unit
                 lines += np.bincount(parts, minlength=2)
                 for number, tree in enumerate(trees):
-                    residuals = residuals - tree.values(bins)
+                    residuals = residuals - tree.values(bins) / unit
                     errors[number] += np.bincount(parts, residuals * residuals, minlength=2)
             numbers, parts = np.indices(errors.shape, np.int32).reshape(2, -1)
             sums = {"lines": lines[parts], "squared_error": errors.reshape(-1)}
@@ -118,24 +132,25 @@ class Forest:
         A line goes left if its ``feature`` is 0 and ``zero_goes_left``, or if it is not 0 and at most
         ``split_value``. Only leaves have a ``leaf_value``.
         """
-        return spark.createDataFrame(pa.Table.from_pylist(list(self._node_rows()), NODE_SCHEMA))
+        return spark.createDataFrame(pa.Table.from_pylist(list(self.node_rows()), NODE_SCHEMA))
 
     @classmethod
-    def from_nodes(cls, features: Sequence[str], nodes: Iterable[Row]) -> Self:
-        """The reverse of ``nodes``."""
-        trees = defaultdict(Tree)
+    def from_nodes(cls, features: Sequence[str], nodes: Iterable[Mapping]) -> Self:
+        """The reverse of ``node_rows``."""
+        trees, unit = defaultdict(Tree), 1.0
         for row in nodes:
-            if row.feature is None:
-                trees[row.tree].leaves[row.node] = row.leaf_value
+            if row.get("feature") is None:
+                trees[row["tree"]].leaves[row["node"]] = row["leaf_value"]
             else:
-                split = Split(row.feature - 1, row.split_value, row.zero_goes_left, row.gain)
-                trees[row.tree].splits[row.node] = split
-        return cls(features, [trees[number] for number in sorted(trees)])
+                split, unit = Split(*(row[name] for name in Split._fields)), row.get("unit", 1.0)
+                trees[row["tree"]].splits[row["node"]] = split._replace(feature=split.feature - 1)
+        return cls(features, [trees[number] for number in sorted(trees)], unit)
 
-    def _node_rows(self) -> Iterator[dict]:
+    def node_rows(self) -> Iterator[dict]:
+        """The rows of ``nodes``, without the fields that are null."""
         for number, tree in enumerate(self.trees, start=1):
             for node, split in tree.splits.items():
-                yield {"tree": number, "node": node, **split._asdict(), "feature": split.feature + 1}
+                yield {"tree": number, "node": node, **split._asdict(), "feature": split.feature + 1, "unit": self.unit}
             for node, value in tree.leaves.items():
                 yield {"tree": number, "node": node, "leaf_value": value}
 

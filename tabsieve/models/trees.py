@@ -111,27 +111,20 @@ class Level(NamedTuple):
         return np.zeros((2, len(self.features), len(self.tree.leaf_values), self.tree.masks.shape[-1]))
 
 
-def histograms(blocks: Iterable[Block], levels: Sequence[Level], derivatives: Derivatives) -> list[np.ndarray]:
-    """The summed derivatives for each level, whose tree follows the trees of the levels before it."""
-    sums = [level.empty_histogram() for level in levels]
+def histogram_of(blocks: Iterable[Block], level: Level, derivatives: Derivatives) -> np.ndarray:
+    """The summed derivatives of the lines that are drawn for the level's tree."""
+    histogram = level.empty_histogram()
     for bins, labels, margins, tickets in blocks:
-        for level, histogram in zip(levels, sums):
-            drawn = tickets * level.multiplier <= level.ticket_limit
-            amounts = [derivative * drawn for derivative in derivatives(labels, margins)]
-            leaves = level.tree.leaves(bins)
-            first_cells = leaves * histogram.shape[-1]
-            for position, feature in enumerate(level.features):
-                cells = first_cells + bins[feature]
-                for table, amount in zip(histogram[:, position], amounts):
-                    table += np.bincount(cells, amount, table.size).reshape(table.shape)
-            margins = margins + level.tree.leaf_values[leaves]
-    return sums
-
-
-def added_up(batches: Batches, levels: Sequence[Level]) -> list[np.ndarray]:
-    """The sum of any number of packed results of ``histograms``."""
-    sums = [level.empty_histogram() for level in levels]
-    for parts in unpack(batches):
-        for histogram, part in zip(sums, parts):
-            histogram += part
-    return sums
+        drawn = tickets * level.multiplier <= level.ticket_limit
+        amounts = [derivative * drawn for derivative in derivatives(labels, margins)]
+        first_cells = level.tree.leaves(bins) * histogram.shape[-1]
+        for position, feature in enumerate(level.features):
+            cells = first_cells + bins[feature]
+            for table, amount in zip(histogram[:, position], amounts):
+                table += np.bincount(cells, amount, table.size).reshape(table.shape)
+    return histogram
+
+
+def added_up(batches: Batches, level: Level) -> np.ndarray:
+    """The sum of any number of packed results of ``histogram_of``."""
+    return sum((histogram for (histogram,) in unpack(batches)), level.empty_histogram())

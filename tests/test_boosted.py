@@ -11,15 +11,18 @@ import pytest
 from pyspark import cloudpickle
 
 from tabsieve.models import boosting
+from tabsieve.models.binning import quantile_edges
 from tabsieve.models.boosted import BoostedClassifier, BoostedTrees
 from tabsieve.models.boosting import Boosting
 from tabsieve.models.kinds import load_model
 from tabsieve.models.trees import binned
 from tabsieve.operators.features import feature_records
 from tabsieve.plans import streams, training
+from tabsieve.session import settings
+from tabsieve.sources.lines import read_lines
 from tabsieve.sources.tables import DataFolder
 from tests import by_hand
-from tests.helpers import lines_frame, tabbed
+from tests.helpers import lines_frame, tabbed, write_text
 from tests.test_logistic import exact_plain, exact_ridge
 
 FEW_TREES = Boosting(trees=4, max_depth=4)
@@ -53,11 +56,19 @@ def test_a_single_split_learns_where_missing_values_belong(spark, label_if_missi
     model = BoostedTrees.fit(lines, feature_count=1, boosting=stump)
     assert predictions(model, lines) == pytest.approx(list(labels.values()), abs=1e-15)
     root = min(model.forest.nodes(spark).collect())
-    assert root[:-1] == (1, 1, 1, 1.0, label_if_missing == 0, None)
+    assert root[:6] == (1, 1, 1, 1.0, label_if_missing == 0, None)
 
 
-def test_a_feature_that_is_nearly_always_missing_is_still_cut_finely(spark, monkeypatch):
-    monkeypatch.setattr(boosting, "_VALUES_FOR_EDGES", 20)
+@pytest.mark.parametrize("value", ["id + 1D", "-exp(id / 500)", "1e15 + id", "if(id = 7, -1e300, 1e9 + id / 8)"])
+def test_all_values_place_the_bin_edges_in_any_order(spark, value):
+    records = spark.range(126_000).selectExpr(f"double({value}) AS feature1")
+    (edges,) = quantile_edges(records, ["feature1"], bins=64)
+    sizes = np.bincount(edges.searchsorted(records.toArrow()["feature1"].to_numpy()))[1:]
+    assert len(sizes) == 63 and sizes.min() > 0 and sizes.max() < 2 * 2000
+    assert quantile_edges(records.repartition(5), ["feature1"], bins=64).tolist() == [edges.tolist()]
+
+
+def test_a_feature_that_is_nearly_always_missing_is_still_cut_finely(spark):
     values = [*range(1, 11), *[0] * 2000]
     lines = lines_frame(spark, [tabbed("u", int(value > 7), value, 1) for value in values])
     model = BoostedTrees.fit(lines, feature_count=2, boosting=replace(NO_CHANCE, trees=1, max_depth=1))
@@ -71,10 +82,9 @@ def test_exported_nodes_give_the_models_predictions(spark, odd, odd_dir, small_m
 
 
 @pytest.mark.parametrize("kind", [BoostedTrees, BoostedClassifier])
-@pytest.mark.parametrize("head_start", [1, 4])
-def test_each_leaf_is_the_learning_rate_times_its_newton_step(spark, odd, odd_dir, kind, head_start):
-    settings = replace(NO_CHANCE, trees=7, leaf_penalty=2.0, head_start=head_start)
-    nodes = kind.fit(odd.lines("train_lines"), boosting=settings).forest.nodes(spark).collect()
+def test_each_leaf_is_the_learning_rate_times_its_newton_step(spark, odd, odd_dir, kind):
+    penalised = replace(NO_CHANCE, trees=7, leaf_penalty=2.0)
+    nodes = kind.fit(odd.lines("train_lines"), boosting=penalised).forest.nodes(spark).collect()
     train = by_hand.records(odd_dir, "train_lines", classes=kind.layout_for().classes)
     if kind is BoostedTrees:
         start = train.labels.mean()
@@ -101,8 +111,7 @@ def test_each_split_is_the_best_that_trying_all_can_find(spark):
     features = chance.integers(-4, 9, (300, 3)).astype(float)
     labels = (features[:, 0] > 3) * features[:, 1] + 4 * (features[:, 2] == 0) + chance.normal(size=300)
     lines = lines_frame(spark, [tabbed("u", label, *line) for label, line in zip(labels, features)])
-    one_by_one = replace(NO_CHANCE, trees=3, max_depth=3, head_start=3)
-    model = BoostedTrees.fit(lines, feature_count=3, boosting=one_by_one)
+    model = BoostedTrees.fit(lines, feature_count=3, boosting=replace(NO_CHANCE, trees=3, max_depth=3))
     expected = np.full(len(labels), labels.mean())
     for _ in range(3):
         expected += 0.3 * by_hand.greedy_tree(features, labels - expected, depth=3)
@@ -111,12 +120,24 @@ def test_each_split_is_the_best_that_trying_all_can_find(spark):
 
 def test_partitioning_and_caching_do_not_change_the_model(odd, small_model, monkeypatch):
     monkeypatch.setattr(boosting, "_HISTOGRAMS_PER_MERGE", 2)
-    monkeypatch.setattr(boosting, "_PASSES_PER_CACHE", 2)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
     scattered = BoostedTrees.fit(odd.lines("train_lines").repartition(7), boosting=FEW_TREES)
     lines = odd.lines("test_lines")
     assert predictions(scattered, lines) == pytest.approx(predictions(small_model, lines), abs=1e-12)
 
 
+def test_the_split_size_of_a_text_file_does_not_change_the_model(spark, odd, odd_dir, tmp_path):
+    path, outcomes = write_text(odd_dir, "train_lines", tmp_path), []
+    for split_size in ("4k", "1m"):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+            lines = read_lines(spark, path)
+            predicted = predictions(BoostedTrees.fit(lines, boosting=FEW_TREES), odd.lines("test_lines"))
+            outcomes.append((lines.rdd.getNumPartitions(), held_out_ids(lines), predicted))
+    splits, held_out, predicted = zip(*outcomes)
+    assert splits[0] > splits[1] and held_out[0] == held_out[1]
+    assert predicted[0] == pytest.approx(predicted[1], abs=1e-12)
+
+
 def test_losing_everything_cached_midway_does_not_change_the_model(spark, odd, small_model, monkeypatch):
     one_pass = boosting._one_pass
 
@@ -171,12 +192,11 @@ def test_held_out_lines_shape_no_tree(odd, small_model):
 def test_each_tree_draws_its_own_lines_and_each_level_its_own_features(spark, medium_dir, monkeypatch):
     one_pass, lines_drawn, offers = boosting._one_pass, defaultdict(set), []
 
-    def watched(blocks, tasks, complete, levels, derivatives):
-        histograms = one_pass(blocks, tasks, complete, levels, derivatives)
-        for level, histogram in zip(levels, histograms):
-            lines_drawn[level.multiplier].add(histogram[1, 0].sum())
-            offers.append(frozenset(level.features))
-        return histograms
+    def watched(blocks, tasks, complete, level, derivatives):
+        histogram = one_pass(blocks, tasks, complete, level, derivatives)
+        lines_drawn[level.multiplier].add(histogram[1, 0].sum())
+        offers.append(frozenset(level.features))
+        return histogram
 
     monkeypatch.setattr(boosting, "_one_pass", watched)
     BoostedTrees.fit(DataFolder(spark, medium_dir).lines("train_lines"), boosting=FEW_TREES)
@@ -187,7 +207,7 @@ def test_each_tree_draws_its_own_lines_and_each_level_its_own_features(spark, me
 
 
 @pytest.mark.parametrize(
-    "setting", [{"trees": 0}, {"row_share": 1.5}, {"holdout_share": 1}, {"head_start": 7}, {"bins": 257}], ids=str
+    "setting", [{"trees": 0}, {"row_share": 1.5}, {"holdout_share": 1}, {"max_depth": 0}, {"bins": 257}], ids=str
 )
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError):
@@ -201,6 +221,26 @@ def test_tasks_do_not_need_the_package_to_be_installed(small_model, tmp_path):
     subprocess.run([sys.executable, "-c", script], input=task, cwd=tmp_path, check=True)
 
 
+@pytest.mark.parametrize("label", [1e120, 1e200, -1e-200])
+def test_a_constant_label_of_any_size_is_predicted_as_itself(spark, label):
+    lines, one_tree = lines_frame(spark, [tabbed("u", label, n) for n in range(40)]), Boosting(trees=1, max_depth=2)
+    model = BoostedTrees.fit(lines, feature_count=1, boosting=one_tree)
+    assert predictions(model, lines) == pytest.approx([label] * 40, rel=1e-12, abs=0)
+    errors = model.learning_curve(feature_records(lines, model.layout), one_tree).first()
+    assert max(errors.fit_rmse, errors.holdout_rmse) <= 1e-12 * abs(label)
+
+
+def test_scaling_the_labels_scales_predictions_and_errors_alike(spark):
+    def outcome(scale):
+        lines = lines_frame(spark, [tabbed("u", n % 7 * scale, n % 7, n % 3) for n in range(60)])
+        model = BoostedTrees.fit(lines, feature_count=2, boosting=Boosting(trees=2, max_depth=2))
+        last = max(model.learning_curve(feature_records(lines, model.layout)).collect())
+        share = model.feature_importance(spark).first().share
+        return [share, *np.divide([*predictions(model, lines), last.fit_rmse, last.holdout_rmse], scale)]
+
+    assert outcome(1e250) == pytest.approx(outcome(1.0))
+
+
 def test_huge_labels_still_give_finite_predictions(spark):
     lines = lines_frame(spark, [tabbed("u", label, n) for n, label in enumerate(["1e308", "1.5e308", 0, -1e300])])
     assert np.isfinite(predictions(BoostedTrees.fit(lines, feature_count=1, boosting=NO_CHANCE), lines)).all()

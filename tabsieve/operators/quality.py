@@ -4,6 +4,7 @@ The inputs have ``score`` and ``label``; only labels of exactly 1 or 0 count. Eq
 together before anything is sorted, so a model that gives a third of all lines one score causes no skew.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ from tabsieve.operators.thresholds import REPORT_STEPS, class_flags, class_total
 
 CURVE_LEVELS = 1_000_000
 
+# Errors whose squares would overflow are measured in this unit.
+_LARGE_UNIT = 2.0**600
+
 
 def labelled(scored: DataFrame) -> DataFrame:
     """The rows that are positive or negative, with their ``positives`` and ``negatives`` of 1 or 0."""
@@ -52,14 +56,13 @@ def precision_recall_levels(scored: DataFrame) -> DataFrame:
     """Precision and recall of accepting everything at or above each ``score_level``, in millionths."""
     level = F.floor(F.col("score") * CURVE_LEVELS).cast("int").alias("score_level")
     sums = {"tp": F.col("positives"), "fp": F.col("negatives")}
-    curve = running_totals(_classes_per(scored, level), [F.desc("score_level")], sums)
-    all_positives = curve.agg(F.sum("positives")).scalar()
+    curve = running_totals(_classes_per(scored, level), [-F.col("score_level")], sums)
     return curve.select(
         "score_level",
         "tp",
         "fp",
         (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
-        F.try_divide("tp", all_positives).alias("recall"),
+        F.try_divide("tp", "final.tp").alias("recall"),
     )
 
 
@@ -82,3 +85,13 @@ def mean_log_loss(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The mean ``loss`` of each group that has lines."""
     loss = log_loss(F.col("score"), F.col("positives"), F.col("negatives"))
     return labelled(scored).groupBy(*by).agg(F.avg(loss).alias("loss"))
+
+
+def prediction_rmse(predicted: DataFrame) -> float | None:
+    """The root mean squared difference of ``prediction`` and ``label``, whatever the labels; None without rows."""
+
+    def rmse(unit: float) -> Column:
+        return F.sqrt(F.avg((F.col("prediction") / unit - F.col("label") / unit) ** 2)) * unit
+
+    plain, large = predicted.agg(rmse(1.0), rmse(_LARGE_UNIT)).first()
+    return large if plain == math.inf else plain

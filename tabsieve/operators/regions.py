@@ -13,6 +13,7 @@ from tabsieve.operators.enrichment import (
     school_copies,
 )
 from tabsieve.operators.lookup import Lookup, counted_left_join, left_join
+from tabsieve.operators.quality import labelled
 from tabsieve.operators.sketches import distinct_counts
 from tabsieve.operators.thresholds import tally, threshold_report
 
@@ -59,7 +60,7 @@ def daily_counts(dated: DataFrame) -> DataFrame:
 
 
 def report_by_region(scored: DataFrame, actions: DataFrame, postings: DataFrame) -> DataFrame:
-    """The threshold report per job region; a scored line counts once in each region its user acted in.
+    """The threshold report per job region; a line labelled 0 or 1 counts once in each region its user acted in.
 
     Both sides are reduced per user before they meet, so a crawler brings one row per region and at most
     eleven tallies, however many lines it has.
@@ -70,4 +71,4 @@ def report_by_region(scored: DataFrame, actions: DataFrame, postings: DataFrame)
         .select(F.col("UserID").alias("uid"), "regionId")
         .distinct()
     )
-    return threshold_report(user_regions.join(tally(scored, ["uid"]), "uid"), ["regionId"])
+    return threshold_report(user_regions.join(tally(labelled(scored), ["uid"]), "uid"), ["regionId"])

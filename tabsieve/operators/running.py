@@ -7,35 +7,56 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabsieve.operators.frames import bounded_sample
 from tabsieve.sources.scratch import checkpointed
 
 _CUTOFF_RANK_ERROR = 0.001
 
+# Ranges are smaller than tasks so that a few of them may hash to the same one.
+_RANGES_PER_TASK = 4
+_SAMPLED_ROWS_PER_RANGE = 16
+
 
 def running_totals(
     rows: DataFrame, order: Sequence[Column], totals: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add, under each name in ``totals``, the sum of its expression over this row and all before it.
 
-    A plain window would sort a whole ``by`` group in one task. Here the order is cut into ranges of about
-    equal size, each range is summed by itself, and the totals of the ranges before it are added. ``order``
-    must be unique within a group, and the ``by`` columns must not be null.
+    The struct ``final`` holds the same sums over the whole ``by`` group. ``order`` is ascending and must be
+    unique within a group, and the ``by`` columns must not be null.
+
+    A plain window would sort a whole group in one task. Here the order is first cut into ranges of about equal
+    size. The rows are shuffled once, by range; each range is summed by itself and adds the totals of those before.
     """
-    # The cuts come from a sample. The checkpoint makes both readers below see the same ones.
-    ranged = checkpointed(rows.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id()))
+    ranged = _with_ranges(checkpointed(rows), F.struct(*by, *order))
     keys = [*by, "range"]
 
     sums = ranged.groupBy(keys).agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-    # One row per range, so this window holds at most as many rows as there are shuffle partitions.
-    earlier = Window.partitionBy(*by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range, so these windows hold a few rows per shuffle partition.
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     carried = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in totals]
-    offsets = sums.select(*keys, F.struct(carried).alias("carried"))
+    final = [F.sum(name).over(group).alias(name) for name in totals]
+    offsets = sums.select(*keys, F.struct(carried).alias("carried"), F.struct(final).alias("final"))
 
     so_far = Window.partitionBy(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     results = {name: F.col("carried")[name] + F.sum(value).over(so_far) for name, value in totals.items()}
     return ranged.join(offsets, keys).withColumns(results).drop("range", "carried")
 
 
+def _with_ranges(rows: DataFrame, key: Column) -> DataFrame:
+    """Add each row's ``range``, by binary search among cuts. The sample behind those decides only the balance."""
+    ranges = _RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = bounded_sample(rows.select(key.alias("key")), F.col("key"), ranges * _SAMPLED_ROWS_PER_RANGE, rows.count())
+    in_order = F.sort_array(F.collect_list("key"))
+    cuts = checkpointed(sample.agg(F.filter(in_order, lambda _, place: place % _SAMPLED_ROWS_PER_RANGE == 0))).scalar()
+    rows = rows.withColumn("range", F.lit(0))
+    for power in reversed(range((ranges - 1).bit_length())):
+        further = F.col("range") + 2**power
+        rows = rows.withColumn("range", F.when(F.get(cuts, further) <= key, further).otherwise(F.col("range")))
+    return rows
+
+
 def top_share(rows: DataFrame, score: str, tie_break: str, share: Fraction) -> DataFrame:
     """The best ``share`` of the rows, rounded up, with their exact ``place`` counted from 1.
 
@@ -47,5 +68,5 @@ def top_share(rows: DataFrame, score: str, tie_break: str, share: Fraction) -> D
     safe_rank = max(0.0, 1 - float(share) - 2 * _CUTOFF_RANK_ERROR)
     for cutoff in rows.approxQuantile(score, [safe_rank], _CUTOFF_RANK_ERROR):
         rows = rows.where(F.col(score) >= cutoff)
-    ranked = running_totals(rows, [F.desc(score), F.asc(tie_break)], {"place": F.lit(1)})
-    return ranked.where(F.col("place") <= places)
+    ranked = running_totals(rows, [-F.col(score), F.col(tie_break)], {"place": F.lit(1)})
+    return ranked.where(F.col("place") <= places).drop("final")

@@ -2,8 +2,9 @@
 
 import math
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -43,6 +44,17 @@ def test_running_totals_carry_across_ranges_but_not_across_groups(spark):
     assert_same_rows(result.select("group", "place", "so_far").collect(), expected)
 
 
+def test_running_totals_shuffle_the_rows_once_into_even_tasks(spark, no_broadcasts):
+    result = running_totals(spark.range(50_000), [F.col("id")], {"place": F.lit(1)})
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        steps = physical_plan(result).splitlines()
+    shuffled = [below for step, below in pairwise(steps) if "Exchange" in step]
+    assert len([below for below in shuffled if "Project [id#" in below]) == 1
+    rows = result.select("id", "place", "final.place", F.spark_partition_id()).collect()
+    assert all(row[1:3] == (row.id + 1, 50_000) for row in rows)
+    assert max(Counter(row[3] for row in rows).values()) < 50_000 / 3
+
+
 @pytest.mark.parametrize("size", [1, 100, 101, 700, 30_000])
 @pytest.mark.parametrize("tied_at", [0.5, 1.0])
 def test_the_top_share_is_exact_when_a_third_is_tied(spark, size, tied_at):

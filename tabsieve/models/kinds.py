@@ -8,11 +8,15 @@ from pyspark.sql import SparkSession
 from tabsieve.models.base import Model
 from tabsieve.models.boosted import BoostedClassifier, BoostedTrees
 from tabsieve.models.logistic import PlainLogistic, RidgeLogistic, ThreeClassLogistic
+from tabsieve.models.stages import BoostedTreesModel
 from tabsieve.sources.files import find
 
 # The models of the three main training jobs, which the comparison and the quarantine cover.
 JOB_MODELS: tuple[type[Model], ...] = (PlainLogistic, RidgeLogistic, BoostedTrees)
 
+# The column that is the score, by the columns that a kind of model writes.
+SCORE_COLUMNS = {kind.outputs: kind.score_column for kind in (*JOB_MODELS, ThreeClassLogistic, BoostedClassifier)}
+
 # The models that are saved as a Parquet table with a ``kind`` column. The others are MLlib pipelines.
 _SAVED_AS_TABLE = {kind.name: kind for kind in (PlainLogistic, BoostedTrees, BoostedClassifier)}
 
@@ -40,6 +44,11 @@ def _from_rdd_model(spark: SparkSession, path: str) -> Model:
 def _from_pipeline(path: str) -> Model:
     pipeline = PipelineModel.load(path)
     learner = pipeline.stages[-1]
+    if isinstance(learner, BoostedTreesModel):
+        model, (assembler, *others) = learner.trees, pipeline.stages
+        if len(others) != 1 or assembler.getInputCols() != model.layout.features:
+            raise ValueError(f"{path} was fitted on other features than those of the feature lines.")
+        return model
     if not isinstance(learner, LogisticRegressionModel):
         raise ValueError(f"{path} holds a {type(learner).__name__}, which none of the jobs fits.")
     is_softmax = learner.getFamily() == "multinomial" or learner.numClasses > 2

@@ -7,6 +7,7 @@ The fitted weights are applied as column arithmetic, which stays in generated co
 import logging
 import math
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -167,7 +168,13 @@ class RidgeLogistic(_PipelineBacked):
 
     @classmethod
     def fit_records(cls, records: DataFrame, layout: Layout, penalty: float = PENALTY) -> Self:
-        return cls(_fit(records, layout, _ranges(records, layout), regParam=penalty, family="binomial"))
+        return cls.fitter(records, layout)(penalty)
+
+    @classmethod
+    def fitter(cls, records: DataFrame, layout: Layout) -> Callable[[float], Self]:
+        """A function from a penalty to its model. The features are measured once for all its calls."""
+        ranges = _ranges(records, layout)
+        return lambda penalty: cls(_fit(records, layout, ranges, regParam=penalty, family="binomial"))
 
     @property
     def terms(self) -> dict[str, float]:

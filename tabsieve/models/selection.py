@@ -35,8 +35,8 @@ def penalty_search(
     spark = train_lines.sparkSession
     layout = RidgeLogistic.layout_for()
     with training_set(train_lines, layout) as train:
-        fits = [partial(RidgeLogistic.fit_records, train, layout, penalty) for penalty in penalties]
-        models = dict(zip(penalties, side_by_side(spark, *fits)))
+        fit = RidgeLogistic.fitter(train, layout)
+        models = dict(zip(penalties, side_by_side(spark, *(partial(fit, penalty) for penalty in penalties))))
 
         def losses(records: DataFrame, name: str) -> DataFrame:
             scored = _score_with_all(records, models, "penalty")

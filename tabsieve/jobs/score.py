@@ -8,11 +8,11 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tabsieve.console import announce
 from tabsieve.jobs.rejects import setting_aside
-from tabsieve.models.kinds import load_model
+from tabsieve.models.kinds import SCORE_COLUMNS, load_model
 from tabsieve.operators.features import rejected_features
 from tabsieve.operators.thresholds import REPORT_COLUMNS, sweep
 from tabsieve.sources.lines import read_lines
-from tabsieve.sources.results import read_csv, read_tsv, write_csv
+from tabsieve.sources.results import csv_header, read_csv, read_tsv, write_csv
 
 SCORE_READERS = {"tsv": read_tsv, "csv": read_csv}
 
@@ -35,15 +35,17 @@ def report_score_files(
     spark: SparkSession,
     path: str,
     file_format: str,
-    outputs: Sequence[str] = ("score",),
+    outputs: Sequence[str] = (),
     label_rule: str = "exact",
     score_column: str | None = None,
 ) -> DataFrame:
     """The threshold report of a folder of 'tsv' or 'csv' score files, with the number of ``rows_read``.
 
-    The files hold uid, label and the model's ``outputs``, of which the last is the score unless another is named.
+    The files hold uid, label and the model's ``outputs``, which by default are those that a CSV header names, or
+    a single score. The score is the one that the job with such outputs reports on, or else the last.
     """
+    outputs = tuple(outputs or (csv_header(spark, path)[2:] if file_format == "csv" else ()) or ["score"])
     numbers = [StructField(name, DoubleType()) for name in ("label", *outputs)]
     scores = SCORE_READERS[file_format](spark, path, StructType([StructField("uid", StringType()), *numbers]))
-    report = sweep(scores, score_column or outputs[-1], label_rule)
+    report = sweep(scores, score_column or SCORE_COLUMNS.get(outputs, outputs[-1]), label_rule)
     return report.select(*REPORT_COLUMNS, F.col("lines").alias("rows_read"))

@@ -44,9 +44,10 @@ def logistic_plain(
         model = PlainLogistic.load(spark, f"{output}/model")
         scores = _score_table(model, test)
         write_tsv(scores, f"{output}/scores")
-        report = _store_report(model, read_tsv(spark, f"{output}/scores", scores.schema), output)
+        written = read_tsv(spark, f"{output}/scores", scores.schema)
+        report = _store_report(model, written, output)
     announce(f"Output is in {output}")
-    return ModelRun(model, scores, report)
+    return ModelRun(model, written, report)
 
 
 def logistic_ridge(
@@ -136,7 +137,7 @@ def _store_with_csv_scores(
             preview(written.where(F.col("label") == label), 3, f"Scored lines labelled {label}")
         report = _store_report(model, written, output)
     announce(f"Output is in {output}")
-    return ModelRun(model, scores, report)
+    return ModelRun(model, written, report)
 
 
 def _store_report(model: Model, written_scores: DataFrame, output: str) -> DataFrame:

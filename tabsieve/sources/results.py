@@ -26,18 +26,32 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_no_result(spark: SparkSession, path: str) -> None:
+    """Replace a result by none. Unlike a result of no rows, this has no header and no mark of success."""
+    writer = spark.range(0).withColumn("value", F.lit("")).write.mode("overwrite").partitionBy("id")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).text(path)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV with a header, keeping outer spaces and telling null from empty."""
     rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote, failing if the header does not fit the schema."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = False) -> DataFrame:
+    """Read what ``write_csv`` wrote, failing if the header does not fit the schema.
+
+    If values may hold ``line_breaks``, a file cannot be split and is read by a single task.
+    """
     # By default "" reads as null. Naming a null marker that no field can hold keeps the two apart.
-    options = {**_CSV_DIALECT, "nullValue": "\t\0", "multiLine": True, "enforceSchema": False}
+    options = {**_CSV_DIALECT, "nullValue": "\t\0", "multiLine": line_breaks, "enforceSchema": False}
     return spark.read.schema(schema).options(**options).csv(path)
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first line of CSV files."""
+    return spark.read.options(**_CSV_DIALECT).csv(path).columns
+
+
 def write_tsv(rows: DataFrame, path: str) -> None:
     """Write tab-separated text without header or quoting; doubles keep their full precision."""
     fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns]

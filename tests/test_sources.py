@@ -1,4 +1,5 @@
 import gzip
+from functools import partial
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,6 +10,7 @@ import pytest
 
 from tabsieve.models import training
 from tabsieve.operators.features import Layout
+from tabsieve.session import settings
 from tabsieve.sources import lines, results
 from tabsieve.sources.lines import LOG_SCHEMA, read_lines, spread
 from tabsieve.sources.scratch import cached, checkpointed, scratch_folder, shared_folder
@@ -28,6 +30,18 @@ def test_text_is_read_line_by_line_without_interpreting_anything(spark, tmp_path
     assert all(row.arrived_at for row in rows)
 
 
+@pytest.mark.parametrize("split_size", ["100", "1m"])
+def test_text_lines_are_numbered_by_file_and_place_however_they_are_split(spark, tmp_path, split_size):
+    files = {"a": ["same"] * 70 + ["x" * 500, ""], "b": [str(n) for n in range(400)], "empty": []}
+    for name, texts in files.items():
+        (tmp_path / name).write_text("".join(text + "\n" for text in texts))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        rows = read_lines(spark, str(tmp_path))
+    places = [(text, f"file:{tmp_path}/{name}", n) for name in files for n, text in enumerate(files[name], start=1)]
+    assert sorted(rows.collect()) == [(line_id, *place) for line_id, place in enumerate(places, start=1)]
+    assert rows.where("line = '300'").select("line_number").collect() == [(301,)]
+
+
 def test_a_file_that_cannot_be_split_is_spread_if_it_is_large_enough(spark, tmp_path, monkeypatch):
     (tmp_path / "100% a log.gz").write_bytes(gzip.compress(b"same\n" * 5000))
     packed = read_lines(spark, str(tmp_path))
@@ -51,10 +65,15 @@ def test_a_training_set_has_few_tasks_but_none_too_large(spark, monkeypatch):
 @pytest.mark.parametrize(
     ("write", "read", "more"),
     [
-        (results.write_csv, results.read_csv, [None, "a\tb", "two\nlines", "two\r\nlines", "x" * 100_000]),
+        (results.write_csv, results.read_csv, [None, "a\tb", "x" * 100_000]),
+        (
+            results.write_csv,
+            partial(results.read_csv, line_breaks=True),
+            [None, "a\tb", "two\nlines", "two\r\nlines", "x" * 100_000],
+        ),
         (results.write_tsv, results.read_tsv, []),
     ],
-    ids=["csv", "tsv"],
+    ids=["csv", "csv with line breaks", "tsv"],
 )
 def test_delimited_files_round_trip_exactly(spark, tmp_path, write, read, more):
     rows = [(text, number) for text in AWKWARD_TEXTS + more for number in AWKWARD_NUMBERS]
@@ -66,11 +85,22 @@ def test_delimited_files_round_trip_exactly(spark, tmp_path, write, read, more):
     )
 
 
-def test_csv_round_trips_every_short_mix_of_special_characters(spark, tmp_path):
-    texts = ["".join(mix) for length in range(5) for mix in product('",\0\\ a\n\r#', repeat=length)]
+@pytest.mark.parametrize("breaks", ["", "\n\r"], ids=["one line each", "with line breaks"])
+def test_csv_round_trips_every_short_mix_of_special_characters(spark, tmp_path, breaks):
+    texts = ["".join(mix) for length in range(5) for mix in product('",\0\\ a#' + breaks, repeat=length)]
     frame = spark.createDataFrame(pa.table({"first": texts, "last": texts}))
     results.write_csv(frame, str(tmp_path / "out"))
-    assert_same_rows(results.read_csv(spark, str(tmp_path / "out"), frame.schema).collect(), zip(texts, texts))
+    read_back = results.read_csv(spark, str(tmp_path / "out"), frame.schema, line_breaks=bool(breaks))
+    assert_same_rows(read_back.collect(), zip(texts, texts))
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    frame = spark.range(20_000, numPartitions=1).selectExpr("'\"u,' || id AS uid", "id / 7 AS score")
+    results.write_csv(frame, str(tmp_path / "out"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        read_back = results.read_csv(spark, str(tmp_path / "out"), frame.schema)
+        assert read_back.rdd.getNumPartitions() > 5
+        assert_same_rows(read_back.collect(), frame.collect())
 
 
 def test_csv_tells_null_from_empty_and_doubles_its_quotes(spark, tmp_path):

@@ -6,12 +6,12 @@ from tabsieve.concurrency import meanwhile
 from tabsieve.console import announce, preview
 from tabsieve.jobs.rejects import setting_aside
 from tabsieve.operators.actions import kept_actions, valid_actions
-from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
+from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher, offer_views
 from tabsieve.operators.postings import valid_postings
 from tabsieve.operators.quarantine import enrichment_rejects
 from tabsieve.sources.files import find
 from tabsieve.sources.lines import read_lines, spread
-from tabsieve.sources.results import write_csv, write_parquet
+from tabsieve.sources.results import write_csv, write_no_result, write_parquet
 from tabsieve.sources.tables import read_schools
 
 FORMS = ("dataframe", "sql")
@@ -27,8 +27,9 @@ def enrich(
 ) -> DataFrame:
     """Enrich the actions and return the rows written to ``<output>/parquet``.
 
-    The 'dataframe' form also writes ``<output>/csv``. The 'sql' form gives the same rows from one statement
-    over named views, as Parquet only. Malformed lines go to ``<output>/rejected``.
+    The 'dataframe' form also writes ``<output>/csv``. The 'sql' form gives the same rows from one statement,
+    as Parquet only, and leaves the whole parsed inputs in the session as the views ``parsed_actions``,
+    ``parsed_postings`` and ``parsed_schools``. Malformed lines go to ``<output>/rejected``.
     """
     if form not in FORMS:
         raise ValueError(f"The form must be one of {FORMS}, not {form!r}.")
@@ -44,7 +45,9 @@ def enrich(
     with setting_aside(enrichment_rejects(action_lines, posting_lines), output), meanwhile(spark, preview_inputs):
         enricher = Enricher.prepare(postings, schools)
         if form == "sql":
-            enriched = _store_parquet_only(enricher.enrich_with_sql(valid_actions(spread(action_lines))), output)
+            actions = valid_actions(spread(action_lines))
+            offer_views(actions, postings, schools)
+            enriched = _store_parquet_only(enricher.enrich_with_sql(actions), output)
         else:
             enriched = _store_parquet_and_csv(enricher.enrich(kept_actions(spread(action_lines))), output)
     preview(enriched, 20, "Enriched actions")
@@ -63,5 +66,5 @@ def _store_parquet_only(rows: DataFrame, output: str) -> DataFrame:
     written = write_parquet(rows, f"{output}/parquet")
     if find(rows.sparkSession, f"{output}/csv"):
         announce("Emptying the CSV of an earlier run, which no longer matches the Parquet")
-        write_csv(written.limit(0), f"{output}/csv")
+        write_no_result(rows.sparkSession, f"{output}/csv")
     return written

@@ -13,30 +13,42 @@ from pyspark.sql.types import NumericType
 
 from tabsieve.concurrency import side_by_side
 from tabsieve.functions.fields import ZERO_TEXT, integer_value, is_integer_text
-from tabsieve.operators.lookup import Lookup, left_join, plan_salting
+from tabsieve.operators.actions import ACTION_COLUMNS
+from tabsieve.operators.lookup import Lookup, fact_salts, left_join, plan_salting
+from tabsieve.operators.postings import POSTING_FIELDS
+from tabsieve.sources.tables import SCHOOL_COLUMNS
 
 # The columns of the enriched table, in order.
 ENRICHED_COLUMNS = ("regionId", "region_code", "city_code", "bg", "UserID", "s_JobId", "s_SchoolId", "action")
 
-# The salts spread a hot id over many tasks; see tabsieve.operators.lookup.
-ENRICH_STATEMENT = """
+# Two left joins, whose salts spread a hot id over many tasks; see tabsieve.operators.lookup. The names in braces
+# are the parsed inputs with the columns that the salts need, which exist only for this statement.
+ENRICH_STATEMENT = f"""
 WITH a AS (
-    SELECT *, size(job_salts) > 1 AS is_job_copy, size(school_salts) > 1 AS is_school_copy
-    FROM parsed_actions
-    LATERAL VIEW OUTER explode(job_salts) AS job_salt
-    LATERAL VIEW OUTER explode(school_salts) AS school_salt
+    SELECT *, explode_outer({fact_salts("job_grid", "s_JobId", "line_id")}) AS job_salt
+    FROM {{actions}}
     WHERE bg = '0' OR bg RLIKE :zero_text
 ),
-p AS (SELECT *, explode_outer(salts) AS salt FROM parsed_postings),
-s AS (SELECT *, explode_outer(salts) AS salt FROM parsed_schools)
-SELECT p.regionId, s.region_code, s.city_code, a.bg, a.UserID, a.s_JobId, a.s_SchoolId, a.action
-FROM a
-LEFT JOIN p ON a.s_JobId = p.JobId AND a.job_salt = p.salt
-LEFT JOIN s ON a.school_key = s.id AND a.school_salt = s.salt
-WHERE (p.JobId IS NOT NULL OR NOT a.is_job_copy) AND (s.id IS NOT NULL OR NOT a.is_school_copy)
+p AS (SELECT *, explode_outer(salts) AS salt FROM {{postings}}),
+s AS (SELECT *, explode_outer(salts) AS salt FROM {{schools}}),
+j AS (
+    SELECT a.*, p.regionId, explode_outer({fact_salts("school_grid", "school_key", "line_id, row_id")}) AS school_salt
+    FROM a LEFT JOIN p ON a.s_JobId = p.JobId AND a.job_salt = p.salt
+    WHERE p.JobId IS NOT NULL OR coalesce(job_grid.lookup_parts, 1) = 1
+)
+SELECT j.regionId, s.region_code, s.city_code, j.bg, j.UserID, j.s_JobId, j.s_SchoolId, j.action
+FROM j LEFT JOIN s ON j.school_key = s.id AND j.school_salt = s.salt
+WHERE s.id IS NOT NULL OR coalesce(school_grid.lookup_parts, 1) = 1
 """
 
 
+def offer_views(actions: DataFrame, postings: DataFrame, schools: DataFrame) -> None:
+    """Name every row of the parsed inputs ``parsed_actions``, ``parsed_postings`` and ``parsed_schools`` for SQL."""
+    actions.select(*ACTION_COLUMNS).drop("line_id").createOrReplaceTempView("parsed_actions")
+    postings.select(*POSTING_FIELDS).createOrReplaceTempView("parsed_postings")
+    schools.select(*SCHOOL_COLUMNS).createOrReplaceTempView("parsed_schools")
+
+
 def with_numeric_ids(schools: DataFrame) -> DataFrame:
     """Make schools whose ids are stored as text match by number, so that '01' and '+1' both find '1'."""
     return schools.withColumn("id", integer_value(F.col("id")))
@@ -82,16 +94,16 @@ class Enricher:
         return left_join(actions, self.jobs, self.schools, *more)
 
     def enrich_with_sql(self, actions: DataFrame) -> DataFrame:
-        """Group 0 of the valid actions, enriched by one SQL statement.
-
-        It reads the views ``parsed_actions``, ``parsed_postings`` and ``parsed_schools``, which stay in the session.
-        """
+        """Group 0 of the valid actions, enriched by one SQL statement."""
         by_job, by_school = plan_salting(actions, [self.jobs, self.schools])
-        salted = by_school.salt_facts(by_job.salt_facts(actions, "job_salts"), "school_salts")
-        salted.withColumn("school_key", self.schools.on).createOrReplaceTempView("parsed_actions")
-        by_job.salt_lookup().createOrReplaceTempView("parsed_postings")
-        by_school.salt_lookup().createOrReplaceTempView("parsed_schools")
-        return actions.sparkSession.sql(ENRICH_STATEMENT, args={"zero_text": ZERO_TEXT})
+        keyed = by_job.with_grid(actions, self.jobs.on, "job_grid").withColumn("school_key", self.schools.on)
+        return actions.sparkSession.sql(
+            ENRICH_STATEMENT,
+            args={"zero_text": ZERO_TEXT},
+            actions=by_school.with_grid(keyed, F.col("school_key"), "school_grid"),
+            postings=by_job.salt_lookup(),
+            schools=by_school.salt_lookup(),
+        )
 
 
 def job_copies(postings: DataFrame, *columns: str) -> DataFrame:

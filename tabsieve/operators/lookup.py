@@ -5,8 +5,9 @@ key and a salt. The salts of a hot key form a grid: its facts are dealt to the r
 columns. A fact is copied to every salt in its row, a lookup row to every salt in its column, so each fact
 meets each lookup row exactly once and no task receives much more than its share, whichever side is hot.
 
-An ordinary key has a single salt and is not copied. Samples only choose the size of the grids; they have no
-influence on the joined rows.
+An ordinary key has a single salt and is not copied. The rows that one join makes of a fact are dealt out one by
+one in the next, and count as so many when its grids are sized. Samples only choose the size of the grids; they
+have no influence on the joined rows.
 """
 
 from collections.abc import Sequence
@@ -39,6 +40,9 @@ _SAMPLE_SHARE = 0.01
 _PARTS_PER_TASK = 4
 _MIN_SAMPLED_ROWS_PER_PART = 20
 
+# A lookup key that is in the sample so often multiplies its facts enough to matter to later joins.
+_MIN_SAMPLED_COPIES = 3
+
 # A batch is small if it has at most so many facts per lookup row.
 _SMALL_BATCH = 0.2
 
@@ -108,6 +112,14 @@ def _join_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fact_salts(grid: str, key: str, identity: str) -> str:
+    """SQL for the salts of a fact: the row of its grid to which a hash of ``identity`` deals it."""
+    first = f"pmod(hash({identity}), {grid}.fact_parts) * {grid}.lookup_parts"
+    # A null key matches nothing, so its rows may go anywhere.
+    single = f"array(if({key} IS NULL, hash({identity}), 0))"
+    return f"if({grid} IS NULL, {single}, sequence({first}, {first} + {grid}.lookup_parts - 1))"
+
+
 @dataclass(frozen=True)
 class Salting:
     """The salts for joining one lookup. ``hot_keys`` has the ``fact_parts`` and ``lookup_parts`` of each grid."""
@@ -115,39 +127,35 @@ class Salting:
     lookup: Lookup
     hot_keys: DataFrame | None = None
 
-    def salt_facts(self, facts: DataFrame, name: str) -> DataFrame:
-        """The facts with their salts in the array ``name``. No row is copied yet."""
-        # A null key matches nothing, so its rows may go anywhere.
-        single = F.when(self.lookup.on.isNull(), F.hash("line_id")).otherwise(0)
-        first = F.pmod(F.hash("line_id"), "fact_parts") * F.col("lookup_parts")
-        grid_row = F.sequence(first, first + F.col("lookup_parts") - 1)
-        return self._with_salts(facts, self.lookup.on, name, single, grid_row)
+    def with_grid(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """Add the size of each row's grid as the struct ``name``, which is null for an ordinary key."""
+        if self.hot_keys is None:
+            return rows.withColumn(name, F.lit(None).cast("struct<fact_parts: bigint, lookup_parts: bigint>"))
+        # The number of hot keys is bounded by the number of join tasks; see _salting.
+        grids = F.broadcast(self.hot_keys.select("hot_key", F.struct("fact_parts", "lookup_parts").alias(name)))
+        return rows.join(grids, key == F.col("hot_key"), "left").drop("hot_key")
 
     def salt_lookup(self) -> DataFrame:
-        """The lookup's rows with their ``salts``. No row is copied yet."""
-        first = F.pmod(F.hash("row_id"), "lookup_parts")
-        grid_column = F.sequence(first, F.col("fact_parts") * F.col("lookup_parts") - 1, "lookup_parts")
-        salted = self._with_salts(_numbered(self.lookup), F.col(self.lookup.key), "salts", F.lit(0), grid_column)
-        return salted.drop("row_id").hint(self.lookup.strategy)
+        """The lookup's rows with their ``salts`` and a ``row_id``. No row is copied yet."""
+        first, last = "pmod(hash(row_id), grid.lookup_parts)", "grid.fact_parts * grid.lookup_parts - 1"
+        salts = F.expr(f"if(grid IS NULL, array(0), sequence({first}, {last}, grid.lookup_parts))")
+        gridded = self.with_grid(_numbered(self.lookup), F.col(self.lookup.key), "grid")
+        return gridded.withColumn("salts", salts).drop("grid").hint(self.lookup.strategy)
 
     def left_join(self, facts: DataFrame) -> DataFrame:
+        """The facts must have an ``identity`` to be dealt by. Each joined row gets one of its own."""
         key = F.col(self.lookup.key)
-        left = self.salt_facts(facts, "fact_salts").selectExpr(
-            "*", "size(fact_salts) > 1 AS is_copy", "explode_outer(fact_salts) AS fact_salt"
+        left = self.with_grid(facts.withColumn("fact_key", self.lookup.on), F.col("fact_key"), "grid").selectExpr(
+            "*",
+            "coalesce(grid.lookup_parts > 1, false) AS is_copy",
+            f"explode_outer({fact_salts('grid', 'fact_key', 'identity')}) AS fact_salt",
         )
         right = self.salt_lookup().selectExpr("*", "explode_outer(salts) AS salt")
         joined = left.join(right, (self.lookup.on == key) & (F.col("fact_salt") == F.col("salt")), "left")
         added = [name for name in self.lookup.rows.columns if name != self.lookup.key]
         # A fact is copied only if its key is known, so a salt without lookup rows is not a missing match.
-        return joined.where(key.isNotNull() | ~F.col("is_copy")).select(*facts.columns, *added)
-
-    def _with_salts(self, rows: DataFrame, key: Column, name: str, single: Column, if_hot: Column) -> DataFrame:
-        if self.hot_keys is None:
-            return rows.withColumn(name, F.array(single))
-        # The number of hot keys is bounded by the number of join tasks; see _salting.
-        marked = rows.join(F.broadcast(self.hot_keys), key == F.col("hot_key"), "left")
-        salts = F.when(F.isnull("hot_key"), F.array(single)).otherwise(if_hot)
-        return marked.select(*rows.columns, salts.alias(name))
+        matched = joined.where(key.isNotNull() | ~F.col("is_copy"))
+        return matched.withColumn("identity", F.hash("identity", "row_id")).select(*facts.columns, *added)
 
 
 def left_join(facts: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -174,6 +182,7 @@ def counted_left_join(facts: DataFrame, *lookups: Lookup) -> DataFrame:
 
 
 def _join_all(facts: DataFrame, saltings: Sequence[Salting]) -> DataFrame:
+    facts = facts.withColumn("identity", F.hash("line_id"))
     # Broadcast joins come last, so that the rows and columns which they add are not shuffled.
     for salting in sorted(saltings, key=lambda salting: salting.lookup.is_broadcast):
         lookup = salting.lookup
@@ -181,39 +190,62 @@ def _join_all(facts: DataFrame, saltings: Sequence[Salting]) -> DataFrame:
             facts = facts.join(F.broadcast(lookup.rows), lookup.on == F.col(lookup.key), "left").drop(lookup.key)
         else:
             facts = salting.left_join(facts)
-    return facts
+    return facts.drop("identity")
 
 
 def plan_salting(facts: DataFrame, lookups: Sequence[Lookup]) -> list[Salting]:
-    """The salting of each lookup, from one sample of the facts. A broadcast join has no use for grids."""
+    """The salting of each lookup, for joins in this order. A broadcast join has no use for grids."""
     if all(lookup.is_broadcast for lookup in lookups):
         return [Salting(lookup) for lookup in lookups]
 
-    keys = {f"key{number}": lookup for number, lookup in enumerate(lookups)}
-    with cached(_sample(facts, "line_id").select([keys[name].on.alias(name) for name in keys])) as sample:
-        count = sample.count()
-        steps = [partial(_salting, lookup, sample.select(name), count) for name, lookup in keys.items()]
-        return side_by_side(facts.sparkSession, *steps)
+    keys = [lookup.on.alias(f"key{number}") for number, lookup in enumerate(lookups)]
+    with cached(_sample(facts, "line_id").select(keys)) as sample:
+        sampled = sample.count()
+
+        def plan(number: int, lookup: Lookup) -> Salting:
+            if lookup.is_broadcast:
+                return Salting(lookup)
+            weights, weight = sample.select(f"key{number}", F.lit(1)), sampled
+            for earlier in lookups[:number]:
+                if (multiplied := _multiplied(facts, earlier, lookup.on)) is not None:
+                    weights, weight = weights.union(multiplied), weight + multiplied.agg(total("weight")).first()[0]
+            return _salting(lookup, weights, weight)
+
+        return side_by_side(facts.sparkSession, *(partial(plan, *pair) for pair in enumerate(lookups)))
+
+
+def _multiplied(facts: DataFrame, lookup: Lookup, later_key: Column) -> DataFrame | None:
+    """By later key, the ``weight`` in sampled rows of what the lookup's most repeated keys make of the facts.
+
+    A single fact can become very many rows, so this reads all facts, but only if there are such keys.
+    """
+    copies = _sample(_numbered(lookup), "row_id").groupBy(F.col(lookup.key).alias("repeated_key")).count()
+    repeated = copies.where(F.col("count") >= _MIN_SAMPLED_COPIES)
+    if repeated.isEmpty():
+        return None
+    parts = _PARTS_PER_TASK * _join_tasks(facts.sparkSession)
+    most_repeated = F.broadcast(repeated.orderBy(F.desc("count")).limit(parts))
+    named = facts.select(lookup.on.alias("repeated_key"), later_key.alias("key")).join(most_repeated, "repeated_key")
+    return checkpointed(named.groupBy("key").agg(F.sum("count").alias("weight")))
 
 
-def _salting(lookup: Lookup, fact_keys: DataFrame, fact_count: int) -> Salting:
+def _salting(lookup: Lookup, fact_weights: DataFrame, fact_weight: int) -> Salting:
     """Cut each side's sample into equal parts, a few per task. A key is hot if it fills more than one.
 
     There cannot be more such keys than parts, however large the tables.
     """
-    if lookup.is_broadcast:
-        return Salting(lookup)
-    parts = _PARTS_PER_TASK * _join_tasks(fact_keys.sparkSession)
+    parts = _PARTS_PER_TASK * _join_tasks(fact_weights.sparkSession)
 
-    def parts_filled(side: str, count: float) -> Column:
-        filled = F.ceil(F.count_if(F.col("side") == side) / max(count / parts, _MIN_SAMPLED_ROWS_PER_PART))
+    def parts_filled(side: str, weight: float) -> Column:
+        own = total(F.when(F.col("side") == side, F.col("weight")))
+        filled = F.ceil(own / max(weight / parts, _MIN_SAMPLED_ROWS_PER_PART))
         return F.greatest(filled, F.lit(1)).alias(f"{side}_parts")
 
-    lookup_keys = _sample(_numbered(lookup), "row_id").select(lookup.key)
+    sides = {"fact": fact_weights, "lookup": _sample(_numbered(lookup), "row_id").select(lookup.key, F.lit(1))}
     grids = (
-        union_named({"fact": fact_keys.toDF("hot_key"), "lookup": lookup_keys.toDF("hot_key")}, "side")
+        union_named({side: weights.toDF("hot_key", "weight") for side, weights in sides.items()}, "side")
         .groupBy("hot_key")
-        .agg(parts_filled("fact", fact_count), parts_filled("lookup", lookup.row_count * _SAMPLE_SHARE))
+        .agg(parts_filled("fact", fact_weight), parts_filled("lookup", lookup.row_count * _SAMPLE_SHARE))
     )
     return Salting(lookup, checkpointed(grids.where("fact_parts * lookup_parts > 1")))
 

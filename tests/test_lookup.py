@@ -140,4 +140,14 @@ def test_both_forms_of_the_enrichment_are_exact_on_grids(spark, finest_grids):
     enricher = Enricher.prepare(postings, schools)
     assert_same_rows(enricher.enrich(actions.where("bg = '0'")).select(*ENRICHED_COLUMNS).collect(), expected)
     assert_same_rows(enricher.enrich_with_sql(actions).collect(), expected)
-    assert [spark.table(f"parsed_{view}").count() for view in ("actions", "postings", "schools")] == [120, 30, 20]
+
+
+@pytest.mark.parametrize("form", [Enricher.enrich, Enricher.enrich_with_sql], ids=["dataframe", "sql"])
+def test_a_school_that_the_job_join_makes_hot_is_spread(spark, many_tasks, form):
+    ids = [f"string(id) AS {name}" for name in ("UserID", "s_JobId", "s_SchoolId")]
+    actions = spark.range(900).selectExpr("id AS line_id", "'0' AS bg", *ids, "'view' AS action")
+    postings = table(spark, 150_000, HOT, 900).toDF("regionId", "JobId")
+    schools = spark.range(900).selectExpr("string(id) AS id", "'201' AS region_code", "'020101' AS city_code")
+    enriched = form(Enricher.prepare(postings, schools), actions)
+    assert enriched.where("region_code = '201' AND regionId IS NOT NULL").count() == 150_000
+    assert largest_share(enriched) < 0.1

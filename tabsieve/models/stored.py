@@ -18,6 +18,11 @@ def _fits(layout: Layout) -> Column:
     return F.size("weights") == layout.feature_count
 
 
+def newest_usable(saved_models: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """The row with the greatest ``model_id`` of those with one weight per feature, if there is one."""
+    return saved_models.where(_fits(layout)).orderBy(F.desc("model_id")).limit(1)
+
+
 class StoredModels:
     """The usable rows of a ``saved_models`` table: those with one weight per feature of the layout."""
 
@@ -34,12 +39,16 @@ class StoredModels:
     @classmethod
     def newest(cls, saved_models: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Self:
         """Only the usable model with the greatest ``model_id`` as of now, if there is one."""
-        return cls(saved_models.where(_fits(layout)).orderBy(F.desc("model_id")).limit(1), layout)
+        return cls(newest_usable(saved_models, layout), layout)
 
     @property
     def ids(self) -> DataFrame:
         return self._rows.select("model_id")
 
+    def signatures(self) -> list[str]:
+        """Each model's id with a hash of its numbers, by which a later run can tell that it is the same."""
+        return [row[0] for row in self._rows.selectExpr("model_id || '-' || hex(xxhash64(*))").collect()]
+
     def score(self, lines: DataFrame) -> DataFrame:
         """One row per model and well-formed line. Each line is parsed once, however many models there are."""
         score = logistic_score(self.layout.features, F.col("weights"), F.col("intercept"))

@@ -33,7 +33,7 @@ def stream_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     output = scratch_folder(spark, "stream")
     actions.start_log_health(spark, DataFolder(spark, data_dir).path("action_log"), output).awaitTermination()
-    return spark.read.parquet(f"{output}/health")
+    return actions.health_table(output).read(spark)
 
 
 LOG_HEALTH_SQL = f"""{WITH_PARSED_INPUTS}
@@ -99,7 +99,7 @@ def stream_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = DataFolder(spark, data_dir).paths("test_lines", "saved_models")
     output = scratch_folder(spark, "stream")
     scores.start_threshold_report(spark, *paths, output).awaitTermination()
-    return spark.read.parquet(f"{output}/report").select(*REPORT_COLUMNS)
+    return scores.report_table(output).read(spark).select(*REPORT_COLUMNS)
 
 
 NEWEST_REPORT_SQL = f"""{WITH_PARSED_INPUTS}

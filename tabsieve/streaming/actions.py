@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabsieve.concurrency import meanwhile
 from tabsieve.functions.times import utc_day, utc_hour
 from tabsieve.operators.actions import action_outcomes, kept_actions, rejected_actions
 from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
 from tabsieve.operators.postings import valid_postings
 from tabsieve.operators.regions import daily_counts, dated_actions, job_regions
 from tabsieve.sources.lines import LOG_SCHEMA, read_lines, stream_lines
-from tabsieve.sources.results import write_parquet
+from tabsieve.sources.scratch import cached
 from tabsieve.sources.tables import read_schools
-from tabsieve.streaming.runner import CATCH_UP, Pace, start
-from tabsieve.streaming.tables import AppendTable, UpsertTable
+from tabsieve.streaming.runner import CATCH_UP, Pace, reading_once, start
+from tabsieve.streaming.tables import AppendTable, SnapshotTable, UpsertTable
 
 
 def enriched_table(output: str) -> AppendTable:
@@ -43,13 +42,18 @@ def start_enrichment(
     enricher = Enricher.prepare(postings, read_schools(spark, schools_path))
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        with meanwhile(spark, lambda: rejected_table(output).append(rejected_actions(lines), batch_id)):
-            actions = kept_actions(lines)
+        with cached(kept_actions(lines).drop("action_time", "arrived_at")) as actions:
             enriched = enricher.narrowed_to(actions).enrich(actions).select("line_id", *ENRICHED_COLUMNS)
             enriched_table(output).append(enriched, batch_id)
 
     log = stream_lines(spark, actions_path, LOG_SCHEMA, pace.files_per_batch)
-    return start(log, store, f"{output}/checkpoints/enriched", pace)
+    per_batch = reading_once(store, rejected_actions, rejected_table(output))
+    return start(log, per_batch, f"{output}/checkpoints/enriched", pace)
+
+
+def health_table(output: str) -> SnapshotTable:
+    """The table that ``start_log_health`` writes."""
+    return SnapshotTable(f"{output}/health")
 
 
 def start_log_health(
@@ -65,11 +69,7 @@ def start_log_health(
         .groupBy(utc_day(arrived_at).alias("arrival_day"), utc_hour(arrived_at).alias("arrival_hour"), "outcome")
         .agg(F.count("*").alias("line_count"))
     )
-
-    def store(rows: DataFrame, _batch_id: int) -> None:
-        write_parquet(rows, f"{output}/health")
-
-    return start(counts, store, f"{output}/checkpoints/health", pace, "complete")
+    return start(counts, health_table(output).replace, f"{output}/checkpoints/health", pace, "complete")
 
 
 def daily_counts_table(output: str) -> UpsertTable:
@@ -80,12 +80,16 @@ def daily_counts_table(output: str) -> UpsertTable:
 def start_daily_counts(
     spark: SparkSession, actions_path: str, postings_path: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Count enriched actions per day of action and job region; late lines correct the day they belong to."""
+    """Count enriched actions per day of action and job region; late lines correct the day they belong to.
+
+    Malformed lines go to ``<output>/rejected_by_daily_counts``.
+    """
     regions = job_regions(valid_postings(read_lines(spark, postings_path)))
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        actions = kept_actions(lines)
-        daily_counts_table(output).upsert(dated_actions(actions, regions.narrowed_to(actions)), batch_id)
+        with cached(kept_actions(lines).select("line_id", "s_JobId", "action_time")) as actions:
+            daily_counts_table(output).upsert(dated_actions(actions, regions.narrowed_to(actions)), batch_id)
 
     log = stream_lines(spark, actions_path, LOG_SCHEMA, pace.files_per_batch)
-    return start(log, store, f"{output}/checkpoints/daily_counts", pace)
+    per_batch = reading_once(store, rejected_actions, AppendTable(f"{output}/rejected_by_daily_counts"))
+    return start(log, per_batch, f"{output}/checkpoints/daily_counts", pace)

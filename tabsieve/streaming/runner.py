@@ -6,7 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tabsieve.concurrency import meanwhile
 from tabsieve.session import settings
+from tabsieve.sources.lines import numbered
+from tabsieve.sources.scratch import cached
+from tabsieve.streaming.tables import AppendTable
+
+Store = Callable[[DataFrame, int], object]
 
 # A stream of running totals has a state store per shuffle partition, and every batch writes files for each one.
 # The totals here are a few rows, so a cluster's thousands of partitions would be nearly all overhead.
@@ -24,9 +30,7 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def start(
-    rows: DataFrame, store: Callable[[DataFrame, int], object], checkpoint: str, pace: Pace, mode: str = "append"
-) -> StreamingQuery:
+def start(rows: DataFrame, store: Store, checkpoint: str, pace: Pace, mode: str = "append") -> StreamingQuery:
     """Hand ``store`` each batch's new rows or, in 'complete' mode, all running totals.
 
     Starting again with the same ``checkpoint`` folder resumes where the stream stopped.
@@ -39,3 +43,17 @@ def start(
     # The stream keeps its own copy of the settings that it was started with.
     with settings(rows.sparkSession, _FEW_STATE_STORES if mode == "complete" else {}):
         return writer.foreachBatch(store).start()
+
+
+def reading_once(store: Store, reject: Callable[[DataFrame], DataFrame], rejected: AppendTable) -> Store:
+    """Wrap ``store`` so that a batch's files are read a single time, and what ``reject`` picks is set aside."""
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # Two jobs that met an empty cache at the same time would both read the files.
+            batch.count()
+            lines = numbered(batch)
+            with meanwhile(batch.sparkSession, lambda: rejected.append(reject(lines), batch_id)):
+                store(lines, batch_id)
+
+    return store_batch

@@ -1,9 +1,10 @@
 """Streams over feature lines. Of a table of stored models, they use the newest that is usable at the start."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tabsieve.concurrency import meanwhile
 from tabsieve.models.base import Model
 from tabsieve.models.kinds import load_model
 from tabsieve.models.stored import StoredModels
@@ -11,11 +12,13 @@ from tabsieve.operators.features import rejected_features
 from tabsieve.operators.frames import including
 from tabsieve.operators.thresholds import tally, threshold_report
 from tabsieve.operators.users import merge_users, user_lines
+from tabsieve.sources.files import find, leave_marker
 from tabsieve.sources.lines import LINE_SCHEMA, is_table, stream_lines
-from tabsieve.sources.results import write_parquet
 from tabsieve.sources.tables import read_saved_models
-from tabsieve.streaming.runner import CATCH_UP, Pace, start
-from tabsieve.streaming.tables import AppendTable, UpsertTable
+from tabsieve.streaming.runner import CATCH_UP, Pace, reading_once, start
+from tabsieve.streaming.tables import AppendTable, SnapshotTable, UpsertTable
+
+_MODEL_MARKER = "_MODEL_"
 
 
 def scores_table(output: str) -> AppendTable:
@@ -48,11 +51,30 @@ def _append_scores(
     layout = model.layout.for_scoring()
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        with meanwhile(spark, lambda: rejected_table(output).append(rejected_features(lines, layout), batch_id)):
-            scores_table(output).append(model.score(lines).drop(*layout.features), batch_id)
+        scores_table(output).append(model.score(lines).drop(*layout.features), batch_id)
 
     arriving = stream_lines(spark, lines_path, LINE_SCHEMA, pace.files_per_batch)
-    return start(arriving, store, f"{output}/checkpoints/scores", pace)
+    per_batch = reading_once(store, partial(rejected_features, layout=layout), rejected_table(output))
+    return start(arriving, per_batch, f"{output}/checkpoints/scores", pace)
+
+
+def _same_model_as_before(spark: SparkSession, models_path: str, checkpoint: str) -> StoredModels:
+    """The newest usable model, for a stream whose table sums up all lines so far and so cannot mix two models."""
+    model = StoredModels.newest(read_saved_models(spark, models_path))
+    (signature,) = model.signatures() or ["none"]
+    for marker in find(spark, f"{checkpoint}/{_MODEL_MARKER}*"):
+        if (earlier := marker.rpartition(_MODEL_MARKER)[2]) != signature:
+            raise ValueError(
+                f"The stream in {checkpoint} has scored with model {earlier}, but the newest is now {signature}. "
+                "Give it a new output folder to score all lines again, or a table that ends with the earlier model."
+            )
+    leave_marker(spark, f"{checkpoint}/{_MODEL_MARKER}{signature}")
+    return model
+
+
+def report_table(output: str) -> SnapshotTable:
+    """The table that ``start_threshold_report`` writes."""
+    return SnapshotTable(f"{output}/report")
 
 
 def start_threshold_report(
@@ -60,15 +82,16 @@ def start_threshold_report(
 ) -> StreamingQuery:
     """Refresh the ten-threshold report in ``<output>/report`` after every batch.
 
-    The state is eleven tallies per model. If a restart finds a newer model, that one gets rows of its own.
+    The state is eleven tallies. They belong to one model, so a restart that finds another is refused.
     """
-    model = StoredModels.newest(read_saved_models(spark, models_path))
+    checkpoint = f"{output}/checkpoints/report"
+    model = _same_model_as_before(spark, models_path, checkpoint)
     lines = stream_lines(spark, lines_path, LINE_SCHEMA, pace.files_per_batch)
 
-    def store(tallies: DataFrame, _batch_id: int) -> None:
-        write_parquet(threshold_report(including(tallies, model.ids), ["model_id"]), f"{output}/report")
+    def store(tallies: DataFrame, batch_id: int) -> None:
+        report_table(output).replace(threshold_report(including(tallies, model.ids), ["model_id"]), batch_id)
 
-    return start(tally(model.score(lines), ["model_id"]), store, f"{output}/checkpoints/report", pace, "complete")
+    return start(tally(model.score(lines), ["model_id"]), store, checkpoint, pace, "complete")
 
 
 def user_scores_table(output: str) -> UpsertTable:
@@ -79,13 +102,19 @@ def user_scores_table(output: str) -> UpsertTable:
 def start_user_scores(
     spark: SparkSession, lines_path: str, models_path: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep each user's latest score and number of lines. An older line never replaces a newer one's score."""
+    """Keep each user's latest score and number of lines. An older line never replaces a newer one's score.
+
+    All scores are of one model, so a restart that finds another is refused. Malformed lines go to
+    ``<output>/rejected_by_user_scores``.
+    """
     if not is_table(lines_path):
         raise ValueError("Text files do not say which line is the later one; give a Parquet table of lines.")
-    model = StoredModels.newest(read_saved_models(spark, models_path))
+    checkpoint = f"{output}/checkpoints/user_scores"
+    model = _same_model_as_before(spark, models_path, checkpoint)
 
     def store(lines: DataFrame, batch_id: int) -> None:
         user_scores_table(output).upsert(user_lines(model.score(lines)), batch_id)
 
     arriving = stream_lines(spark, lines_path, LINE_SCHEMA, pace.files_per_batch)
-    return start(arriving, store, f"{output}/checkpoints/user_scores", pace)
+    per_batch = reading_once(store, rejected_features, AppendTable(f"{output}/rejected_by_user_scores"))
+    return start(arriving, per_batch, checkpoint, pace)

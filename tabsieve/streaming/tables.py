@@ -1,6 +1,6 @@
 """Parquet tables that a stream can write to exactly once.
 
-After a stop, Spark repeats the unfinished batch with the same id and the same lines. Both tables here give
+After a stop, Spark repeats the unfinished batch with the same id and the same lines. The tables here give
 each batch a folder of its own, so that repeating a batch repairs it rather than doubling it.
 """
 
@@ -31,6 +31,28 @@ class AppendTable:
         return spark.read.parquet(self.path).drop("batch_id")
 
 
+@dataclass(frozen=True)
+class SnapshotTable:
+    """A small table that every batch replaces. Readers see the last complete one while the next is written."""
+
+    path: str
+    slots: int = 4
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the table as of a batch. Batches come in order, and the latest may come again."""
+        if _is_new(rows.sparkSession, self.path, batch_id):
+            _commit(rows, self._folder(batch_id), batch_id)
+        else:
+            # Spark saves a batch's running totals only when they are computed.
+            rows.write.format("noop").mode("overwrite").save()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self._folder(_readable_batch(spark, self.path)))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/slot-{batch_id % self.slots}"
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, which may be far too large to rewrite for every batch.
@@ -47,32 +69,45 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table. Batches come in order, and the latest may come again."""
-        spark = rows.sparkSession
-        latest = self._latest_batch(spark)
-        if batch_id == latest:
-            return
-        if batch_id != latest + 1:
-            raise ValueError(f"{self.path} is at batch {latest} and cannot take batch {batch_id}.")
-        if batch_id > 0 and batch_id % self.compact_every == 0:
-            rows = rows.unionByName(self._live_rows(spark, latest))
-        write_parquet(self.merge(rows), self._folder(batch_id))
-        leave_marker(spark, f"{self._folder(batch_id)}/{_BATCH_MARKER}{batch_id}")
+        if _is_new(rows.sparkSession, self.path, batch_id):
+            if batch_id > 0 and batch_id % self.compact_every == 0:
+                rows = rows.unionByName(self._live_rows(rows.sparkSession, batch_id - 1))
+            _commit(self.merge(rows), self._folder(batch_id), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last complete batch."""
-        latest = self._latest_batch(spark)
-        if latest < 0:
-            raise FileNotFoundError(f"No batch has been stored in {self.path}.")
+        latest = _readable_batch(spark, self.path)
         rows = self._live_rows(spark, latest)
         return self.merge(rows) if latest % self.compact_every else rows
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/slot-{batch_id % (2 * self.compact_every)}"
 
-    def _latest_batch(self, spark: SparkSession) -> int:
-        markers = find(spark, f"{self.path}/slot-*/{_BATCH_MARKER}*")
-        return max((int(marker.rpartition(_BATCH_MARKER)[2]) for marker in markers), default=-1)
-
     def _live_rows(self, spark: SparkSession, latest: int) -> DataFrame:
         batches = range(latest - latest % self.compact_every, latest + 1)
         return spark.read.parquet(*map(self._folder, batches))
+
+
+def _latest_batch(spark: SparkSession, path: str) -> int:
+    markers = find(spark, f"{path}/slot-*/{_BATCH_MARKER}*")
+    return max((int(marker.rpartition(_BATCH_MARKER)[2]) for marker in markers), default=-1)
+
+
+def _readable_batch(spark: SparkSession, path: str) -> int:
+    if (latest := _latest_batch(spark, path)) < 0:
+        raise FileNotFoundError(f"No batch has been stored in {path}.")
+    return latest
+
+
+def _is_new(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether the batch is the next one rather than the latest again."""
+    latest = _latest_batch(spark, path)
+    if batch_id not in (latest, latest + 1):
+        raise ValueError(f"{path} is at batch {latest} and cannot take batch {batch_id}.")
+    return batch_id > latest
+
+
+def _commit(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Readers take no notice of a folder until it has its marker."""
+    write_parquet(rows, folder)
+    leave_marker(rows.sparkSession, f"{folder}/{_BATCH_MARKER}{batch_id}")

@@ -17,7 +17,7 @@ from tabsieve.plans import inputs, streams
 from tabsieve.session import settings
 from tabsieve.streaming import actions, runner, scores, tables
 from tabsieve.streaming.runner import Pace
-from tabsieve.streaming.tables import AppendTable, UpsertTable
+from tabsieve.streaming.tables import AppendTable, SnapshotTable, UpsertTable
 from tests import odd_rows
 from tests.helpers import (
     action,
@@ -45,7 +45,7 @@ STREAMS = {
     actions.start_log_health: (
         "action_log",
         [],
-        lambda spark, output: spark.read.parquet(f"{output}/health"),
+        lambda spark, output: actions.health_table(output).read(spark),
         streams.LOG_HEALTH_SQL,
     ),
     actions.start_daily_counts: (
@@ -63,7 +63,7 @@ STREAMS = {
     scores.start_threshold_report: (
         "test_lines",
         ["saved_models"],
-        lambda spark, output: spark.read.parquet(f"{output}/report").select(*REPORT_COLUMNS),
+        lambda spark, output: scores.report_table(output).read(spark).select(*REPORT_COLUMNS),
         streams.NEWEST_REPORT_SQL,
     ),
     scores.start_user_scores: (
@@ -128,6 +128,43 @@ def test_small_batches_against_tables_too_large_to_broadcast(spark, tmp_path, st
     assert_matches_sql(read(spark, output), statement, data_dir)
 
 
+@pytest.mark.parametrize("start", STREAMS, ids=lambda start: start.__name__)
+def test_each_batch_is_read_once(spark, odd_dir, tmp_path, no_broadcasts, start):
+    table, fixed, _, _ = STREAMS[start]
+    query = start(spark, *(f"{odd_dir}/{name}.parquet" for name in (table, *fixed)), str(tmp_path))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [len(odd_rows.TABLES[table])]
+
+
+@pytest.mark.parametrize("start", [scores.start_threshold_report, scores.start_user_scores], ids=["report", "users"])
+def test_a_restart_with_another_model_is_refused_and_harms_nothing(spark, odd_dir, tmp_path, start):
+    table, _, read, statement = STREAMS[start]
+    landing, output = tmp_path / "landing.parquet", str(tmp_path / "output")
+    deliver(table, landing, 0, 1)
+    start(spark, str(landing), f"{odd_dir}/saved_models.parquet", output).awaitTermination()
+    deliver(table, landing, 2, 3)
+    for newer_or_altered in (20, 5):
+        write_tables(tmp_path, saved_models=[(newer_or_altered, [0.5] * 9, 0.0, None)])
+        with pytest.raises(ValueError, match="has scored with model 5-.*new output folder"):
+            start(spark, str(landing), f"{tmp_path}/saved_models.parquet", output)
+    start(spark, str(landing), f"{odd_dir}/saved_models.parquet", output).awaitTermination()
+    assert_matches_sql(read(spark, output), statement, odd_dir)
+
+
+def test_a_snapshot_stays_readable_while_the_next_is_written(spark, tmp_path, monkeypatch):
+    table, write_parquet, seen = SnapshotTable(str(tmp_path), slots=2), tables.write_parquet, []
+    table.replace(spark.range(1), 0)
+
+    def write_and_read(rows, folder):
+        write_parquet(rows, folder)
+        seen.append(table.read(spark).count())
+
+    monkeypatch.setattr(tables, "write_parquet", write_and_read)
+    for batch_id in (1, 2, 2, 3):
+        table.replace(spark.range(batch_id + 1), batch_id)
+    assert [*seen, table.read(spark).count()] == [1, 2, 3, 4]
+
+
 def test_a_running_stream_picks_up_new_files_and_sets_malformed_lines_aside(spark, odd_dir, tmp_path):
     landing, output = tmp_path / "landing.parquet", str(tmp_path / "output")
     deliver("action_log", landing)
@@ -168,7 +205,7 @@ def test_a_text_line_arrives_when_its_file_was_written(spark, tmp_path):
     os.utime(landing / "log", (written.timestamp(), written.timestamp()))
     actions.start_log_health(spark, str(landing), output).awaitTermination()
     expected = [(written.date(), 23, "kept", 2), (written.date(), 23, "too_few_fields", 1)]
-    assert_same_rows(spark.read.parquet(f"{output}/health").collect(), expected)
+    assert_same_rows(actions.health_table(output).read(spark).collect(), expected)
 
 
 def test_all_streams_can_run_together_into_one_output(spark, odd_dir, tmp_path):
@@ -179,6 +216,8 @@ def test_all_streams_can_run_together_into_one_output(spark, odd_dir, tmp_path):
     for query, (_, _, read, statement) in zip(queries, STREAMS.values()):
         query.awaitTermination()
         assert_matches_sql(read(spark, str(tmp_path)), statement, odd_dir)
+    for same_lines in (("actions", "by_daily_counts"), ("features", "by_user_scores")):
+        assert_same_rows(*(spark.read.parquet(f"{tmp_path}/rejected_{name}").collect() for name in same_lines))
 
 
 def test_running_totals_use_few_state_stores_and_leave_the_session_as_it_was(spark, odd_dir, tmp_path):
@@ -196,7 +235,7 @@ def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path):
         (landing / str(year)).write_text(action())
         os.utime(landing / str(year), (0, datetime(year, 3, 1, tzinfo=UTC).timestamp()))
         actions.start_log_health(spark, str(landing), output).awaitTermination()
-    assert sorted(row.arrival_day.year for row in spark.read.parquet(f"{output}/health").collect()) == [2004, 2024]
+    assert sorted(row.arrival_day.year for row in actions.health_table(output).read(spark).collect()) == [2004, 2024]
 
 
 def test_a_stream_scores_with_a_saved_model_and_its_own_layout(spark, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabsieve.console import print_report
 from tabsieve.functions.scores import LABEL_RULES
-from tabsieve.jobs import backfill, enrich, ingest, score, train
+from tabsieve.jobs import backfill, enrich, ingest, promote, query, score, train, tune
 from tabsieve.models.boosting import Boosting
 from tabsieve.models.logistic import PENALTY
 from tabsieve.operators.features import FEATURE_COUNT
@@ -53,6 +53,8 @@ def _add_enrichment(commands: _Commands) -> None:
     parser = commands.add("enrich", enrich.enrich, *_ENRICH_PATHS)
     parser.add_argument("form", nargs="?", choices=enrich.FORMS, default="dataframe")
 
+    commands.add("sql", query.run_statement, *_ENRICH_PATHS, "statement")
+
     parser = commands.add("backfill", backfill.load_days, *_ENRICH_PATHS)
     parser.add_argument("--first-day", type=date.fromisoformat, help="YYYY-MM-DD; default: the earliest")
     parser.add_argument("--last-day", type=date.fromisoformat, help="included; default: the latest")
@@ -74,26 +76,35 @@ def _print_score_report(spark: SparkSession, **arguments: object) -> None:
 
 
 def _add_training(commands: _Commands) -> None:
-    def add(name: str, job: Callable) -> argparse.ArgumentParser:
-        parser = commands.add(name, job, *_TRAIN_PATHS)
+    def add(name: str, job: Callable, paths: Sequence[str] = _TRAIN_PATHS) -> argparse.ArgumentParser:
+        parser = commands.add(name, job, *paths)
         parser.add_argument("--feature-count", type=int, help=f"default: {FEATURE_COUNT}")
         return parser
 
     add("logistic-plain", train.logistic_plain)
-    for parser in add("logistic-ridge", train.logistic_ridge), add("logistic-three-class", train.logistic_three_class):
+    for parser in (
+        add("logistic-ridge", train.logistic_ridge),
+        add("logistic-three-class", train.logistic_three_class),
+        add("retrain", promote.retrain, ("train_path", "test_path", "models_path", "output")),
+    ):
         parser.add_argument("--penalty", type=float, help=f"default: {PENALTY}")
     for parser in add("boosted-trees", train.boosted_trees), add("boosted-classifier", train.boosted_classifier):
         for setting in fields(Boosting):
             option = "--" + setting.name.replace("_", "-")
             parser.add_argument(option, type=setting.type, help=f"default: {setting.default}")
 
+    parser = add("boosted-tuning", tune.tune_boosted_trees)
+    parser.add_argument("--depths", type=int, nargs="+", help=f"default: {tune.DEPTHS}")
+    parser.add_argument("--learning-rates", type=float, nargs="+", help=f"default: {tune.LEARNING_RATES}")
+    parser.add_argument("--tree-count", type=int, help=f"default: {Boosting.trees}")
+
 
 def _add_scoring(commands: _Commands) -> None:
     commands.add("score", score.score, "model_path", "test_path", "output")
     parser = commands.add("sweep", _print_score_report, "path")
     parser.add_argument("file_format", choices=score.SCORE_READERS)
-    parser.add_argument("--outputs", nargs="+", help="the columns after uid and label; default: score")
-    parser.add_argument("--score-column", help="default: the last of the outputs")
+    parser.add_argument("--outputs", nargs="+", help="the columns after uid and label; default: by the header")
+    parser.add_argument("--score-column", help="default: that of the job which writes such outputs")
     parser.add_argument("--label-rule", choices=LABEL_RULES)
 
 

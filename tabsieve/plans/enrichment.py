@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tabsieve.concurrency import side_by_side
 from tabsieve.jobs.backfill import load_days, read_days
 from tabsieve.jobs.enrich import enrich
+from tabsieve.jobs.query import run_statement
 from tabsieve.models.stored import StoredModels
 from tabsieve.operators import join_audit, regions
 from tabsieve.operators.actions import kept_actions
@@ -48,8 +49,8 @@ def enrich_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_actions_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the enrichment job as one SQL statement over named views.
 
-    The rows are those of ``enrich_actions``, written as Parquet only. The views ``parsed_actions``,
-    ``parsed_postings`` and ``parsed_schools`` stay in the session for further SQL.
+    The rows are those of ``enrich_actions``, written as Parquet only. The whole parsed inputs stay in the
+    session for further SQL, as the views ``parsed_actions``, ``parsed_postings`` and ``parsed_schools``.
     """
     paths = DataFolder(spark, data_dir).paths("action_log", "schools", "job_postings")
     return enrich(spark, *paths, scratch_folder(spark, "enrich"), form="sql")
@@ -255,3 +256,56 @@ FROM (SELECT *, {EACH_THRESHOLD} FROM newest_scores WHERE label IN (0, 1))
 JOIN (SELECT DISTINCT UserID, regionId FROM enriched WHERE regionId IS NOT NULL) ON uid = UserID
 GROUP BY regionId, threshold
 """
+
+
+# Spark SQL. The log is read once, and both sides are counted by id before they meet, so no id can be hot.
+_REGION_OVERVIEW_STATEMENT = """
+WITH named AS (
+    SELECT kind, id, count(*) AS lines
+    FROM (SELECT stack(3, 'job', s_JobId, 'school', s_SchoolId, 'owner', UserID) AS (kind, id) FROM parsed_actions)
+    GROUP BY ALL
+),
+known AS (
+    SELECT 'job' AS kind, JobId AS id, regionId AS region, count(*) AS copies FROM parsed_postings GROUP BY ALL
+    UNION ALL
+    SELECT kind, id, string(region_code), count(*)
+    FROM (SELECT stack(2, 'school', string(id), 'owner', string(user_id)) AS (kind, id), region_code
+          FROM parsed_schools)
+    GROUP BY ALL
+)
+SELECT region,
+       sum(if(kind = 'job', copies, 0)) AS posting_rows,
+       sum(if(kind = 'job' AND lines IS NULL, copies, 0)) AS idle_postings,
+       sum(if(kind = 'school', copies, 0)) AS school_rows,
+       count_if(kind = 'owner' AND id IS NOT NULL) AS owners,
+       count_if(kind = 'owner' AND lines IS NOT NULL) AS active_owners,
+       sum(if(kind = 'school', coalesce(lines, 0), 0)) AS action_lines
+FROM known LEFT JOIN named USING (kind, id)
+GROUP BY region
+"""
+
+
+def sql_region_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report postings, schools, their owners and their activity per region, by SQL over the plain views.
+
+    One row per ``region`` of a posting or a school. ``idle_postings`` are those that no action of any group names,
+    ``active_owners`` have acted anywhere, and ``action_lines`` come from one of the region's schools.
+    """
+    paths = DataFolder(spark, data_dir).paths("action_log", "schools", "job_postings")
+    return run_statement(spark, *paths, scratch_folder(spark, "sql"), _REGION_OVERVIEW_STATEMENT)
+
+
+REGION_OVERVIEW_SQL = f"""{WITH_PARSED_INPUTS},
+valid AS (SELECT * FROM action_lines WHERE reason IS NULL)
+SELECT region,
+       (SELECT count(*) FROM postings WHERE regionId IS NOT DISTINCT FROM region) AS posting_rows,
+       (SELECT count(*) FROM postings
+        WHERE regionId IS NOT DISTINCT FROM region AND JobId NOT IN (SELECT s_JobId FROM valid)) AS idle_postings,
+       (SELECT count(*) FROM schools WHERE region_code IS NOT DISTINCT FROM region) AS school_rows,
+       (SELECT count(DISTINCT user_id) FROM schools WHERE region_code IS NOT DISTINCT FROM region) AS owners,
+       (SELECT count(DISTINCT user_id) FROM schools JOIN valid ON user_id = UserID
+        WHERE region_code IS NOT DISTINCT FROM region) AS active_owners,
+       (SELECT count(DISTINCT line_id) FROM schools JOIN valid ON id = s_SchoolId
+        WHERE region_code IS NOT DISTINCT FROM region) AS action_lines
+FROM (SELECT regionId AS region FROM postings UNION SELECT region_code FROM schools)
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabsieve.jobs import ingest
 from tabsieve.operators.actions import valid_actions
+from tabsieve.operators.drift import drift
 from tabsieve.operators.features import feature_records, labeled_vectors
 from tabsieve.operators.frames import per_source
 from tabsieve.operators.profiles import class_counts, field_counts, group_codes, value_kinds
@@ -197,3 +198,36 @@ FROM (
 )
 GROUP BY source, label_rule
 """
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the label and each feature between training and test lines, to notice a shift before scoring.
+
+    One row per ``field_name``. ``distance`` is the greatest gap between the two shares of values up to any number,
+    and ``outside_range`` counts the test values beyond all training values. Both are null if a side has no lines.
+    """
+    data = DataFolder(spark, data_dir)
+    return drift(feature_records(data.lines("train_lines")), feature_records(data.lines("test_lines")))
+
+
+DRIFT_SQL = f"""{WITH_PARSED_INPUTS},
+field_values AS (
+    SELECT source = 'train_lines' AS is_train, unnest(range(10)) AS field, unnest(numbers[1:10]) AS value FROM records
+),
+shares AS (
+    SELECT *, sum(is_train::INT) OVER up_to / nullif(sum(is_train::INT) OVER whole, 0)
+              - sum((NOT is_train)::INT) OVER up_to / nullif(sum((NOT is_train)::INT) OVER whole, 0) AS gap,
+           value NOT BETWEEN min(if(is_train, value, NULL)) OVER whole
+                         AND max(if(is_train, value, NULL)) OVER whole AS is_outside
+    FROM field_values
+    WINDOW whole AS (PARTITION BY field), up_to AS (PARTITION BY field ORDER BY value)
+)
+SELECT if(field = 0, 'label', 'feature' || field) AS field_name,
+       count(*) FILTER (is_train) AS train_count, count(*) FILTER (NOT is_train) AS test_count,
+       (list(value ORDER BY value) FILTER (is_train))[(train_count + 1) // 2] AS train_median,
+       (list(value ORDER BY value) FILTER (NOT is_train))[(test_count + 1) // 2] AS test_median,
+       max(abs(gap)) AS distance, if(distance IS NULL, NULL, count(*) FILTER (is_outside)) AS outside_range
+FROM (SELECT unnest(range(10)) AS field)
+LEFT JOIN shares USING (field)
+GROUP BY field
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabsieve.console import print_report
-from tabsieve.jobs import train
+from tabsieve.jobs import promote, train, tune
 from tabsieve.jobs.score import score
 from tabsieve.models import selection
 from tabsieve.models.base import Model
@@ -178,7 +178,7 @@ def boosted_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     that it reaches in each tree.
     """
     model = BoostedTrees.fit(DataFolder(spark, data_dir).lines("train_lines"))
-    return model.forest.nodes(spark).drop("gain")
+    return model.forest.nodes(spark).drop("gain", "unit")
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,3 +197,22 @@ def compare_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = DataFolder(spark, data_dir)
     return selection.compare_models(data.lines("train_lines"), data.lines("test_lines"))
+
+
+def boosted_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the boosted model's depth and learning rate by held-out RMSE, and predict from the saved winner.
+
+    One row per candidate, with its RMSE on the fitted, the held-out and the test lines. The ``chosen`` row also has
+    the test RMSE of the pipeline as loaded from its files.
+    """
+    return tune.tune_boosted_trees(spark, *_job_paths(spark, data_dir))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the penalised logistic model, and add it to the stored models only if it beats the newest usable one.
+
+    One row each for the 'candidate' and the 'current' model, with the mean ``log_loss`` on the test lines labelled 0
+    or 1, and which of them is ``in_use`` afterwards. A candidate gets a ``model_id`` only when it is promoted.
+    """
+    paths = DataFolder(spark, data_dir).paths("train_lines", "test_lines", "saved_models")
+    return promote.retrain(spark, *paths, scratch_folder(spark, "retrain"))

@@ -6,12 +6,14 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tabsieve.cli import main
 from tabsieve.plans import enrichment, inputs
 from tabsieve.plans.catalog import PLANS
+from tabsieve.sources.lines import TEXT_ORIGIN
 from tests import by_hand
-from tests.helpers import action, assert_matches_sql, assert_same_rows, run_sql, write_text
+from tests.helpers import action, assert_matches_sql, assert_same_rows, run_sql, table_rows, write_text
 
 CLOCK = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 REPORT_HEADER = "threshold\ttp\tfn\tfp\ttn\tprecision\trecall"
@@ -66,7 +68,7 @@ def test_enrich(spark, run, text, odd_dir, output):
     assert_same_rows(rows, [[value or "" for value in row] for row in expected])
 
     _, rejects = run_sql(inputs.ENRICHMENT_REJECTS_SQL, odd_dir)
-    set_aside = spark.read.parquet(f"{output}/rejected").drop("line_id").collect()
+    set_aside = spark.read.parquet(f"{output}/rejected").drop("line_id", *TEXT_ORIGIN).collect()
     assert_same_rows(set_aside, [(source, *rest) for source, _, *rest in rejects])
     assert f" {len(rejects)} lines were set aside" in printed
     assert re.findall(rf"^{CLOCK} (.+):$", printed, re.M) == ["Actions", "Postings", "Schools", "Enriched actions"]
@@ -79,10 +81,41 @@ def test_enrich_with_sql_writes_no_csv_and_leaves_no_stale_one(spark, run, text,
     assert not (output / "csv").exists()
     run("enrich", *paths)
     run("enrich", *paths, "sql")
-    assert csv_rows(output / "csv")[1] == []
+    assert not list(output.glob("csv/*"))
     assert_matches_sql(spark.read.parquet(f"{output}/parquet"), enrichment.ENRICHED_ACTIONS_SQL, odd_dir)
 
 
+def test_a_rejected_line_of_text_names_its_file_and_line(spark, run, text, odd_dir, output):
+    run("quarantine-enrich", text("action_log"), f"{odd_dir}/job_postings.parquet", output)
+    lines = [row["line"] for row in table_rows(odd_dir, "action_log")]
+    rejected = spark.read.parquet(f"{output}/rejected_by_enrichment").collect()
+    assert {(row.source, row.file) for row in rejected} == {
+        ("action_log", f"file:{text('action_log')}"),
+        ("job_postings", None),
+    }
+    assert all(row.line == lines[row.line_number - 1] for row in rejected if row.file)
+
+
+def test_the_sql_form_leaves_views_of_the_whole_parsed_inputs(spark, run, text, odd_dir, output, no_broadcasts):
+    run("enrich", text("action_log"), f"{odd_dir}/schools.parquet", text("job_postings"), output, "sql")
+    for view, statement in {"actions": inputs.VALID_ACTIONS_SQL, "postings": inputs.VALID_POSTINGS_SQL}.items():
+        assert_matches_sql(spark.table(f"parsed_{view}"), f"SELECT * EXCLUDE (line_id) FROM ({statement})", odd_dir)
+    assert_matches_sql(spark.table("parsed_schools"), "FROM schools", odd_dir)
+
+
+def test_a_plain_statement_over_the_views_gives_the_enriched_rows(spark, run, text, odd_dir, output):
+    paths = (text("action_log"), f"{odd_dir}/schools.parquet", text("job_postings"), output)
+    statement = """
+        SELECT regionId, region_code, city_code, bg, UserID, s_JobId, s_SchoolId, action
+        FROM parsed_actions LEFT JOIN parsed_postings ON s_JobId = JobId LEFT JOIN parsed_schools ON s_SchoolId = id
+        WHERE bg RLIKE '^ *[+-]?0+ *$'
+    """
+    run("sql", *paths, statement)
+    with pytest.raises(AnalysisException):
+        run("sql", *paths, "SELECT no_such_column FROM parsed_actions")
+    assert_matches_sql(spark.read.parquet(f"{output}/result"), enrichment.ENRICHED_ACTIONS_SQL, odd_dir)
+
+
 @pytest.mark.parametrize("form", ["dataframe", "sql"])
 def test_schools_stored_with_integers_match_by_number(spark, run, text, tmp_path, output, form):
     schools = {"id": [1, 1, None], "user_id": [7, 7, 7], "city_code": [20, 21, 22], "region_code": [2, 2, 2]}
@@ -145,13 +178,13 @@ def test_model_jobs(spark, run, text, odd_dir, tmp_path, output, command, option
 
     _, rejects = run_sql(inputs.MODEL_REJECTS_SQL, odd_dir)
     own = [(job, source, *rest) for job, source, _, *rest in rejects if job == command.replace("-", "_")]
-    assert_same_rows(spark.read.parquet(f"{output}/rejected").drop("line_id").collect(), own)
+    assert_same_rows(spark.read.parquet(f"{output}/rejected").drop("line_id", *TEXT_ORIGIN).collect(), own)
 
     run("score", output / "model", text("test_lines"), tmp_path / "later")
     header, rescored = csv_rows(tmp_path / "later" / "scores")
     assert header == ["uid", "label", *outputs] and sorted(rescored) == sorted(rows)
 
-    file_options = ["tsv", "--label-rule", "truncated"] if is_plain else ["csv", "--outputs", *outputs]
+    file_options = ["tsv", "--label-rule", "truncated"] if is_plain else ["csv"]
     assert re.findall(REPORT_LINE, run("sweep", output / "scores", *file_options), re.M) == report
 
 
@@ -169,8 +202,8 @@ def test_variant_model_jobs(run, text, tmp_path, output, command, options, outpu
 
     run("score", output / "model", text("test_lines"), tmp_path / "later")
     assert sorted(csv_rows(tmp_path / "later" / "scores")[1]) == sorted(rows)
-    printed = run("sweep", output / "scores", "csv", "--outputs", *outputs, "--score-column", score_column)
-    assert re.findall(REPORT_LINE, printed, re.M) == report
+    for layout in ([], ["--outputs", *outputs, "--score-column", score_column]):
+        assert re.findall(REPORT_LINE, run("sweep", output / "scores", "csv", *layout), re.M) == report
 
 
 def test_a_saved_model_brings_its_own_feature_count(run, tmp_path, output):

@@ -5,14 +5,15 @@ from pyspark.sql import SparkSession
 
 from tabsieve.session import settings
 from tests import odd_rows
-from tests.helpers import write_tables
+from tests.helpers import physical_plan, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         # No test runs long enough to repay the optimising compiler, and many run the same generated code.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
@@ -33,6 +34,23 @@ def no_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all rows that are written or checkpointed, which a result that reads them back would hide."""
+    plans, frame_class = [], type(spark.range(0))
+
+    def recording(step):
+        def record(frame):
+            plans.append(physical_plan(frame))
+            return step(frame)
+
+        return record
+
+    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
+    monkeypatch.setattr(frame_class, "checkpoint", recording(frame_class.checkpoint))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

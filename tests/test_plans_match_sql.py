@@ -17,6 +17,7 @@ INPUT_PLANS = {
     inputs.group_code_profile: inputs.GROUP_CODES_SQL,
     inputs.zero_filled_values: inputs.VALUE_KINDS_SQL,
     inputs.label_counts: inputs.CLASS_COUNTS_SQL,
+    inputs.feature_drift: inputs.DRIFT_SQL,
     streams.stream_log_health: streams.LOG_HEALTH_SQL,
 }
 JOIN_PLANS = {
@@ -29,6 +30,7 @@ JOIN_PLANS = {
     enrichment.repairable_join_keys: enrichment.REPAIRABLE_KEYS_SQL,
     enrichment.join_fanout_keys: enrichment.FANOUT_KEYS_SQL,
     enrichment.region_flows: enrichment.REGION_FLOWS_SQL,
+    enrichment.sql_region_overview: enrichment.REGION_OVERVIEW_SQL,
     streams.stream_enrich_actions: streams.ENRICHED_LINES_SQL,
     streams.stream_region_daily_actions: streams.DAILY_COUNTS_SQL,
 }
@@ -64,10 +66,12 @@ def each(plans):
 
 
 @each(SQL_OF)
-def test_supplied_tables(spark, medium_dir, plan):
+def test_supplied_tables(spark, medium_dir, stored_plans, plan):
     result = plan(spark, medium_dir)
     assert_matches_sql(result, SQL_OF[plan], medium_dir)
-    assert not [step for step in SLOW_STEPS if step in physical_plan(result)]
+    steps = "\n".join([physical_plan(result), *stored_plans])
+    assert not [step for step in SLOW_STEPS if step in steps]
+    assert plan not in JOIN_PLANS or "Join" in steps
 
 
 @each(SQL_OF)

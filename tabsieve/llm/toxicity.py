@@ -1,94 +1,108 @@
 """Scoring texts for toxicity after their disguised words have been restored.
 
-The score is a noisy OR: each term of a learned lexicon that occurs in the restored text makes it toxic with a
-chance of its own. A term is a word or the stem of one. The lexicon is chosen greedily, each time the term that
-explains the most toxic examples still unexplained, so the harmless words of a much-copied toxic document do
-not get in. The chances are then fitted by expectation-maximisation.
+A term is a restored word or its stem. From the numbers of toxic and clean examples that hold it follows the
+chance that it is a toxic term rather than an ordinary one, and a text's evidence is the sum of those chances.
+A logistic model turns evidence and length into the score. It is fitted with each example left out of the counts
+behind its own evidence, and with one of every group of copies, so that it learns what unseen texts look like.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsieve.functions.scores import sigmoid
 from tabsieve.llm.deobfuscation import Deobfuscator
-from tabsieve.llm.ragged import Words, as_lists, indexed, list_offsets, offsets_of, owners
-from tabsieve.llm.tables import bounded_sample, broadcast_if_small, stored
+from tabsieve.llm.ragged import Words, as_lists, as_structs, indexed, list_offsets, offsets_of, owners
+from tabsieve.llm.tables import broadcast_if_small, stored
 from tabsieve.llm.tasks import chunked_column, chunked_rows, text_of
+from tabsieve.operators.frames import bounded_sample
 
-MAX_TOXIC_EXAMPLES = 20_000
-MAX_CANDIDATE_TERMS = 50_000
+MAX_EXAMPLES = 100_000
+MAX_TERMS = 100_000
 
-_STEM_LENGTHS = (5, 7)
+_STEM_LENGTH = 5
 
-# An example is explained by so many terms. A term must explain so many more examples than it has clean documents.
-_TERMS_PER_EXAMPLE = 3
-_MIN_GAIN = 3
+# Before any example is seen: the share of terms that are toxic, and the share of their documents that are.
+_TOXIC_TERM_PRIOR = 0.001
+_TOXIC_TERM_PRECISION = 0.9
 
-# The chance that a text without any term is toxic, and the clean documents that each term is assumed to have.
-_LEAK = 0.005
-_CLEAN_PRIOR = 0.25
-_FITTING_STEPS = 500
+# Added before the logarithm is taken, so that differences near zero count for little.
+_EVIDENCE_FLOOR = 0.2
+_LENGTH_FLOOR = 50
+
+_PENALTY = 0.1
+_NEWTON_STEPS = 30
+
+# An example is a copy if it has at least so many of the lexicon's terms, and half of its own, from one other.
+_MIN_COPIED_TERMS = 15
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A deobfuscator, and the terms with the chance that each gives. A term that ends in ``-`` is a stem."""
+    """A deobfuscator, the chance that each term is toxic, and the weights of 1, log evidence and log length.
+
+    A term that ends in ``-`` is a stem.
+    """
 
     deobfuscator: Deobfuscator
     lexicon: dict[str, float]
+    weights: np.ndarray
 
     @classmethod
     def fit(
         cls,
         examples: DataFrame,
         deobfuscator: Deobfuscator,
-        max_toxic_examples: int = MAX_TOXIC_EXAMPLES,
-        max_candidate_terms: int = MAX_CANDIDATE_TERMS,
+        max_examples: int = MAX_EXAMPLES,
+        max_terms: int = MAX_TERMS,
     ) -> Self:
         """Learn from rows of ``text`` and a boolean ``toxic``; a row whose label is null is skipped.
 
-        Spark counts the toxic and clean documents of every term over all examples. The lexicon is chosen from
-        the ``max_candidate_terms`` that lean most to toxic, on a sample of at most ``max_toxic_examples`` toxic
-        rows. Without toxic examples it is empty and no text is toxic.
+        Spark counts every term over all examples, and the lexicon holds the ``max_terms`` that lean most to
+        toxic. The logistic model is fitted on a sample of at most ``max_examples`` rows, chosen by a hash.
+        Without toxic examples the lexicon is empty and no text is toxic.
         """
         labelled = examples.where(F.isnotnull("toxic")).select(text_of("text").alias("text"), "toxic")
-        leaning = _term_counts(labelled, deobfuscator).where(F.col("toxic") - F.col("clean") >= _MIN_GAIN)
-        candidates = leaning.orderBy(F.col("clean") - F.col("toxic"), "term").limit(max_candidate_terms).toArrow()
-        terms = candidates["term"].combine_chunks()
-
-        def find_candidates(texts: pa.StringArray) -> pa.ListArray:
-            return _listed_terms(deobfuscator.restored_pieces(texts), terms)
-
-        found = chunked_column(find_candidates, "array<int>", F.col("text")).alias("terms")
-        toxic = stored(labelled.where("toxic").select(F.xxhash64("text").alias("identity"), found), "examples")
-        sample = bounded_sample(toxic, F.col("identity"), max_toxic_examples, toxic_count := toxic.count())
-        sampled = sample.toArrow()["terms"].combine_chunks()
-        example, term = owners(list_offsets(sampled)), sampled.flatten().to_numpy()
-        clean = candidates["clean"].to_numpy() * len(sampled) / max(1, toxic_count)
-
-        is_chosen = _covering_terms(example, term, clean)
-        chances = _noisy_or_chances(example[is_chosen[term]], term[is_chosen[term]], clean)
-        return cls(deobfuscator, dict(zip(terms.filter(is_chosen).to_pylist(), chances[is_chosen].tolist())))
+        leaning = _term_counts(labelled, deobfuscator).where("toxic > clean")
+        counts = leaning.orderBy(F.col("clean") - F.col("toxic"), "term").limit(max_terms).toArrow()
+        terms = counts["term"].combine_chunks()
+
+        found = labelled.select("toxic", F.xxhash64("text").alias("identity"), _findings(deobfuscator, terms))
+        found = stored(found.select("toxic", "identity", "found.*"), "examples")
+        sample = bounded_sample(found, F.col("identity"), max_examples, found.count()).toArrow()
+        originals = sample.filter(~_is_copy(sample))
+        # Copies count once, which takes the harmless words of a much-copied toxic text out of the lexicon.
+        original_share = (_toxic_holders(originals, len(terms)) + 1e-9) / (_toxic_holders(sample, len(terms)) + 1e-9)
+        toxic, clean = counts["toxic"].to_numpy() * original_share, counts["clean"].to_numpy()
+
+        labels, held = originals["toxic"].to_numpy(), originals["terms"].combine_chunks()
+        example, term = owners(list_offsets(held)), held.flatten().to_numpy()
+        base_rate = (labels.sum() + 1) / (len(labels) + 2)
+        without_itself = _chances(toxic[term] - labels[example], clean[term] - ~labels[example], base_rate)
+        features = _features(np.bincount(example, without_itself, len(labels)), originals["words"].to_numpy())
+        lexicon = dict(zip(terms.to_pylist(), _chances(toxic, clean, base_rate).tolist()))
+        return cls(deobfuscator, lexicon, _logistic_weights(features, labels))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``score``, the chance that the whole ``text`` is toxic; no other column has a say.
 
-        A null or empty text gets the lowest score. A term counts once however often it occurs.
+        A null or empty text is scored as one without evidence. A term counts once however often it occurs.
         """
-        deobfuscator, terms = self.deobfuscator, pa.array(list(self.lexicon), pa.string())
-        harmless = np.log1p(-np.array(list(self.lexicon.values())))
+        deobfuscator, weights = self.deobfuscator, self.weights
+        terms, chances = pa.array(list(self.lexicon), pa.string()), np.array(list(self.lexicon.values()))
 
-        def score_texts(texts: pa.StringArray) -> pa.Array:
-            found = _listed_terms(deobfuscator.restored_pieces(texts), terms)
-            sums = np.bincount(owners(list_offsets(found)), harmless[found.flatten().to_numpy()], len(texts))
-            return pa.array(1 - (1 - _LEAK) * np.exp(sums))
+        def log_odds(texts: pa.StringArray) -> pa.Array:
+            held, words = _listed_terms(deobfuscator.restored_pieces(texts), terms).flatten()
+            evidence = np.bincount(owners(list_offsets(held)), chances[held.flatten().to_numpy()], len(texts))
+            return pa.array((_features(evidence, words.to_numpy()) * weights).sum(axis=1))
 
-        return docs.withColumn("score", chunked_column(score_texts, "double", text_of("text")))
+        return docs.withColumn("score", sigmoid(chunked_column(log_odds, "double", text_of("text"))))
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -98,15 +112,14 @@ def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _terms_of(pieces: pa.StringArray) -> Words:
-    """The words of each piece, each followed by its stems."""
+    """The words of each piece, and the stems of those that are long enough to have one."""
     words = indexed(pc.split_pattern_regex(pieces, r"[^\pL\pM]+"))
-    forms = [words.vocabulary]
-    for length in _STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.vocabulary, 0, length), "", "-")
-        forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(words.vocabulary), length), stems, ""))
-    encoded = pa.concat_arrays(forms).dictionary_encode()
-    by_word = encoded.indices.to_numpy().reshape(len(forms), -1).T
-    return Words(encoded.dictionary, by_word[words.ids].ravel(), words.offsets * len(forms))
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LENGTH), "", "-")
+    stems = pc.if_else(pc.greater(pc.utf8_length(stems), _STEM_LENGTH), stems, "")
+    in_pairs = pa.concat_arrays([words.vocabulary, stems]).take(np.arange(2 * len(stems)).reshape(2, -1).T.ravel())
+    forms = indexed(as_lists(in_pairs, np.arange(0, len(in_pairs) + 1, 2)))
+    spelled = words.spelled_with(as_lists(forms.ids, forms.offsets))
+    return Words(forms.vocabulary, spelled.flatten().to_numpy(), list_offsets(spelled))
 
 
 def _distinct_terms(pieces: Words, terms: Words, numbers: np.ndarray) -> pa.ListArray:
@@ -118,10 +131,18 @@ def _distinct_terms(pieces: Words, terms: Words, numbers: np.ndarray) -> pa.List
     return as_lists(pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(used) + 1)))
 
 
-def _listed_terms(pieces: Words, listed: pa.StringArray) -> pa.ListArray:
-    """For each text, the places in ``listed`` of the terms that occur in it."""
+def _listed_terms(pieces: Words, listed: pa.StringArray) -> pa.StructArray:
+    """For each text, the places in ``listed`` of the ``terms`` that occur in it, and its number of ``words``."""
     terms = _terms_of(pieces.vocabulary)
-    return _distinct_terms(pieces, terms, pc.index_in(terms.vocabulary, listed).fill_null(-1).to_numpy())
+    places = pc.index_in(terms.vocabulary, listed).fill_null(-1).to_numpy()
+    return as_structs(terms=_distinct_terms(pieces, terms, places), words=np.diff(pieces.offsets))
+
+
+def _findings(deobfuscator: Deobfuscator, listed: pa.StringArray) -> Column:
+    def find_terms(texts: pa.StringArray) -> pa.StructArray:
+        return _listed_terms(deobfuscator.restored_pieces(texts), listed)
+
+    return chunked_column(find_terms, "terms array<int>, words long", F.col("text")).alias("found")
 
 
 def _term_counts(labelled: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
@@ -130,8 +151,7 @@ def _term_counts(labelled: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
     def count(texts: pa.StringArray, labels: pa.BooleanArray) -> dict:
         pieces = deobfuscator.restored_pieces(texts)
         terms = _terms_of(pieces.vocabulary)
-        size, is_term = len(terms.vocabulary), pc.not_equal(terms.vocabulary, "").to_numpy(zero_copy_only=False)
-        found = _distinct_terms(pieces, terms, np.where(is_term, np.arange(size), -1))
+        found = _distinct_terms(pieces, terms, np.arange(size := len(terms.vocabulary)))
         toxic, clean = (found.filter(side).flatten().to_numpy() for side in (labels, pc.invert(labels)))
         counts = {"toxic": np.bincount(toxic, minlength=size), "clean": np.bincount(clean, minlength=size)}
         return {"term": terms.vocabulary, **counts}
@@ -140,25 +160,42 @@ def _term_counts(labelled: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _covering_terms(example: np.ndarray, term: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """Which terms to keep, given the pairs of toxic example and term and each term's clean documents."""
-    is_chosen, explanations = np.zeros(len(clean), bool), np.zeros(example.max(initial=0) + 1, np.int64)
-    while len(term):
-        gains = np.bincount(term, minlength=len(clean)) - clean
-        if gains[best := gains.argmax()] < _MIN_GAIN:
-            break
-        is_chosen[best] = True
-        explanations[example[term == best]] += 1
-        still_open = (term != best) & (explanations[example] < _TERMS_PER_EXAMPLE) & (gains[term] >= _MIN_GAIN)
-        example, term = example[still_open], term[still_open]
-    return is_chosen
-
-
-def _noisy_or_chances(example: np.ndarray, term: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """In each step the terms of an example share the blame for it in proportion to their chances."""
-    documents = np.bincount(term, minlength=len(clean)) + clean + _CLEAN_PRIOR
-    chances = np.full(len(clean), 0.5)
-    for _ in range(_FITTING_STEPS):
-        is_toxic = 1 - (1 - _LEAK) * np.exp(np.bincount(example, np.log1p(-chances[term])))
-        chances = chances * np.bincount(term, 1 / is_toxic[example], len(clean)) / documents
-    return chances
+def _is_copy(sample: pa.Table) -> np.ndarray:
+    """Which toxic examples repeat an earlier one. Being repeated is what has put their rare words in the lexicon."""
+    is_copy, latest_holder = np.zeros(len(sample), bool), {}
+    for example in np.flatnonzero(sample["toxic"].to_numpy()).tolist():
+        terms = sample["terms"][example].as_py()
+        shared = Counter(latest_holder[term] for term in terms if term in latest_holder)
+        is_copy[example] = max(shared.values(), default=0) >= max(_MIN_COPIED_TERMS, len(terms) / 2)
+        if not is_copy[example]:
+            latest_holder.update(dict.fromkeys(terms, example))
+    return is_copy
+
+
+def _toxic_holders(examples: pa.Table, terms: int) -> np.ndarray:
+    return np.bincount(pc.list_flatten(examples["terms"].filter(examples["toxic"])).to_numpy(), minlength=terms)
+
+
+def _chances(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
+    """The chance that a term is toxic, given its documents of each class; 0 unless most of them are toxic."""
+    if_toxic, if_clean = np.log([_TOXIC_TERM_PRECISION / base_rate, (1 - _TOXIC_TERM_PRECISION) / (1 - base_rate)])
+    return (toxic > clean) * _sigmoid(np.log(_TOXIC_TERM_PRIOR) + toxic * if_toxic + clean * if_clean)
+
+
+def _features(evidence: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(words)), np.log(evidence + _EVIDENCE_FLOOR), np.log(words + _LENGTH_FLOOR)])
+
+
+def _logistic_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """By Newton's method on centred features. The penalty pulls towards a model that takes nothing for toxic."""
+    centre = features.sum(axis=0) / max(1, len(features)) * [0, 1, 1]
+    centred, weights = features - centre, (prior := np.array([-2.0, 0.0, 0.0]))
+    for _ in range(_NEWTON_STEPS):
+        scores = _sigmoid(centred @ weights)
+        curvature = (centred.T * scores * (1 - scores)) @ centred + _PENALTY * np.eye(len(prior))
+        weights = weights - np.linalg.solve(curvature, centred.T @ (scores - labels) + _PENALTY * (weights - prior))
+    return weights - [weights @ centre, 0, 0]
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)

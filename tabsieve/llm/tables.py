@@ -1,9 +1,8 @@
-"""Storing, sampling and joining tables whose size and skew are not known in advance."""
+"""Storing and joining tables whose size and skew are not known in advance."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsieve.functions.chance import stable_random
 from tabsieve.operators.lookup import broadcast_limit, row_bytes
 from tabsieve.sources.results import write_parquet
 from tabsieve.sources.scratch import scratch_folder
@@ -37,13 +36,6 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, demand: str, how: str =
     return rows.join(hot, key).unionByName(rows.join(hot, key, "anti").join(table, key, how))
 
 
-def bounded_sample(rows: DataFrame, identity: Column, limit: int, row_count: int) -> DataFrame:
-    """At most ``limit`` of the ``row_count`` rows, chosen and ordered by a hash of their identity."""
-    draw = stable_random(identity, "bounded sample")
-    # Without the filter every task would send its own best ``limit`` rows to the one that picks.
-    return rows.where(draw * row_count < 2 * limit).orderBy(draw).limit(limit)
-
-
 def _measure(table: DataFrame) -> tuple[int, int]:
     """The bytes of all rows and of the largest one."""
     size, largest = table.select(row_bytes(table).alias("bytes")).agg(F.sum("bytes"), F.max("bytes")).first()

@@ -2,7 +2,8 @@
 
 The estimate of a group is the mean and covariance of its most tightly packed share of rows. It is found by
 concentration steps (Rousseeuw and Van Driessen 1999) from the coordinate-wise median: keep the rows nearest to
-the current estimate, estimate again from those, and stop when the determinant has settled.
+the current estimate, estimate again from those, and stop when the determinant has settled. A last step takes in
+all rows that are then no outliers, which makes the estimate more precise.
 
 A step is one aggregation. Rows add their moments to thin shells of equal distance, and a group's shells are
 taken from the inside out, the last of them in part. So no group is ever sorted or gathered, whatever its size.
@@ -24,7 +25,10 @@ MAX_STEPS = 20
 
 # A shell spans this much of the logarithm of the squared distance.
 _SHELL_WIDTH = 1 / 32
-_SETTLED_LOG_DETERMINANT = 0.02
+_SETTLED_LOG_DETERMINANT = 0.005
+
+# The last step takes the rows within the distance that holds this share of a normal distribution.
+_REWEIGHTED_SHARE = 0.975
 
 # The starting medians are taken on a grid of so many points per least spread, which bounds their memory.
 _GRID = 16
@@ -41,12 +45,15 @@ def fit_scatter(
     if not 0.5 <= support < 1:
         raise ValueError("The support must be at least a half and less than the whole.")
     estimates = stored(_around_medians(points, least_spreads), "scatter")
+    nearer = "sum(inside) OVER (PARTITION BY cohort ORDER BY shell) - inside"
+    innermost = F.expr(f"least(inside, ceil({support} * members) - ({nearer}))")
     for _ in range(max_steps):
-        measured = look_up(points, estimates, "cohort", "members")
-        estimates = stored(_concentrated(measured, least_spreads, support), "scatter")
+        estimates = _estimated_again(points, estimates, least_spreads, innermost, support)
         if estimates.where(F.col("change") > _SETTLED_LOG_DETERMINANT).isEmpty():
             break
-    return estimates.drop("change")
+    last_shell = math.log(chi_squared_quantile(_REWEIGHTED_SHARE, len(least_spreads))) / _SHELL_WIDTH
+    inliers = F.when(F.col("shell") < last_shell, F.col("inside")).otherwise(innermost)
+    return _estimated_again(points, estimates, least_spreads, inliers, _REWEIGHTED_SHARE).drop("change")
 
 
 def squared_distance(dimensions: int) -> Column:
@@ -86,29 +93,34 @@ def _around_medians(points: DataFrame, least_spreads: Sequence[float]) -> DataFr
     )
 
 
-def _concentrated(measured: DataFrame, least_spreads: Sequence[float], support: float) -> DataFrame:
-    """The next estimates, and by how much the logarithm of each determinant has changed."""
+def _estimated_again(
+    points: DataFrame, estimates: DataFrame, least_spreads: Sequence[float], taken: Column, share: float
+) -> DataFrame:
+    """The stored estimates from the rows ``taken`` of each shell, and the ``change`` of each log determinant.
+
+    Of a normal distribution, those rows would be the innermost ``share``.
+    """
     axes = range(size := len(least_spreads))
     moments = {f"m{i}": f"point[{i}]" for i in axes}
     moments |= {f"m{i}_{j}": f"point[{i}] * point[{j}]" for i, j in combinations_with_replacement(axes, 2)}
 
     shell = F.floor(F.log(squared_distance(size) + 1e-6) / _SHELL_WIDTH).alias("shell")
+    measured = look_up(points, estimates, "cohort", "members")
     shells = measured.groupBy("cohort", "members", "log_determinant", shell).agg(
         F.count("*").alias("inside"), *(F.expr(f"avg({value}) AS {name}") for name, value in moments.items())
     )
-    nearer = "sum(inside) OVER (PARTITION BY cohort ORDER BY shell) - inside"
-    taken = shells.withColumn("taken", F.expr(f"least(inside, ceil({support} * members) - ({nearer}))"))
-    means = taken.where("taken > 0").groupBy("cohort", "members", "log_determinant").agg(
+    inner_shells = shells.withColumn("taken", taken).where("taken > 0")
+    means = inner_shells.groupBy("cohort", "members", "log_determinant").agg(
         *(F.expr(f"sum(taken * {name}) / sum(taken) AS {name}") for name in moments)
     )
 
     # The inner share of a normal sample is tighter than the whole by this factor.
-    widening = support / chi_squared_share(chi_squared_quantile(support, size), size + 2)
+    widening = share / chi_squared_share(chi_squared_quantile(share, size), size + 2)
     covariance = (
         f"{widening}D * (m{min(i, j)}_{max(i, j)} - m{i} * m{j}) + {(i == j) * least_spreads[i] ** 2}D"
         for i, j in product(axes, repeat=2)
     )
-    return means.withColumn("solved", _inverted(f"array({', '.join(covariance)})", size)).select(
+    renewed = means.withColumn("solved", _inverted(f"array({', '.join(covariance)})", size)).select(
         "cohort",
         "members",
         F.array(*(f"m{i}" for i in axes)).alias("centre"),
@@ -116,6 +128,7 @@ def _concentrated(measured: DataFrame, least_spreads: Sequence[float], support:
         "solved.log_determinant",
         F.abs(F.col("log_determinant") - F.col("solved.log_determinant")).alias("change"),
     )
+    return stored(renewed, "scatter")
 
 
 def _inverted(matrix: str, size: int) -> Column:

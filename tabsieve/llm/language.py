@@ -74,11 +74,11 @@ _WORDS_PER_STRIP = 128
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, the scores of hashed character n-grams and the scripts whose words it may claim."""
+    """For each language, the scores of hashed character n-grams and the scripts in which it is written."""
 
     languages: tuple[str, ...]
     gram_scores: np.ndarray
-    may_claim: np.ndarray
+    is_written_in: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame) -> Self:
@@ -99,17 +99,17 @@ class LanguageModel:
         counts = summed_counts(labelled, count, len(languages) * _CELLS_PER_LANGUAGE, CHUNK_SIZE // 8)
         grams, scripts = map(_shares, np.hsplit(counts.reshape(-1, _CELLS_PER_LANGUAGE), [2**_GRAM_BITS]))
         smoothed = grams + _SMOOTHING * grams.sum(axis=0) / max(1, len(languages)) + 1e-9
-        is_written = scripts >= _MIN_SCRIPT_SHARE
         gram_scores = np.rint(_SCALE * np.log(smoothed) / _GRAM_ORDERS).astype(np.int16)
-        return cls(languages, gram_scores, is_written | ~is_written.any(axis=0))
+        return cls(languages, gram_scores, scripts >= _MIN_SCRIPT_SHARE)
 
     def identify(self, docs: DataFrame, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``spans``, from ``text`` alone, replacing columns of those names.
 
         A span has ``start`` and ``end`` in code points, the end excluded, and ``lang``. The score is the share
-        of the letters in spans of ``lang_pred`` times the probability of that language for them. Ties go to
-        the language that sorts first. A text that is null or has no letter is ``und``, with score 0 and no
-        spans, and so is every text if the model has learned no language. The penalty is a log-likelihood.
+        of the letters in spans of ``lang_pred`` times the probability of that language for them. A word in a
+        script of no known language joins the span around it and adds nothing to the score. Ties go to the
+        language that sorts first. A text that is null or has no letter is ``und``, with score 0 and no spans,
+        and so is every text if the model has learned no language. The penalty is a log-likelihood.
         """
         alphabet, penalty = _Alphabet(), round(_SCALE * switch_penalty)
 
@@ -137,7 +137,7 @@ class LanguageModel:
         The floor is worse than leaving the language and coming back, so no best path touches it.
         """
         scores = np.full((max(1, len(self.languages)), len(words.starts)), np.iinfo(np.int64).min // 2)
-        for own, table, may_claim in zip(scores, self.gram_scores, self.may_claim[:, words.scripts]):
+        for own, table, may_claim in zip(scores, self.gram_scores, self.is_written_in[:, words.scripts]):
             if may_claim.any():
                 np.copyto(own, words.summed(sum(table[cells] for cells in words.grams)), where=may_claim)
         return np.maximum(scores - scores.max(axis=0), floor).astype(np.int32)
@@ -148,6 +148,8 @@ class LanguageModel:
         winner = covered.argmax(axis=1)
         agrees = labels == winner[text]
         evidence = np.array([np.bincount(text, own * agrees, texts) for own in scores]).T / _SCALE
+        is_familiar = self.is_written_in.any(axis=0)[words.scripts]
+        share = np.bincount(text, words.lengths * (agrees & is_familiar), texts) / covered.sum(axis=1).clip(1)
         chances = _shares(np.exp(evidence - evidence.max(axis=1, keepdims=True)))
 
         firsts = np.flatnonzero(np.diff(text * len(scores) + labels, prepend=-1))
@@ -157,7 +159,7 @@ class LanguageModel:
         spans = as_structs(start=words.starts[firsts], end=ends, lang=names.take(labels[firsts]))
         return as_structs(
             lang_pred=names.take(np.where(covered.any(axis=1), winner, len(self.languages))),
-            score=(_shares(covered) * chances)[np.arange(texts), winner],
+            score=share * chances[np.arange(texts), winner],
             spans=as_lists(spans, np.searchsorted(firsts, words.offsets)),
         )
 

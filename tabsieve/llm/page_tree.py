@@ -31,9 +31,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The elements that make up running text. Siblings of one kind always fold.
-FLOW_TAGS = _HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figure figcaption address tr".split())
+FLOW_TAGS = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figure figcaption address tr".split())
 _FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog button select video audio canvas object".split())
 _LAYOUT_TAGS = frozenset(
     "div main article section hgroup center details summary fieldset table caption thead tbody tfoot td th".split()
@@ -42,7 +42,7 @@ _BLOCK_TAGS = FLOW_TAGS | _FURNITURE_TAGS | _LAYOUT_TAGS
 _NEVER_NODES = frozenset("html head body br hr img input meta link base area col embed source track wbr".split())
 
 # The open elements that a start tag closes. Every other block closes only a paragraph or heading.
-_CLOSED_BY_BLOCK = _HEADINGS | {"p"}
+_CLOSED_BY_BLOCK = HEADINGS | {"p"}
 _CLOSED_BY = {
     **dict.fromkeys(["li"], _CLOSED_BY_BLOCK | {"li"}),
     **dict.fromkeys(["dt", "dd"], _CLOSED_BY_BLOCK | {"dt", "dd"}),
@@ -83,6 +83,10 @@ class Page:
         """The node and its ancestors, the root last."""
         return [node] if node == ROOT else [node, *self.lineage(self.parents[node])]
 
+    def path(self, node: int) -> tuple[str, ...]:
+        """The labels of the node's lineage, which unfolded paragraphs or parts of one article have in common."""
+        return tuple(self.labels[outer] for outer in self.lineage(node))
+
     def candidate_blocks(self) -> list[tuple[int, str, int]]:
         """The blocks outside the furniture, as node, text and the number of its characters that are no link.
 
@@ -165,7 +169,7 @@ def _label(tag: str, attributes: str, in_article: bool) -> str:
         telling = _FURNITURE_WORDS if tag in _BLOCK_TAGS else _ADVERT_WORDS
         # Only a name's ends say what the element is: "ad-slot" and "site-footer", but not "has-sidebar".
         for words in (re.findall("[a-z]+", name) or [""] for name in names):
-            if words[0] not in ("has", "with", "no", "tag", "category") and tag not in _HEADINGS:
+            if words[0] not in ("has", "with", "no", "tag", "category") and tag not in HEADINGS:
                 is_furniture |= not telling.isdisjoint((words[0], words[-1]))
                 is_furniture |= words[-1] in _HEADER_WORDS and tag in _BLOCK_TAGS and not in_article
         is_furniture |= "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")

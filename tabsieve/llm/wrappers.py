@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsieve.llm.page_tree import FLOW_TAGS, ROOT, Page, slots
+from tabsieve.llm.page_tree import FLOW_TAGS, HEADINGS, ROOT, Page, slots
 from tabsieve.llm.tables import look_up, stored
 from tabsieve.llm.tasks import chunked_column, text_of
 
@@ -40,21 +40,28 @@ _MIN_PAGES_TO_CUT_ARTICLES = 4
 # A slot is a list of links if less than this share of its text is anything else.
 _MIN_PROSE_SHARE = 0.3
 
+# A slot is a list of records, such as comments, if its element repeats so often on the average page.
+_MIN_RECORDS = 1.25
+
+# Between the headline and the richest slot, one with this share of its prose is the article, and it a sequel.
+_RIVAL_SHARE = 0.5
+
 _BLOCK = pa.struct(
-    {"node": pa.int32(), "digest": pa.int64(), "chars": pa.int64(), "weight": pa.float64(), "opens_slot": pa.bool_()}
+    {"node": pa.int32(), "digest": pa.int64(), "chars": pa.int64(), "prose": pa.int64(), "elements": pa.int64()}
 )
 _OUTLINE = pa.struct({"skeleton": pa.string(), "blocks": pa.list_(_BLOCK)})
 _OUTLINE_TYPE = """skeleton string,
-    blocks array<struct<node: int, digest: long, chars: long, weight: double, opens_slot: boolean>>"""
+    blocks array<struct<node: int, digest: long, chars: long, prose: long, elements: long>>"""
 
 
 class _Slot(NamedTuple):
-    """The prose per page that no other page has, the share of text that recurs, and the constant texts."""
+    """Per page, the ``prose`` that no other page has and the ``elements`` that hold it; then what recurs."""
 
-    weight: float
-    recurring: float
-    pages: int
-    constants: frozenset[int]
+    prose: float
+    elements: float
+    recurring: float = 0.0
+    pages: int = 1
+    constants: frozenset[int] = frozenset()
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
@@ -101,20 +108,20 @@ def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _weight(page: Page, node: int, prose: int) -> float:
+def _elements(page: Page, node: int) -> int:
     """An article is one element with much prose; in a list of comments or teasers, many share theirs."""
-    container = next(outer for outer in page.lineage(node) if page.tag(outer) not in FLOW_TAGS)
-    return prose / (1 if page.tag(container) == "section" else page.instances[container])
+    container = next(outer for outer in page.lineage(page.parents[node]) if page.tag(outer) not in FLOW_TAGS)
+    return 1 if page.tag(container) in ("section", "td", "th") else page.instances[container]
 
 
 def _outline_pages(markups: pa.StringArray) -> pa.StructArray:
+    """Only the first block of each node has its ``elements``."""
     outlines = []
     for page in map(Page, markups.to_pylist()):
-        blocks, scales = [], {}
+        blocks, seen = [], set()
         for node, text, prose in dict.fromkeys(page.candidate_blocks()):
-            if opens_slot := node not in scales:
-                scales[node] = _weight(page, node, 1)
-            blocks.append((node, _digest(text), len(text), prose * scales[node], opens_slot))
+            blocks.append((node, _digest(text), len(text), prose, None if node in seen else _elements(page, node)))
+            seen.add(node)
         outlines.append((page.skeleton, blocks))
     return pa.array(outlines, _OUTLINE)
 
@@ -130,13 +137,15 @@ def _slot_statistics(outlines: DataFrame) -> DataFrame:
     texts = blocks.groupBy("host", "host_pages", F.col("slots")[F.col("node")].alias("number"), "digest").agg(
         F.count("*").alias("pages"),
         F.sum("chars").alias("chars"),
-        F.sum("weight").alias("weight"),
-        F.count_if("opens_slot").alias("openings"),
+        F.sum("prose").alias("prose"),
+        F.sum("elements").alias("elements"),
+        F.count("elements").alias("openings"),
     )
     is_constant = F.col("pages") >= _CONSTANT_SHARE * F.col("host_pages")
     slot = F.struct(
         "number",
-        (F.sum(F.when(F.col("pages") == 1, F.col("weight")).otherwise(0)) / F.sum("openings")).alias("weight"),
+        (F.sum(F.when(F.col("pages") == 1, F.col("prose")).otherwise(0)) / F.sum("openings")).alias("prose"),
+        (F.sum("elements") / F.sum("openings")).alias("elements"),
         (F.sum(F.when(F.col("pages") > 1, F.col("chars")).otherwise(0)) / F.sum("chars")).alias("recurring"),
         F.sum("openings").alias("pages"),
         F.sort_array(F.collect_list(F.when(is_constant, F.col("digest")))).alias("constants"),
@@ -156,8 +165,7 @@ def _slots_of_nodes(skeleton: str, wrapper: str) -> dict[int, _Slot]:
     """What the wrapper knows about the slot of each node."""
     content = json.loads(wrapper)
     known = {
-        slot["number"]: _Slot(slot["weight"], slot["recurring"], slot["pages"], frozenset(slot["constants"]))
-        for slot in content["slots"]
+        slot.pop("number"): _Slot(**slot | {"constants": frozenset(slot["constants"])}) for slot in content["slots"]
     }
     return {node: known[slot] for node, slot in enumerate(slots(skeleton, content["reference"])) if slot in known}
 
@@ -169,8 +177,9 @@ def _article(page: Page, known: dict[int, _Slot]) -> str:
     for node, text, own_prose in blocks:
         chars[node] += len(text)
         prose[node] += own_prose
-    slot_of = {node: known.get(node) or _Slot(_weight(page, node, prose[node]), 0.0, 1, frozenset()) for node in chars}
-    body, inside = _body(page, slot_of)
+    slot_of = {node: known.get(node) or _Slot(prose[node], _elements(page, node)) for node in chars}
+    body = _body(page, slot_of)
+    inside = _around(page, body, slot_of)
 
     def is_constant(node: int, text: str) -> bool:
         is_proven = node != body and page.tag(node) != "h1" or slot_of[node].pages >= _MIN_PAGES_TO_CUT_ARTICLES
@@ -186,19 +195,44 @@ def _article(page: Page, known: dict[int, _Slot]) -> str:
     varying = [(n, text) for n, text, _ in blocks if n not in template and (is_copy or not is_constant(n, text))]
 
     places = [place for place, (node, _) in enumerate(varying) if node in inside] or [len(varying)]
-    headlines = [place for place, (node, _) in enumerate(varying[: places[0] + 1]) if page.tag(node) == "h1"]
-    return " ".join(text for _, text in varying[max(headlines, default=places[0]) : places[-1] + 1])
+    tags = [page.tag(node) for node, _ in varying[: places[0] + 1]]
+    after_heading = places[0] > 0 and tags[places[0] - 1] in HEADINGS and tags[-1] not in HEADINGS
+    start = max((place for place, tag in enumerate(tags) if tag == "h1"), default=places[0] - after_heading)
+    return " ".join(text for _, text in varying[start : places[-1] + 1])
+
+
+def _body(page: Page, slot_of: dict[int, _Slot]) -> int:
+    """The node that holds the running text of the article. ``slot_of`` is in page order."""
+    headlines = [node for node in slot_of if page.tag(node) == "h1"]
+    titled = {outer for node in headlines for outer in page.lineage(node) if page.tag(outer) == "article"}
+    paths, prose = {node: page.path(node) for node in slot_of}, Counter()
+    for node, slot in slot_of.items():
+        prose[paths[node]] += slot.prose
 
+    def promise(node: int) -> tuple[bool, bool, float]:
+        in_titled_article = not titled.isdisjoint(page.lineage(node))
+        return in_titled_article, node not in headlines, prose[paths[node]] / slot_of[node].elements
 
-def _body(page: Page, slot_of: dict[int, _Slot]) -> tuple[int, set[int]]:
-    """The node of the richest slot, and the nodes of the element that is the article around it."""
-    lineages = {node: page.lineage(node) for node in slot_of}
-    titled = {n for node in slot_of if page.tag(node) == "h1" for n in lineages[node] if page.tag(n) == "article"}
-    body = max(slot_of, key=lambda n: (not titled.isdisjoint(lineages[n]), page.tag(n) != "h1", slot_of[n].weight))
+    richest = max(slot_of, key=promise)
+    nodes = list(slot_of)[: list(slot_of).index(richest)]
+    titles = [place for place, node in enumerate(nodes) if node in headlines and slot_of[node].prose]
+    rivals = nodes[titles[-1] + 1 :] if titles else []
+    first = next((node for node in rivals if prose[paths[node]] > _RIVAL_SHARE * prose[paths[richest]]), richest)
+    return max((node for node in slot_of if paths[node] == paths[first]), key=lambda node: slot_of[node].prose)
+
+
+def _around(page: Page, body: int, slot_of: dict[int, _Slot]) -> set[int]:
+    """The nodes of the article: those in the element around the body, and in any that continues it."""
+    lineages, paths = ({node: describe(node) for node in slot_of} for describe in (page.lineage, page.path))
 
     def is_whole(node: int) -> bool:
         return node == ROOT or page.tag(node) not in FLOW_TAGS and page.instances[node] == 1
 
-    articles = [node for node in lineages[body] if page.tag(node) == "article"]
-    element = articles[0] if articles else next(filter(is_whole, lineages[body]))
-    return body, {node for node, lineage in lineages.items() if element in lineage}
+    article = next((node for node in lineages[body] if page.tag(node) == "article"), None)
+    elements = {next(filter(is_whole, lineages[node])) for node in slot_of if paths[node] == paths[body]}
+
+    def belongs(node: int) -> bool:
+        is_record = slot_of[node].elements >= _MIN_RECORDS * slot_of[body].elements and paths[node] != paths[body]
+        return not is_record and not (elements | {article}).isdisjoint(lineages[node])
+
+    return set(filter(belongs, slot_of))

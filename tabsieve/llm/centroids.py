@@ -12,6 +12,7 @@ import numpy as np
 _BOUNDARY_RATIO = 1.5
 _BOUNDARY_CANDIDATES = 8
 
+_MIN_SAMPLED_PER_LIST = 4
 _REFINEMENTS = 8
 _IMBALANCE_PENALTY = 0.02
 _GRAPH_DEGREE = 24
@@ -43,7 +44,7 @@ class Centroids:
         """Cluster a shuffled sample, then widen the search until held-out vectors reach the recall within it."""
         sample = sample.astype(np.float32)
         trials, fitted = np.split(sample, [min(_MAX_TRIAL_QUERIES, len(sample) // 4)])
-        points = _balanced_centres(fitted, max(1, min(lists, len(fitted))))
+        points = _balanced_centres(fitted, max(1, min(lists, len(fitted) // _MIN_SAMPLED_PER_LIST)))
         return cls(points, _navigable_graph(points), replicas)._widened(trials, fitted, neighbours, recall)
 
     def lists_of(self, vectors: np.ndarray) -> np.ndarray:
@@ -139,14 +140,14 @@ def _balanced_centres(vectors: np.ndarray, lists: int) -> np.ndarray:
 
 def _navigable_graph(points: np.ndarray) -> np.ndarray:
     """Each point's edges lead to its nearest points in different directions, and one along a ring of all."""
-    similar = points @ points.T
     graph = np.repeat(np.roll(np.arange(len(points)), -1)[:, None], _GRAPH_DEGREE + 1, axis=1)
-    for point, own in enumerate(similar):
+    for point in range(len(points)):
+        own = points @ points[point]
         left = np.argsort(-own, kind="stable")
         left = left[left != point]
         for edge in range(_GRAPH_DEGREE):
             if not len(left):
                 break
             graph[point, edge], left = left[0], left[1:]
-            left = left[similar[graph[point, edge], left] < own[left]]
+            left = left[points[left] @ points[graph[point, edge]] < own[left]]
     return graph

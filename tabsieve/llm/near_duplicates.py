@@ -1,11 +1,12 @@
 """Groups of near-duplicate documents: circulant MinHash, banding, exact Jaccard verification, components.
 
-Documents that agree on a band share a bucket. The buckets with the same leader, the member of the least hash,
-form a *circle*. Every link that banding can find lies inside a circle, but a circle may hold a third of the
-corpus, so its pairs are never listed. Texts meet in *tiles* of bounded size instead, where a task compares the
-full shingle sets and reports only a spanning forest of the links. That happens twice:
+Documents that agree on a band share a bucket. Buckets are merged into *circles* around a leader, the member with
+the most bucket mates, which among edited copies is the original. Every link that banding can find lies inside a
+circle, but a circle may hold a third of the corpus, so its pairs are never listed. Texts meet in *tiles* of
+bounded size instead, where a task compares the full shingle sets and reports only a spanning forest of the links.
+That happens twice:
 
-1. Each document meets its first leader and one block of that leader's other followers. This takes linear time
+1. Each document meets its best leader and one block of that leader's other followers. This takes linear time
    and joins up most copies.
 2. In circles that still hold several components, everything outside the largest meets all other members, block
    by block. So no link between components is lost, and none inside the largest is looked for again.
@@ -17,7 +18,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsieve.llm.components import connected_components
@@ -26,6 +27,11 @@ from tabsieve.llm.shingles import CirculantMinHash, Shingles
 from tabsieve.llm.tables import broadcast_if_small, look_up, stored
 from tabsieve.llm.tasks import chunked_column, text_of
 
+# The largest buckets are found in a sample, which decides only whether a bucket's entries are shuffled.
+_SAMPLE_SHARE = 0.01
+_MIN_HOT_ENTRIES = 300
+_MAX_HOT_BUCKETS = 100_000
+
 # Towards the size of a block, a document counts once for every so many shingles, and at least once.
 _SHINGLES_PER_DOCUMENT = 1000
 
@@ -124,12 +130,36 @@ def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return texts.select("doc_id", "member", signature.alias("signature")).select("doc_id", "member", "signature.*")
 
 
+def _shared_buckets(signed: DataFrame) -> DataFrame:
+    """Each ``member`` of a bucket with several, the number of its ``entries``, and one member as its ``founder``.
+
+    The entries of the hot buckets, of which a bounded number is broadcast, stay where they are.
+    """
+
+    def entries(rows: DataFrame) -> DataFrame:
+        return rows.select(F.explode("buckets").alias("bucket"), "member")
+
+    estimates = [F.min("member").alias("founder"), (F.count("*") / _SAMPLE_SHARE).cast("long").alias("entries")]
+    sampled = entries(signed.sample(_SAMPLE_SHARE, seed=0)).groupBy("bucket").agg(*estimates)
+    largest = sampled.where(F.col("entries") >= _MIN_HOT_ENTRIES).orderBy(F.desc("entries")).limit(_MAX_HOT_BUCKETS)
+    hot, bucket = F.broadcast(stored(largest, "hot-buckets")), Window.partitionBy("bucket")
+    exact = {"founder": F.min("member").over(bucket), "entries": F.count("*").over(bucket)}
+    others = entries(signed).join(hot, "bucket", "anti").withColumns(exact).where("entries > 1")
+    return entries(signed).join(hot, "bucket").unionByName(others)
+
+
 def _circles(signed: DataFrame) -> DataFrame:
-    """One row for each ``leader`` and each member of a bucket that it leads and does not have to itself."""
-    entries = signed.select("doc_id", "member", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("member").alias("leader"), F.count("*").alias("entries"))
-    shared = stored(buckets.where("entries > 1"), "buckets")
-    return look_up(entries, shared, "bucket", "entries").select("leader", "member", "doc_id", "n_shingles").distinct()
+    """One row for each ``leader`` and each member of its circle, with the leader's bucket mates as ``standing``.
+
+    The buckets of one founder go to the best connected of all their members.
+    """
+    ties = [F.sum("entries").alias("mates"), F.collect_set("founder").alias("founders")]
+    members = signed.groupBy("member", "doc_id", "n_shingles").agg((F.count("*") > 1).alias("is_repeated"))
+    tied = _shared_buckets(signed).groupBy("member").agg(*ties).join(members, "member")
+    tied = stored(tied.select(*members.columns, "mates", F.explode("founders").alias("founder")), "ties")
+    best = F.max(F.struct(F.col("mates").alias("standing"), F.col("member").alias("leader"))).alias("best")
+    leaders = stored(tied.groupBy("founder").agg(best, F.count("*").alias("members")), "leaders")
+    return look_up(tied, leaders, "founder", "members").select("best.*", *members.columns).distinct()
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -151,15 +181,15 @@ def _own_block(blocks: Column | str) -> Column:
 
 
 def _tiles_around_leaders(circles: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each member sits in one tile of its least leader, and each leader in all of its own tiles."""
-    followers = circles.where("member <> leader").groupBy("member", "doc_id", "n_shingles")
-    followers = stored(followers.agg(F.min("leader").alias("leader")), "followers")
+    """Each member sits in one tile of its best leader, and each leader in all of its own tiles."""
+    followers = circles.where("member <> leader").groupBy("member", "doc_id", "n_shingles", "is_repeated")
+    followers = stored(followers.agg(F.max_by("leader", F.struct("standing", "leader")).alias("leader")), "followers")
     sizes = followers.groupBy("leader").agg(_blocks(F.sum(_load(likeness)), likeness).alias("blocks"))
-    seated = followers.unionByName(circles.where("member = leader"))
+    seated = followers.unionByName(circles.where("member = leader").drop("standing"))
     every_block = F.when(F.col("member") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1))
     tiles = every_block.otherwise(F.array(_own_block("blocks")))
     return look_up(seated, stored(sizes, "sizes"), "leader", "blocks").select(
-        "leader", "member", F.col("doc_id").alias("component"), tiles.alias("tiles")
+        "leader", "member", "is_repeated", F.col("doc_id").alias("component"), tiles.alias("tiles")
     )
 
 
@@ -183,7 +213,7 @@ def _tiles_across_components(circles: DataFrame, texts: DataFrame, likeness: Lik
     own = F.when(is_outer, _own_block(outer)).otherwise(outer + _own_block(blocks - outer))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(is_outer, blocks).otherwise(outer) - 1), own)
     tiles = F.transform(partners, lambda partner: F.least(own, partner) * blocks + F.greatest(own, partner))
-    return seated.select("leader", "member", "component", tiles.alias("tiles"))
+    return seated.select("leader", "member", "is_repeated", "component", tiles.alias("tiles"))
 
 
 def _without_loners(crowds: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -221,8 +251,10 @@ def _confirmed_links(seats: DataFrame, texts: DataFrame, likeness: Likeness) ->
         moves = least[first] < components
         return pa.table({"node": components[moves], "component": least[first][moves]})
 
-    seats = broadcast_if_small(stored(seats, "seats"))
-    # Rows that repeat whole would all go to the same tiles, so only one of them is sent.
-    sent = texts.join(seats, "member").select("leader", "tiles", "component", "text").distinct()
+    seats = stored(seats, "seats")
+    sent = texts.join(broadcast_if_small(seats), "member").select("leader", "tiles", "component", "text")
+    if not seats.where("is_repeated").isEmpty():
+        # Rows that repeat whole would all go to the same tiles, so only one of them is sent.
+        sent = sent.distinct()
     tiles = sent.select("leader", F.explode("tiles").alias("tile"), "component", "text").groupBy("leader", "tile")
     return tiles.applyInArrow(compare, "node long, component long")

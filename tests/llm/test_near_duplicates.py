@@ -82,25 +82,40 @@ def test_odd_texts_chains_and_pairs_right_at_the_threshold(spark):
     assert sorted(group_near_duplicates(docs, Likeness(shingle_words=2)).collect()) == by_all_pairs(texts, 2)
 
 
-def test_large_groups_are_compared_in_small_tiles_without_losing_a_link(spark, no_broadcasts, monkeypatch):
-    original, passage, tile_sizes = prose(120, seed=1), prose(40, seed=2), []
-    texts = [original] * 100 + [edited(original, 1 + seed % 4, seed) for seed in range(120)]
-    texts += [f"{passage} {prose(5 + seed % 9, seed // 2)}" for seed in range(10, 130)]
-    random.Random(0).shuffle(texts)
-    confirmed_links = near_duplicates._confirmed_links
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """How many texts are sent to each tile."""
+    sizes, confirmed_links = [], near_duplicates._confirmed_links
 
     def watched(seats, *arguments):
         tiles = seats.select("leader", F.explode("tiles")).groupBy("leader", "col").count()
-        tile_sizes.extend(row["count"] for row in tiles.collect())
+        sizes.extend(row["count"] for row in tiles.collect())
         return confirmed_links(seats, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_confirmed_links", watched)
-    monkeypatch.setattr(near_duplicates, "_CROWDED_BLOCKS", 2)
+    return sizes
+
+
+def test_large_groups_are_compared_in_small_tiles_without_losing_a_link(spark, no_broadcasts, monkeypatch, tile_sizes):
+    original, passage = prose(120, seed=1), prose(40, seed=2)
+    texts = [original] * 100 + [edited(original, 1 + seed % 4, seed) for seed in range(120)]
+    texts += [f"{passage} {prose(5 + seed % 9, seed // 2)}" for seed in range(10, 130)]
+    random.Random(0).shuffle(texts)
+    for name, value in {"_CROWDED_BLOCKS": 2, "_SAMPLE_SHARE": 0.2, "_MIN_HOT_ENTRIES": 50}.items():
+        monkeypatch.setattr(near_duplicates, name, value)
     found = group_near_duplicates(numbered(spark, texts), Likeness(block_documents=8))
     assert sorted(found.collect()) == by_all_pairs(texts, 5)
     assert max(tile_sizes) < 40
 
 
+def test_copies_that_resemble_only_their_original_are_each_sent_about_once(spark, tile_sizes):
+    original = prose(200)
+    texts = [*(edited(original, 3, seed) for seed in range(2000)), original]
+    found = group_near_duplicates(numbered(spark, texts), Likeness(block_documents=32))
+    assert found.select("component_id").distinct().collect() == [(0,)]
+    assert sum(tile_sizes) < 1.2 * len(texts)
+
+
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     one, other = prose(60, seed=1), prose(60, seed=2)
     staying = [(1, one, "aa", "web"), (3, None, None, None), (4, None, "aa", None), (None, one, "aa", "web")]

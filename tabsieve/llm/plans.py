@@ -148,3 +148,20 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row's id falls in the given fold. A row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+PLANS = {
+    plan.__name__: plan
+    for plan in (
+        page_texts,
+        quality_verdicts,
+        language_predictions,
+        duplicate_groups,
+        license_labels,
+        toxicity_scores,
+        secret_findings,
+        token_digests,
+        packed_pieces,
+        nearest_vectors,
+    )
+}

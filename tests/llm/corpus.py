@@ -24,7 +24,8 @@ SYLLABLES = {
 }
 WORDS = {lang: ["".join(parts) for parts in product(syllables, repeat=3)] for lang, syllables in SYLLABLES.items()}
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "word", "12 345", "\0", "  ", "İSTANBUL ΟΔΟΣ é 😀 访客", "a" * 3000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "word", "12 345", "\0", "\u00a0\u2003", "a" * 3000]
+ODD_TEXTS.append("İSTANBUL ΟΔΟΣ e\u0301 😀 访客")
 
 
 def prose(words, seed=0, lang="aa"):

@@ -48,7 +48,7 @@ def test_the_penalty_smooths_over_a_foreign_word_but_not_over_another_script(spa
 
 
 def test_odd_rows(spark, model):
-    without_letters, long_text = [None, "", " \n", "12 + 3 😀", "́"], prose(300_000, lang="bb")
+    without_letters, long_text = [None, "", " \n", "12 + 3 😀", "\u0301"], prose(300_000, lang="bb")
     docs = with_columns_named(numbered(spark, [*without_letters, "访客", long_text, long_text]), "score spans row")
     found = sorted(model.identify(docs).select("doc_id", "lang_pred", "score").collect())
     assert [row[1:] for row in found] == [("und", 0)] * 5 + [("aa", 0), ("bb", 1), ("bb", 1)]

@@ -31,9 +31,9 @@ DISGUISES = {
     "kato s t u p 1 d. kato": "kato stupid. kato",
     "l.o.s.e.r": "loser",
     "st*pid": "stupid",
-    "id​iot": "idiot",
+    "id\u200biot": "idiot",
     "ｉｄｉｏｔ": "idiot",
-    "lоsеr": "loser",
+    "l\u043es\u0435r": "loser",
 }
 
 

@@ -3,21 +3,27 @@
 A stage takes the session, all documents that the stage before it kept, and the data folder. All but the last
 return the columns of the documents. Each result is written as Parquet to the shared checkpoint folder and read
 again, so a lost executor costs at most part of one stage. An empty table passes through every stage.
+
+As a script, ``corpus_pipeline.py <data folder> <output>`` writes the assembled sequences as Parquet.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsieve.llm.bpe import Encoder
 from tabsieve.llm.language import LanguageModel
 from tabsieve.llm.near_duplicates import drop_near_duplicates
-from tabsieve.llm.packing import cut_pieces, pack
+from tabsieve.llm.packing import assemble, cut_pieces, pack
 from tabsieve.llm.plans import read_table
 from tabsieve.llm.quality import keep_good
 from tabsieve.llm.secret_examples import starter_findings
 from tabsieve.llm.secret_scan import SecretForest
 from tabsieve.llm.tables import stored
 from tabsieve.llm.vocabulary import Vocabulary
+from tabsieve.session import session_builder
+from tabsieve.sources.results import write_parquet
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    given = parser.parse_args()
+    write_parquet(assemble(run(session_builder("corpus pipeline").getOrCreate(), given.data_dir)), given.output)

@@ -6,6 +6,7 @@ path that is cheapest by channel and language model together. The language model
 after the three before it in its word, and is counted over the whole corpus.
 """
 
+import unicodedata
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -29,12 +30,14 @@ _SEPARATORS = ".-_*~/"
 _INVISIBLE_SEPARATORS = " \u00ad\u200b\u200c\u200d\u2060"
 
 # The channel, as negative natural logarithms.
-_SUBSTITUTION_COST = 2.0
-_LITERAL_DIGIT_COST = 1.0
+_SUBSTITUTION_COST = 1.5
 _DROPPED_SEPARATOR_COST = 2.0
-_DROPPED_DOUBLE_COST = 8.0
+_DROPPED_DOUBLE_COST = 6.0
 _DROPPED_REPEAT_COST = 0.5
 
+# To the language model all non-letters are alike, but an honest word rarely touches a digit or sign.
+_UNUSUAL_BOUNDARY_COST = 8.0
+
 # The model's symbols are the word boundary, a to z, and five classes of all other letters.
 _BOUNDARY = 0
 _SYMBOLS = 32
@@ -84,7 +87,7 @@ class Deobfuscator:
         """The restored parts between white space of a task's texts. Each distinct part is decoded once."""
         pieces = _with_spaced_letters_joined(split_words(texts))
         points, offsets = code_points(_normalised(pieces.vocabulary))
-        arcs = _readings(points)
+        arcs = _readings(points, offsets)
 
         cuts = -(-np.diff(offsets) // _LATTICE_LENGTH)
         starts = np.repeat(offsets[:-1], cuts) + _LATTICE_LENGTH * ranges(np.zeros_like(cuts), cuts)
@@ -138,38 +141,44 @@ class _Arcs(NamedTuple):
     costs: np.ndarray
 
 
-def _readings(points: np.ndarray) -> _Arcs:
-    symbols = _symbols(points)
+def _readings(points: np.ndarray, offsets: np.ndarray) -> _Arcs:
+    symbols, is_stand_in = _symbols(points), _is_one_of(points, _STANDS_FOR)
     is_letter = symbols != _BOUNDARY
-    repeats = (points == np.roll(points, 1)) & (is_letter | _is_one_of(points, _STANDS_FOR))
+    # In a piece without letters, digits and signs are numbers and punctuation.
+    has_letter = np.repeat(np.logical_or.reduceat(is_letter, offsets[:-1]), np.diff(offsets))
+    is_stand_in &= has_letter
+    in_word = is_letter | is_stand_in
+
+    repeats = (points == np.roll(points, 1)) & in_word
     in_long_run = repeats & (np.roll(repeats, 1) | np.roll(repeats, -1))
-    is_inside = (np.roll(points, 1) != ord("\n")) & (np.roll(points, -1) != ord("\n"))
-    # Without a letter nearby, digits and signs are numbers and punctuation.
-    near_letter = np.logical_or.reduce([np.roll(is_letter, shift) for shift in range(-4, 5)])
+    is_separator = _is_one_of(points, _SEPARATORS) & np.roll(in_word, 1) & np.roll(in_word, -1)
+    is_lone = in_word & ~np.roll(in_word, 1) & ~np.roll(in_word, -1)
+    spells_out = is_separator & np.roll(is_lone, 1) & np.roll(is_lone, -1)
+    spells_out |= _is_one_of(points, _INVISIBLE_SEPARATORS) & has_letter
+    exclaims = (points == ord("!")) & ~np.roll(is_letter, -1)
+    is_unusual = spells_out | is_stand_in & ~repeats & ~exclaims
 
     dropped = [
         (in_long_run & is_letter, _DROPPED_REPEAT_COST),
-        (in_long_run & ~is_letter & near_letter, _SUBSTITUTION_COST),
-        (repeats & ~in_long_run & is_letter, _DROPPED_DOUBLE_COST),
-        (_is_one_of(points, _SEPARATORS) & is_inside & near_letter, _DROPPED_SEPARATOR_COST),
-        (_is_one_of(points, _INVISIBLE_SEPARATORS) & near_letter, 0.0),
+        (repeats & ~(in_long_run & is_letter), _DROPPED_DOUBLE_COST),
+        (is_separator & ~spells_out, _DROPPED_SEPARATOR_COST),
+        (spells_out, 0.0),
     ]
-    others = [(np.flatnonzero(where), _NOTHING, cost) for where, cost in dropped]
-    stand_ins = np.flatnonzero(_is_one_of(points, _STANDS_FOR) & near_letter)
+    others, stand_ins = [(np.flatnonzero(where), _NOTHING, cost) for where, cost in dropped], is_stand_in.nonzero()[0]
     for shown, letters in _STANDS_FOR.items():
         others += [(stand_ins[points[stand_ins] == ord(shown)], ord(letter), _SUBSTITUTION_COST) for letter in letters]
     masks = np.flatnonzero((points == ord(_MASK)) & np.roll(is_letter, 1) & np.roll(is_letter, -1))
     others += [(masks, ord(letter), _SUBSTITUTION_COST) for letter in _MASKED]
+    is_unusual[masks] = True
 
     places, read, costs = zip(*others)
     counts, places = [len(some) for some in places], np.concatenate(places)
     read, costs = np.repeat(read, counts), np.repeat(costs, counts)
-    is_digit = (points >= ord("0")) & (points <= ord("9"))
     return _Arcs(
         offsets_of(1 + np.bincount(places, minlength=len(points))),
         np.insert(points.astype(np.int32), places + 1, read),
         np.insert(symbols, places + 1, np.where(read == _NOTHING, _NOTHING, _symbols(read.clip(0)))),
-        np.insert(is_digit * np.int16(_SCALE * _LITERAL_DIGIT_COST), places + 1, _SCALE * costs),
+        np.insert(is_unusual * np.int16(_SCALE * _UNUSUAL_BOUNDARY_COST), places + 1, _SCALE * costs),
     )
 
 
@@ -189,8 +198,10 @@ def _symbols(points: np.ndarray) -> np.ndarray:
 
 def _normalised(pieces: pa.StringArray) -> pa.StringArray:
     """Lower case, with full-width, circled and mathematical letters as plain ones."""
-    is_wide = pc.invert(pc.string_is_ascii(pieces))
-    return pc.utf8_lower(pc.replace_with_mask(pieces, is_wide, pc.utf8_normalize(pieces.filter(is_wide), "NFKC")))
+    may_change = pc.match_substring_regex(pieces, r"[^\x00-\x7FÀ-ÿ]")
+    # Arrow's own normalisation leaves accents apart from their letters.
+    plain = [unicodedata.normalize("NFKC", piece) for piece in pieces.filter(may_change).to_pylist()]
+    return pc.utf8_lower(pc.replace_with_mask(pieces, may_change, pa.array(plain, pa.string())))
 
 
 def _count_grams(table: np.ndarray, texts: pa.StringArray) -> None:

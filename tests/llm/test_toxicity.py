@@ -1,7 +1,7 @@
 """Restoring disguised words and scoring the result. The insults and their disguises are made up for the test."""
 
 import zlib
-from itertools import pairwise, product
+from itertools import cycle, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,7 @@ def model(spark, deobfuscator):
 
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, deobfuscator):
     expected = DISGUISES | {None: "", " \n": "", "Katomi,  2024:\n$15!": "katomi, 2024: $15!"}
+    expected |= {"Für e\u0301te\u0301 őt": "für été őt"}
     expected[CLEAN[0]] = " ".join(CLEAN[0].split())
     restored = column(deobfuscator.restore(numbered(spark, list(expected))), "restored")
     assert dict(zip(expected, restored)) == expected
@@ -62,8 +63,8 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, deobfuscator):
 @settings(deadline=None)
 @given(st.text("idot10.$é", min_size=1, max_size=6))
 def test_viterbi_finds_the_cheapest_of_all_readings(deobfuscator, piece):
-    points, _ = code_points(pa.array([piece]))
-    arcs = deobfuscation._readings(points)
+    points, offsets = code_points(pa.array([piece]))
+    arcs = deobfuscation._readings(points, offsets)
 
     def cost_of(path):
         cost, context = arcs.costs[list(path)].sum(), 0
@@ -78,6 +79,15 @@ def test_viterbi_finds_the_cheapest_of_all_readings(deobfuscator, piece):
     assert cost_of([arc for _, (arc,) in reversed(steps)]) == min(map(cost_of, all_paths))
 
 
+def test_most_disguises_are_undone_by_a_model_of_the_supplied_documents(spark, large_dir):
+    leet = str.maketrans("aeios", "@310$")
+    ways = [" ".join, ".".join, lambda word: word.translate(leet), lambda word: word[:2] + word[1] * 4 + word[2:]]
+    words = [word for word in [*INSULTS, "pathetic", "disgusting", "trash", "moron"] for _ in ways]
+    disguised = numbered(spark, [way(word) for word, way in zip(words, cycle(ways))])
+    restored = Deobfuscator.fit(plans.read_table(spark, large_dir, "documents")).restore(disguised)
+    assert np.mean(np.array(column(restored, "restored")) == words) > 0.9
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     texts = [f"{prose(50, 1000)} {disguise} {prose(50, 1001)}" for disguise in DISGUISES]
     scores = column(model.score(numbered(spark, [*texts, prose(200_000) + " 1d10t"])), "score")

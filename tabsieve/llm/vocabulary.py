@@ -50,7 +50,10 @@ class Vocabulary:
         self.tokens = pa.array([token_of.get(number) for number in range(max(token_of) + 1)])
         self._byte_ids = np.array([[ids[byte + end] for byte in _byte_characters()] for end in ("", word_end)])
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._pairs = pd.Index([ids[left] * len(self.tokens) + ids[right] for left, right in merges])
+        self._ranks = {ids[left] * len(self.tokens) + ids[right]: rank for rank, (left, right) in enumerate(merges)}
+        if len(self._ranks) < len(merges):
+            raise ValueError("The tokenizer lists a merge twice.")
+        self._pairs = pd.Index(list(self._ranks))
         self._merged_ids = np.array([ids[left + right] for left, right in merges])
 
     def words_in(self, pieces: pa.StringArray) -> Words:
@@ -122,8 +125,7 @@ class Vocabulary:
         def rank_at(left: int) -> int | None:
             if symbols[left] is None or symbols[after[left]] is None:
                 return None
-            pair = symbols[left] * len(self.tokens) + symbols[after[left]]
-            return self._pairs.get_loc(pair) if pair in self._pairs else None
+            return self._ranks.get(symbols[left] * len(self.tokens) + symbols[after[left]])
 
         queue = sorted((rank, left) for left in range(len(symbols)) if (rank := rank_at(left)) is not None)
         while queue:

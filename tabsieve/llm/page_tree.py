@@ -7,6 +7,7 @@ tree shows a page's layout rather than its length, and pages of one template hav
 import html
 import re
 from collections import Counter
+from typing import NamedTuple
 
 import xxhash
 
@@ -61,12 +62,20 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 _FURNITURE_MARK = "!"
 
 
+class Block(NamedTuple):
+    """A run of text, its node, and as ``prose`` the number of its characters that are no link."""
+
+    node: int
+    text: str
+    prose: int
+
+
 class Page:
-    """The nodes of a page, parents before children, and its ``blocks`` of text in order, each with its node."""
+    """The nodes of a page, parents before children, and its ``blocks`` of text in order."""
 
     def __init__(self, markup: str) -> None:
         self.labels, self.parents, self.instances = ["page", _FURNITURE_MARK], [ROOT, ROOT], [1, 1]
-        self.blocks: list[tuple[int, str, int]] = []
+        self.blocks: list[Block] = []
         self._children: list[list[int]] = [[], []]
         self._by_label: dict[tuple[int, str], int] = {}
         self._read(markup)
@@ -87,8 +96,13 @@ class Page:
         """The labels of the node's lineage, which unfolded paragraphs or parts of one article have in common."""
         return tuple(self.labels[outer] for outer in self.lineage(node))
 
-    def candidate_blocks(self) -> list[tuple[int, str, int]]:
-        """The blocks outside the furniture, as node, text and the number of its characters that are no link.
+    def elements(self, node: int) -> int:
+        """How many elements share the node's text: one in an article, many in a list of comments or teasers."""
+        container = next(outer for outer in self.lineage(self.parents[node]) if self.tag(outer) not in FLOW_TAGS)
+        return 1 if self.tag(container) in ("section", "td", "th") else self.instances[container]
+
+    def candidate_blocks(self) -> list[Block]:
+        """The blocks outside the furniture.
 
         An element that is named like furniture but holds the headline and most of the text is the page's frame.
         """
@@ -125,7 +139,7 @@ class Page:
                 continue
 
             if block := " ".join("".join(pending).split()):
-                self.blocks.append((nodes[-1], block, max(0, len(block) - linked)))
+                self.blocks.append(Block(nodes[-1], block, max(0, len(block) - linked)))
             pending, linked = [], 0
             if is_end:
                 still_open = max(0, is_open[tag] - 1)

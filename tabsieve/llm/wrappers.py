@@ -12,16 +12,14 @@ hashes are shuffled, and the pages stay where they are as long as their wrappers
 """
 
 import json
-from collections import Counter
 from functools import cache
-from typing import NamedTuple
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsieve.llm.page_tree import FLOW_TAGS, HEADINGS, ROOT, Page, slots
+from tabsieve.llm.article import Slot, article_text, digest
+from tabsieve.llm.page_tree import Page, slots
 from tabsieve.llm.tables import look_up, stored
 from tabsieve.llm.tasks import chunked_column, text_of
 
@@ -30,22 +28,6 @@ from tabsieve.llm.tasks import chunked_column, text_of
 _CONSTANT_SHARE = 0.75
 _KNOWN_SLOT_SHARE = 0.05
 
-# A slot is template if so much of its text recurs, and that is more by the margin than in the article itself.
-_ROTATING_SHARE = 0.9
-_ROTATING_MARGIN = 0.25
-
-# With fewer pages, a line that all articles share may be a coincidence.
-_MIN_PAGES_TO_CUT_ARTICLES = 4
-
-# A slot is a list of links if less than this share of its text is anything else.
-_MIN_PROSE_SHARE = 0.3
-
-# A slot is a list of records, such as comments, if its element repeats so often on the average page.
-_MIN_RECORDS = 1.25
-
-# Between the headline and the richest slot, one with this share of its prose is the article, and it a sequel.
-_RIVAL_SHARE = 0.5
-
 _BLOCK = pa.struct(
     {"node": pa.int32(), "digest": pa.int64(), "chars": pa.int64(), "prose": pa.int64(), "elements": pa.int64()}
 )
@@ -54,16 +36,6 @@ _OUTLINE_TYPE = """skeleton string,
     blocks array<struct<node: int, digest: long, chars: long, prose: long, elements: long>>"""
 
 
-class _Slot(NamedTuple):
-    """Per page, the ``prose`` that no other page has and the ``elements`` that hold it; then what recurs."""
-
-    prose: float
-    elements: float
-    recurring: float = 0.0
-    pages: int = 1
-    constants: frozenset[int] = frozenset()
-
-
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """From all rows of ``url`` and ``html``, a stored table of each ``host``, its ``page_count`` and ``wrapper``.
 
@@ -104,23 +76,13 @@ def _host() -> Column:
     return F.regexp_extract(address, r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
 
 
-def _digest(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
-
-
-def _elements(page: Page, node: int) -> int:
-    """An article is one element with much prose; in a list of comments or teasers, many share theirs."""
-    container = next(outer for outer in page.lineage(page.parents[node]) if page.tag(outer) not in FLOW_TAGS)
-    return 1 if page.tag(container) in ("section", "td", "th") else page.instances[container]
-
-
 def _outline_pages(markups: pa.StringArray) -> pa.StructArray:
     """Only the first block of each node has its ``elements``."""
     outlines = []
     for page in map(Page, markups.to_pylist()):
         blocks, seen = [], set()
         for node, text, prose in dict.fromkeys(page.candidate_blocks()):
-            blocks.append((node, _digest(text), len(text), prose, None if node in seen else _elements(page, node)))
+            blocks.append((node, digest(text), len(text), prose, None if node in seen else page.elements(node)))
             seen.add(node)
         outlines.append((page.skeleton, blocks))
     return pa.array(outlines, _OUTLINE)
@@ -157,82 +119,14 @@ def _slot_statistics(outlines: DataFrame) -> DataFrame:
 def _extract_pages(markups: pa.StringArray, wrappers: pa.StringArray) -> pa.StringArray:
     slots_of_nodes, articles = cache(_slots_of_nodes), []
     for page, wrapper in zip(map(Page, markups.to_pylist()), wrappers.to_pylist()):
-        articles.append(_article(page, slots_of_nodes(page.skeleton, wrapper) if wrapper else {}))
+        articles.append(article_text(page, slots_of_nodes(page.skeleton, wrapper) if wrapper else {}))
     return pa.array(articles, pa.string())
 
 
-def _slots_of_nodes(skeleton: str, wrapper: str) -> dict[int, _Slot]:
+def _slots_of_nodes(skeleton: str, wrapper: str) -> dict[int, Slot]:
     """What the wrapper knows about the slot of each node."""
     content = json.loads(wrapper)
     known = {
-        slot.pop("number"): _Slot(**slot | {"constants": frozenset(slot["constants"])}) for slot in content["slots"]
+        slot.pop("number"): Slot(**slot | {"constants": frozenset(slot["constants"])}) for slot in content["slots"]
     }
     return {node: known[slot] for node, slot in enumerate(slots(skeleton, content["reference"])) if slot in known}
-
-
-def _article(page: Page, known: dict[int, _Slot]) -> str:
-    blocks, chars, prose = page.candidate_blocks(), Counter(), Counter()
-    if not blocks:
-        return ""
-    for node, text, own_prose in blocks:
-        chars[node] += len(text)
-        prose[node] += own_prose
-    slot_of = {node: known.get(node) or _Slot(prose[node], _elements(page, node)) for node in chars}
-    body = _body(page, slot_of)
-    inside = _around(page, body, slot_of)
-
-    def is_constant(node: int, text: str) -> bool:
-        is_proven = node != body and page.tag(node) != "h1" or slot_of[node].pages >= _MIN_PAGES_TO_CUT_ARTICLES
-        return bool(slot_of[node].constants) and is_proven and _digest(text) in slot_of[node].constants
-
-    def is_template(node: int) -> bool:
-        rotates = slot_of[node].recurring >= max(_ROTATING_SHARE, slot_of[body].recurring + _ROTATING_MARGIN)
-        return node != body and page.tag(node) != "h1" and (rotates or prose[node] < _MIN_PROSE_SHARE * chars[node])
-
-    # Where most of a host's pages are near copies of one article, what they share is that article.
-    shared = sum(len(text) for node, text, _ in blocks if node == body and _digest(text) in slot_of[body].constants)
-    is_copy, template = shared > _CONSTANT_SHARE * chars[body], set(filter(is_template, chars))
-    varying = [(n, text) for n, text, _ in blocks if n not in template and (is_copy or not is_constant(n, text))]
-
-    places = [place for place, (node, _) in enumerate(varying) if node in inside] or [len(varying)]
-    tags = [page.tag(node) for node, _ in varying[: places[0] + 1]]
-    after_heading = places[0] > 0 and tags[places[0] - 1] in HEADINGS and tags[-1] not in HEADINGS
-    start = max((place for place, tag in enumerate(tags) if tag == "h1"), default=places[0] - after_heading)
-    return " ".join(text for _, text in varying[start : places[-1] + 1])
-
-
-def _body(page: Page, slot_of: dict[int, _Slot]) -> int:
-    """The node that holds the running text of the article. ``slot_of`` is in page order."""
-    headlines = [node for node in slot_of if page.tag(node) == "h1"]
-    titled = {outer for node in headlines for outer in page.lineage(node) if page.tag(outer) == "article"}
-    paths, prose = {node: page.path(node) for node in slot_of}, Counter()
-    for node, slot in slot_of.items():
-        prose[paths[node]] += slot.prose
-
-    def promise(node: int) -> tuple[bool, bool, float]:
-        in_titled_article = not titled.isdisjoint(page.lineage(node))
-        return in_titled_article, node not in headlines, prose[paths[node]] / slot_of[node].elements
-
-    richest = max(slot_of, key=promise)
-    nodes = list(slot_of)[: list(slot_of).index(richest)]
-    titles = [place for place, node in enumerate(nodes) if node in headlines and slot_of[node].prose]
-    rivals = nodes[titles[-1] + 1 :] if titles else []
-    first = next((node for node in rivals if prose[paths[node]] > _RIVAL_SHARE * prose[paths[richest]]), richest)
-    return max((node for node in slot_of if paths[node] == paths[first]), key=lambda node: slot_of[node].prose)
-
-
-def _around(page: Page, body: int, slot_of: dict[int, _Slot]) -> set[int]:
-    """The nodes of the article: those in the element around the body, and in any that continues it."""
-    lineages, paths = ({node: describe(node) for node in slot_of} for describe in (page.lineage, page.path))
-
-    def is_whole(node: int) -> bool:
-        return node == ROOT or page.tag(node) not in FLOW_TAGS and page.instances[node] == 1
-
-    article = next((node for node in lineages[body] if page.tag(node) == "article"), None)
-    elements = {next(filter(is_whole, lineages[node])) for node in slot_of if paths[node] == paths[body]}
-
-    def belongs(node: int) -> bool:
-        is_record = slot_of[node].elements >= _MIN_RECORDS * slot_of[body].elements and paths[node] != paths[body]
-        return not is_record and not (elements | {article}).isdisjoint(lineages[node])
-
-    return set(filter(belongs, slot_of))

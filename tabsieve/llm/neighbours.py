@@ -143,28 +143,36 @@ def _nearest_in_lists(queries: DataFrame, entries: DataFrame, indexing: Indexing
 def _best_pairs(queries: pa.Table, entries: pa.Table, count: int) -> pa.Table:
     """The best ``count`` entries of each query. A matrix product narrows them down; each is then scored alone."""
     sides = [rows["embedding"].combine_chunks().cast(pa.list_(pa.float64())) for rows in (queries, entries)]
-    vectors = _matrix(pa.concat_arrays(sides))
-    lengths, ids = np.linalg.norm(vectors, axis=1), np.concatenate([queries["vec_id"], entries["vec_id"]])
-    directions, first_entry = vectors / lengths[:, None], len(queries)
+    asking, offered = np.split(_matrix(pa.concat_arrays(sides)), [len(queries)])
+    query_ids, entry_ids = queries["vec_id"].to_numpy(), entries["vec_id"].to_numpy()
     # Each repeat of an id may take up a place without adding a neighbour.
-    places = min(len(entries), count + len(entries) - len(np.unique(ids[first_entry:])))
-
-    results = [(ids[:0], ids[:0], lengths[:0])]
-    for block in blocks(first_entry if places else 0, len(entries)):
-        rough = directions[:first_entry][block] @ directions[first_entry:].T
-        rough[ids[:first_entry][block, None] == ids[first_entry:]] = -np.inf
-        least = np.partition(rough, -places, axis=1)[:, [-places]]
-        query, entry = np.nonzero(rough > least - _ROUNDING)
-        query, entry, scores = query + block.start, entry + first_entry, np.empty(len(query))
-        for some in blocks(len(query), vectors.shape[1]):
-            scores[some] = (vectors[query[some]] * vectors[entry[some]]).sum(axis=1)
-        scores /= lengths[query] * lengths[entry]
-        order = np.lexsort((ids[entry], -scores, query))
+    places = count + len(entry_ids) - len(np.unique(entry_ids))
+    can_win = _first_copies(offered, entry_ids, places + 1)
+    offered, entry_ids, places = offered[can_win], entry_ids[can_win], min(places, len(can_win))
+    query_lengths, entry_lengths = np.linalg.norm(asking, axis=1), np.linalg.norm(offered, axis=1)
+
+    results = [(query_ids[:0], entry_ids[:0], np.empty(0))]
+    for block in blocks(len(asking) if places else 0, len(offered)):
+        rough = asking[block] / query_lengths[block, None] @ offered.T / entry_lengths
+        rough[query_ids[block, None] == entry_ids] = -np.inf
+        query, entry = np.nonzero(rough > np.partition(rough, -places, axis=1)[:, [-places]] - _ROUNDING)
+        query, scores = query + block.start, np.empty(len(query))
+        for some in blocks(len(query), asking.shape[1]):
+            scores[some] = (asking[query[some]] * offered[entry[some]]).sum(axis=1)
+        scores /= query_lengths[query] * entry_lengths[entry]
+        order = np.lexsort((entry_ids[entry], -scores, query))
         best = order[np.arange(len(order)) - np.searchsorted(query, query) < places]
-        results.append((ids[query[best]], ids[entry[best]], scores[best]))
+        results.append((query_ids[query[best]], entry_ids[entry[best]], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*results)], ["query_id", "vec_id", "score"])
 
 
+def _first_copies(vectors: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """The places of the ``count`` least ids of each distinct vector. Its further copies lose every tie to those."""
+    _, kind = np.unique(vectors.view(f"V{vectors.itemsize * vectors.shape[1]}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, kind))
+    return order[np.arange(len(order)) - np.searchsorted(kind[order], kind[order]) < count]
+
+
 def _matrix(embeddings: pa.ListArray, least_width: int = 1) -> np.ndarray:
     """The vectors padded with zeros, each scaled by a power of two so that its squares stay within a double."""
     sizes = np.diff(list_offsets(embeddings))

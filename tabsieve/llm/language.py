@@ -22,7 +22,7 @@ from tabsieve.llm.tasks import CHUNK_SIZE, chunked_column, summed_counts, text_o
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 SWITCH_PENALTY = 12.0
-MIN_SCORE = 1 / 3
+MIN_SCORE = 0.5
 
 # The Unicode blocks of each script. All letters outside them count as one more script.
 _SCRIPT_RANGES = {

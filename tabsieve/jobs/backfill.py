@@ -15,7 +15,7 @@ from tabsieve.operators.actions import kept_actions
 from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
 from tabsieve.operators.postings import valid_postings
 from tabsieve.sources.files import find, leave_marker
-from tabsieve.sources.lines import LOG_SCHEMA, read_lines
+from tabsieve.sources.lines import LOG_SCHEMA, skim_lines
 from tabsieve.sources.results import write_parquet
 from tabsieve.sources.tables import read_schools
 
@@ -42,7 +42,7 @@ def load_days(
     Each day replaces its own folder ``<output>/arrival_day=<day>`` and no other. A few days share one pass
     over the log and are then marked as loaded; with ``resume``, days that are marked already are skipped.
     """
-    log = read_lines(spark, actions_path, LOG_SCHEMA)
+    log = skim_lines(spark, actions_path, LOG_SCHEMA)
     arrived = _arrivals(log, first_day, last_day).select("arrival_day").distinct().collect()
     stored = {day for day in _stored_days(spark, output) if first_day <= day <= last_day}
     # A stored day whose lines have since left the log is loaded too, which empties it.
@@ -54,7 +54,7 @@ def load_days(
     for day in due & stored:
         leave_marker(spark, f"{_folder(output, day)}/{_TO_REPLACE}")
 
-    postings = valid_postings(read_lines(spark, postings_path))
+    postings = valid_postings(skim_lines(spark, postings_path))
     enricher = Enricher.prepare(postings, read_schools(spark, schools_path))
     steps = [partial(_replace_days, log, enricher, days, output) for days in batched(sorted(due), days_per_step)]
     side_by_side(spark, *steps)

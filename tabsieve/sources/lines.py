@@ -37,8 +37,20 @@ def read_lines(spark: SparkSession, path: str, schema: StructType = LINE_SCHEMA)
     return numbered(_with_fixed_splits(_text_lines(spark.read.text(path), schema)))
 
 
-def numbered(lines: DataFrame) -> DataFrame:
-    """Number lines of text from 1: ``line_number`` within the file, ``line_id`` through all files by their paths.
+def skim_lines(spark: SparkSession, path: str, schema: StructType = LINE_SCHEMA) -> DataFrame:
+    """As ``read_lines``, for work whose result does not depend on ``line_id``, which then only spreads the lines.
+
+    Text is not counted first, and a filter on ``arrived_at`` skips whole files.
+    """
+    if is_table(path):
+        return read_lines(spark, path, schema)
+    lines = _text_lines(spark.read.text(path), schema)
+    # An id that counts rows would keep every filter above it away from the scan.
+    return lines.withColumn("line_id", F.xxhash64("line", "file", "split")).select(schema.names)
+
+
+def numbered(lines: DataFrame, ids_after: int = 0) -> DataFrame:
+    """Number lines of text: ``line_number`` from 1 in each file, ``line_id`` through all files by their paths.
 
     That takes one pass to count the lines of each split, and gives the same numbers however the files are split.
     The lines must come in the same order whenever they are read. Those of a table are returned as they are.
@@ -53,6 +65,7 @@ def numbered(lines: DataFrame) -> DataFrame:
     # One row per split, so this is no larger than the list of splits from which the scan is planned.
     table = F.broadcast(checkpointed(splits.select("file", "split", F.struct(shifts).alias("shift"))))
     numbers = {name: F.col("place") + F.col("shift")[name] for name in scopes}
+    numbers["line_id"] += ids_after
     kept = [name for name in lines.columns if name != "split"]
     return placed.join(table, ["file", "split"], "left").withColumns(numbers).select(*kept, "line_number")
 

@@ -9,7 +9,7 @@ from tabsieve.operators.actions import action_outcomes, kept_actions, rejected_a
 from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
 from tabsieve.operators.postings import valid_postings
 from tabsieve.operators.regions import daily_counts, dated_actions, job_regions
-from tabsieve.sources.lines import LOG_SCHEMA, read_lines, stream_lines
+from tabsieve.sources.lines import LOG_SCHEMA, skim_lines, stream_lines
 from tabsieve.sources.scratch import cached
 from tabsieve.sources.tables import read_schools
 from tabsieve.streaming.runner import CATCH_UP, Pace, reading_once, start
@@ -38,7 +38,7 @@ def start_enrichment(
 
     Postings and schools are read once, at the start.
     """
-    postings = valid_postings(read_lines(spark, postings_path))
+    postings = valid_postings(skim_lines(spark, postings_path))
     enricher = Enricher.prepare(postings, read_schools(spark, schools_path))
 
     def store(lines: DataFrame, batch_id: int) -> None:
@@ -84,7 +84,7 @@ def start_daily_counts(
 
     Malformed lines go to ``<output>/rejected_by_daily_counts``.
     """
-    regions = job_regions(valid_postings(read_lines(spark, postings_path)))
+    regions = job_regions(valid_postings(skim_lines(spark, postings_path)))
 
     def store(lines: DataFrame, batch_id: int) -> None:
         with cached(kept_actions(lines).select("line_id", "s_JobId", "action_time")) as actions:

@@ -18,6 +18,8 @@ Store = Callable[[DataFrame, int], object]
 # The totals here are a few rows, so a cluster's thousands of partitions would be nearly all overhead.
 _FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "2"}
 
+_LINE_IDS_PER_BATCH = 10**11
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -52,7 +54,7 @@ def reading_once(store: Store, reject: Callable[[DataFrame], DataFrame], rejecte
         with cached(batch):
             # Two jobs that met an empty cache at the same time would both read the files.
             batch.count()
-            lines = numbered(batch)
+            lines = numbered(batch, ids_after=batch_id * _LINE_IDS_PER_BATCH)
             with meanwhile(batch.sparkSession, lambda: rejected.append(reject(lines), batch_id)):
                 store(lines, batch_id)
 

@@ -1,4 +1,5 @@
 import gzip
+import os
 from functools import partial
 from itertools import product
 from pathlib import Path
@@ -12,7 +13,7 @@ from tabsieve.models import training
 from tabsieve.operators.features import Layout
 from tabsieve.session import settings
 from tabsieve.sources import lines, results
-from tabsieve.sources.lines import LOG_SCHEMA, read_lines, spread
+from tabsieve.sources.lines import LOG_SCHEMA, read_lines, skim_lines, spread
 from tabsieve.sources.scratch import cached, checkpointed, scratch_folder, shared_folder
 from tests.helpers import assert_same_rows
 
@@ -42,6 +43,15 @@ def test_text_lines_are_numbered_by_file_and_place_however_they_are_split(spark,
     assert rows.where("line = '300'").select("line_number").collect() == [(301,)]
 
 
+def test_skimming_leaves_files_of_other_days_unread(spark, tmp_path):
+    (tmp_path / "new").write_text("a\nb\n")
+    # Deliberately corrupted, so that reading it would fail.
+    (tmp_path / "old.gz").write_bytes(b"not packed")
+    os.utime(tmp_path / "old.gz", (0, 0))
+    recent = skim_lines(spark, str(tmp_path), LOG_SCHEMA).where("arrived_at > TIMESTAMP '2000-01-01'").collect()
+    assert sorted(row.line for row in recent) == ["a", "b"] and recent[0].line_id != recent[1].line_id
+
+
 def test_a_file_that_cannot_be_split_is_spread_if_it_is_large_enough(spark, tmp_path, monkeypatch):
     (tmp_path / "100% a log.gz").write_bytes(gzip.compress(b"same\n" * 5000))
     packed = read_lines(spark, str(tmp_path))

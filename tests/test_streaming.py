@@ -245,9 +245,11 @@ def test_a_stream_scores_with_a_saved_model_and_its_own_layout(spark, tmp_path):
     for name, text in {"first": "a\t1\t2\t2\nshort\t1\t2\n", "second": "b\t7\t900\t0\nlong\t1\t2\t3\t4\n"}.items():
         (landing / name).write_text(text)
         main(["stream-model", str(landing), model, output])
-    assert sorted(scores.scores_table(output).read(spark).drop("line_id").collect()) == [("a", 1, 0.5), ("b", 7, 1)]
-    reasons = sorted(row.reason for row in scores.rejected_table(output).read(spark).collect())
-    assert reasons == ["too_few_fields", "too_many_fields"]
+    scored = [(1, "a", 1, 0.5), (10**11 + 1, "b", 7, 1)]
+    assert sorted(scores.scores_table(output).read(spark).collect()) == scored
+    rejected = scores.rejected_table(output).read(spark).collect()
+    places = sorted((row.reason, Path(row.file).name, row.line_number) for row in rejected)
+    assert places == [("too_few_fields", "first", 2), ("too_many_fields", "second", 2)]
 
 
 def test_user_scores_need_lines_in_a_known_order(spark, odd_dir, tmp_path):

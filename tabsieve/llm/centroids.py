@@ -9,7 +9,7 @@ from typing import Self
 import numpy as np
 
 # A vector is also listed under a centroid whose squared distance is within this factor of the nearest's.
-_BOUNDARY_RATIO = 1.5
+_BOUNDARY_RATIO = 1.1
 _BOUNDARY_CANDIDATES = 8
 
 _MIN_SAMPLED_PER_LIST = 4

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsieve.llm.ragged import as_lists, list_offsets, offsets_of, split_words
+from tabsieve.llm.tables import heaviest, stored
 from tabsieve.llm.tasks import chunked_column, chunked_rows, text_of
 from tabsieve.llm.transducer import Transducer, compile_transducer
 from tabsieve.llm.vocabulary import SHORT_WORD_BYTES, Vocabulary, interleaved
@@ -46,10 +47,10 @@ class Encoder:
 
 
 def compile_encoder(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS) -> Encoder:
-    """Compile the ``lexicon_words`` most frequent short words of ``text``; ties go to the smaller word."""
+    """Compile at most ``lexicon_words`` of the most frequent short words in ``text``; ties at the cut stay out."""
     spark = docs.sparkSession
     recurring = word_counts(docs, vocabulary).where(f"uses > 1 AND octet_length(word) <= {SHORT_WORD_BYTES}")
-    words = recurring.orderBy(F.desc("uses"), "word").limit(lexicon_words).toArrow()["word"].to_pylist()
+    words = heaviest(stored(recurring, "words"), F.col("uses"), lexicon_words).toArrow()["word"].to_pylist()
     ids = vocabulary.merged(pa.array(words, pa.string())).to_pylist()
     path = scratch_folder(spark, "lexicon") + ".fst"
     write_file(spark, path, compile_transducer(dict(zip(words, ids))))

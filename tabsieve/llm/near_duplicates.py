@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tabsieve.llm.components import connected_components
 from tabsieve.llm.ragged import as_lists, as_structs, offsets_of
 from tabsieve.llm.shingles import CirculantMinHash, Shingles
-from tabsieve.llm.tables import broadcast_if_small, look_up, stored
+from tabsieve.llm.tables import broadcast_if_small, heaviest, look_up, stored
 from tabsieve.llm.tasks import chunked_column, text_of
 
 # The largest buckets are found in a sample, which decides only whether a bucket's entries are shuffled.
@@ -141,8 +141,8 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 
     estimates = [F.min("member").alias("founder"), (F.count("*") / _SAMPLE_SHARE).cast("long").alias("entries")]
     sampled = entries(signed.sample(_SAMPLE_SHARE, seed=0)).groupBy("bucket").agg(*estimates)
-    largest = sampled.where(F.col("entries") >= _MIN_HOT_ENTRIES).orderBy(F.desc("entries")).limit(_MAX_HOT_BUCKETS)
-    hot, bucket = F.broadcast(stored(largest, "hot-buckets")), Window.partitionBy("bucket")
+    large = stored(sampled.where(F.col("entries") >= _MIN_HOT_ENTRIES), "large-buckets")
+    hot, bucket = F.broadcast(heaviest(large, F.col("entries"), _MAX_HOT_BUCKETS)), Window.partitionBy("bucket")
     exact = {"founder": F.min("member").over(bucket), "entries": F.count("*").over(bucket)}
     others = entries(signed).join(hot, "bucket", "anti").withColumns(exact).where("entries > 1")
     return entries(signed).join(hot, "bucket").unionByName(others)

@@ -1,6 +1,8 @@
 """Storing and joining tables whose size and skew are not known in advance."""
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsieve.operators.lookup import broadcast_limit, row_bytes
@@ -31,11 +33,22 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, demand: str, how: str =
     size, largest_row = _measure(table)
     if size <= broadcast_limit(table.sparkSession):
         return rows.join(F.broadcast(table), key, how)
-    hot = table.orderBy(F.desc(demand), key).limit(min(_MAX_HOT_KEYS, _MAX_HOT_BYTES // largest_row))
-    hot = F.broadcast(stored(hot, "hot-keys"))
+    hot = F.broadcast(heaviest(table, F.col(demand), min(_MAX_HOT_KEYS, _MAX_HOT_BYTES // largest_row)))
     return rows.join(hot, key).unionByName(rows.join(hot, key, "anti").join(table, key, how))
 
 
+def heaviest(table: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """At most ``limit`` rows of a stored table: those whose whole-number weight is above that of all the others.
+
+    The cut is found among the distinct weights. Sorting the rows would send ``limit`` of them from every task to one.
+    """
+    weights = table.groupBy(weight.alias("weight")).count().orderBy(F.desc("weight")).limit(limit + 1).collect()
+    for row, rows_so_far in zip(weights, accumulate(row["count"] for row in weights)):
+        if rows_so_far > limit:
+            return table.where(weight > row.weight)
+    return table
+
+
 def _measure(table: DataFrame) -> tuple[int, int]:
     """The bytes of all rows and of the largest one."""
     size, largest = table.select(row_bytes(table).alias("bytes")).agg(F.sum("bytes"), F.max("bytes")).first()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tabsieve.functions.scores import sigmoid
 from tabsieve.llm.deobfuscation import Deobfuscator
 from tabsieve.llm.ragged import Words, as_lists, as_structs, indexed, list_offsets, offsets_of, owners
-from tabsieve.llm.tables import broadcast_if_small, stored
+from tabsieve.llm.tables import broadcast_if_small, heaviest, stored
 from tabsieve.llm.tasks import chunked_column, chunked_rows, text_of
 from tabsieve.operators.frames import bounded_sample
 
@@ -64,13 +64,13 @@ class ToxicityModel:
     ) -> Self:
         """Learn from rows of ``text`` and a boolean ``toxic``; a row whose label is null is skipped.
 
-        Spark counts every term over all examples, and the lexicon holds the ``max_terms`` that lean most to
+        Spark counts every term over all examples, and the lexicon holds up to ``max_terms`` that lean most to
         toxic. The logistic model is fitted on a sample of at most ``max_examples`` rows, chosen by a hash.
         Without toxic examples the lexicon is empty and no text is toxic.
         """
         labelled = examples.where(F.isnotnull("toxic")).select(text_of("text").alias("text"), "toxic")
-        leaning = _term_counts(labelled, deobfuscator).where("toxic > clean")
-        counts = leaning.orderBy(F.col("clean") - F.col("toxic"), "term").limit(max_terms).toArrow()
+        leaning = stored(_term_counts(labelled, deobfuscator).where("toxic > clean"), "terms")
+        counts = heaviest(leaning, F.col("toxic") - F.col("clean"), max_terms).toArrow().sort_by("term")
         terms = counts["term"].combine_chunks()
 
         found = labelled.select("toxic", F.xxhash64("text").alias("identity"), _findings(deobfuscator, terms))

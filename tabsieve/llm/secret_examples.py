@@ -55,6 +55,7 @@ _ISSUED_TOKEN = _pick(
 _PASSWORD = _pick(
     "password",
     _alphanumeric(_number("size", 8, 20)),
+    _hex(_number("size", 8, 28)),
     f"initcap(left({_PROSE_WORD}, 8)) || {_number('year', 1, 2030)} || {_one_of('sign', ' ! # $')}",
 )
 _RANDOM_KEY = _pick("key", _DIGEST, f"upper({_DIGEST})", _base64(40), _alphanumeric(_number("size", 20, 64)), _UUID)

@@ -80,13 +80,14 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = STANDARD_LIKENES
     Words are what stands between ASCII white space, with A to Z lower-cased. A text with fewer words than a
     shingle is one shingle; a null or blank text has none and is linked with nothing. Rows that repeat a
     ``doc_id`` are versions of one document and share its component. A row without an id is linked with nothing,
-    has a null component and is kept. Only ``doc_id`` and ``text`` are read.
+    has a null component and is kept. Only ``doc_id`` and the whole ``text`` are read, and an empty table gives
+    no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     texts = texts.withColumn("member", F.xxhash64("doc_id", "text"))
     signed = stored(_signed(texts, likeness), "signatures")
-    texts = texts.where(F.isnotnull("doc_id"))
     circles = stored(_circles(signed.where(F.isnotnull("doc_id"))), "circles")
+    texts, circles = stored(_texts_of_members(texts, circles), "candidates"), circles.drop("is_repeated")
 
     first_tiles = _tiles_around_leaders(circles, likeness)
     components = connected_components(_confirmed_links(first_tiles, texts, likeness))
@@ -102,7 +103,8 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = STANDARD_LIKENES
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = STANDARD_LIKENESS) -> DataFrame:
     """The rows, with all their columns, of the document with the least id in each group.
 
-    If that document is there several times with the same text, one of those rows stays.
+    If that document is there several times with the same text, one of those rows stays. Rows without an id or
+    without words all stay.
     """
     rows_by_id = group_near_duplicates(docs, likeness).where(F.isnotnull("doc_id")).groupBy("doc_id", "kept").count()
     special = stored(rows_by_id.where("NOT kept OR count > 1"), "duplicates")
@@ -162,6 +164,12 @@ def _circles(signed: DataFrame) -> DataFrame:
     return look_up(tied, leaders, "founder", "members").select("best.*", *members.columns).distinct()
 
 
+def _texts_of_members(texts: DataFrame, circles: DataFrame) -> DataFrame:
+    """The texts that are needed again. Rows that repeat whole would crowd the same tiles, so one stands for all."""
+    needed = texts.join(broadcast_if_small(circles.select("member")), "member", "semi").select("member", "text")
+    return needed if circles.where("is_repeated").isEmpty() else needed.distinct()
+
+
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     known = rows.join(broadcast_if_small(components.toDF("doc_id", "component")), "doc_id", "left")
     return known.withColumn("component", F.coalesce("component", "doc_id"))
@@ -182,14 +190,14 @@ def _own_block(blocks: Column | str) -> Column:
 
 def _tiles_around_leaders(circles: DataFrame, likeness: Likeness) -> DataFrame:
     """Each member sits in one tile of its best leader, and each leader in all of its own tiles."""
-    followers = circles.where("member <> leader").groupBy("member", "doc_id", "n_shingles", "is_repeated")
+    followers = circles.where("member <> leader").groupBy("member", "doc_id", "n_shingles")
     followers = stored(followers.agg(F.max_by("leader", F.struct("standing", "leader")).alias("leader")), "followers")
     sizes = followers.groupBy("leader").agg(_blocks(F.sum(_load(likeness)), likeness).alias("blocks"))
     seated = followers.unionByName(circles.where("member = leader").drop("standing"))
     every_block = F.when(F.col("member") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1))
     tiles = every_block.otherwise(F.array(_own_block("blocks")))
     return look_up(seated, stored(sizes, "sizes"), "leader", "blocks").select(
-        "leader", "member", "is_repeated", F.col("doc_id").alias("component"), tiles.alias("tiles")
+        "leader", "member", F.col("doc_id").alias("component"), tiles.alias("tiles")
     )
 
 
@@ -213,7 +221,7 @@ def _tiles_across_components(circles: DataFrame, texts: DataFrame, likeness: Lik
     own = F.when(is_outer, _own_block(outer)).otherwise(outer + _own_block(blocks - outer))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(is_outer, blocks).otherwise(outer) - 1), own)
     tiles = F.transform(partners, lambda partner: F.least(own, partner) * blocks + F.greatest(own, partner))
-    return seated.select("leader", "member", "is_repeated", "component", tiles.alias("tiles"))
+    return seated.select("leader", "member", "component", tiles.alias("tiles"))
 
 
 def _without_loners(crowds: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -251,10 +259,6 @@ def _confirmed_links(seats: DataFrame, texts: DataFrame, likeness: Likeness) ->
         moves = least[first] < components
         return pa.table({"node": components[moves], "component": least[first][moves]})
 
-    seats = stored(seats, "seats")
-    sent = texts.join(broadcast_if_small(seats), "member").select("leader", "tiles", "component", "text")
-    if not seats.where("is_repeated").isEmpty():
-        # Rows that repeat whole would all go to the same tiles, so only one of them is sent.
-        sent = sent.distinct()
+    sent = texts.join(broadcast_if_small(stored(seats, "seats")), "member")
     tiles = sent.select("leader", F.explode("tiles").alias("tile"), "component", "text").groupBy("leader", "tile")
     return tiles.applyInArrow(compare, "node long, component long")

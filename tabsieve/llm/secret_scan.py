@@ -102,13 +102,14 @@ class SecretForest:
         """Learn from findings as ``scan`` gives them, one per row, each with a boolean ``is_secret``.
 
         At most ``max_findings`` are used, chosen by a hash. Rows without a label or a candidate are skipped. If
-        none is left, nothing is known to be harmless and every candidate counts as a secret.
+        none is harmless, or there are none at all, every candidate counts as a secret; if all are, none does.
         """
         usable = findings.where("is_secret IS NOT NULL AND candidate <> ''")
         examples = usable.selectExpr("struct(candidate, before, after, path) AS found", "double(is_secret) AS label")
         examples = stored(examples, "findings")
-        if not (count := examples.count()):
-            return cls(("1",))
+        count, secrets = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+        if secrets in (count, 0):
+            return cls(("1" if secrets == count else "0",))
         # The sample is one ordered partition, so the forest's own draws depend on the seed alone.
         sample = bounded_sample(examples, F.xxhash64("found", "label"), max_findings, count)
         table = stored(sample.select("label", array_to_vector(F.expr(_FEATURE_ARRAY)).alias("features")), "features")
@@ -120,7 +121,8 @@ class SecretForest:
 
         Each has the ``candidate``, the text ``before`` and ``after`` it, the ``path``, its ``start`` in code
         points from 0, and as ``score`` the share of trees that take it for a secret. A null or empty text has no
-        findings, and a null path says nothing.
+        findings, and a null path says nothing. Each row, repeated or not, is scanned by itself and keeps its other
+        columns; an empty table stays empty.
         """
         located = _with_starts(f"transform(candidates, found -> struct(found, {self._score()} AS score))")
         return _with_result(docs, path, "findings", located, "array()")

@@ -75,8 +75,9 @@ def test_reviewed_findings_teach_a_forest_their_own_rule(spark, forest):
     taught = SecretForest.fit(findings.withColumn("is_secret", F.col("path") == paths[1]), trees=1, max_findings=60)
     assert [found.score for (found,) in column(taught.scan(docs), "findings")] == [0, 1] * 45
 
-    untaught = SecretForest.fit(findings.withColumn("is_secret", F.lit(None).cast("boolean")))
-    assert set(column(untaught.redact(docs), "text")) == {"token = [SECRET]"}
+    for label, score in {None: 1, True: 1, False: 0}.items():
+        one_sided = SecretForest.fit(findings.withColumn("is_secret", F.lit(label).cast("boolean")))
+        assert {found.score for (found,) in column(one_sided.scan(docs), "findings")} == {score}
 
 
 def test_the_plan_finds_the_tokens_without_python_or_a_shuffle(spark, medium_dir, stored_plans):

@@ -75,7 +75,7 @@ def encode(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``, with no special token added and nothing cut or padded.
 
     A null, empty or blank text has no ids. A special token that is spelled out in the text becomes its id.
-    Rows are encoded one by one, repeated ones too; a column called ``ids`` is replaced.
+    Repeated rows are encoded alike, an empty table stays empty, and a column called ``ids`` is replaced.
     """
     return docs.withColumn("ids", chunked_column(encoder.token_ids, "array<int>", text_of("text")))
 

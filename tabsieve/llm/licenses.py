@@ -43,7 +43,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     A word is a run of ASCII letters, digits and characters beyond ASCII. A detection has its ``rule`` (a place
     in ``rules``), ``label``, ``first_word`` and ``last_word`` (from 0), ``confidence``, and whether it is
     ``suppressed``; of two over the same words, that of the earlier rule stands. They are in text order. A null
-    or empty text has no words and no detections.
+    or empty text has no words and no detections. Each row, repeated or not, is scanned by itself, and an empty
+    table stays empty.
     """
     scanner = _Scanner(rules)
     found = chunked_column(scanner.scan, _RESULT, text_of("text"))

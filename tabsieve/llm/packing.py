@@ -55,7 +55,7 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds the closing id. Rows
-    with a null or repeated ``doc_id`` are cut like any other.
+    with a null or repeated ``doc_id`` are cut like any other, and no further column is read.
     """
 
     def tokenise(texts: pa.StringArray) -> pa.ListArray:
@@ -77,7 +77,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, identity: Sequence[str] =
 
     Sequences are numbered from 0 and filled without gaps from offset 0. Equally long pieces take their places
     in an order fixed by the ``identity`` columns, which may be null; repeated rows each get a place of their
-    own. Other columns ride along, and those named like the two new ones are replaced.
+    own. Other columns ride along, and those named like the two new ones are replaced. No pieces give no rows.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     histogram = stored(pieces.groupBy("length").count(), "lengths")

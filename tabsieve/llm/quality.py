@@ -79,7 +79,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = STANDARD_RULES) -> Data
     Words are what stands between ASCII white space, and only lines with a word count. A null or blank text
     has counts of 0 and fails the base rules; such rows have no distance. A null ``lang`` or ``source`` is a value
     like any other, a null ``doc_id`` is passed on, and repeated rows all count. A document right at the limit
-    is kept. No other column is read.
+    is kept. No other column is read, and an empty table gives no rows.
     """
     return _judged(docs, rules).drop("fingerprint")
 

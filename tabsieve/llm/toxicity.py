@@ -93,6 +93,7 @@ class ToxicityModel:
         """Add or replace ``score``, the chance that the whole ``text`` is toxic; no other column has a say.
 
         A null or empty text is scored as one without evidence. A term counts once however often it occurs.
+        Equal texts get equal scores, and an empty table stays empty.
         """
         deobfuscator, weights = self.deobfuscator, self.weights
         terms, chances = pa.array(list(self.lexicon), pa.string()), np.array(list(self.lexicon.values()))

@@ -63,7 +63,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     Character references are decoded and white space is collapsed. Null or empty markup, or markup without an
     article, gives an empty text. A page whose ``url`` is null or whose host has no wrapper is judged by its own
-    layout alone, and of equally rich slots the first wins. Without ``wrappers``, they are induced from the pages.
+    layout alone, and of equally rich slots the first wins. Repeated rows get the same text, other columns are left
+    alone, and an empty table stays empty. Without ``wrappers``, they are induced from the pages.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     rows = pages.drop("text").select(_host().alias("host"), F.struct("*").alias("page"))

@@ -35,6 +35,10 @@ _MAX_HOT_BUCKETS = 100_000
 # Towards the size of a block, a document counts once for every so many shingles, and at least once.
 _SHINGLES_PER_DOCUMENT = 1000
 
+# Small blocks even out the tasks and large ones copy fewer texts, so they grow once a circle has this many.
+_PREFERRED_BLOCKS = 24
+_SMALLEST_BLOCK_SHARE = 0.25
+
 # If more blocks than this lie outside a circle's largest component, it pays to count their shingles first.
 _CROWDED_BLOCKS = 16
 
@@ -44,7 +48,7 @@ class Likeness:
     """Documents are linked if the Jaccard similarity of their sets of word shingles reaches the threshold.
 
     There are as many bands of ``band_rows`` coordinates as it takes for a pair right at the threshold to share
-    none with at most ``miss_chance``. ``block_documents`` sizes the work of a task.
+    none with at most ``miss_chance``. ``block_documents`` bounds the work of a task.
     """
 
     shingle_words: int = 5
@@ -52,7 +56,7 @@ class Likeness:
     band_rows: int = 6
     miss_chance: float = 1e-6
     seed: int = 20
-    block_documents: int = 256
+    block_documents: int = 512
 
     def __post_init__(self) -> None:
         if min(self.shingle_words, self.band_rows, self.block_documents) < 1:
@@ -180,8 +184,10 @@ def _load(likeness: Likeness) -> Column:
     return F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT), F.lit(likeness.block_documents))
 
 
-def _blocks(load: Column, likeness: Likeness) -> Column:
-    return F.ceil(load / likeness.block_documents)
+def _blocks(load: Column, circle_load: Column, likeness: Likeness) -> Column:
+    """Into how many blocks a part of a circle is cut."""
+    largest = F.lit(likeness.block_documents)
+    return F.ceil(load / F.greatest(_SMALLEST_BLOCK_SHARE * largest, F.least(circle_load / _PREFERRED_BLOCKS, largest)))
 
 
 def _own_block(blocks: Column | str) -> Column:
@@ -192,7 +198,8 @@ def _tiles_around_leaders(circles: DataFrame, likeness: Likeness) -> DataFrame:
     """Each member sits in one tile of its best leader, and each leader in all of its own tiles."""
     followers = circles.where("member <> leader").groupBy("member", "doc_id", "n_shingles")
     followers = stored(followers.agg(F.max_by("leader", F.struct("standing", "leader")).alias("leader")), "followers")
-    sizes = followers.groupBy("leader").agg(_blocks(F.sum(_load(likeness)), likeness).alias("blocks"))
+    load = F.sum(_load(likeness))
+    sizes = followers.groupBy("leader").agg(_blocks(load, load, likeness).alias("blocks"))
     seated = followers.unionByName(circles.where("member = leader").drop("standing"))
     every_block = F.when(F.col("member") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1))
     tiles = every_block.otherwise(F.array(_own_block("blocks")))
@@ -204,10 +211,12 @@ def _tiles_around_leaders(circles: DataFrame, likeness: Likeness) -> DataFrame:
 def _tiles_across_components(circles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """A tile for each two blocks of a circle, unless both belong to its largest component."""
     parts = circles.groupBy("leader", "component").agg(F.sum(_load(likeness)).alias("load"))
+    load, largest_load = F.sum("load"), F.max("load")
+    outer_blocks = _blocks(load - largest_load, load, likeness)
     sizes = parts.groupBy("leader").agg(
         F.max_by("component", F.struct("load", "component")).alias("largest"),
-        _blocks(F.sum("load") - F.max("load"), likeness).alias("outer_blocks"),
-        (_blocks(F.sum("load") - F.max("load"), likeness) + _blocks(F.max("load"), likeness)).alias("blocks"),
+        outer_blocks.alias("outer_blocks"),
+        (outer_blocks + _blocks(largest_load, load, likeness)).alias("blocks"),
     )
     sizes = stored(sizes.where("outer_blocks > 0"), "sizes")
     seated = look_up(circles, sizes, "leader", "blocks")

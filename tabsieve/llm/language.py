@@ -96,7 +96,7 @@ class LanguageModel:
             for cells in (*words.grams, 2**_GRAM_BITS + np.repeat(words.scripts.astype(np.intp), words.lengths)):
                 np.add.at(table, first_cell + cells, 1)
 
-        counts = summed_counts(labelled, count, len(languages) * _CELLS_PER_LANGUAGE, CHUNK_SIZE // 8)
+        counts = summed_counts(labelled, count, len(languages) * _CELLS_PER_LANGUAGE, CHUNK_SIZE // 4)
         grams, scripts = map(_shares, np.hsplit(counts.reshape(-1, _CELLS_PER_LANGUAGE), [2**_GRAM_BITS]))
         smoothed = grams + _SMOOTHING * grams.sum(axis=0) / max(1, len(languages)) + 1e-9
         gram_scores = np.rint(_SCALE * np.log(smoothed) / _GRAM_ORDERS).astype(np.int16)
@@ -122,7 +122,7 @@ class LanguageModel:
             label_spans,
             "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>",
             text_of("text") if self.languages else F.lit(""),
-            chunk_size=CHUNK_SIZE // max(8, len(self.languages)),
+            chunk_size=CHUNK_SIZE // max(4, len(self.languages) // 2),
         )
         return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "spans")})
 

@@ -1,6 +1,7 @@
 """Running Arrow and NumPy code in Spark tasks, a few megabytes of rows at a time.
 
 The working arrays of a step are many times as large as its input, so whole Arrow batches would be too much.
+Unless the session has chosen a size for those batches, it is set to that of a chunk.
 """
 
 from collections.abc import Callable, Iterator
@@ -8,12 +9,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsieve.llm.ragged import portions
 
-CHUNK_SIZE = 4 * 2**20
+CHUNK_SIZE = 2 * 2**20
+
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -34,6 +37,7 @@ def chunked_column(
                 yield step(*chunk)
 
     apply.__name__ = step.__name__
+    _ask_for_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(F.struct(*columns))
 
 
@@ -47,6 +51,7 @@ def chunked_rows(
             for chunk in _chunks(batch.columns, chunk_size):
                 yield pa.record_batch(step(*chunk))
 
+    _ask_for_small_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -66,12 +71,19 @@ def summed_counts(
         used = np.flatnonzero(own)
         yield pa.record_batch({"cell": used, "uses": own[used]})
 
+    _ask_for_small_batches(rows.sparkSession)
     sums = rows.mapInArrow(count, "cell long, uses long").groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     table = np.zeros(cells, np.int64)
     table[sums["cell"].to_numpy()] = sums["uses"].to_numpy()
     return table
 
 
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """An executor holds several copies of a batch outside its heap, and by default a batch may have 64 MiB."""
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, CHUNK_SIZE)
+
+
 def _chunks(columns: list[pa.Array], chunk_size: int) -> Iterator[list[pa.Array]]:
     """Whole rows, so a row that is larger than a chunk makes its chunk larger."""
     columns = [column.cast(pa.string()) if pa.types.is_large_string(column.type) else column for column in columns]

@@ -59,6 +59,8 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     complementary widget related share social banner cookie cookies consent gdpr notice newsletter subscribe popup
     modal dialog comment comments replies disqus""".split()
 )
+_ARTICLE_WORDS = frozenset("article post entry story".split())
+_STATE_WORDS = frozenset("has with no tag category".split())
 _FURNITURE_MARK = "!"
 
 
@@ -70,6 +72,31 @@ class Block(NamedTuple):
     prose: int
 
 
+class _OpenElements:
+    """The elements around a place in the markup. As in a browser, missing end tags are implied, stray ones ignored."""
+
+    def __init__(self) -> None:
+        self._tags, self.nodes, self.counts = ["page"], [ROOT], Counter()
+
+    def push(self, tag: str, node: int) -> None:
+        self._tags.append(tag)
+        self.nodes.append(node)
+        self.counts[tag] += 1
+
+    def close(self, tag: str) -> None:
+        while self.counts[tag] and self._pop() != tag:
+            continue
+
+    def close_implied_by(self, tag: str) -> None:
+        while tag in _BLOCK_TAGS and self._tags[-1] in _CLOSED_BY.get(tag, _CLOSED_BY_BLOCK):
+            self._pop()
+
+    def _pop(self) -> str:
+        self.nodes.pop()
+        self.counts[self._tags[-1]] -= 1
+        return self._tags.pop()
+
+
 class Page:
     """The nodes of a page, parents before children, and its ``blocks`` of text in order."""
 
@@ -78,6 +105,7 @@ class Page:
         self.blocks: list[Block] = []
         self._children: list[list[int]] = [[], []]
         self._by_label: dict[tuple[int, str], int] = {}
+        self._open = _OpenElements()
         self._read(markup)
 
     @property
@@ -116,21 +144,20 @@ class Page:
         for node, (label, parent) in enumerate(zip(self.labels, self.parents)):
             is_frame = has_headline[node] and 2 * sizes[node] > sizes[ROOT] and self.tag(node) != "header"
             is_furniture[node] = is_furniture[parent] or label.endswith(_FURNITURE_MARK) and not is_frame
-        return [block for block in self.blocks if not is_furniture[block[0]]]
+        return [block for block in self.blocks if not is_furniture[block.node]]
 
     def _read(self, markup: str) -> None:
-        """Forgiving like a browser: missing end tags are implied, and stray ones are ignored."""
+        # A horizontal rule after the last text ends its block.
         parts = _MARKUP.split(markup) + [None, "hr", ""]
-        tags, nodes, is_open = ["page"], [ROOT], Counter()
-        pending, linked, in_link = [], 0, False
+        pending, linked, in_link, is_open = [], 0, False, self._open.counts
         for text, name, attributes in zip(parts[::4], parts[2::4], parts[3::4]):
             if text:
                 pending.append(html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
-                linked += in_link and len(pending[-1].strip())
+                linked += len(pending[-1].strip()) if in_link else 0
             if not name:
                 continue
             tag, is_end = name.lower().lstrip("/"), name[0] == "/"
-            label = tag if is_end else _label(tag, attributes, bool(is_open["article"] or is_open["main"]))
+            label = tag if is_end else _label(tag, attributes, in_article=bool(is_open["article"] or is_open["main"]))
             if tag == "a":
                 in_link = not is_end and "href" in attributes.lower()
             elif tag == "br":
@@ -139,25 +166,19 @@ class Page:
                 continue
 
             if block := " ".join("".join(pending).split()):
-                self.blocks.append(Block(nodes[-1], block, max(0, len(block) - linked)))
+                self.blocks.append(Block(self._open.nodes[-1], block, max(0, len(block) - linked)))
             pending, linked = [], 0
             if is_end:
-                still_open = max(0, is_open[tag] - 1)
-                while is_open[tag] > still_open:
-                    is_open[tags.pop()] -= 1
-            elif tag in _BLOCK_TAGS:
-                while tags[-1] in _CLOSED_BY.get(tag, _CLOSED_BY_BLOCK):
-                    is_open[tags.pop()] -= 1
-            del nodes[len(tags) :]
-            in_link &= not is_end
-            if not is_end and tag != "hr":
-                nodes.append(self._node_for(nodes[-1], tag, label, len(tags)))
-                tags.append(tag)
-                is_open[tag] += 1
-
-    def _node_for(self, parent: int, tag: str, label: str, depth: int) -> int:
-        """A new child of the parent, or the earlier one into which this element folds."""
-        if parent == _OVERFLOW or depth > _MAX_DEPTH or len(self.labels) >= _MAX_NODES:
+                self._open.close(tag)
+                in_link = False
+            elif tag != "hr":
+                self._open.close_implied_by(tag)
+                self._open.push(tag, self._node_for(tag, label))
+
+    def _node_for(self, tag: str, label: str) -> int:
+        """A new child of the innermost open node, or the earlier one into which this element folds."""
+        parent = self._open.nodes[-1]
+        if parent == _OVERFLOW or len(self._open.nodes) > _MAX_DEPTH or len(self.labels) >= _MAX_NODES:
             return _OVERFLOW if label.endswith(_FURNITURE_MARK) else parent
         siblings, node = self._children[parent], self._by_label.get((parent, label))
         is_list = tag in FLOW_TAGS or self.instances[parent] > 1 or len(siblings) >= _MAX_CHILDREN
@@ -180,17 +201,23 @@ def _label(tag: str, attributes: str, in_article: bool) -> str:
     if attributes and tag not in _NEVER_NODES:
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-        telling = _FURNITURE_WORDS if tag in _BLOCK_TAGS else _ADVERT_WORDS
-        # Only a name's ends say what the element is: "ad-slot" and "site-footer", but not "has-sidebar".
-        for words in (re.findall("[a-z]+", name) or [""] for name in names):
-            if words[0] not in ("has", "with", "no", "tag", "category") and tag not in HEADINGS:
-                is_furniture |= not telling.isdisjoint((words[0], words[-1]))
-                is_furniture |= words[-1] in _HEADER_WORDS and tag in _BLOCK_TAGS and not in_article
+        is_furniture |= tag not in HEADINGS and any(_names_furniture(name, tag, in_article) for name in names)
         is_furniture |= "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     kind = [re.sub(r"[^a-z_-]", "", name)[:_MAX_CLASS_LENGTH] for name in names[:1]]
     return " ".join([tag, *kind, *[_FURNITURE_MARK] * is_furniture])
 
 
+def _names_furniture(name: str, tag: str, in_article: bool) -> bool:
+    """Only a name's ends say what the element is: "ad-slot" and "site-footer", but not "has-sidebar"."""
+    words = re.findall("[a-z]+", name)
+    if not words or words[0] in _STATE_WORDS:
+        return False
+    if tag not in _BLOCK_TAGS:
+        return words[0] in _ADVERT_WORDS or words[-1] in _ADVERT_WORDS
+    heads_the_page = words[-1] in _HEADER_WORDS and not in_article and words[0] not in _ARTICLE_WORDS
+    return heads_the_page or words[0] in _FURNITURE_WORDS or words[-1] in _FURNITURE_WORDS
+
+
 def matching(skeleton: str, reference: str) -> dict[int, int]:
     """The nodes of one tree and their partners in the other, by simple tree matching (Yang 1991).
 

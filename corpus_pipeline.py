@@ -34,7 +34,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts without letters, and those in which no language of the corpus prevails.
 
-    The languages are learned from the rows that name one. A row that does not is judged like any other.
+    The languages are learned from the rows that name one. A row that does not is judged like any other, and
+    if none does, every text with a letter stays.
     """
     return LanguageModel.fit(docs).keep_identified(docs)
 

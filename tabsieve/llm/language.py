@@ -127,7 +127,12 @@ class LanguageModel:
         return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "spans")})
 
     def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows, with their columns unchanged, whose text has a language with at least this score."""
+        """The rows, with their columns unchanged, whose text has a language with at least this score.
+
+        A model that has learned no language has nothing to hold against a text, so it keeps all that have a letter.
+        """
+        if not self.languages:
+            return docs.where(text_of("text").rlike(r"\p{L}"))
         judged = self.identify(docs.select("text", F.struct("*").alias("row")))
         return judged.where((F.size("spans") > 0) & (F.col("score") >= min_score)).select("row.*")
 

@@ -62,6 +62,11 @@ def test_a_model_without_languages_determines_nothing(spark):
     assert LanguageModel.fit(docs).identify(docs).first()[-3:] == ("und", 0, [])
 
 
+def test_a_model_without_languages_keeps_every_text_with_a_letter(spark):
+    docs = documents(spark, [(n, text, None, None) for n, text in enumerate(["some words", None, "", "12 + 3", "访客"])])
+    assert column(LanguageModel.fit(docs).keep_identified(docs), "text") == ["some words", "访客"]
+
+
 def test_the_plan_is_accurate_on_held_out_documents(spark, medium_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in table_rows(medium_dir, "documents")}
     rows = plans.language_predictions(spark, medium_dir).collect()

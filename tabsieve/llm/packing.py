@@ -29,6 +29,9 @@ END_OF_DOCUMENT = 0
 _ID_TYPE = np.dtype("<u4")
 _PARTS_PER_TASK = 8
 
+# A part of up to so many rows may be twice its expected size by chance, and is not worth splitting.
+_SMALL_PART = 1000
+
 
 class Placement(NamedTuple):
     """``sequences`` consecutive sequences each take ``per_sequence`` pieces of one length, from ``offset`` on."""
@@ -76,15 +79,22 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, identity: Sequence[str] =
     """Add ``sequence_id`` and ``offset`` to pieces whose ``length`` is between 1 and the capacity.
 
     Sequences are numbered from 0 and filled without gaps from offset 0. Equally long pieces take their places
-    in an order fixed by the ``identity`` columns, which may be null; repeated rows each get a place of their
-    own. Other columns ride along, and those named like the two new ones are replaced. No pieces give no rows.
+    in an order fixed by the ``identity`` columns, which may be null. Repeated rows each get a place of their
+    own; where very many share an identity, the order in which they arrive decides too. Other columns ride along,
+    and those named like the two new ones are replaced. No pieces give no rows.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     histogram = stored(pieces.groupBy("length").count(), "lengths")
     counts = dict(histogram.limit(capacity + 1).collect())
     if not all(length is not None and 1 <= length <= capacity for length in counts):
         raise ValueError(f"Every piece must hold between 1 and {capacity} tokens.")
-    rows = pieces.select("length", F.struct(*identity).alias("identity"), F.struct("*").alias("given"))
+    file = pieces.metadataColumn("_metadata")
+    rows = pieces.select(
+        "length",
+        F.struct(*identity).alias("identity"),
+        F.xxhash64(file["file_name"], file["row_index"]).alias("address"),
+        F.struct("*").alias("given"),
+    )
     placed = _ranked_by_length(rows, histogram, sum(counts.values())).select(
         "given", _place(plan_packing(counts, capacity)).alias("place")
     )
@@ -143,17 +153,23 @@ def _match_large(waiting: dict[int, int], capacity: int) -> tuple[list[Placement
 
 
 def _ranked_by_length(rows: DataFrame, histogram: DataFrame, row_count: int) -> DataFrame:
-    """Add each row's ``rank``, from 0, among those of its length. A frequent length is ranked in salted parts.
+    """Add each row's ``rank``, from 0, among those of its length.
 
-    Both broadcasts have at most one row per length and a few per task.
+    A frequent length is ranked in parts that are salted by ``identity``. A part that one identity has swollen is
+    split again by ``address``, which a retried task reads alike. Each broadcast has at most one row per length
+    and a few per task.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = histogram.select("length", F.ceil(F.col("count") / (1 + row_count // (_PARTS_PER_TASK * tasks))).alias("n"))
-    salted = rows.join(F.broadcast(parts), "length").withColumn("part", F.pmod(F.xxhash64("identity"), "n"))
-    up_to_part = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
-    firsts = salted.groupBy("length", "part").count().withColumn("first_rank", up_to_part - F.col("count"))
-    within_part = F.row_number().over(Window.partitionBy("length", "part").orderBy("identity")) - 1
-    return salted.join(F.broadcast(firsts), ["length", "part"]).withColumn("rank", F.col("first_rank") + within_part)
+    part_size, part, split = 1 + row_count // (_PARTS_PER_TASK * tasks), ["length", "part"], ["length", "part", "split"]
+    parts = histogram.select("length", F.ceil(F.col("count") / part_size).alias("parts"))
+    salted = rows.join(F.broadcast(parts), "length").withColumn("part", F.pmod(F.xxhash64("identity"), "parts"))
+    splits = salted.groupBy(part).agg(F.ceil(F.count("*") / max(2 * part_size, _SMALL_PART)).alias("splits"))
+    salted = salted.join(F.broadcast(splits), part).withColumn("split", F.pmod("address", "splits"))
+
+    up_to_split = F.sum("count").over(Window.partitionBy("length").orderBy("part", "split"))
+    firsts = salted.groupBy(split).count().withColumn("first_rank", up_to_split - F.col("count"))
+    within_split = F.row_number().over(Window.partitionBy(split).orderBy("identity", "address")) - 1
+    return salted.join(F.broadcast(firsts), split).withColumn("rank", F.col("first_rank") + within_split)
 
 
 def _place(placements: Sequence[Placement]) -> Column:

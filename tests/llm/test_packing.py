@@ -88,11 +88,21 @@ def test_a_frequent_length_is_spread_and_partitioning_changes_nothing(spark):
     assert sorted(row[:-1] for row in rows) == sorted(pack(pieces.repartition(3), capacity=64).collect())
 
 
+def test_a_row_that_makes_up_a_third_of_all_is_spread(spark):
+    pieces = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece")
+    pieces = pieces.withColumn("length", F.expr("coalesce(1 + doc_id % 61, 7)"))
+    with session.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = pack(pieces, capacity=64).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows if row.doc_id is None}) > 1
+    filled = filled_without_gaps((row.sequence_id, row.offset, row.length) for row in rows)
+    assert len(rows) == 30_000 and max(filled) == 64
+
+
 def test_repeated_rows_and_null_ids_get_places_of_their_own(spark):
     rows = spark.createDataFrame([(1, 0, 3)] * 5 + [(None, None, 6)] * 2, "doc_id long, piece int, length long")
-    packed = pack(with_columns_named(rows, "offset rank part count given identity"), capacity=10)
+    packed = pack(with_columns_named(rows, "offset rank part count given identity address _metadata"), capacity=10)
     assert filled_without_gaps(places_of(packed)) == [9, 9, 9]
-    assert_untouched(packed, "rank part count given identity")
+    assert_untouched(packed, "rank part count given identity address _metadata")
 
 
 @pytest.mark.parametrize("length", [0, 11, None])

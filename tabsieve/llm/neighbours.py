@@ -105,11 +105,14 @@ class VectorIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part. Those that repeat whole would all fall into one block, so one stands for all."""
     # NaN sorts above infinity, so the two extremes show every kind of unusable number.
     largest = F.greatest(F.abs(F.array_max("embedding")), F.abs(F.array_min("embedding")))
     has_no_null = F.array_contains("embedding", F.lit(math.inf).cast("float")).isNotNull()
     is_usable = F.isnotnull("vec_id") & (largest > 0) & (largest < math.inf) & has_no_null
-    return vectors.where(is_usable).select(F.col("vec_id").cast("long"), "embedding")
+    usable = vectors.where(is_usable).select(F.col("vec_id").cast("long"), "embedding")
+    repeated_ids = vectors.groupBy("vec_id").agg(F.count("vec_id").alias("rows")).where("rows > 1")
+    return usable if repeated_ids.isEmpty() else stored(usable.distinct(), "vectors")
 
 
 def _nearest_in_lists(queries: DataFrame, entries: DataFrame, indexing: Indexing) -> DataFrame:

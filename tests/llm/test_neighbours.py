@@ -67,6 +67,14 @@ def test_odd_vectors_ties_and_repeated_rows(spark):
     assert sorted(found.collect()) == [(0, 1, 3, 1.0), (0, 2, 4, 1.0), (0, 3, 2, 0.0), (0, 4, 1, -1.0)]
 
 
+def test_a_row_that_makes_up_a_third_of_all_is_indexed_once(spark):
+    vectors = clustered(200)
+    rows = frame(spark, [*enumerate(vectors.tolist()), *[(0, vectors[0].tolist())] * 100])
+    index = VectorIndex.build(rows)
+    assert index.entries.count() == 200
+    assert_same_rows(index.search_exactly(rows.where("vec_id < 4")).collect(), true_neighbours(vectors, range(4)))
+
+
 def test_a_single_vector_has_no_neighbour(spark):
     vectors = frame(spark, [(0, [1.0, 2.0])])
     assert VectorIndex.build(vectors).search(vectors).collect() == []

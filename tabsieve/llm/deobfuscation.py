@@ -4,6 +4,8 @@ The text is taken as the output of a noisy channel. Every character has one or m
 itself, a letter that it may stand for, or nothing. Those form a lattice, and the Viterbi algorithm finds the
 path that is cheapest by channel and language model together. The language model gives each letter's chance
 after the three before it in its word, and is counted over the whole corpus.
+
+A lattice ends at white space, unless the model suspects that space of splitting a word.
 """
 
 import unicodedata
@@ -15,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tabsieve.llm.ragged import Words, as_lists, code_points, offsets_of, ranges, split_words
+from tabsieve.llm.ragged import Words, as_lists, code_points, offsets_of, owners, ranges, split_words
 from tabsieve.llm.tasks import chunked_column, summed_counts, text_of
 
 # The letters that digits, signs, and Cyrillic and Greek letters may stand for.
@@ -29,15 +31,23 @@ _MASK, _MASKED = "*", "aeiou"
 _SEPARATORS = ".-_*~/"
 _INVISIBLE_SEPARATORS = " \u00ad\u200b\u200c\u200d\u2060"
 
+# Stands in a lattice for white space that may or may not end a word.
+_DOUBTFUL_SPACE = "\t"
+
 # The channel, as negative natural logarithms.
 _SUBSTITUTION_COST = 1.5
 _DROPPED_SEPARATOR_COST = 2.0
 _DROPPED_DOUBLE_COST = 6.0
 _DROPPED_REPEAT_COST = 0.5
+_DROPPED_SPACE_COST = 8.0
 
 # To the language model all non-letters are alike, but an honest word rarely touches a digit or sign.
 _UNUSUAL_BOUNDARY_COST = 8.0
 
+# Foreign words are unlikely both apart and joined. A space stays unless the letters after it would cost less than
+# this on average.
+_FAMILIAR_LETTER_COST = 2.5
+
 # The model's symbols are the word boundary, a to z, and five classes of all other letters.
 _BOUNDARY = 0
 _SYMBOLS = 32
@@ -86,7 +96,38 @@ class Deobfuscator:
     def restored_pieces(self, texts: pa.StringArray) -> Words:
         """The restored parts between white space of a task's texts. Each distinct part is decoded once."""
         pieces = _with_spaced_letters_joined(split_words(texts))
-        points, offsets = code_points(_normalised(pieces.vocabulary))
+        restored = self._decoded(pieces.vocabulary)
+        joined = _joined(pieces, *self._doubtful_runs(pieces._replace(vocabulary=restored)), _DOUBTFUL_SPACE)
+        mended = pc.replace_substring(self._decoded(joined.vocabulary[len(restored) :]), _DOUBTFUL_SPACE, " ")
+        return joined._replace(vocabulary=pa.concat_arrays([restored, mended]))
+
+    def _doubtful_runs(self, pieces: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and lengths of the runs of pieces around each space that the model would rather do without."""
+        points, offsets = code_points(pieces.vocabulary)
+        grams, following = _grams(points), pieces.ids[1:]
+        ending = grams[offsets[1:] - 1][pieces.ids[:-1]]
+        in_first_word = grams[offsets[:-1]][following] != _BOUNDARY
+        may_join = (ending != _BOUNDARY) & in_first_word & (np.diff(owners(pieces.offsets)) == 0)
+
+        # Without the space, one word's end is saved and the next one's first symbols get another context.
+        saving, strangeness = self.costs[ending], 0
+        for step in range(_ORDER - 1):
+            gram = grams.take(offsets[:-1] + step, mode="clip")[following]
+            bridging = self.costs[(ending * _SYMBOLS**step + gram) % len(self.costs)]
+            gain, is_letter = self.costs[gram] - bridging, gram % _SYMBOLS != _BOUNDARY
+            # An unlikely end of the joined word does not count against it, as the next piece may continue it.
+            saving += gain * (in_first_word & (is_letter | (gain > 0)))
+            in_first_word &= is_letter
+            strangeness += in_first_word * (bridging - round(_SCALE * _FAMILIAR_LETTER_COST))
+
+        may_join &= strangeness < 0
+        is_doubtful = np.pad(may_join & (saving > _SCALE * _DROPPED_SPACE_COST), 1)
+        is_inside = may_join & (is_doubtful[:-2] | is_doubtful[1:-1] | is_doubtful[2:])
+        starts, lasts = np.flatnonzero(np.diff(is_inside, prepend=False, append=False)).reshape(-1, 2).T
+        return starts, lasts - starts + 1
+
+    def _decoded(self, pieces: pa.StringArray) -> pa.StringArray:
+        points, offsets = code_points(_normalised(pieces))
         arcs = _readings(points, offsets)
 
         cuts = -(-np.diff(offsets) // _LATTICE_LENGTH)
@@ -97,7 +138,7 @@ class Deobfuscator:
         for places, chosen in self._cheapest_paths(arcs, starts[is_open], lengths[is_open]):
             read[places] = arcs.points[chosen]
         restored = read[read != _NOTHING].astype("<u4").tobytes().decode("utf-32-le")
-        return pieces._replace(vocabulary=pc.split_pattern(pa.array([restored]), "\n").flatten()[:-1])
+        return pc.split_pattern(pa.array([restored]), "\n").flatten()[:-1]
 
     def _cheapest_paths(
         self, arcs: "_Arcs", starts: np.ndarray, lengths: np.ndarray
@@ -163,6 +204,7 @@ def _readings(points: np.ndarray, offsets: np.ndarray) -> _Arcs:
         (repeats & ~(in_long_run & is_letter), _DROPPED_DOUBLE_COST),
         (is_separator & ~spells_out, _DROPPED_SEPARATOR_COST),
         (spells_out, 0.0),
+        (points == ord(_DOUBTFUL_SPACE), _DROPPED_SPACE_COST),
     ]
     others, stand_ins = [(np.flatnonzero(where), _NOTHING, cost) for where, cost in dropped], is_stand_in.nonzero()[0]
     for shown, letters in _STANDS_FOR.items():
@@ -204,15 +246,21 @@ def _normalised(pieces: pa.StringArray) -> pa.StringArray:
     return pc.utf8_lower(pc.replace_with_mask(pieces, may_change, pa.array(plain, pa.string())))
 
 
-def _count_grams(table: np.ndarray, texts: pa.StringArray) -> None:
-    pieces = split_words(texts)
-    points, offsets = code_points(_normalised(pieces.vocabulary))
+def _grams(points: np.ndarray) -> np.ndarray:
+    """Each character's symbol and those before it in its word, as one number."""
     symbols = _symbols(points).astype(np.int32)
     grams, in_word = symbols.copy(), True
     for back in range(1, _ORDER):
         earlier = np.roll(symbols, back)
         in_word &= earlier != _BOUNDARY
         grams += earlier * in_word * _SYMBOLS**back
+    return grams
+
+
+def _count_grams(table: np.ndarray, texts: pa.StringArray) -> None:
+    pieces = split_words(texts)
+    points, offsets = code_points(_normalised(pieces.vocabulary))
+    grams = _grams(points)
     np.add.at(table, grams, np.repeat(pieces.uses(), np.diff(offsets)) * (grams != _BOUNDARY))
 
 
@@ -223,9 +271,13 @@ def _with_spaced_letters_joined(pieces: Words) -> Words:
     run_firsts = np.flatnonzero((np.diff(lone, prepend=-2) > 1) | np.isin(lone, pieces.offsets))
     lengths = np.diff(run_firsts, append=len(lone))
     starts, lengths = (values[lengths >= _MIN_SPACED_CHARACTERS] for values in (lone[run_firsts], lengths))
+    return _joined(pieces, starts, lengths, " ")
+
 
-    characters = pieces.vocabulary.take(pieces.ids[ranges(starts, lengths)])
-    vocabulary = pa.concat_arrays([pieces.vocabulary, pc.binary_join(as_lists(characters, offsets_of(lengths)), " ")])
+def _joined(pieces: Words, starts: np.ndarray, lengths: np.ndarray, joint: str) -> Words:
+    """Replace each run of pieces by a new one at the end of the vocabulary."""
+    parts = pieces.vocabulary.take(pieces.ids[ranges(starts, lengths)])
+    vocabulary = pa.concat_arrays([pieces.vocabulary, pc.binary_join(as_lists(parts, offsets_of(lengths)), joint)])
     ids, absorbed = pieces.ids.copy(), ranges(starts + 1, lengths - 1)
     ids[starts] = len(pieces.vocabulary) + np.arange(len(starts))
     return Words(vocabulary, np.delete(ids, absorbed), pieces.offsets - np.searchsorted(absorbed, pieces.offsets))

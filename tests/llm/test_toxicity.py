@@ -29,6 +29,9 @@ DISGUISES = {
     "worthlesssss": "worthless",
     "i d i o t": "idiot",
     "kato s t u p 1 d. kato": "kato stupid. kato",
+    "id iot": "idiot",
+    "katomi stu\np1d katomi": "katomi stupid katomi",
+    "wor th less!": "worthless!",
     "l.o.s.e.r": "loser",
     "st*pid": "stupid",
     "id\u200biot": "idiot",
@@ -61,7 +64,17 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, deobfuscator):
 
 
 @settings(deadline=None)
-@given(st.text("idot10.$é", min_size=1, max_size=6))
+@given(st.lists(st.lists(st.sampled_from("id iot stu p1d i d o t katomi loser ,".split())).map(" ".join), min_size=1))
+def test_a_text_is_restored_alike_whatever_stands_beside_it(deobfuscator, texts):
+    def restored(some):
+        pieces = deobfuscator.restored_pieces(pa.array(some))
+        return [pieces.vocabulary.take(pieces.ids[start:end]).to_pylist() for start, end in pairwise(pieces.offsets)]
+
+    assert restored(texts) == [restored([text])[0] for text in texts]
+
+
+@settings(deadline=None)
+@given(st.text("idot10.$é\t", min_size=1, max_size=6))
 def test_viterbi_finds_the_cheapest_of_all_readings(deobfuscator, piece):
     points, offsets = code_points(pa.array([piece]))
     arcs = deobfuscation._readings(points, offsets)
@@ -88,6 +101,18 @@ def test_most_disguises_are_undone_by_a_model_of_the_supplied_documents(spark, l
     assert np.mean(np.array(column(restored, "restored")) == words) > 0.9
 
 
+def test_most_split_words_are_mended_and_plain_words_stay_apart(spark, large_dir):
+    docs = plans.read_table(spark, large_dir, "documents")
+    restore = Deobfuscator.fit(docs).restore
+    words = [*INSULTS, "pathetic", "disgusting", "trash", "moron"]
+    splits = {f"{word[:cut]} {word[cut:]}": word for word in words for cut in range(1, len(word))}
+    mended = column(restore(numbered(spark, list(splits))), "restored")
+    assert np.mean(np.array(mended) == list(splits.values())) > 2 / 3
+    counts = (rf"sum(regexp_count({name}, r'\S+'))" for name in ("text", "restored"))
+    before, after = restore(docs).selectExpr(*counts).first()
+    assert after == pytest.approx(before, rel=0.001)
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     texts = [f"{prose(50, 1000)} {disguise} {prose(50, 1001)}" for disguise in DISGUISES]
     scores = column(model.score(numbered(spark, [*texts, prose(200_000) + " 1d10t"])), "score")

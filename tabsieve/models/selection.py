@@ -36,7 +36,8 @@ def penalty_search(
     layout = RidgeLogistic.layout_for()
     with training_set(train_lines, layout) as train:
         fit = RidgeLogistic.fitter(train, layout)
-        models = dict(zip(penalties, side_by_side(spark, *(partial(fit, penalty) for penalty in penalties))))
+        # One after another, because each running fit caches its own copy of all training lines.
+        models = {penalty: fit(penalty) for penalty in penalties}
 
         def losses(records: DataFrame, name: str) -> DataFrame:
             scored = _score_with_all(records, models, "penalty")

@@ -3,10 +3,10 @@
 A term is a restored word or its stem. From the numbers of toxic and clean examples that hold it follows the
 chance that it is a toxic term rather than an ordinary one, and a text's evidence is the sum of those chances.
 A logistic model turns evidence and length into the score. It is fitted with each example left out of the counts
-behind its own evidence, and with one of every group of copies, so that it learns what unseen texts look like.
+behind its own evidence, so that it learns what unseen texts look like. Before anything is counted, every group of
+exact or edited copies is reduced to one example, or the harmless words of a much-copied text would pass for toxic.
 """
 
-from collections import Counter
 from dataclasses import dataclass
 from typing import Self
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tabsieve.functions.scores import sigmoid
 from tabsieve.llm.deobfuscation import Deobfuscator
+from tabsieve.llm.near_duplicates import Likeness, group_near_duplicates
 from tabsieve.llm.ragged import Words, as_lists, as_structs, indexed, list_offsets, offsets_of, owners
 from tabsieve.llm.tables import broadcast_if_small, heaviest, stored
 from tabsieve.llm.tasks import chunked_column, chunked_rows, text_of
@@ -39,8 +40,8 @@ _LENGTH_FLOOR = 50
 _PENALTY = 0.1
 _NEWTON_STEPS = 30
 
-# An example is a copy if it has at least so many of the lexicon's terms, and half of its own, from one other.
-_MIN_COPIED_TERMS = 15
+# Examples are copies if they share four fifths of their word pairs; an edit breaks fewer of those than of longer runs.
+_COPIES = Likeness(shingle_words=2)
 
 
 @dataclass(frozen=True)
@@ -64,28 +65,24 @@ class ToxicityModel:
     ) -> Self:
         """Learn from rows of ``text`` and a boolean ``toxic``; a row whose label is null is skipped.
 
-        Spark counts every term over all examples, and the lexicon holds up to ``max_terms`` that lean most to
-        toxic. The logistic model is fitted on a sample of at most ``max_examples`` rows, chosen by a hash.
-        Without toxic examples the lexicon is empty and no text is toxic.
+        Spark counts every term over all examples, copies with the same label once, and the lexicon holds up to
+        ``max_terms`` that lean most to toxic. Only the three logistic weights are fitted on a sample, of at most
+        ``max_examples`` rows chosen by a hash. Without toxic examples the lexicon is empty and no text is toxic.
         """
-        labelled = examples.where(F.isnotnull("toxic")).select(text_of("text").alias("text"), "toxic")
-        leaning = stored(_term_counts(labelled, deobfuscator).where("toxic > clean"), "terms")
+        originals = _originals(examples)
+        size, toxic_size = originals.agg(F.count("*"), F.count_if("toxic")).first()
+        base_rate = (toxic_size + 1) / (size + 2)
+        leaning = stored(_term_counts(originals.select("text", "toxic"), deobfuscator).where("toxic > clean"), "terms")
         counts = heaviest(leaning, F.col("toxic") - F.col("clean"), max_terms).toArrow().sort_by("term")
-        terms = counts["term"].combine_chunks()
+        terms, toxic, clean = counts["term"].combine_chunks(), counts["toxic"].to_numpy(), counts["clean"].to_numpy()
 
-        found = labelled.select("toxic", F.xxhash64("text").alias("identity"), _findings(deobfuscator, terms))
+        found = originals.select("toxic", "identity", _findings(deobfuscator, terms))
         found = stored(found.select("toxic", "identity", "found.*"), "examples")
-        sample = bounded_sample(found, F.col("identity"), max_examples, found.count()).toArrow()
-        originals = sample.filter(~_is_copy(sample))
-        # Copies count once, which takes the harmless words of a much-copied toxic text out of the lexicon.
-        original_share = (_toxic_holders(originals, len(terms)) + 1e-9) / (_toxic_holders(sample, len(terms)) + 1e-9)
-        toxic, clean = counts["toxic"].to_numpy() * original_share, counts["clean"].to_numpy()
-
-        labels, held = originals["toxic"].to_numpy(), originals["terms"].combine_chunks()
+        sample = bounded_sample(found, F.col("identity"), max_examples, size).toArrow()
+        labels, held = sample["toxic"].to_numpy(), sample["terms"].combine_chunks()
         example, term = owners(list_offsets(held)), held.flatten().to_numpy()
-        base_rate = (labels.sum() + 1) / (len(labels) + 2)
         without_itself = _chances(toxic[term] - labels[example], clean[term] - ~labels[example], base_rate)
-        features = _features(np.bincount(example, without_itself, len(labels)), originals["words"].to_numpy())
+        features = _features(np.bincount(example, without_itself, len(labels)), sample["words"].to_numpy())
         lexicon = dict(zip(terms.to_pylist(), _chances(toxic, clean, base_rate).tolist()))
         return cls(deobfuscator, lexicon, _logistic_weights(features, labels))
 
@@ -112,6 +109,19 @@ def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(broadcast_if_small(stored(known, "labels")), "doc_id")
 
 
+def _originals(examples: DataFrame) -> DataFrame:
+    """The ``identity``, ``text`` and ``toxic`` of one example for each label in each group of copies.
+
+    So a clean text and its copy with an insult added both stay.
+    """
+    labelled = examples.where(F.isnotnull("toxic")).select(text_of("text").alias("text"), "toxic")
+    distinct = stored(labelled.distinct().withColumn("identity", F.xxhash64("text", "toxic")), "distinct-examples")
+    groups = group_near_duplicates(distinct.selectExpr("identity AS doc_id", "text"), _COPIES)
+    members = groups.selectExpr("doc_id AS identity", "component_id").join(distinct.drop("text"), "identity")
+    chosen = members.groupBy("component_id", "toxic").agg(F.min("identity").alias("identity")).select("identity")
+    return distinct.join(broadcast_if_small(stored(chosen, "originals")), "identity", "semi")
+
+
 def _terms_of(pieces: pa.StringArray) -> Words:
     """The words of each piece, and the stems of those that are long enough to have one."""
     words = indexed(pc.split_pattern_regex(pieces, r"[^\pL\pM]+"))
@@ -161,22 +171,6 @@ def _term_counts(labelled: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _is_copy(sample: pa.Table) -> np.ndarray:
-    """Which toxic examples repeat an earlier one. Being repeated is what has put their rare words in the lexicon."""
-    is_copy, latest_holder = np.zeros(len(sample), bool), {}
-    for example in np.flatnonzero(sample["toxic"].to_numpy()).tolist():
-        terms = sample["terms"][example].as_py()
-        shared = Counter(latest_holder[term] for term in terms if term in latest_holder)
-        is_copy[example] = max(shared.values(), default=0) >= max(_MIN_COPIED_TERMS, len(terms) / 2)
-        if not is_copy[example]:
-            latest_holder.update(dict.fromkeys(terms, example))
-    return is_copy
-
-
-def _toxic_holders(examples: pa.Table, terms: int) -> np.ndarray:
-    return np.bincount(pc.list_flatten(examples["terms"].filter(examples["toxic"])).to_numpy(), minlength=terms)
-
-
 def _chances(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
     """The chance that a term is toxic, given its documents of each class; 0 unless most of them are toxic."""
     if_toxic, if_clean = np.log([_TOXIC_TERM_PRECISION / base_rate, (1 - _TOXIC_TERM_PRECISION) / (1 - base_rate)])

@@ -132,6 +132,20 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_are_not_blamed(spark, de
     assert innocent < 0.5 < guilty
 
 
+def test_copies_count_once_although_the_sample_misses_them(spark, deobfuscator):
+    # There are more groups of exact copies than the sample has places, and one group of edited copies.
+    *repeated, edited = [*(prose(20, n, "bb") for n in range(41)), prose(60, lang="cc")]
+    own_words = [f"{''.join(letters)}ka" for letters in product("bdfghjk", repeat=2)]
+    copies = [f"{text} {word} idiot" for text, word in zip(repeated, own_words)] * 20
+    copies += [f"{edited} idiot {n}" for n in range(30)]
+    model = fitted(spark, deobfuscator, [*TOXIC, *copies], CLEAN, max_examples=40)
+    restored = deobfuscator.restored_pieces(pa.array([*own_words, edited])).vocabulary.to_pylist()
+    chances = [model.lexicon[word] for word in restored if word in model.lexicon]
+    assert len(chances) > 80 and max(chances) < 0.05
+    innocent, guilty = column(model.score(numbered(spark, [edited, f"{prose(60, 1000)} idiot"])), "score")
+    assert innocent < 0.5 < guilty
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark, deobfuscator):
     assert fitted(spark, deobfuscator, [], CLEAN).lexicon == {}
 

@@ -245,14 +245,17 @@ def matching(skeleton: str, reference: str) -> dict[int, int]:
 def slots(skeleton: str, reference: str) -> list[int]:
     """A number for each node that is the same on all pages aligned with this reference.
 
-    It is the node's partner there; a node without one is named after its label and its parent's slot.
+    It is the node's partner there. A node without one is named after its label, its parent's slot and its place
+    among such siblings, so no two nodes of a page share a slot.
     """
-    partners, numbers = matching(skeleton, reference), []
+    partners, numbers, seen = matching(skeleton, reference), [], Counter()
     for node, line in enumerate(skeleton.split("\n")):
+        if node in partners:
+            numbers.append(partners[node])
+            continue
         parent, _, label = line.partition(" ")
-        numbers.append(
-            partners[node] if node in partners else xxhash.xxh3_64_intdigest(label.encode(), numbers[int(parent)]) >> 1
-        )
+        seen[line] += 1
+        numbers.append(xxhash.xxh3_64_intdigest(f"{seen[line]} {label}".encode(), numbers[int(parent)]) >> 1)
     return numbers
 
 

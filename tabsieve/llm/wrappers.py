@@ -3,8 +3,8 @@
 1. Every page is reduced to its layout tree and the hashes of its text blocks.
 2. A host's most common tree is its reference. Each page is aligned with it by simple tree matching, which puts
    every block into a *slot* that the pages of the host share.
-3. Spark counts the texts of each slot over all pages. A text that nearly every page has is constant, and a
-   slot that only rotates through recurring texts is template as a whole. The others vary and may be content.
+3. Spark counts the texts of each slot over all pages. A text that nearly every page with that slot has is constant,
+   and a slot that only rotates through recurring texts is template as a whole. The others vary and may be content.
 4. A page's article is the element around its richest varying slot, from the headline on, less the template.
 
 Adverts and comments vary too, so elements that the markup itself names as such never count as content. Only
@@ -20,14 +20,19 @@ from pyspark.sql import functions as F
 
 from tabsieve.llm.article import Slot, article_text, digest
 from tabsieve.llm.page_tree import Page, slots
-from tabsieve.llm.tables import look_up, stored
+from tabsieve.llm.tables import broadcast_if_small, look_up, stored
 from tabsieve.llm.tasks import chunked_column, text_of
 
-# Shares of a host's distinct pages: those on which a text is constant, and a slot is worth remembering.
-# Together they bound a wrapper at a small multiple of the host's average page.
+# A text is constant if it is on this share of the distinct pages that have its slot.
 _CONSTANT_SHARE = 0.75
+
+# So many distinct pages prove a slot or a constant on a host of any size. On a small host, a share of them does too.
+_PROVING_PAGES = 4
 _KNOWN_SLOT_SHARE = 0.05
 
+# A wrapper with more slots and constants is split by layout, so that a page is sent only the slots that it has.
+_MAX_UNSPLIT_ENTRIES = 256
+
 _BLOCK = pa.struct(
     {"node": pa.int32(), "digest": pa.int64(), "chars": pa.int64(), "prose": pa.int64(), "elements": pa.int64()}
 )
@@ -37,9 +42,10 @@ _OUTLINE_TYPE = """skeleton string,
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """From all rows of ``url`` and ``html``, a stored table of each ``host``, its ``page_count`` and ``wrapper``.
+    """From all rows of ``url`` and ``html``, a stored table of the wrappers of all hosts.
 
-    Copies of a page count once. Pages without a host are not compared; their wrapper is null.
+    Each ``host`` has one row with its ``page_count`` and ``reference``, and one for each ``slot``, so no row grows
+    with the host. Copies of a page count once. Pages without a host are not compared and get no slots.
     """
     outline = chunked_column(_outline_pages, _OUTLINE_TYPE, text_of("html")).alias("outline")
     outlines = pages.select(_host().alias("host"), outline).groupBy("host", "outline").count()
@@ -53,9 +59,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     )
     hosts = stored(hosts, "hosts")
     comparable = look_up(outlines, hosts, "host", "page_count").where("host <> '' AND host_pages > 1")
-    known = _slot_statistics(comparable).groupBy("host").agg(F.collect_list("slot").alias("slots"))
-    wrapper = F.when(F.isnotnull("slots"), F.to_json(F.struct("reference", F.sort_array("slots").alias("slots"))))
-    return stored(hosts.join(known, "host", "left").select("host", "page_count", wrapper.alias("wrapper")), "wrappers")
+    known = _slot_statistics(comparable)
+    return stored(hosts.drop("host_pages").unionByName(known, allowMissingColumns=True), "wrappers")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -69,7 +74,46 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     rows = pages.drop("text").select(_host().alias("host"), F.struct("*").alias("page"))
     text = chunked_column(_extract_pages, "string", text_of("page.html"), F.col("wrapper"))
-    return look_up(rows, wrappers, "host", "page_count", "left").select("page.*", text.alias("text"))
+    return _with_wrappers(rows, wrappers).select("page.*", text.alias("text"))
+
+
+def _with_wrappers(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each ``page`` with its host's ``wrapper``, or of a large one with all that concerns the page's layout."""
+    hosts = wrappers.groupBy("host").agg(
+        F.max("page_count").alias("page_count"),
+        F.max("reference").alias("reference"),
+        F.sum(1 + F.array_size("slot.constants")).alias("entries"),
+    )
+    hosts, known = stored(hosts, "hosts"), wrappers.where(F.isnotnull("slot")).select("host", "slot")
+    is_large = F.col("entries") > _MAX_UNSPLIT_ENTRIES
+    by_host, large = _assembled(hosts.where(~is_large), known, "host"), hosts.where(is_large)
+    if large.isEmpty():
+        return look_up(rows, by_host, "host", "page_count", "left")
+
+    names = broadcast_if_small(large.select("host"))
+    skeleton = chunked_column(_skeletons, "string", text_of("page.html"))
+    shaped = rows.join(names, "host", "semi").withColumn("skeleton", skeleton)
+    shaped = shaped.withColumn("layout", F.xxhash64("host", "skeleton"))
+    whole = look_up(rows.join(names, "host", "anti"), by_host, "host", "page_count", "left")
+    split = look_up(shaped, _layout_wrappers(shaped, large, known), "layout", "page_count", "left")
+    return whole.select("page", "wrapper").union(split.select("page", "wrapper"))
+
+
+def _layout_wrappers(shaped: DataFrame, hosts: DataFrame, known: DataFrame) -> DataFrame:
+    """A wrapper for each ``layout`` of the pages, also for one that no page had when the slots were counted."""
+    layouts = stored(shaped.groupBy("host", "layout", "skeleton").count(), "layouts")
+    layouts = look_up(layouts, hosts, "host", "page_count").withColumn("page_count", F.col("count"))
+    used = layouts.select("host", "layout", F.explode(_slot_numbers()).alias("number"))
+    keyed = known.select(_slot_key("slot.number"), "slot", "slot.pages")
+    return _assembled(layouts, look_up(used.select("layout", _slot_key("number")), keyed, "key", "pages"), "layout")
+
+
+def _assembled(groups: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """For each group of pages, its ``page_count``, and its reference and known slots as one ``wrapper``."""
+    own = known.join(broadcast_if_small(groups.select(key)), key, "semi")
+    listed = own.groupBy(key).agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    wrapper = F.to_json(F.struct("reference", "slots")).alias("wrapper")
+    return stored(groups.join(listed, key).select(key, "page_count", wrapper), "wrappers")
 
 
 def _host() -> Column:
@@ -89,13 +133,25 @@ def _outline_pages(markups: pa.StringArray) -> pa.StructArray:
     return pa.array(outlines, _OUTLINE)
 
 
+def _skeletons(markups: pa.StringArray) -> pa.StringArray:
+    return pa.array([Page(markup).skeleton for markup in markups.to_pylist()], pa.string())
+
+
 def _align(skeletons: pa.StringArray, references: pa.StringArray) -> pa.ListArray:
     return pa.array(map(cache(slots), skeletons.to_pylist(), references.to_pylist()), pa.list_(pa.int64()))
 
 
+def _slot_numbers() -> Column:
+    return chunked_column(_align, "array<long>", F.col("skeleton"), F.col("reference"))
+
+
+def _slot_key(number: str) -> Column:
+    return F.xxhash64("host", number).alias("key")
+
+
 def _slot_statistics(outlines: DataFrame) -> DataFrame:
-    """One row of ``host`` and ``slot`` for every slot that is on enough of the host's pages."""
-    aligned = outlines.withColumn("slots", chunked_column(_align, "array<long>", F.col("skeleton"), F.col("reference")))
+    """One row of ``host`` and ``slot`` for every slot that a few pages prove, however many others the host has."""
+    aligned = outlines.withColumn("slots", _slot_numbers())
     blocks = aligned.select("host", "host_pages", "slots", F.inline_outer("blocks")).where(F.isnotnull("node"))
     texts = blocks.groupBy("host", "host_pages", F.col("slots")[F.col("node")].alias("number"), "digest").agg(
         F.count("*").alias("pages"),
@@ -104,17 +160,25 @@ def _slot_statistics(outlines: DataFrame) -> DataFrame:
         F.sum("elements").alias("elements"),
         F.count("elements").alias("openings"),
     )
-    is_constant = F.col("pages") >= _CONSTANT_SHARE * F.col("host_pages")
+    texts, pages, host_pages = stored(texts, "texts"), F.col("pages"), F.col("host_pages")
     slot = F.struct(
         "number",
-        (F.sum(F.when(F.col("pages") == 1, F.col("prose")).otherwise(0)) / F.sum("openings")).alias("prose"),
+        (F.sum(F.when(pages == 1, F.col("prose")).otherwise(0)) / F.sum("openings")).alias("prose"),
         (F.sum("elements") / F.sum("openings")).alias("elements"),
-        (F.sum(F.when(F.col("pages") > 1, F.col("chars")).otherwise(0)) / F.sum("chars")).alias("recurring"),
+        (F.sum(F.when(pages > 1, F.col("chars")).otherwise(0)) / F.sum("chars")).alias("recurring"),
         F.sum("openings").alias("pages"),
-        F.sort_array(F.collect_list(F.when(is_constant, F.col("digest")))).alias("constants"),
     )
     counted = texts.groupBy("host", "host_pages", "number").agg(slot.alias("slot"))
-    return counted.where(F.col("slot.pages") >= _KNOWN_SLOT_SHARE * F.col("host_pages"))
+    is_known = F.col("slot.pages") >= F.least(F.lit(_PROVING_PAGES), _KNOWN_SLOT_SHARE * host_pages)
+    known = stored(counted.where(is_known).select(_slot_key("number"), "host", "slot"), "slots")
+
+    proven = texts.where(pages >= F.least(F.lit(_PROVING_PAGES), _CONSTANT_SHARE * host_pages))
+    sizes = known.selectExpr("key", "slot.pages AS slot_pages")
+    measured = look_up(proven.select(_slot_key("number"), "digest", "pages"), sizes, "key", "slot_pages")
+    constant = measured.where(pages >= _CONSTANT_SHARE * F.col("slot_pages"))
+    digests = constant.groupBy("key").agg(F.sort_array(F.collect_list("digest")).alias("constants"))
+    complete = F.col("slot").withField("constants", F.coalesce("constants", F.array()))
+    return known.join(digests, "key", "left").select("host", complete.alias("slot"))
 
 
 def _extract_pages(markups: pa.StringArray, wrappers: pa.StringArray) -> pa.StringArray:

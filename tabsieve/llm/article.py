@@ -59,15 +59,16 @@ def article_text(page: Page, known: dict[int, Slot]) -> str:
 
 def _body(page: Page, slots: dict[int, Slot]) -> int:
     """The node that holds the running text of the article. The slots are in page order."""
-    headlines = [node for node in slots if page.tag(node) == "h1"]
-    titled = {outer for node in headlines for outer in page.lineage(node) if page.tag(outer) == "article"}
-    paths, prose = {node: page.path(node) for node in slots}, Counter()
+    headlines, articles = {node for node in slots if page.tag(node) == "h1"}, _articles(page)
+    # Articles inside one another count as the outermost.
+    outermost = page.nearest(lambda node: articles[node] == node and articles[page.parents[node]] == ROOT)
+    titled = {outermost[node] for node in headlines} - {ROOT}
+    paths, prose = page.paths, Counter()
     for node, slot in slots.items():
         prose[paths[node]] += slot.prose
 
     def promise(node: int) -> tuple[bool, bool, float]:
-        in_titled_article = not titled.isdisjoint(page.lineage(node))
-        return in_titled_article, node not in headlines, prose[paths[node]] / slots[node].elements
+        return outermost[node] in titled, node not in headlines, prose[paths[node]] / slots[node].elements
 
     richest = max(slots, key=promise)
     earlier = list(slots)[: list(slots).index(richest)]
@@ -79,15 +80,16 @@ def _body(page: Page, slots: dict[int, Slot]) -> int:
 
 def _around(page: Page, slots: dict[int, Slot], body: int) -> set[int]:
     """The nodes of the article: those in the element around the body, and in any that continues it."""
+    wholes = page.nearest(lambda node: page.tag(node) not in FLOW_TAGS and page.instances[node] == 1)
+    like_body = {node for node in slots if page.paths[node] == page.paths[body]}
+    elements = {wholes[node] for node in like_body} | {_articles(page)[body]}
+    holders = page.nearest(lambda node: node in elements)
+    records = {node for node in slots if slots[node].elements >= _MIN_RECORDS * slots[body].elements} - like_body
+    return {node for node in slots if holders[node] != ROOT} - records
 
-    def is_whole(node: int) -> bool:
-        return node == ROOT or page.tag(node) not in FLOW_TAGS and page.instances[node] == 1
 
-    like_body = {node for node in slots if page.path(node) == page.path(body)}
-    elements = {next(filter(is_whole, page.lineage(node))) for node in like_body}
-    elements.update([node for node in page.lineage(body) if page.tag(node) == "article"][:1])
-    records = {node for node in slots if slots[node].elements >= _MIN_RECORDS * slots[body].elements} - like_body
-    return {node for node in slots if not elements.isdisjoint(page.lineage(node))} - records
+def _articles(page: Page) -> list[int]:
+    return page.nearest(lambda node: page.tag(node) == "article")
 
 
 def _without_template(page: Page, blocks: list[Block], slots: dict[int, Slot], body: int) -> list[Block]:

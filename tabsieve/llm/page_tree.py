@@ -7,16 +7,20 @@ tree shows a page's layout rather than its length, and pages of one template hav
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple
 
 import xxhash
 
 ROOT = 0
+# As in a browser, every page has one body, whether its markup names it or not.
+_BODY = 1
+
+# Tree matching takes quadratic time, so it sees only so much of a tree. Other nodes get their slots by their paths.
+MAX_MATCHED_NODES = 1000
+_MAX_MATCHED_DEPTH = 48
 
-# Takes in the furniture of pages whose trees would be too large. Other elements there count as their parents.
-_OVERFLOW = 1
-_MAX_NODES = 1000
-_MAX_DEPTH = 48
 _MAX_CHILDREN = 48
 _MAX_CLASS_LENGTH = 32
 
@@ -76,7 +80,7 @@ class _OpenElements:
     """The elements around a place in the markup. As in a browser, missing end tags are implied, stray ones ignored."""
 
     def __init__(self) -> None:
-        self._tags, self.nodes, self.counts = ["page"], [ROOT], Counter()
+        self._tags, self.nodes, self.counts = ["body"], [_BODY], Counter()
 
     def push(self, tag: str, node: int) -> None:
         self._tags.append(tag)
@@ -101,9 +105,9 @@ class Page:
     """The nodes of a page, parents before children, and its ``blocks`` of text in order."""
 
     def __init__(self, markup: str) -> None:
-        self.labels, self.parents, self.instances = ["page", _FURNITURE_MARK], [ROOT, ROOT], [1, 1]
+        self.labels, self.parents, self.instances = ["page", "body"], [ROOT, ROOT], [1, 1]
         self.blocks: list[Block] = []
-        self._children: list[list[int]] = [[], []]
+        self._children: list[list[int]] = [[_BODY], []]
         self._by_label: dict[tuple[int, str], int] = {}
         self._open = _OpenElements()
         self._read(markup)
@@ -116,17 +120,28 @@ class Page:
     def tag(self, node: int) -> str:
         return self.labels[node].partition(" ")[0]
 
-    def lineage(self, node: int) -> list[int]:
-        """The node and its ancestors, the root last."""
-        return [node] if node == ROOT else [node, *self.lineage(self.parents[node])]
-
-    def path(self, node: int) -> tuple[str, ...]:
-        """The labels of the node's lineage, which unfolded paragraphs or parts of one article have in common."""
-        return tuple(self.labels[outer] for outer in self.lineage(node))
+    def nearest(self, fits: Callable[[int], bool]) -> list[int]:
+        """For each node, the innermost of itself and its ancestors that fits, or else the root."""
+        found = []
+        for node, parent in enumerate(self.parents):
+            found.append(node if node == ROOT or fits(node) else found[parent])
+        return found
+
+    @cached_property
+    def paths(self) -> list[int]:
+        """For each node, a number for the labels down to it, which unfolded paragraphs or parts of an article share."""
+        paths, numbers = [ROOT], {}
+        for parent, label in zip(self.parents[1:], self.labels[1:]):
+            paths.append(numbers.setdefault((paths[parent], label), len(paths)))
+        return paths
+
+    @cached_property
+    def _containers(self) -> list[int]:
+        return self.nearest(lambda node: self.tag(node) not in FLOW_TAGS)
 
     def elements(self, node: int) -> int:
         """How many elements share the node's text: one in an article, many in a list of comments or teasers."""
-        container = next(outer for outer in self.lineage(self.parents[node]) if self.tag(outer) not in FLOW_TAGS)
+        container = self._containers[self.parents[node]]
         return 1 if self.tag(container) in ("section", "td", "th") else self.instances[container]
 
     def candidate_blocks(self) -> list[Block]:
@@ -178,8 +193,6 @@ class Page:
     def _node_for(self, tag: str, label: str) -> int:
         """A new child of the innermost open node, or the earlier one into which this element folds."""
         parent = self._open.nodes[-1]
-        if parent == _OVERFLOW or len(self._open.nodes) > _MAX_DEPTH or len(self.labels) >= _MAX_NODES:
-            return _OVERFLOW if label.endswith(_FURNITURE_MARK) else parent
         siblings, node = self._children[parent], self._by_label.get((parent, label))
         is_list = tag in FLOW_TAGS or self.instances[parent] > 1 or len(siblings) >= _MAX_CHILDREN
         if node and (is_list or node == siblings[-1] and label not in ("div", "td")):
@@ -222,8 +235,9 @@ def matching(skeleton: str, reference: str) -> dict[int, int]:
     """The nodes of one tree and their partners in the other, by simple tree matching (Yang 1991).
 
     That is the largest matching in which partners have equal labels, partnered parents and the same order.
+    Of a very large or deep tree, only the first and outer nodes take part.
     """
-    (labels, children), (other_labels, other_children) = _tree(skeleton), _tree(reference)
+    (labels, children), (other_labels, other_children) = tree, other_tree = _tree(skeleton), _tree(reference)
 
     def match(node: int, other: int) -> list[tuple[int, int]]:
         if labels[node] != other_labels[other]:
@@ -239,7 +253,7 @@ def matching(skeleton: str, reference: str) -> dict[int, int]:
                 best.append(max(options, key=len))
         return [(node, other), *best[-1]]
 
-    return {node: node for node in range(len(labels))} if skeleton == reference else dict(match(ROOT, ROOT))
+    return {node: node for node in labels} if tree == other_tree else dict(match(ROOT, ROOT))
 
 
 def slots(skeleton: str, reference: str) -> list[int]:
@@ -259,12 +273,15 @@ def slots(skeleton: str, reference: str) -> list[int]:
     return numbers
 
 
-def _tree(skeleton: str) -> tuple[list[str], list[list[int]]]:
-    labels, children = [], []
-    for node, line in enumerate(skeleton.split("\n")):
+def _tree(skeleton: str) -> tuple[dict[int, str], dict[int, list[int]]]:
+    """The labels and children of the nodes that take part in matching. Depth is counted from the body."""
+    lines = skeleton.split("\n", MAX_MATCHED_NODES)[:MAX_MATCHED_NODES]
+    labels, children, depths = {}, {}, []
+    for node, line in enumerate(lines):
         parent, _, label = line.partition(" ")
-        labels.append(label)
-        children.append([])
-        if node != ROOT:
-            children[int(parent)].append(node)
+        depths.append(-1 if node == ROOT else depths[int(parent)] + 1)
+        if depths[node] <= _MAX_MATCHED_DEPTH:
+            labels[node], children[node] = label, []
+            if node != ROOT:
+                children[int(parent)].append(node)
     return labels, children

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsieve.llm.article import Slot, article_text, digest
-from tabsieve.llm.page_tree import Page, slots
+from tabsieve.llm.page_tree import MAX_MATCHED_NODES, Page, slots
 from tabsieve.llm.tables import broadcast_if_small, look_up, stored
 from tabsieve.llm.tasks import chunked_column, text_of
 
@@ -52,8 +52,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     outlines = stored(outlines.select("host", "outline.*", "count"), "outlines")
 
     layouts = outlines.groupBy("host", "skeleton").agg(F.count("*").alias("pages"), F.sum("count").alias("page_count"))
+    commonest = F.max(F.struct("pages", F.length("skeleton"), "skeleton"))["skeleton"]
     hosts = layouts.groupBy("host").agg(
-        F.max(F.struct("pages", F.length("skeleton"), "skeleton"))["skeleton"].alias("reference"),
+        F.substring_index(commonest, "\n", MAX_MATCHED_NODES).alias("reference"),
         F.sum("pages").alias("host_pages"),
         F.sum("page_count").alias("page_count"),
     )
@@ -70,6 +71,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     article, gives an empty text. A page whose ``url`` is null or whose host has no wrapper is judged by its own
     layout alone, and of equally rich slots the first wins. Repeated rows get the same text, other columns are left
     alone, and an empty table stays empty. Without ``wrappers``, they are induced from the pages.
+
+    A page's tree may have any size and depth. Its first 1,000 nodes down to depth 48 are aligned by tree matching,
+    and the others by their paths.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     rows = pages.drop("text").select(_host().alias("host"), F.struct("*").alias("page"))

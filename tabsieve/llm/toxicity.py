@@ -7,6 +7,7 @@ behind its own evidence, so that it learns what unseen texts look like. Before a
 exact or edited copies is reduced to one example, or the harmless words of a much-copied text would pass for toxic.
 """
 
+import zlib
 from dataclasses import dataclass
 from typing import Self
 
@@ -20,7 +21,7 @@ from tabsieve.functions.scores import sigmoid
 from tabsieve.llm.deobfuscation import Deobfuscator
 from tabsieve.llm.near_duplicates import Likeness, group_near_duplicates
 from tabsieve.llm.ragged import Words, as_lists, as_structs, indexed, list_offsets, offsets_of, owners
-from tabsieve.llm.tables import broadcast_if_small, heaviest, stored
+from tabsieve.llm.tables import broadcast_if_small, look_up, stored
 from tabsieve.llm.tasks import chunked_column, chunked_rows, text_of
 from tabsieve.operators.frames import bounded_sample
 
@@ -29,6 +30,9 @@ MAX_TERMS = 100_000
 
 _STEM_LENGTH = 5
 
+# Tasks get a bit for each hash of a lexicon's terms, 4 MiB in all, so that few other terms are sent to a join.
+_FILTER_BITS = 2**25
+
 # Before any example is seen: the share of terms that are toxic, and the share of their documents that are.
 _TOXIC_TERM_PRIOR = 0.001
 _TOXIC_TERM_PRECISION = 0.9
@@ -43,16 +47,19 @@ _NEWTON_STEPS = 30
 # Examples are copies if they share four fifths of their word pairs; an edit breaks fewer of those than of longer runs.
 _COPIES = Likeness(shingle_words=2)
 
+# A toxic example is also a copy if it has at least so many of the lexicon's terms, and half of its own, from one other.
+_MIN_COPIED_TERMS = 15
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """A deobfuscator, the chance that each term is toxic, and the weights of 1, log evidence and log length.
 
-    A term that ends in ``-`` is a stem.
+    A term that ends in ``-`` is a stem. A lexicon that is too large to be sent to the tasks is a stored table.
     """
 
     deobfuscator: Deobfuscator
-    lexicon: dict[str, float]
+    lexicon: dict[str, float] | DataFrame
     weights: np.ndarray
 
     @classmethod
@@ -65,26 +72,23 @@ class ToxicityModel:
     ) -> Self:
         """Learn from rows of ``text`` and a boolean ``toxic``; a row whose label is null is skipped.
 
-        Spark counts every term over all examples, copies with the same label once, and the lexicon holds up to
-        ``max_terms`` that lean most to toxic. Only the three logistic weights are fitted on a sample, of at most
-        ``max_examples`` rows chosen by a hash. Without toxic examples the lexicon is empty and no text is toxic.
+        Spark counts every term over all examples, copies with the same label once, and the lexicon holds all that
+        lean to toxic. Up to ``max_terms`` are sent to the tasks; a larger lexicon is joined and gives the same
+        scores. Only the three logistic weights are fitted on a sample, of at most ``max_examples`` rows chosen by a
+        hash. Without toxic examples the lexicon is empty and no text is toxic.
         """
-        originals = _originals(examples)
+        originals, counts = _without_loose_copies(_originals(examples), deobfuscator)
         size, toxic_size = originals.agg(F.count("*"), F.count_if("toxic")).first()
-        base_rate = (toxic_size + 1) / (size + 2)
-        leaning = stored(_term_counts(originals.select("text", "toxic"), deobfuscator).where("toxic > clean"), "terms")
-        counts = heaviest(leaning, F.col("toxic") - F.col("clean"), max_terms).toArrow().sort_by("term")
-        terms, toxic, clean = counts["term"].combine_chunks(), counts["toxic"].to_numpy(), counts["clean"].to_numpy()
-
-        found = originals.select("toxic", "identity", _findings(deobfuscator, terms))
-        found = stored(found.select("toxic", "identity", "found.*"), "examples")
-        sample = bounded_sample(found, F.col("identity"), max_examples, size).toArrow()
-        labels, held = sample["toxic"].to_numpy(), sample["terms"].combine_chunks()
-        example, term = owners(list_offsets(held)), held.flatten().to_numpy()
-        without_itself = _chances(toxic[term] - labels[example], clean[term] - ~labels[example], base_rate)
-        features = _features(np.bincount(example, without_itself, len(labels)), sample["words"].to_numpy())
-        lexicon = dict(zip(terms.to_pylist(), _chances(toxic, clean, base_rate).tolist()))
-        return cls(deobfuscator, lexicon, _logistic_weights(features, labels))
+        lexicon = stored(_lexicon(counts, base_rate=(toxic_size + 1) / (size + 2)), "terms")
+
+        drawn = stored(bounded_sample(originals.select("identity"), F.col("identity"), max_examples, size), "sample")
+        sample = originals.join(broadcast_if_small(drawn), "identity", "semi")
+        without_itself = F.expr("if(toxic, chance_without_toxic, chance_without_clean)")
+        found = _joined_evidence(sample, deobfuscator, lexicon, without_itself).toArrow().sort_by("identity")
+        features = _features(found["evidence"].to_numpy(), found["words"].to_numpy())
+        if lexicon.count() <= max_terms:
+            lexicon = dict(sorted(lexicon.select("term", "chance").collect()))
+        return cls(deobfuscator, lexicon, _logistic_weights(features, found["toxic"].to_numpy()))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``score``, the chance that the whole ``text`` is toxic; no other column has a say.
@@ -92,6 +96,8 @@ class ToxicityModel:
         A null or empty text is scored as one without evidence. A term counts once however often it occurs.
         Equal texts get equal scores, and an empty table stays empty.
         """
+        if isinstance(self.lexicon, DataFrame):
+            return self._score_by_join(docs)
         deobfuscator, weights = self.deobfuscator, self.weights
         terms, chances = pa.array(list(self.lexicon), pa.string()), np.array(list(self.lexicon.values()))
 
@@ -102,6 +108,22 @@ class ToxicityModel:
 
         return docs.withColumn("score", sigmoid(chunked_column(log_odds, "double", text_of("text"))))
 
+    def _score_by_join(self, docs: DataFrame) -> DataFrame:
+        weights, identity = self.weights, F.unhex(F.md5(text_of("text"))).alias("identity")
+
+        def log_odds(evidence: pa.Array, words: pa.Array) -> pa.Array:
+            return pa.array((_features(evidence.to_numpy(), words.to_numpy()) * weights).sum(axis=1))
+
+        texts = docs.select(identity, text_of("text").alias("text"))
+        found = _joined_evidence(texts, self.deobfuscator, self.lexicon, F.col("chance"))
+        score = sigmoid(chunked_column(log_odds, "double", F.col("evidence"), F.col("words")))
+        scores = stored(found.select("identity", "copies", score.alias("score")), "scores")
+        # Under numbered names the columns cannot clash with those of the join, and Spark can still prune them.
+        names = [f"_{place}" for place in range(len(docs.columns))]
+        rows = look_up(docs.select(identity, "*").toDF("identity", *names), scores, "identity", "copies")
+        own = {name: F.col(numbered) for name, numbered in zip(docs.columns, names)} | {"score": F.col("score")}
+        return rows.select(*(column.alias(name) for name, column in own.items()))
+
 
 def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``text`` of each document whose ``toxic`` label is 0 or 1. One with both labels counts as toxic."""
@@ -122,6 +144,25 @@ def _originals(examples: DataFrame) -> DataFrame:
     return distinct.join(broadcast_if_small(stored(chosen, "originals")), "identity", "semi")
 
 
+def _without_loose_copies(examples: DataFrame, deobfuscator: Deobfuscator) -> tuple[DataFrame, DataFrame]:
+    """The examples less the toxic ones that rework or quote another, and their counts of the terms that may be toxic.
+
+    Being repeated is what makes the rare words of such a text lean to toxic, so those words give its copies away.
+    """
+    counts = stored(_term_counts(examples.select("text", "toxic"), deobfuscator).where("toxic > clean"), "terms")
+    found = examples.where("toxic").select("identity", _findings(deobfuscator, counts))
+    held = stored(found.select("identity", F.explode_outer("found.terms").alias("term")).dropna(), "holders")
+    firsts = stored(held.groupBy("term").agg(F.min("identity").alias("first")).join(counts, "term"), "first-holders")
+    shared = look_up(held, firsts, "term", "toxic").groupBy("identity", "first").count()
+    copied = F.max(F.when(F.col("first") != F.col("identity"), F.col("count")))
+    is_copy = (copied >= F.greatest(F.lit(_MIN_COPIED_TERMS), F.sum("count") / 2)).alias("is_copy")
+    copies = shared.groupBy("identity").agg(is_copy).where("is_copy").select("identity")
+    copies = broadcast_if_small(stored(copies, "copies"))
+    repeats = held.join(copies, "identity", "semi").groupBy("term").count()
+    counts = counts.join(repeats, "term", "left").selectExpr("term", "toxic - zeroifnull(count) AS toxic", "clean")
+    return examples.join(copies, "identity", "anti"), counts
+
+
 def _terms_of(pieces: pa.StringArray) -> Words:
     """The words of each piece, and the stems of those that are long enough to have one."""
     words = indexed(pc.split_pattern_regex(pieces, r"[^\pL\pM]+"))
@@ -149,11 +190,37 @@ def _listed_terms(pieces: Words, listed: pa.StringArray) -> pa.StructArray:
     return as_structs(terms=_distinct_terms(pieces, terms, places), words=np.diff(pieces.offsets))
 
 
-def _findings(deobfuscator: Deobfuscator, listed: pa.StringArray) -> Column:
+def _findings(deobfuscator: Deobfuscator, lexicon: DataFrame) -> Column:
+    """A text's number of ``words`` and its ``terms``: all that are in the lexicon, and a few that only hash alike."""
+    bits = lexicon.select((F.crc32("term") % _FILTER_BITS).cast("int").alias("bit"))
+    cells = bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(shiftleft(1L, bit % 64))")).toArrow()
+    marks = np.zeros(_FILTER_BITS // 64, np.int64)
+    marks[cells[0].to_numpy()] = cells[1].to_numpy()
+
     def find_terms(texts: pa.StringArray) -> pa.StructArray:
-        return _listed_terms(deobfuscator.restored_pieces(texts), listed)
+        pieces = deobfuscator.restored_pieces(texts)
+        terms = _terms_of(pieces.vocabulary)
+        spelled = terms.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        cell, bit = np.divmod(np.fromiter(map(zlib.crc32, spelled), np.int64) % _FILTER_BITS, 64)
+        held = _distinct_terms(pieces, terms, np.where(marks[cell] >> bit & 1, np.arange(len(spelled)), -1))
+        named = as_lists(terms.vocabulary.take(held.flatten()), list_offsets(held))
+        return as_structs(terms=named, words=np.diff(pieces.offsets))
 
-    return chunked_column(find_terms, "terms array<int>, words long", F.col("text")).alias("found")
+    return chunked_column(find_terms, "terms array<string>, words long", F.col("text")).alias("found")
+
+
+def _joined_evidence(texts: DataFrame, deobfuscator: Deobfuscator, lexicon: DataFrame, chance: Column) -> DataFrame:
+    """For each distinct ``text``, named by the other columns, its ``copies``, ``words`` and ``evidence``.
+
+    The evidence is the sum of ``chance`` over its terms, added as decimals so that their order has no say.
+    """
+    keys = texts.drop("text").columns
+    found = texts.select(*keys, _findings(deobfuscator, lexicon)).select(*keys, "found.*")
+    merged = [F.count("*").alias("copies"), F.first("words").alias("words"), F.first("terms").alias("terms")]
+    found = stored(found.groupBy(*keys).agg(*merged), "findings")
+    held = look_up(found.select(*keys, F.explode("terms").alias("term")), lexicon, "term", "holders")
+    sums = held.groupBy(*keys).agg(F.sum(chance.cast("decimal(18, 17)")).cast("double").alias("evidence"))
+    return found.drop("terms").join(sums, keys, "left").fillna({"evidence": 0.0})
 
 
 def _term_counts(labelled: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
@@ -171,10 +238,23 @@ def _term_counts(labelled: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _chances(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
+def _lexicon(counts: DataFrame, base_rate: float) -> DataFrame:
+    """Each ``term`` that leans to toxic with its ``chance``, also with one toxic or one clean holder left out."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    return counts.where(toxic > clean).select(
+        "term",
+        (toxic + clean).alias("holders"),
+        _chance(toxic, clean, base_rate).alias("chance"),
+        _chance(toxic - 1, clean, base_rate).alias("chance_without_toxic"),
+        _chance(toxic, clean - 1, base_rate).alias("chance_without_clean"),
+    )
+
+
+def _chance(toxic: Column, clean: Column, base_rate: float) -> Column:
     """The chance that a term is toxic, given its documents of each class; 0 unless most of them are toxic."""
     if_toxic, if_clean = np.log([_TOXIC_TERM_PRECISION / base_rate, (1 - _TOXIC_TERM_PRECISION) / (1 - base_rate)])
-    return (toxic > clean) * _sigmoid(np.log(_TOXIC_TERM_PRIOR) + toxic * if_toxic + clean * if_clean)
+    log_odds = toxic * float(if_toxic) + clean * float(if_clean) + float(np.log(_TOXIC_TERM_PRIOR))
+    return F.when(toxic > clean, sigmoid(log_odds)).otherwise(0.0)
 
 
 def _features(evidence: np.ndarray, words: np.ndarray) -> np.ndarray:

@@ -146,6 +146,24 @@ def test_copies_count_once_although_the_sample_misses_them(spark, deobfuscator):
     assert innocent < 0.5 < guilty
 
 
+def test_a_toxic_text_that_many_others_quote_counts_once(spark, deobfuscator):
+    harmless = prose(30, lang="bb")
+    quoting = [f"{prose(40, 2000 + n)} {harmless} idiot" for n in range(30)]
+    model = fitted(spark, deobfuscator, [*TOXIC, *quoting], CLEAN)
+    restored = deobfuscator.restored_pieces(pa.array([harmless])).vocabulary.to_pylist()
+    assert 0 < max(model.lexicon.get(word, 0) for word in restored) < 0.05
+
+
+def test_a_lexicon_too_large_for_the_tasks_gives_the_same_scores(spark, deobfuscator, model, no_broadcasts):
+    texts = [*(f"{prose(50, 1000)} {insult}" for insult in INSULTS), *CLEAN[:5], *ODD_TEXTS] * 2
+    docs = with_columns_named(numbered(spark, texts), "score identity copies term _0")
+    joined, shipped = fitted(spark, deobfuscator, TOXIC, CLEAN, max_terms=2).score(docs), model.score(docs)
+    scores = column(joined, "score")
+    assert sum(score > 0.8 for score in scores) == 2 * len(INSULTS)
+    assert scores == pytest.approx(column(shipped, "score")) and joined.columns == shipped.columns
+    assert_untouched(joined, "identity copies term _0")
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark, deobfuscator):
     assert fitted(spark, deobfuscator, [], CLEAN).lexicon == {}
 

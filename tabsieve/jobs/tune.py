@@ -3,9 +3,8 @@
 import math
 from collections.abc import Sequence
 from functools import partial
-from itertools import product
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +13,13 @@ from tabsieve.console import announce, preview
 from tabsieve.jobs.rejects import setting_aside
 from tabsieve.models.boosted import BoostedTrees
 from tabsieve.models.boosting import Boosting
-from tabsieve.models.stages import BoostedTreesLearner
+from tabsieve.models.stages import BoostedTreesLearner, SearchPipeline
 from tabsieve.models.training import training_set
 from tabsieve.operators.features import FEATURE_COUNT, feature_records
 from tabsieve.operators.frames import typed_table
 from tabsieve.operators.quality import prediction_rmse
 from tabsieve.operators.quarantine import model_rejects
+from tabsieve.session import small_arrow_batches
 from tabsieve.sources.lines import read_lines
 from tabsieve.sources.results import read_csv, write_csv, write_parquet
 from tabsieve.sources.scratch import cached
@@ -47,8 +47,8 @@ def tune_boosted_trees(
     rate; the test lines have no say. Replaces the subfolders ``model``, ``scores`` (CSV), ``rejected`` and
     ``candidates``, and returns the last.
     """
-    settings = sorted(set(product(depths, learning_rates)))
-    if not settings:
+    depths, rates = sorted(set(depths)), sorted(set(learning_rates))
+    if not depths or not rates:
         raise ValueError("At least one depth and one learning rate are needed.")
     train, test = read_lines(spark, train_path), read_lines(spark, test_path)
     layout = BoostedTrees.layout_for(feature_count)
@@ -58,15 +58,22 @@ def tune_boosted_trees(
         cached(feature_records(test, layout)) as test_records,
     ):
 
-        def try_out(depth: int, rate: float) -> tuple[dict, PipelineModel]:
-            learner = BoostedTreesLearner(trees=tree_count, max_depth=depth, learning_rate=rate)
-            assembler = VectorAssembler(inputCols=layout.features, outputCol=learner.getFeaturesCol())
-            chain = Pipeline(stages=[assembler, learner]).fit(records)
+        def judged(depth: int, rate: float, chain: PipelineModel) -> tuple[dict, PipelineModel]:
             errors = chain.stages[-1].trees.learning_curve(records).where(f"trees = {tree_count}").first().asDict()
             test_rmse = prediction_rmse(chain.transform(test_records))
             return {"max_depth": depth, "learning_rate": rate, **errors, "test_rmse": test_rmse, "chosen": False}, chain
 
-        trials = side_by_side(spark, *(partial(try_out, *setting) for setting in settings))
+        def try_out(depth: int) -> list[tuple[dict, PipelineModel]]:
+            learner = BoostedTreesLearner(trees=tree_count, max_depth=depth)
+            assembler = VectorAssembler(inputCols=layout.features, outputCol=learner.getFeaturesCol())
+            grid = [{learner.learning_rate: rate} for rate in rates]
+            chains = SearchPipeline(stages=[assembler, learner]).fit(records, grid)
+            return [judged(depth, rate, chain) for rate, chain in zip(rates, chains)]
+
+        # Set for all fits together, so that the first to finish does not take it away from the others.
+        with small_arrow_batches(spark):
+            by_depth = side_by_side(spark, *(partial(try_out, depth) for depth in depths))
+        trials = [trial for of_depth in by_depth for trial in of_depth]
         best, chain = min(trials, key=lambda trial: _or_infinite(trial[0]["holdout_rmse"]))
         chain.write().overwrite().save(f"{output}/model")
         scores = PipelineModel.load(f"{output}/model").transform(test_records).select("uid", "label", "prediction")

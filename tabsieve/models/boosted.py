@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabsieve.functions.scores import DECISION_THRESHOLD, decision, sigmoid
 from tabsieve.models.base import Model
-from tabsieve.models.boosting import Boosting, grow_forest
+from tabsieve.models.boosting import Boosting, grow_forest, grow_forests
 from tabsieve.models.forest import Forest
 from tabsieve.models.trees import log_loss_derivatives, squared_error_derivatives
 from tabsieve.operators.features import FEATURE_COUNT, Layout
@@ -80,11 +81,17 @@ class BoostedTrees(_Boosted):
 
     @classmethod
     def fit_records(cls, records: DataFrame, layout: Layout, boosting: Boosting = STANDARD_BOOSTING) -> Self:
+        return cls.fit_rates(records, layout, boosting, [boosting.learning_rate])[0]
+
+    @classmethod
+    def fit_rates(cls, records: DataFrame, layout: Layout, boosting: Boosting, rates: Sequence[float]) -> list[Self]:
+        """``fit_records`` at each of the learning rates, in as many passes as a single fit takes."""
         fitted_on = records.where(~boosting.is_held_out())
         unit = _unit_for(*fitted_on.agg(F.max(F.abs("label"))).first())
         in_units = fitted_on.withColumn("label", F.col("label") / unit)
         mean = in_units.agg(F.avg("label")).first()[0] or 0.0
-        return cls(grow_forest(in_units, layout.features, mean, squared_error_derivatives, boosting).scaled(unit))
+        forests = grow_forests(in_units, layout.features, mean, squared_error_derivatives, boosting, rates)
+        return [cls(forest.scaled(unit)) for forest in forests]
 
     def predict(self, records: DataFrame) -> DataFrame:
         return records.withColumn("prediction", self.forest.margin())

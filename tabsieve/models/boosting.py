@@ -3,7 +3,7 @@
 The features are binned once. In a pass, each task sums the loss derivatives of its lines per leaf, feature and
 bin, and Spark adds those histograms up. Their size depends on the settings and never on the number of lines;
 they are all that is needed to split every leaf in its best place (Friedman 2001; Friedman, Hastie and
-Tibshirani 2000).
+Tibshirani 2000). Forests that differ only in their learning rate grow together, in the same passes.
 
 MLlib's ``GBTRegressor`` is not used because it knows no missing values, no penalty on leaf values and no
 learning rate for its first tree.
@@ -11,7 +11,7 @@ learning rate for its first tree.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
@@ -30,12 +30,14 @@ from tabsieve.models.trees import (
     Block,
     Derivatives,
     Level,
+    Rounds,
     added_up,
     binned,
-    blocks_after,
+    blocks_in,
     histogram_of,
     pack,
 )
+from tabsieve.session import small_arrow_batches
 from tabsieve.sources.scratch import cached, checkpointed
 
 _PACKED_SCHEMA = StructType().add("arrays", BinaryType())
@@ -90,44 +92,63 @@ def grow_forest(
 
     What is drawn depends on the seed and each ``line_id`` alone, so partitioning and retries change nothing.
     """
+    return grow_forests(records, features, start, derivatives, boosting, [boosting.learning_rate])[0]
+
+
+def grow_forests(
+    records: DataFrame,
+    features: Sequence[str],
+    start: float,
+    derivatives: Derivatives,
+    boosting: Boosting,
+    rates: Sequence[float],
+) -> list[Forest]:
+    """``grow_forest`` at each of the learning rates. All draw the same lines and features, so they share each pass."""
     edges = quantile_edges(records, features, boosting.bins)
+    forests = [_unsplit_trees(replace(boosting, learning_rate=rate), edges) for rate in rates]
+
+    blocks = _as_blocks(records, features, edges, start, len(forests), boosting.seed)
+    with small_arrow_batches(records.sparkSession):
+        for some_rounds in batched(zip(*forests), _TREES_PER_CHECKPOINT):
+            blocks, recent = checkpointed(blocks), []
+            tasks = blocks.rdd.getNumPartitions()
+            with cached(blocks):
+                for trees in some_rounds:
+                    for _ in range(boosting.max_depth):
+                        level = Level([tree.so_far() for tree in trees], *trees[0].next_draw())
+                        histogram = _one_pass(blocks, tasks, recent, level, derivatives)
+                        for number, tree in enumerate(trees):
+                            tree.deepen(histogram[:, :, number])
+                    recent.append([tree.so_far() for tree in trees])
+            blocks = _with_trees_applied(blocks, recent)
+    return [Forest(features, [first.finished(start), *(tree.finished() for tree in rest)]) for first, *rest in forests]
+
+
+def _unsplit_trees(boosting: Boosting, edges: np.ndarray) -> list["_GrowingTree"]:
     chance = np.random.default_rng(boosting.seed)
-    trees = [_GrowingTree(boosting, edges, chance) for _ in range(boosting.trees)]
-
-    blocks = _as_blocks(records, features, edges, start, boosting.seed)
-    for some_trees in batched(trees, _TREES_PER_CHECKPOINT):
-        blocks, recent = checkpointed(blocks), []
-        tasks = blocks.rdd.getNumPartitions()
-        with cached(blocks):
-            for tree in some_trees:
-                for _ in range(boosting.max_depth):
-                    tree.deepen(_one_pass(blocks, tasks, recent, tree.next_level(), derivatives))
-                recent.append(tree.so_far())
-        blocks = _with_trees_applied(blocks, recent)
-    first, *later = trees
-    return Forest(features, [first.finished(start), *(tree.finished() for tree in later)])
-
-
-def _as_blocks(records: DataFrame, features: Sequence[str], edges: np.ndarray, start: float, seed: int) -> DataFrame:
+    return [_GrowingTree(boosting, edges, chance) for _ in range(boosting.trees)]
+
+
+def _as_blocks(
+    records: DataFrame, features: Sequence[str], edges: np.ndarray, start: float, forests: int, seed: int
+) -> DataFrame:
     """The records binned and packed, one row per Arrow batch."""
     def bin_and_pack(batches: Batches) -> Batches:
         for labels, tickets, *columns in (batch.columns for batch in batches):
-            bins, margins = binned(columns, edges), np.full(len(labels), start)
+            bins, margins = binned(columns, edges), np.full((forests, len(labels)), start, float)
             yield Block(bins, labels.to_numpy(), margins, tickets.to_numpy().view(np.uint64)).packed()
 
     ticket = F.xxhash64(F.lit("ticket"), F.lit(seed), "line_id")
     return _per_task(records.select("label", ticket.alias("ticket"), *features), bin_and_pack)
 
 
-def _with_trees_applied(blocks: DataFrame, complete: Sequence[BinnedTree]) -> DataFrame:
-    return _per_task(blocks, lambda rows: (block.packed() for block in blocks_after(rows, complete)))
+def _with_trees_applied(blocks: DataFrame, complete: Rounds) -> DataFrame:
+    return _per_task(blocks, lambda rows: (block.after(complete).packed() for block in blocks_in(rows)))
 
 
-def _one_pass(
-    blocks: DataFrame, tasks: int, complete: list[BinnedTree], level: Level, derivatives: Derivatives
-) -> np.ndarray:
+def _one_pass(blocks: DataFrame, tasks: int, complete: Rounds, level: Level, derivatives: Derivatives) -> np.ndarray:
     """The level's histogram over all blocks."""
-    sums = _per_task(blocks, lambda rows: [pack([histogram_of(blocks_after(rows, complete), level, derivatives)])])
+    sums = _per_task(blocks, lambda rows: [pack([histogram_of(blocks_in(rows), complete, level, derivatives)])])
     while tasks > _HISTOGRAMS_PER_MERGE:
         tasks = math.ceil(tasks / _HISTOGRAMS_PER_MERGE)
         sums = sums.repartitionById(tasks, F.spark_partition_id())
@@ -154,12 +175,12 @@ class _GrowingTree:
     def so_far(self) -> BinnedTree:
         return Tree(self._splits, self._leaves()).for_bins(self._edges)
 
-    def next_level(self) -> Level:
-        ticket_limit = math.ceil(self._boosting.row_share * 2**64) - 1
-        return Level(self.so_far(), self._offers[0], self._multiplier, ticket_limit)
+    def next_draw(self) -> tuple[list[int], int, int]:
+        """The ``features``, ``multiplier`` and ``ticket_limit`` of the next ``Level``."""
+        return self._offers[0], self._multiplier, math.ceil(self._boosting.row_share * 2**64) - 1
 
     def deepen(self, histogram: np.ndarray) -> None:
-        """Take in the histogram of ``next_level``, and split each leaf that gains from it."""
+        """Take in this tree's histogram for the next level, and split each leaf that gains from it."""
         offered = self._offers.pop(0)
         for node, by_bin in zip(list(self._leaf_sums), np.moveaxis(histogram, 2, 0)):
             self._leaf_sums[node] = by_bin[:, 0].sum(axis=-1)

@@ -4,9 +4,10 @@ They chain with the standard stages, take part in parameter searches, and are sa
 ``Pipeline`` or ``PipelineModel``. Loading needs this package.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, fields
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
@@ -62,7 +63,17 @@ class BoostedTreesLearner(Estimator, _Stage, HasLabelCol):
         self._setDefault(idCol="line_id", **asdict(STANDARD_BOOSTING))
         self._set(**params)
 
+    def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, BoostedTreesModel]]:
+        """Models that differ only in their learning rate are fitted in the same passes over the rows."""
+        if {param for params in paramMaps for param in params} != {self.learning_rate}:
+            return super().fitMultiple(dataset, paramMaps)
+        rates = [self.copy(params).getOrDefault("learning_rate") for params in paramMaps]
+        return enumerate(self._fit_rates(dataset, rates))
+
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
+        return self._fit_rates(dataset, [self.getOrDefault("learning_rate")])[0]
+
+    def _fit_rates(self, dataset: DataFrame, rates: Sequence[float]) -> list[BoostedTreesModel]:
         vector, label, row_id = self.getFeaturesCol(), self.getLabelCol(), self.getOrDefault("idCol")
         declared = dataset.schema[vector].metadata.get("ml_attr", {}).get("num_attrs")
         count = declared or max((row[0].size for row in dataset.select(vector).take(1)), default=1)
@@ -72,10 +83,24 @@ class BoostedTreesLearner(Estimator, _Stage, HasLabelCol):
             *(value.alias(name) for name, value in self._features(count).items()),
         )
         boosting = Boosting(**{setting.name: self.getOrDefault(setting.name) for setting in fields(Boosting)})
-        nodes = list(BoostedTrees.fit_records(records, BoostedTrees.layout_for(count), boosting).forest.node_rows())
-        return self._copyValues(BoostedTreesModel(feature_count=count, nodes=nodes))
+        fitted = BoostedTrees.fit_rates(records, BoostedTrees.layout_for(count), boosting, rates)
+        models = (BoostedTreesModel(feature_count=count, nodes=list(trees.forest.node_rows())) for trees in fitted)
+        return [self._copyValues(model) for model in models]
 
 
 for _setting in fields(Boosting):
     _converter = TypeConverters.toInt if _setting.type is int else TypeConverters.toFloat
     setattr(BoostedTreesLearner, _setting.name, Param(Params._dummy(), _setting.name, "see Boosting", _converter))
+
+
+class SearchPipeline(Pipeline):
+    """A pipeline that hands its last stage all the settings to try at once, so that it can share work among them."""
+
+    def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, PipelineModel]]:
+        """The earlier stages are fitted once, unless the settings concern them too."""
+        *earlier, last = self.getStages()
+        if not isinstance(last, Estimator) or any(param.parent != last.uid for params in paramMaps for param in params):
+            return super().fitMultiple(dataset, paramMaps)
+        shared = Pipeline(stages=earlier).fit(dataset)
+        models = last.fit(shared.transform(dataset), list(paramMaps))
+        return enumerate([PipelineModel([*shared.stages, model]) for model in models])

@@ -6,7 +6,7 @@ A feature value of 0 means missing. It has a bin of its own, and every split say
 import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,11 @@ def binned(columns: Sequence[pa.Array], edges: np.ndarray) -> np.ndarray:
     return np.array([np.where(values == 0, MISSING_BIN, ends.searchsorted(values)) for values, ends in features])
 
 
+def _at(array: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``array[..., places]`` for places that are known to exist, which is faster without the check."""
+    return array.take(places, axis=-1, mode="wrap")
+
+
 class BinnedTree(NamedTuple):
     """A tree as bit masks, which find a line's leaf without branching (Lucchese et al. 2015).
 
@@ -58,29 +63,42 @@ class BinnedTree(NamedTuple):
         for word, masks in enumerate(self.masks if self.features_used else ()):
             allowed = ~np.uint64(0)
             for feature in self.features_used:
-                allowed &= masks[feature][bins[feature]]
-            np.add(np.bitwise_count(allowed - 1), np.intp(word * LEAVES_PER_WORD), leaves, where=allowed != 0)
+                allowed &= _at(masks[feature], bins[feature])
+            in_word = np.bitwise_count(allowed - 1).astype(np.intp)
+            leaves = np.where(allowed, in_word + word * LEAVES_PER_WORD, leaves) if word else in_word
         return leaves
 
     def values(self, bins: np.ndarray) -> np.ndarray:
-        return self.leaf_values[self.leaves(bins)]
+        return _at(self.leaf_values, self.leaves(bins))
+
+
+# Of forests that grow together: for each round of boosting, the tree that each of them gained.
+Rounds = Sequence[Sequence[BinnedTree]]
 
 
 class Block(NamedTuple):
-    """Some thousand training lines: what the trees so far predict, and a random 64-bit ticket for each."""
+    """Some thousand training lines: a row of margins so far per forest, and a random 64-bit ticket for each line."""
 
     bins: np.ndarray
     labels: np.ndarray
     margins: np.ndarray
     tickets: np.ndarray
 
+    def after(self, rounds: Rounds) -> Self:
+        """With the given trees added to the margins, and with bins that are wide enough to serve as indices."""
+        bins, margins = self.bins.astype(np.intp), self.margins.copy()
+        for trees in rounds:
+            for of_forest, tree in zip(margins, trees, strict=True):
+                of_forest += tree.values(bins)
+        return self._replace(bins=bins, margins=margins)
+
     def packed(self) -> pa.RecordBatch:
         return pack([self.bins.astype(np.uint8), *self[1:]])
 
 
 def pack(arrays: Sequence[np.ndarray]) -> pa.RecordBatch:
     """The arrays as a single Spark row, which moves as bytes instead of being converted value by value."""
-    return pa.record_batch({"arrays": pa.array([pickle.dumps(arrays)], pa.binary())})
+    return pa.record_batch({"arrays": pa.array([pickle.dumps(arrays, protocol=5)], pa.binary())})
 
 
 def unpack(batches: Batches) -> Iterator[list[np.ndarray]]:
@@ -88,41 +106,50 @@ def unpack(batches: Batches) -> Iterator[list[np.ndarray]]:
     return (pickle.loads(row.as_buffer()) for batch in batches for row in batch.column("arrays"))
 
 
-def blocks_after(batches: Batches, trees: Sequence[BinnedTree]) -> Iterator[Block]:
-    """The packed blocks, with the given trees added to their margins."""
-    for small_bins, labels, margins, tickets in unpack(batches):
-        bins = small_bins.astype(np.intp)
-        yield Block(bins, labels, sum((tree.values(bins) for tree in trees), margins), tickets)
+def blocks_in(batches: Batches) -> Iterator[Block]:
+    """The reverse of ``Block.packed``."""
+    return (Block(*arrays) for arrays in unpack(batches))
 
 
 class Level(NamedTuple):
-    """A tree that is about to gain a level, and the features on offer for that.
+    """The trees that are about to gain a level, one per forest, and the features on offer for that.
 
-    It is fitted on the lines whose ticket times ``multiplier``, modulo 2^64, is at most ``ticket_limit``.
+    They are fitted on the lines whose ticket times ``multiplier``, modulo 2^64, is at most ``ticket_limit``.
     """
 
-    tree: BinnedTree
+    trees: Sequence[BinnedTree]
     features: Sequence[int]
     multiplier: int
     ticket_limit: int
 
+    def drawn_from(self, block: Block) -> Block:
+        """The lines of the block that the trees are fitted on."""
+        drawn = np.flatnonzero(block.tickets * self.multiplier <= self.ticket_limit)
+        return Block(*(_at(array, drawn) for array in block))
+
     def empty_histogram(self) -> np.ndarray:
-        """Indexed by derivative, feature on offer, leaf and bin."""
-        return np.zeros((2, len(self.features), len(self.tree.leaf_values), self.tree.masks.shape[-1]))
-
-
-def histogram_of(blocks: Iterable[Block], level: Level, derivatives: Derivatives) -> np.ndarray:
-    """The summed derivatives of the lines that are drawn for the level's tree."""
-    histogram = level.empty_histogram()
-    for bins, labels, margins, tickets in blocks:
-        drawn = tickets * level.multiplier <= level.ticket_limit
-        amounts = [derivative * drawn for derivative in derivatives(labels, margins)]
-        first_cells = level.tree.leaves(bins) * histogram.shape[-1]
-        for position, feature in enumerate(level.features):
-            cells = first_cells + bins[feature]
-            for table, amount in zip(histogram[:, position], amounts):
-                table += np.bincount(cells, amount, table.size).reshape(table.shape)
-    return histogram
+        """Indexed by derivative, feature on offer, tree, leaf and bin."""
+        leaves = max(len(tree.leaf_values) for tree in self.trees)
+        return np.zeros((2, len(self.features), len(self.trees), leaves, self.trees[0].masks.shape[-1]))
+
+
+def histogram_of(blocks: Iterable[Block], complete: Rounds, level: Level, derivatives: Derivatives) -> np.ndarray:
+    """The summed derivatives, after the ``complete`` trees, of the lines that are drawn for the level's trees."""
+    _, features, trees, leaves, width = shape = level.empty_histogram().shape
+    # As the two parts of a complex number, both derivatives of a line are added in one step.
+    sums = np.zeros((features, trees, leaves * width), complex)
+    for block in blocks:
+        bins, labels, margins, _ = level.drawn_from(block).after(complete)
+        amounts = np.empty(len(labels), complex)
+        for number, tree in enumerate(level.trees):
+            amounts.real, amounts.imag = derivatives(labels, margins[number])
+            first_cells = tree.leaves(bins) * width
+            for table, feature in zip(sums[:, number], level.features):
+                # Summing block by block keeps the rounding error small however many lines a task has.
+                of_block = np.zeros(len(table), complex)
+                np.add.at(of_block, first_cells + bins[feature], amounts)
+                table += of_block
+    return np.stack([sums.real, sums.imag]).reshape(shape)
 
 
 def added_up(batches: Batches, level: Level) -> np.ndarray:

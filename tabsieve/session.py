@@ -1,7 +1,7 @@
 """The Spark session of a command-line run, and what the library needs to know about any session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def session_builder(name: str) -> SparkSession.Builder:
     """Master, memory and the checkpoint folder are left to ``spark-submit`` and the cluster's defaults."""
@@ -38,6 +40,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block, send rows to Python a megabyte at a time, unless the session has chosen a size.
+
+    Large rows fill Spark's batches of 64 MiB, which are copied again and again as they grow while Python waits.
+    """
+    return settings(spark, {} if spark.conf.get(ARROW_BATCH_SETTING, None) else {ARROW_BATCH_SETTING: "1m"})
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from tabsieve.cli import main
 from tabsieve.jobs.promote import retrain
 from tabsieve.jobs.tune import tune_boosted_trees
+from tabsieve.models import boosting
 from tabsieve.models.boosted import BoostedTrees
 from tabsieve.models.boosting import Boosting
 from tabsieve.models.kinds import load_model
-from tabsieve.models.stages import BoostedTreesLearner
+from tabsieve.models.stages import BoostedTreesLearner, SearchPipeline
 from tabsieve.operators.features import STANDARD_LAYOUT, feature_records
 from tabsieve.plans import training
+from tabsieve.session import ARROW_BATCH_SETTING, settings
 from tabsieve.sources.tables import DataFolder
 from tests import by_hand, odd_rows
 from tests.helpers import numbered, tabbed, table_rows, write_tables
@@ -73,6 +75,48 @@ def test_tuning_without_lines_keeps_the_simplest_candidate(spark, no_lines_dir,
     assert sorted(rows.collect()) == [(1, 0.5, *nothing, True, None), (2, 0.5, *nothing, False, None)]
 
 
+@pytest.fixture
+def passes(spark, monkeypatch):
+    """For each pass that boosting makes over the lines, the size of its Arrow batches."""
+    one_pass, sizes = boosting._one_pass, []
+
+    def watched(*arguments):
+        sizes.append(spark.conf.get(ARROW_BATCH_SETTING))
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(boosting, "_one_pass", watched)
+    # Other operators may have left a size in the shared session; it comes back afterwards.
+    with settings(spark, {ARROW_BATCH_SETTING: "64m"}):
+        spark.conf.unset(ARROW_BATCH_SETTING)
+        yield sizes
+
+
+def test_more_learning_rates_take_no_more_passes(spark, odd_dir, tmp_path, passes):
+    paths = DataFolder(spark, odd_dir).paths("train_lines", "test_lines")
+    rows = tune_boosted_trees(spark, *paths, str(tmp_path), depths=[1, 2], learning_rates=[0.1, 0.5], tree_count=2)
+    assert len({row.fit_rmse for row in rows.collect()}) == 4
+    assert passes == ["1m"] * (2 * 1 + 2 * 2)
+
+
+@pytest.mark.parametrize("chosen", [None, "8m"])
+def test_a_fit_uses_small_batches_unless_the_session_has_chosen(spark, odd_dir, passes, chosen):
+    with settings(spark, {ARROW_BATCH_SETTING: chosen} if chosen else {}):
+        BoostedTrees.fit(DataFolder(spark, odd_dir).lines("train_lines"), boosting=Boosting(trees=1, max_depth=1))
+        assert passes == [chosen or "1m"] and spark.conf.get(ARROW_BATCH_SETTING, None) == chosen
+
+
+@pytest.mark.parametrize(("name", "values"), [("learning_rate", [1.0, 0.1]), ("max_depth", [2, 1])])
+def test_settings_that_are_tried_together_give_the_models_of_separate_fits(spark, odd_dir, monkeypatch, name, values):
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    records = feature_records(DataFolder(spark, odd_dir).lines("train_lines"))
+    learner = BoostedTreesLearner(trees=3, max_depth=4)
+    stages = [VectorAssembler(inputCols=STANDARD_LAYOUT.features, outputCol="features"), learner]
+    grid = [{learner.getParam(name): value} for value in values]
+    together = [chain.stages[-1].trees for chain in SearchPipeline(stages=stages).fit(records, grid)]
+    assert together == [Pipeline(stages=stages).fit(records, params).stages[-1].trees for params in grid]
+    assert together[0] != together[1]
+
+
 def loss_of(data_dir, intercept, weights):
     test = by_hand.records(data_dir, "test_lines", classes=(0, 1))
     return len(test.labels), by_hand.log_loss(test.labels, by_hand.sigmoid(intercept + test.features @ weights))

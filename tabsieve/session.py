@@ -40,6 +40,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def setting_bytes(spark: SparkSession, name: str) -> int:
+    """The value of a setting that is a size, such as '128m'."""
+    return spark.sparkContext._jvm.org.apache.spark.SparkConf(False).getSizeAsBytes(name, spark.conf.get(name))
+
+
 def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """For a block, send rows to Python a megabyte at a time, unless the session has chosen a size.
 

@@ -4,12 +4,14 @@ Either way a reader gives ``line_id`` and ``line``, plus ``arrived_at`` for the
 say in which ``file`` they stand and at which ``line_number``, and they arrived when that file was last written.
 """
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
+from tabsieve.session import setting_bytes
 from tabsieve.sources.files import file_bytes
 from tabsieve.sources.scratch import checkpointed
 
@@ -24,6 +26,11 @@ _LINES_MEASURED_PER_CORE = 10_000
 # By default a stream silently skips a file that is a week older than the newest one it has seen.
 _MAX_FILE_AGE = "36500d"
 
+# Spark cuts a stream's batch into one split per core, of up to 128 MiB. Compressed lines take several times that
+# when they are cached, and a task reads a whole split back. So a larger batch gets more splits, not larger ones.
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_MAX_STREAM_SPLIT_BYTES = 16 * 2**20
+
 
 def is_table(path: str) -> bool:
     """A path that ends in ``.parquet`` is a table of lines; any other is a text file, folder or glob."""
@@ -94,12 +101,29 @@ def spread(lines: DataFrame) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """As ``read_lines``, following the path as files are added to it. Text is ``numbered`` batch by batch."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
+    reader = _with_small_splits(spark).readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
     if is_table(path):
         # The file source insists on a folder unless it is given a glob, and a table may be a single file.
         parent, slash, name = path.rstrip("/").rpartition("/")
-        return reader.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
-    return _text_lines(reader.text(path), schema)
+        return _in_session(spark, reader.schema(schema).parquet(f"{parent}{slash}{{{name}}}"))
+    return _in_session(spark, _text_lines(reader.text(path), schema))
+
+
+def _with_small_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session. A file source asks its session for the split size at every batch, not at the start."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set(_SPLIT_SETTING, str(min(setting_bytes(spark, _SPLIT_SETTING), _MAX_STREAM_SPLIT_BYTES)))
+    return copy
+
+
+def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows of another session, so that a stream over them is listed and watched in the caller's."""
+    view = f"lines_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _text_lines(text: DataFrame, schema: StructType) -> DataFrame:

@@ -21,6 +21,7 @@ from tabsieve.streaming.tables import AppendTable, SnapshotTable, UpsertTable
 from tests import odd_rows
 from tests.helpers import (
     action,
+    arriving,
     as_arrow,
     assert_matches_sql,
     assert_same_rows,
@@ -136,6 +137,49 @@ def test_each_batch_is_read_once(spark, odd_dir, tmp_path, no_broadcasts, start)
     assert [progress.numInputRows for progress in query.recentProgress] == [len(odd_rows.TABLES[table])]
 
 
+@pytest.fixture
+def lines_per_task(spark, monkeypatch):
+    """For each batch, the most lines that one task caches, with files split as for a single core."""
+    number, sizes = runner.numbered, []
+
+    def watched(batch, **options):
+        sizes.append(batch.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return number(batch, **options)
+
+    monkeypatch.setattr(runner, "numbered", watched)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "4m"}):
+        yield sizes
+
+
+def backlog(folder, files):
+    """A log of so many files with one made-up line each."""
+    folder.mkdir()
+    for number, row in enumerate(arriving([action()] * files)):
+        pq.write_table(as_arrow("action_log", [row]), folder / f"{number}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(("files", "split_size", "expected"), [(8, "128m", 4), (24, "128m", 4), (8, "1m", 1)])
+def test_a_backlog_gives_more_tasks_not_larger_ones(spark, tmp_path, lines_per_task, files, split_size, expected):
+    data_dir, output = write_tables(tmp_path), str(tmp_path / "output")
+    fixed = (f"{data_dir}/schools.parquet", f"{data_dir}/job_postings.parquet")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        actions.start_enrichment(spark, backlog(tmp_path / "log.parquet", files), *fixed, output).awaitTermination()
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+    assert lines_per_task == [expected]
+    assert actions.enriched_table(output).read(spark).count() == files
+
+
+def test_a_stream_is_listed_in_the_session_that_started_it(spark, tmp_path):
+    log, output = backlog(tmp_path / "log.parquet", 1), str(tmp_path / "output")
+    query = actions.start_log_health(spark, log, output, Pace(every_seconds=1))
+    try:
+        query.processAllAvailable()
+        assert query.id in [active.id for active in spark.streams.active]
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("start", [scores.start_threshold_report, scores.start_user_scores], ids=["report", "users"])
 def test_a_restart_with_another_model_is_refused_and_harms_nothing(spark, odd_dir, tmp_path, start):
     table, _, read, statement = STREAMS[start]

@@ -1,7 +1,7 @@
 """Streams give the batch result whatever the batch boundaries, the order of the files and the restarts."""
 
 import os
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -170,6 +170,14 @@ def test_a_backlog_gives_more_tasks_not_larger_ones(spark, tmp_path, lines_per_t
     assert actions.enriched_table(output).read(spark).count() == files
 
 
+def test_daily_counts_add_up_a_backlog_from_small_tasks(spark, tmp_path, lines_per_task):
+    data_dir, output = write_tables(tmp_path, job_postings=numbered([posting("100", "201")])), str(tmp_path / "output")
+    log = backlog(tmp_path / "log.parquet", 24)
+    actions.start_daily_counts(spark, log, f"{data_dir}/job_postings.parquet", output).awaitTermination()
+    assert lines_per_task == [4]
+    assert actions.daily_counts_table(output).read(spark).collect() == [(date(2024, 3, 1), "201", 24)]
+
+
 def test_a_stream_is_listed_in_the_session_that_started_it(spark, tmp_path):
     log, output = backlog(tmp_path / "log.parquet", 1), str(tmp_path / "output")
     query = actions.start_log_health(spark, log, output, Pace(every_seconds=1))

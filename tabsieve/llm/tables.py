@@ -24,6 +24,22 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= broadcast_limit(table.sparkSession) else table
 
 
+def distinct_rows(table: DataFrame, digest: str) -> DataFrame:
+    """The distinct rows of a stored table of wide rows, whose column ``digest`` is a hash of the others.
+
+    The digests are counted first, and only the rows that share one are shuffled and compared in full. If too many
+    digests repeat to be broadcast, all rows are.
+    """
+    repeated = stored(table.groupBy(digest).count().where("count > 1").select(digest), "repeated")
+    size, _ = _measure(repeated)
+    if size == 0:
+        return table
+    if size > broadcast_limit(table.sparkSession):
+        return stored(table.distinct(), "distinct")
+    merged = stored(table.join(F.broadcast(repeated), digest, "semi").distinct(), "distinct")
+    return table.join(F.broadcast(repeated), digest, "anti").unionByName(merged).select(table.columns)
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, demand: str, how: str = "inner") -> DataFrame:
     """Join a table that has one row per key, and whose column ``demand`` says how many rows ask for it.
 

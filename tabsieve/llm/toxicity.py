@@ -21,7 +21,7 @@ from tabsieve.functions.scores import sigmoid
 from tabsieve.llm.deobfuscation import Deobfuscator
 from tabsieve.llm.near_duplicates import Likeness, group_near_duplicates
 from tabsieve.llm.ragged import Words, as_lists, as_structs, indexed, list_offsets, offsets_of, owners
-from tabsieve.llm.tables import broadcast_if_small, look_up, stored
+from tabsieve.llm.tables import broadcast_if_small, distinct_rows, look_up, stored
 from tabsieve.llm.tasks import chunked_column, chunked_rows, text_of
 from tabsieve.operators.frames import bounded_sample
 
@@ -134,14 +134,18 @@ def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def _originals(examples: DataFrame) -> DataFrame:
     """The ``identity``, ``text`` and ``toxic`` of one example for each label in each group of copies.
 
-    So a clean text and its copy with an insult added both stay.
+    So a clean text and its copy with an insult added both stay. The joins name the copies rather than the
+    originals, so that the texts which have none can stay where they are.
     """
     labelled = examples.where(F.isnotnull("toxic")).select(text_of("text").alias("text"), "toxic")
-    distinct = stored(labelled.distinct().withColumn("identity", F.xxhash64("text", "toxic")), "distinct-examples")
+    labelled = stored(labelled.withColumn("identity", F.xxhash64("text", "toxic")), "examples")
+    distinct = distinct_rows(labelled, "identity")
     groups = group_near_duplicates(distinct.selectExpr("identity AS doc_id", "text"), _COPIES)
-    members = groups.selectExpr("doc_id AS identity", "component_id").join(distinct.drop("text"), "identity")
-    chosen = members.groupBy("component_id", "toxic").agg(F.min("identity").alias("identity")).select("identity")
-    return distinct.join(broadcast_if_small(stored(chosen, "originals")), "identity", "semi")
+    linked = groups.where("NOT kept").selectExpr("explode(array(doc_id, component_id)) AS identity", "component_id")
+    members = stored(linked.distinct().join(distinct.drop("text"), "identity"), "members")
+    chosen = members.groupBy("component_id", "toxic").agg(F.min("identity").alias("identity"))
+    copies = stored(members.select("identity").join(chosen, "identity", "anti"), "copies")
+    return distinct.join(broadcast_if_small(copies), "identity", "anti")
 
 
 def _without_loose_copies(examples: DataFrame, deobfuscator: Deobfuscator) -> tuple[DataFrame, DataFrame]:

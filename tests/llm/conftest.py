@@ -1,9 +1,12 @@
 import os
+from collections import Counter
 
 import pytest
 from tokenizers import Tokenizer
 
+from tabsieve.llm import tables
 from tabsieve.llm.vocabulary import DEFAULT_FILE, Vocabulary
+from tabsieve.session import settings
 
 
 @pytest.fixture(scope="session")
@@ -14,3 +17,26 @@ def vocabulary():
 @pytest.fixture(scope="session")
 def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+
+
+@pytest.fixture
+def shuffled_rows(spark, monkeypatch):
+    """By the purpose of a stored table and the name of a column, how many of its values were shuffled to make it."""
+    counts, write_parquet = Counter(), tables.write_parquet
+
+    def count_exchanges(step, purpose):
+        if step.nodeName() == "Exchange":
+            for name in step.schema().fieldNames():
+                counts[purpose, name] += step.metrics().apply("shuffleRecordsWritten").value()
+        for place in range(step.children().size()):
+            count_exchanges(step.children().apply(place), purpose)
+
+    def count_and_write(rows, path):
+        execution = rows.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+        count_exchanges(execution.executedPlan(), os.path.basename(path).rpartition("-")[0])
+        return write_parquet(rows, path)
+
+    monkeypatch.setattr(tables, "write_parquet", count_and_write)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"}):
+        yield counts

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabsieve.llm import tables
-from tabsieve.llm.tables import broadcast_if_small, heaviest, look_up
+from tabsieve.llm.tables import broadcast_if_small, distinct_rows, heaviest, look_up
 from tabsieve.operators.lookup import HASH_TABLE_SETTING
 from tabsieve.session import settings
 
@@ -23,6 +23,18 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark):
         assert broadcast_if_small(short) is not short and broadcast_if_small(long) is long
 
 
+@pytest.mark.parametrize("limit", ["1", "5000"])
+@pytest.mark.parametrize(
+    "rows",
+    [[], [("a", 1), (None, 2)], [*[("a", 1)] * 50, ("same hash", 1), (None, 2), (None, 2), ("", 2), ("b", 3)]],
+    ids=["empty", "unique", "repeated"],
+)
+def test_distinct_rows_are_exact_although_digests_collide(spark, rows, limit):
+    table = tables.stored(spark.createDataFrame(rows, "text string, digest long"), "texts")
+    with settings(spark, {HASH_TABLE_SETTING: limit}):
+        assert Counter(distinct_rows(table, "digest").collect()) == Counter(set(rows))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_the_rows_of_a_hot_key_are_not_shuffled(spark, no_broadcasts, monkeypatch, how):
     monkeypatch.setattr(tables, "_MAX_HOT_KEYS", 3)

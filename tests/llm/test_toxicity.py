@@ -8,12 +8,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tabsieve.llm import deobfuscation, plans
+from tabsieve.llm import deobfuscation, plans, toxicity
 from tabsieve.llm.deobfuscation import Deobfuscator
 from tabsieve.llm.ragged import code_points
 from tabsieve.llm.toxicity import ToxicityModel, labelled_examples
-from tests.helpers import table_rows
+from tests.helpers import assert_same_rows, table_rows
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, column, numbered, other_table, prose, with_columns_named
 
 INSULTS = ["idiot", "loser", "stupid", "worthless"]
@@ -146,6 +147,18 @@ def test_copies_count_once_although_the_sample_misses_them(spark, deobfuscator):
     assert innocent < 0.5 < guilty
 
 
+def test_one_copy_of_each_label_stays_and_texts_without_copies_are_not_shuffled(spark, shuffled_rows):
+    edited = [(f"{prose(200, 5000)} {n}", n % 2 == 0) for n in range(6)]
+    plain = [*((text, False) for text in CLEAN), (TOXIC[0], True), (TOXIC[0], False), ("", False), (" ", False)]
+    rows = [*edited, *plain, *[(TOXIC[0], True)] * 20, edited[0], (None, False), (None, True), ("kato", None)]
+    examples = spark.createDataFrame(rows, "text string, toxic boolean").coalesce(2)
+    in_order = [row for row in examples.orderBy(F.xxhash64("text", "toxic")).collect() if row in edited]
+    firsts = [next(row for row in in_order if row.toxic == label) for label in (True, False)]
+    originals = toxicity._originals(examples).select("text", "toxic")
+    assert_same_rows(originals.collect(), [*plain, ("", True), *firsts])
+    assert 0 < sum(count for (_, name), count in shuffled_rows.items() if name == "text") < len(CLEAN) / 5
+
+
 def test_a_toxic_text_that_many_others_quote_counts_once(spark, deobfuscator):
     harmless = prose(30, lang="bb")
     quoting = [f"{prose(40, 2000 + n)} {harmless} idiot" for n in range(30)]

stream_enrich_actions: parse and cache each batch once

Symptom: Every action line was split and validated twice, once for the enriched rows and once for the rejected ones, and each batch was cached twice.
Evidence: At 0.08 GB, caching the raw lines took 7 s of JVM CPU and caching the kept actions from them another 13 s, of 52 CPU s in all. The files themselves were already read once.
Fix: Parse a batch before it is cached, keep the text of malformed lines only, and let both outputs pick from that one cache, which lies on the executors' disks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 909 -> 733 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 12.29 -> 8.02 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3827 -> 2958 s, shuffle 14.62 -> 14.63 GB, spill 0.00 -> 0.00 GB, read 66.70 -> 47.97 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 909 -> 581 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 12.29 -> 8.02 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -34,14 +34,27 @@ def _in_group_zero() -> Column:
     return is_zero_text(F.col("bg"))
 
 
+def _checked(lines: DataFrame) -> DataFrame:
+    """Add each line's fields and whether it ``is_valid``, unless ``parse_actions`` has done so."""
+    return lines if "is_valid" in lines.columns else _with_fields(lines).withColumn("is_valid", _is_valid())
+
+
+def parse_actions(lines: DataFrame) -> DataFrame:
+    """Every line, split and checked, in a form that is worth caching: only a malformed one keeps its text.
+
+    ``valid_actions``, ``kept_actions`` and ``rejected_actions`` pick from these rows without parsing them again.
+    """
+    return _checked(lines).withColumn("line", F.when(~F.col("is_valid"), F.col("line")))
+
+
 def valid_actions(lines: DataFrame) -> DataFrame:
     """The well-formed lines of all groups."""
-    return _with_fields(lines).where(_is_valid()).drop("line", *origin(lines))
+    return _checked(lines).where("is_valid").drop("line", "is_valid", *origin(lines))
 
 
 def kept_actions(lines: DataFrame) -> DataFrame:
     """The well-formed lines of group 0, which are the ones that get enriched."""
-    return _with_fields(lines).where(_in_group_zero() & _is_valid()).drop("line", *origin(lines))
+    return _checked(lines).where(_in_group_zero() & F.col("is_valid")).drop("line", "is_valid", *origin(lines))
 
 
 def rejected_actions(lines: DataFrame) -> DataFrame:
@@ -49,7 +62,7 @@ def rejected_actions(lines: DataFrame) -> DataFrame:
     reason = F.when(_is_short(), "too_few_fields")
     for name, bad_id in _ID_REASONS.items():
         reason = reason.when(~is_integer_text(F.col(name)), bad_id)
-    return _with_fields(lines).where(~_is_valid()).select("line_id", reason.alias("reason"), "line", *origin(lines))
+    return _checked(lines).where("NOT is_valid").select("line_id", reason.alias("reason"), "line", *origin(lines))
 
 
 def action_outcomes(lines: DataFrame) -> DataFrame:

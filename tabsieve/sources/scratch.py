@@ -5,12 +5,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsieve.session import is_local
+from tabsieve.session import is_local, settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark compresses the blocks that it writes to disk. Encoding each text column as well costs much and saves little.
+_PLAIN_COLUMNS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder, inside the shared one that the session names.
@@ -38,9 +42,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows in executor memory or on disk for the block; lost parts are computed again."""
-    rows.persist()
+def cached(rows: DataFrame, on_disk: bool = False) -> Iterator[DataFrame]:
+    """Keep the rows in executor memory or on disk for the block; lost parts are computed again.
+
+    Rows that are kept only ``on_disk`` are streamed there and back, so no task holds its whole share of them.
+    """
+    if on_disk:
+        with settings(rows.sparkSession, _PLAIN_COLUMNS):
+            rows.persist(StorageLevel.DISK_ONLY)
+    else:
+        rows.persist()
     try:
         yield rows
     finally:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabsieve.functions.times import utc_day, utc_hour
-from tabsieve.operators.actions import action_outcomes, kept_actions, rejected_actions
+from tabsieve.operators.actions import action_outcomes, kept_actions, parse_actions, rejected_actions
 from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher
 from tabsieve.operators.postings import valid_postings
 from tabsieve.operators.regions import daily_counts, dated_actions, job_regions
@@ -41,13 +41,16 @@ def start_enrichment(
     postings = valid_postings(skim_lines(spark, postings_path))
     enricher = Enricher.prepare(postings, read_schools(spark, schools_path))
 
+    def parse(lines: DataFrame) -> DataFrame:
+        return parse_actions(lines).drop("action_time", "arrived_at")
+
     def store(lines: DataFrame, batch_id: int) -> None:
-        with cached(kept_actions(lines).drop("action_time", "arrived_at")) as actions:
-            enriched = enricher.narrowed_to(actions).enrich(actions).select("line_id", *ENRICHED_COLUMNS)
-            enriched_table(output).append(enriched, batch_id)
+        actions = kept_actions(lines)
+        enriched = enricher.narrowed_to(actions).enrich(actions).select("line_id", *ENRICHED_COLUMNS)
+        enriched_table(output).append(enriched, batch_id)
 
     log = stream_lines(spark, actions_path, LOG_SCHEMA, pace.files_per_batch)
-    per_batch = reading_once(store, rejected_actions, rejected_table(output))
+    per_batch = reading_once(store, rejected_actions, rejected_table(output), parse)
     return start(log, per_batch, f"{output}/checkpoints/enriched", pace)
 
 

@@ -13,6 +13,7 @@ from tabsieve.sources.scratch import cached
 from tabsieve.streaming.tables import AppendTable
 
 Store = Callable[[DataFrame, int], object]
+Step = Callable[[DataFrame], DataFrame]
 
 # A stream of running totals has a state store per shuffle partition, and every batch writes files for each one.
 # The totals here are a few rows, so a cluster's thousands of partitions would be nearly all overhead.
@@ -47,11 +48,16 @@ def start(rows: DataFrame, store: Store, checkpoint: str, pace: Pace, mode: str
         return writer.foreachBatch(store).start()
 
 
-def reading_once(store: Store, reject: Callable[[DataFrame], DataFrame], rejected: AppendTable) -> Store:
-    """Wrap ``store`` so that a batch's files are read a single time, and what ``reject`` picks is set aside."""
+def reading_once(store: Store, reject: Step, rejected: AppendTable, parse: Step | None = None) -> Store:
+    """Wrap ``store`` so that a batch's files are read a single time, and what ``reject`` picks is set aside.
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+    Work that both need goes into ``parse``, whose rows are kept on disk and given to them in place of the raw
+    lines. It must give one row for each line, because lines of text are numbered after it.
+    """
+
+    def store_batch(arrived: DataFrame, batch_id: int) -> None:
+        batch = parse(arrived) if parse else arrived
+        with cached(batch, on_disk=parse is not None):
             # Two jobs that met an empty cache at the same time would both read the files.
             batch.count()
             lines = numbered(batch, ids_after=batch_id * _LINE_IDS_PER_BATCH)

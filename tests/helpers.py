@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import re
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -103,3 +104,11 @@ def assert_matches_sql(frame, statement, data_dir):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_one_shared_parse(plans):
+    """Several of the plans need split lines, and all take them from the same cache on disk."""
+    above_the_parse = [plan.partition("split(")[0] for plan in plans if "split(" in plan]
+    caches = [re.findall(r"InMemoryRelation (\[.*\]), StorageLevel\(disk, 1", steps) for steps in above_the_parse]
+    assert len(caches) >= 2 and all(len(found) == 1 for found in caches)
+    assert len({re.sub(r"#\d+", "", columns) for (columns,) in caches}) == 1

@@ -28,6 +28,13 @@ ACTION_LINES = [
     tabbed("bg", "action", "UserID", "time", "s_SchoolId", "s_JobId"),
 ]
 
+# A log with missing values and repeated rows, and the id, reason and text of those that are malformed.
+GAPPY_LOG = [
+    *[(1, action(), None), (2, None, None), (3, "", None), (4, action(bg="1"), None)] * 2,
+    *[(None, action(), None), (1, action(bg="1", job="x"), None)],
+]
+GAPPY_REJECTS = [*[(2, "too_few_fields", None), (3, "too_few_fields", "")] * 2, (1, "bad_job_id", GAPPY_LOG[-1][1])]
+
 POSTING_LINES = [
     posting("100", "201"),
     *[posting("101", "201"), posting("101", "201"), posting("101", "202")],

@@ -24,6 +24,7 @@ from tests.helpers import (
     arriving,
     as_arrow,
     assert_matches_sql,
+    assert_one_shared_parse,
     assert_same_rows,
     numbered,
     posting,
@@ -137,6 +138,20 @@ def test_each_batch_is_read_once(spark, odd_dir, tmp_path, no_broadcasts, start)
     assert [progress.numInputRows for progress in query.recentProgress] == [len(odd_rows.TABLES[table])]
 
 
+def test_enriched_and_rejected_lines_come_from_one_parse(spark, odd_dir, stored_plans):
+    streams.stream_enrich_actions(spark, odd_dir)
+    assert_one_shared_parse(stored_plans)
+
+
+def test_null_and_repeated_lines_are_enriched_or_set_aside_one_by_one(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path, action_log=odd_rows.GAPPY_LOG), str(tmp_path / "output")
+    paths = (f"{data_dir}/{name}.parquet" for name in ("action_log", "schools", "job_postings"))
+    actions.start_enrichment(spark, *paths, output).awaitTermination()
+    enriched = [(line_id, None, None, None, "0", "1", "100", "10", "view") for line_id in (1, 1, None)]
+    assert_same_rows(actions.enriched_table(output).read(spark).collect(), enriched)
+    assert_same_rows(actions.rejected_table(output).read(spark).collect(), odd_rows.GAPPY_REJECTS)
+
+
 @pytest.fixture
 def lines_per_task(spark, monkeypatch):
     """For each batch, the most lines that one task caches, with files split as for a single core."""

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tabsieve.concurrency import meanwhile
 from tabsieve.console import announce, preview
 from tabsieve.jobs.rejects import setting_aside
-from tabsieve.operators.actions import kept_actions, valid_actions
+from tabsieve.operators.actions import kept_actions, kept_or_rejected, valid_actions
 from tabsieve.operators.enrichment import ENRICHED_COLUMNS, Enricher, offer_views
 from tabsieve.operators.postings import valid_postings
 from tabsieve.operators.quarantine import enrichment_rejects
 from tabsieve.sources.files import find
 from tabsieve.sources.lines import read_lines, spread
 from tabsieve.sources.results import write_csv, write_no_result, write_parquet
+from tabsieve.sources.scratch import cached
 from tabsieve.sources.tables import read_schools
 
 FORMS = ("dataframe", "sql")
@@ -42,22 +43,25 @@ def enrich(
         for title, rows in {"Actions": valid_actions(action_lines), "Postings": postings, "Schools": schools}.items():
             preview(rows, 5, title)
 
-    with setting_aside(enrichment_rejects(action_lines, posting_lines), output), meanwhile(spark, preview_inputs):
-        enricher = Enricher.prepare(postings, schools)
+    log = spread(action_lines)
+    with cached(kept_or_rejected(log).drop("action_time"), on_disk=True) as parsed:
+        # Setting lines aside fills the cache. The joins wait for that, or they would read the log as well.
+        with setting_aside(enrichment_rejects(parsed, posting_lines), output), meanwhile(spark, preview_inputs):
+            enricher = Enricher.prepare(postings, schools)
         if form == "sql":
-            actions = valid_actions(spread(action_lines))
-            offer_views(actions, postings, schools)
-            enriched = _store_parquet_only(enricher.enrich_with_sql(actions), output)
+            offer_views(valid_actions(log), postings, schools)
+            enriched = _store_parquet_only(enricher.enrich_with_sql(valid_actions(parsed)), output)
         else:
-            enriched = _store_parquet_and_csv(enricher.enrich(kept_actions(spread(action_lines))), output)
+            enriched = _store_parquet_and_csv(enricher.enrich(kept_actions(parsed)), parsed, output)
     preview(enriched, 20, "Enriched actions")
     announce(f"Output is in {output}")
     return enriched
 
 
-def _store_parquet_and_csv(rows: DataFrame, output: str) -> DataFrame:
-    """The CSV is a copy of the Parquet, so the joins run only once."""
+def _store_parquet_and_csv(rows: DataFrame, cache: DataFrame, output: str) -> DataFrame:
+    """The CSV is a copy of the Parquet, so the joins run only once and the ``cache`` that they read can go first."""
     written = write_parquet(rows.select(*ENRICHED_COLUMNS), f"{output}/parquet")
+    cache.unpersist()
     write_csv(written, f"{output}/csv")
     return written
 

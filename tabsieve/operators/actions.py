@@ -47,6 +47,11 @@ def parse_actions(lines: DataFrame) -> DataFrame:
     return _checked(lines).withColumn("line", F.when(~F.col("is_valid"), F.col("line")))
 
 
+def kept_or_rejected(lines: DataFrame) -> DataFrame:
+    """As ``parse_actions``, without the well-formed lines of other groups, for which the enrichment has no use."""
+    return parse_actions(lines).where(_in_group_zero() | ~F.col("is_valid"))
+
+
 def valid_actions(lines: DataFrame) -> DataFrame:
     """The well-formed lines of all groups."""
     return _checked(lines).where("is_valid").drop("line", "is_valid", *origin(lines))

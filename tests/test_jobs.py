@@ -12,8 +12,17 @@ from tabsieve.cli import main
 from tabsieve.plans import enrichment, inputs
 from tabsieve.plans.catalog import PLANS
 from tabsieve.sources.lines import TEXT_ORIGIN
-from tests import by_hand
-from tests.helpers import action, assert_matches_sql, assert_same_rows, run_sql, table_rows, write_text
+from tests import by_hand, odd_rows
+from tests.helpers import (
+    action,
+    assert_matches_sql,
+    assert_one_shared_parse,
+    assert_same_rows,
+    run_sql,
+    table_rows,
+    write_tables,
+    write_text,
+)
 
 CLOCK = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 REPORT_HEADER = "threshold\ttp\tfn\tfp\ttn\tprecision\trecall"
@@ -75,6 +84,21 @@ def test_enrich(spark, run, text, odd_dir, output):
     assert re.findall(r"showing top (\d+)", printed) == ["5", "5", "5", "20"]
 
 
+@pytest.mark.parametrize(("form", "as_text"), [("dataframe", False), ("dataframe", True), ("sql", True)])
+def test_enrich_parses_the_log_once(run, text, odd_dir, output, no_broadcasts, stored_plans, form, as_text):
+    log = text("action_log") if as_text else f"{odd_dir}/action_log.parquet"
+    run("enrich", log, f"{odd_dir}/schools.parquet", f"{odd_dir}/job_postings.parquet", output, form)
+    assert_one_shared_parse(stored_plans)
+
+
+def test_enrich_keeps_or_sets_aside_null_and_repeated_lines_one_by_one(spark, run, tmp_path, output):
+    data_dir = write_tables(tmp_path, action_log=odd_rows.GAPPY_LOG)
+    run("enrich", *(f"{data_dir}/{name}.parquet" for name in ("action_log", "schools", "job_postings")), output)
+    enriched, rejected = (spark.read.parquet(f"{output}/{part}") for part in ("parquet", "rejected"))
+    assert enriched.collect() == [(None, None, None, "0", "1", "100", "10", "view")] * 3
+    assert_same_rows(rejected.select("line_id", "reason", "line").collect(), odd_rows.GAPPY_REJECTS)
+
+
 def test_enrich_with_sql_writes_no_csv_and_leaves_no_stale_one(spark, run, text, odd_dir, output):
     paths = (text("action_log"), f"{odd_dir}/schools.parquet", text("job_postings"), output)
     run("enrich", *paths, "sql")

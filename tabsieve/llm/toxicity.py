@@ -8,6 +8,7 @@ exact or edited copies is reduced to one example, or the harmless words of a muc
 """
 
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsieve.functions.chance import stable_random
 from tabsieve.functions.scores import sigmoid
 from tabsieve.llm.deobfuscation import Deobfuscator
 from tabsieve.llm.near_duplicates import Likeness, group_near_duplicates
@@ -30,9 +32,12 @@ MAX_TERMS = 100_000
 
 _STEM_LENGTH = 5
 
-# Tasks get a bit for each hash of a lexicon's terms, 4 MiB in all, so that few other terms are sent to a join.
+# Tasks get a bit for each hash of a lexicon's terms, 4 MiB in all, so that few other terms are shuffled.
 _FILTER_BITS = 2**25
 
+# So many clean examples for each toxic one are counted first; they outvote most terms that both sides use alike.
+_EARLY_CLEAN_PER_TOXIC = 2
+
 # Before any example is seen: the share of terms that are toxic, and the share of their documents that are.
 _TOXIC_TERM_PRIOR = 0.001
 _TOXIC_TERM_PRECISION = 0.9
@@ -153,7 +158,7 @@ def _without_loose_copies(examples: DataFrame, deobfuscator: Deobfuscator) -> tu
 
     Being repeated is what makes the rare words of such a text lean to toxic, so those words give its copies away.
     """
-    counts = stored(_term_counts(examples.select("text", "toxic"), deobfuscator).where("toxic > clean"), "terms")
+    counts = _leaning_terms(examples, deobfuscator)
     found = examples.where("toxic").select("identity", _findings(deobfuscator, counts))
     held = stored(found.select("identity", F.explode_outer("found.terms").alias("term")).dropna(), "holders")
     firsts = stored(held.groupBy("term").agg(F.min("identity").alias("first")).join(counts, "term"), "first-holders")
@@ -194,19 +199,29 @@ def _listed_terms(pieces: Words, listed: pa.StringArray) -> pa.StructArray:
     return as_structs(terms=_distinct_terms(pieces, terms, places), words=np.diff(pieces.offsets))
 
 
-def _findings(deobfuscator: Deobfuscator, lexicon: DataFrame) -> Column:
-    """A text's number of ``words`` and its ``terms``: all that are in the lexicon, and a few that only hash alike."""
+def _term_filter(lexicon: DataFrame) -> Callable[[pa.StringArray], np.ndarray]:
+    """A test of fixed size for the tasks. All terms of the lexicon pass it, and a few that only hash alike."""
     bits = lexicon.select((F.crc32("term") % _FILTER_BITS).cast("int").alias("bit"))
     cells = bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(shiftleft(1L, bit % 64))")).toArrow()
     marks = np.zeros(_FILTER_BITS // 64, np.int64)
     marks[cells[0].to_numpy()] = cells[1].to_numpy()
 
+    def passes(terms: pa.StringArray) -> np.ndarray:
+        spelled = terms.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        cell, bit = np.divmod(np.fromiter(map(zlib.crc32, spelled), np.int64) % _FILTER_BITS, 64)
+        return (marks[cell] >> bit & 1).astype(bool)
+
+    return passes
+
+
+def _findings(deobfuscator: Deobfuscator, lexicon: DataFrame) -> Column:
+    """A text's number of ``words`` and its ``terms``: all that are in the lexicon, and a few that only hash alike."""
+    passes = _term_filter(lexicon)
+
     def find_terms(texts: pa.StringArray) -> pa.StructArray:
         pieces = deobfuscator.restored_pieces(texts)
         terms = _terms_of(pieces.vocabulary)
-        spelled = terms.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        cell, bit = np.divmod(np.fromiter(map(zlib.crc32, spelled), np.int64) % _FILTER_BITS, 64)
-        held = _distinct_terms(pieces, terms, np.where(marks[cell] >> bit & 1, np.arange(len(spelled)), -1))
+        held = _distinct_terms(pieces, terms, np.where(passes(terms.vocabulary), np.arange(len(terms.vocabulary)), -1))
         named = as_lists(terms.vocabulary.take(held.flatten()), list_offsets(held))
         return as_structs(terms=named, words=np.diff(pieces.offsets))
 
@@ -227,8 +242,27 @@ def _joined_evidence(texts: DataFrame, deobfuscator: Deobfuscator, lexicon: Data
     return found.drop("terms").join(sums, keys, "left").fillna({"evidence": 0.0})
 
 
-def _term_counts(labelled: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
-    """Each ``term`` with the numbers of ``toxic`` and ``clean`` documents in which it occurs."""
+def _leaning_terms(examples: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
+    """The counts, over all examples, of each ``term`` that more ``toxic`` than ``clean`` ones hold.
+
+    All toxic examples and some clean ones are counted first. The others can only add clean holders, so a term that
+    does not lean to toxic by then never will, and they need not shuffle it. The split has no say in the result.
+    """
+    toxic_size, clean_size = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    draw = stable_random(F.col("identity"), "early examples")
+    is_early = F.col("toxic") | (draw * clean_size < _EARLY_CLEAN_PER_TOXIC * toxic_size)
+    counts = stored(_term_counts(examples.where(is_early), deobfuscator).where("toxic > clean"), "terms")
+    if clean_size <= _EARLY_CLEAN_PER_TOXIC * toxic_size:
+        return counts
+    return stored(_term_counts(examples.where(~is_early), deobfuscator, counts).where("toxic > clean"), "terms")
+
+
+def _term_counts(labelled: DataFrame, deobfuscator: Deobfuscator, so_far: DataFrame | None = None) -> DataFrame:
+    """Each ``term`` with the numbers of ``toxic`` and ``clean`` documents in which it occurs.
+
+    Given the counts ``so_far``, this adds to them, and leaves out all other terms but a few that hash alike.
+    """
+    passes = None if so_far is None else _term_filter(so_far)
 
     def count(texts: pa.StringArray, labels: pa.BooleanArray) -> dict:
         pieces = deobfuscator.restored_pieces(texts)
@@ -236,9 +270,12 @@ def _term_counts(labelled: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
         found = _distinct_terms(pieces, terms, np.arange(size := len(terms.vocabulary)))
         toxic, clean = (found.filter(side).flatten().to_numpy() for side in (labels, pc.invert(labels)))
         counts = {"toxic": np.bincount(toxic, minlength=size), "clean": np.bincount(clean, minlength=size)}
-        return {"term": terms.vocabulary, **counts}
+        wanted = np.ones(size, bool) if passes is None else passes(terms.vocabulary)
+        return {"term": terms.vocabulary.filter(wanted), **{side: own[wanted] for side, own in counts.items()}}
 
-    counted = chunked_rows(labelled, count, "term string, toxic long, clean long")
+    counted = chunked_rows(labelled.select("text", "toxic"), count, "term string, toxic long, clean long")
+    if so_far is not None:
+        counted = counted.unionByName(so_far)
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 

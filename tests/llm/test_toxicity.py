@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tabsieve.llm import deobfuscation, plans, toxicity
 from tabsieve.llm.deobfuscation import Deobfuscator
 from tabsieve.llm.ragged import code_points
+from tabsieve.llm.tasks import text_of
 from tabsieve.llm.toxicity import ToxicityModel, labelled_examples
 from tests.helpers import assert_same_rows, table_rows
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, column, numbered, other_table, prose, with_columns_named
@@ -159,6 +160,38 @@ def test_one_copy_of_each_label_stays_and_texts_without_copies_are_not_shuffled(
     assert 0 < sum(count for (_, name), count in shuffled_rows.items() if name == "text") < len(CLEAN) / 5
 
 
+def identified(spark, toxic, clean):
+    rows = [*((text, True) for text in toxic), *((text, False) for text in clean)]
+    labelled = spark.createDataFrame(rows, "text string, toxic boolean").coalesce(2)
+    return labelled.withColumn("text", text_of("text")).withColumn("identity", F.xxhash64("text", "toxic"))
+
+
+def test_the_terms_of_most_clean_examples_are_not_shuffled(spark, deobfuscator, shuffled_rows):
+    words = ["".join(letters) for letters in product("bdfgklmnst", "aeiou", repeat=2)]
+    examples = identified(spark, ["idiot", "stupid idiot"], [" ".join(words[n::250]) for n in range(250)])
+    _, counts = toxicity._without_loose_copies(examples, deobfuscator)
+    assert ("idiot", 2, 0) in counts.collect()
+    assert 0 < shuffled_rows["terms", "term"] < len(words) / 5
+
+
+@pytest.mark.parametrize(
+    ("toxic", "clean", "filter_bits"),
+    [(TOXIC[:9], CLEAN[:40], 2**25), (TOXIC[:9], CLEAN[:40], 64), (TOXIC, CLEAN[:9], 2**25)],
+    ids=["mostly clean", "colliding hashes", "mostly toxic"],
+)
+def test_leaning_terms_are_those_of_counting_every_term(spark, deobfuscator, monkeypatch, toxic, clean, filter_bits):
+    monkeypatch.setattr(toxicity, "_FILTER_BITS", filter_bits)
+    odd = [None, "", " \n", "42 !", "loser", "loser"]
+    examples = identified(spark, [*toxic, *odd], [*clean, *odd, *(f"stupid {n}" for n in range(4))])
+    expected = toxicity._term_counts(examples, deobfuscator).where("toxic > clean").collect()
+    assert any(row.clean for row in expected)
+    assert_same_rows(toxicity._leaning_terms(examples, deobfuscator).collect(), expected)
+
+
+def test_no_examples_give_no_leaning_terms(spark, deobfuscator):
+    assert toxicity._leaning_terms(identified(spark, [], []), deobfuscator).isEmpty()
+
+
 def test_a_toxic_text_that_many_others_quote_counts_once(spark, deobfuscator):
     harmless = prose(30, lang="bb")
     quoting = [f"{prose(40, 2000 + n)} {harmless} idiot" for n in range(30)]
